@@ -42,18 +42,12 @@ def weighted_mean(value: Column, weight: Column) -> Column:
     return ratio(F.sum(value.cast("double") * weight), F.sum(weight))
 
 
-def rmse(actual: Column, predicted: Column, weight: Column) -> Column:
+def rmse(actual: Column, predicted: Column) -> Column:
     """The root mean squared error of a prediction."""
     error = actual.cast("double") - predicted.cast("double")
-    return F.sqrt(weighted_mean(error * error, weight))
+    return F.sqrt(F.avg(error * error))
 
 
-def r_squared(actual: Column, predicted: Column, weight: Column) -> Column:
-    """One minus the mean squared error over the population variance; null while `actual` does not vary.
-
-    Spark has no weighted centred moments, so this one does use power sums. That is accurate for values whose mean is
-    within a few thousand deviations of zero, such as temperatures.
-    """
-    value = actual.cast("double")
-    variance = weighted_mean(value * value, weight) - weighted_mean(value, weight) ** 2
-    return F.when(varies(value), 1 - F.try_divide(rmse(actual, predicted, weight) ** 2, variance))
+def r_squared(actual: Column, predicted: Column) -> Column:
+    """One minus the mean squared error over the population variance; null while `actual` does not vary."""
+    return F.when(varies(actual), 1 - F.try_divide(rmse(actual, predicted) ** 2, F.var_pop(actual)))

@@ -1,17 +1,16 @@
 """Identical rows as one row with a count.
 
 No choice of shuffle key can split a group of identical rows. Counting them ahead of the shuffle makes the group one
-row, joins multiply counts instead of rows, and the copies are only spelled out at the end, if at all.
+row, and the copies are only spelled out again at the end, if at all.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import settings
 
 COPIES = "copies"
+RUN_START = "_run_start"
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -19,21 +18,23 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
 
 
-def join_counted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The inner join of two counted frames; a joined row stands for the product of both counts."""
-    joined = left.join(right.withColumnRenamed(COPIES, "_right_copies"), list(keys))
-    return joined.withColumn(COPIES, F.col(COPIES) * F.col("_right_copies")).drop("_right_copies")
-
-
 def expand_copies(counted: DataFrame, number_as: str | None = None) -> DataFrame:
     """Repeat each row `copies` times, optionally numbering the copies from 0 in the column `number_as`.
 
     A row with very many copies is first cut into runs, which different tasks spell out.
     """
-    spark = counted.sparkSession
-    run, copies, first = settings.hot_key_rows(spark), F.col(COPIES), F.col("_first")
-    short = counted.where(copies.between(1, run)).withColumn("_first", F.lit(0).cast("bigint"))
-    long = counted.where(copies > run).withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(run))))
-    runs = short.unionByName(long.repartition(settings.shuffle_partitions(spark)))
-    numbered = runs.withColumn(number_as or "_copy", F.explode(F.sequence(first, F.least(first + run, copies) - 1)))
-    return numbered.drop(COPIES, "_first", "_copy")
+    runs = cut_into_runs(counted)
+    return spell_out(runs.repartition(settings.shuffle_partitions(runs.sparkSession), *runs.columns), number_as)
+
+
+def cut_into_runs(counted: DataFrame) -> DataFrame:
+    """Each row as runs of no more `copies` than one task should spell out, the first of them numbered `RUN_START`."""
+    longest, copies = F.lit(settings.hot_key_rows(counted.sparkSession)), F.col(COPIES)
+    runs = counted.where(copies > 0).withColumn(RUN_START, F.explode(F.sequence(F.lit(0), copies - 1, longest)))
+    return runs.withColumn(COPIES, F.least(copies - F.col(RUN_START), longest))
+
+
+def spell_out(runs: DataFrame, number_as: str | None = None) -> DataFrame:
+    """One row for each copy in the runs, optionally with its number."""
+    numbers = F.sequence(RUN_START, F.col(RUN_START) + F.col(COPIES) - 1)
+    return runs.withColumn(number_as or "_copy", F.explode(numbers)).drop(COPIES, RUN_START, "_copy")

@@ -1,4 +1,4 @@
-"""Joins of a large table, which may have hot keys, to a lookup table, which has few rows per key."""
+"""Equality joins that keep every task small, however many rows share a key."""
 
 from collections.abc import Sequence
 
@@ -7,20 +7,47 @@ from pyspark.sql import DataFrame
 from tallymill.operators.skew import SALT, find_hot_keys
 from tallymill.operators.staging import Sized
 
+# Building a broadcast table is serial work, so a side that is this many times smaller is the one to send.
+_FAR_SMALLER = 8
+_TRIVIAL_BYTES = 8 * 2**20
+
+
+def _frame(rows: DataFrame | Sized) -> DataFrame:
+    return rows.frame if isinstance(rows, Sized) else rows
+
 
 def lookup_join(rows: DataFrame | Sized, lookup: Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to `lookup` (inner, left, left_semi or left_anti) in the cheapest way their measured sizes allow.
+    """Join `rows`, which may have hot keys, to `lookup`, which has few rows per key: inner, left, semi or anti.
 
-    A small lookup is broadcast. Failing that, a small set of rows first cuts the lookup down to the keys it needs.
-    Only two large tables are shuffled, with the hot keys of `rows` salted.
+    Measured sizes pick the way. A small lookup is broadcast. A small set of rows first cuts a larger lookup down to
+    the keys it needs. Only two large tables are shuffled, with the hot keys of `rows` salted.
     """
-    keys = list(keys)
-    frame = rows.frame if isinstance(rows, Sized) else rows
+    keys, frame = list(keys), _frame(rows)
+    if isinstance(rows, Sized) and rows.fits_broadcast and _worth_cutting_down(lookup, rows):
+        return frame.join(lookup.frame.join(rows.select(*keys).hinted(), keys, "left_semi"), keys, how)
     if lookup.fits_broadcast:
         return frame.join(lookup.hinted(), keys, how)
-    if isinstance(rows, Sized) and rows.fits_broadcast:
-        return frame.join(lookup.frame.join(rows.select(*keys).hinted(), keys, "left_semi"), keys, how)
     hot = find_hot_keys(rows, keys)
     if hot is None:
         return frame.join(lookup.frame, keys, how)
     return hot.scatter(frame).join(hot.replicate(lookup.frame), [*keys, SALT], how).drop(SALT)
+
+
+def _worth_cutting_down(lookup: Sized, rows: Sized) -> bool:
+    return not lookup.fits_broadcast or lookup.n_bytes > max(_TRIVIAL_BYTES, _FAR_SMALLER * rows.n_bytes)
+
+
+def salted_join(left: DataFrame | Sized, right: DataFrame | Sized, keys: Sequence[str]) -> DataFrame:
+    """The inner join of two large tables, either of which may have hot keys.
+
+    The rows of a hot key are dealt out over slices and its rows on the other side are repeated for each slice. A key
+    that is hot on both sides becomes a grid of tasks. Without hot keys this is a plain join.
+    """
+    left_rows, right_rows, salts = _frame(left), _frame(right), []
+    if hot := find_hot_keys(left, keys):
+        salts.append("_left_salt")
+        left_rows, right_rows = hot.scatter(left_rows, salts[-1]), hot.replicate(right_rows, salts[-1])
+    if hot := find_hot_keys(right, keys):
+        salts.append("_right_salt")
+        left_rows, right_rows = hot.replicate(left_rows, salts[-1]), hot.scatter(right_rows, salts[-1])
+    return left_rows.join(right_rows, [*keys, *salts]).drop(*salts)

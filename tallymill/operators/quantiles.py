@@ -24,9 +24,7 @@ def _ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFram
     Null counts as no value, but keeps its group in the result.
     """
     counts = stage(rows.groupBy(*keys, value).agg(F.count(value).alias("_count")))
-    sizes = stage(counts.frame.groupBy(F.struct(*keys).alias("_group")).agg(F.sum("_count").alias("_size")))
-    ranked = running_sums(counts, keys, [value], {"_rank": F.col("_count")})
-    return lookup_join(ranked.withColumn("_group", F.struct(*keys)), sizes, ["_group"])
+    return running_sums(counts, keys, [value], {"_rank": F.col("_count")}, totals={"_size": F.col("_count")})
 
 
 def _first_value(value: str, condition: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The best rows of each group."""
+"""The best rows of each group, and total orders."""
 
 from collections.abc import Sequence
 
@@ -20,12 +20,16 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def tied_for_greatest(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Every row whose `value` is the greatest of its key. Rows with a null key or value never win.
+    """Every row whose numeric `value` is the greatest of its key. Rows with a null key or value never win.
 
-    The maxima are joined back to the rows. A rank would bring all tied rows of a key to one task.
+    The input is read once. Each of its partitions passes on only its own leaders, and the maxima of those are joined
+    back to them. A rank over the whole key would bring all of its tied rows to one task.
     """
-    maxima = stage(rows.groupBy(*keys).agg(F.max(value).alias(value)))
-    return lookup_join(rows, maxima, [*keys, value], "left_semi").select(*rows.columns)
+    rank = F.rank().over(Window.partitionBy("_slice", *keys).orderBy(F.desc(value)))
+    ranked = rows.where(F.col(value).isNotNull()).withColumn("_slice", F.spark_partition_id()).withColumn("_rank", rank)
+    leaders = stage(ranked.where(F.col("_rank") == 1).select(*rows.columns))
+    maxima = leaders.summary(leaders.frame.groupBy(*keys).agg(F.max(value).alias(value)))
+    return lookup_join(leaders, maxima, [*keys, value], "left_semi").select(*rows.columns)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
@@ -42,3 +46,8 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], c
     if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         rows = first_rows(rows.withColumn("_slice", F.spark_partition_id()), [*keys, "_slice"]).drop("_slice")
     return first_rows(rows, keys)
+
+
+def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort all rows. A plain sort gives one task all rows that tie; here their input partition breaks the tie."""
+    return rows.orderBy(*order, F.spark_partition_id())

@@ -12,52 +12,67 @@ from tallymill.operators.skew import SLICES_PER_PARTITION, find_hot_keys
 from tallymill.operators.staging import Sized, stage
 
 Order = Sequence[Column | str]
+Sums = Mapping[str, Column]
 
 
-def running_sums(rows: DataFrame | Sized, keys: Sequence[str], order: Order, sums: Mapping[str, Column]) -> DataFrame:
-    """Add, for each entry of `sums`, its sum over the key's rows up to and including this one.
+def running_sums(
+    rows: DataFrame | Sized, keys: Sequence[str], order: Order, sums: Sums, totals: Sums | None = None
+) -> DataFrame:
+    """Add each of `sums` over the key's rows up to and including this one, and each of `totals` over all of them.
 
     Rows that tie in `order` are taken one by one in any order. An ordinary key is one window. A hot key is cut into
     consecutive ranges that are summed side by side, each starting from the total of the ranges before it.
     """
-    frame = rows.frame if isinstance(rows, Sized) else rows
+    frame, totals = rows.frame if isinstance(rows, Sized) else rows, totals or {}
+    whole_key = {name: F.sum(value).over(Window.partitionBy(*keys)) for name, value in totals.items()}
     hot = find_hot_keys(rows, keys)
     if hot is None:
-        return _in_one_window(frame, keys, order, sums)
+        return _in_one_window(frame, keys, order, sums).withColumns(whole_key)
     hot_rows, other_rows = hot.split(frame)
-    ordinary = _in_one_window(other_rows, keys, order, sums)
-    ranged = _range_by_range(hot_rows, keys, order, sums)
+    ordinary = _in_one_window(other_rows, keys, order, sums).withColumns(whole_key)
+    ranged = _range_by_range(hot_rows, keys, order, sums, totals)
     return ordinary.union(ranged.select(*(F.col(field.name).cast(field.dataType) for field in ordinary.schema)))
 
 
-def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, Column]) -> DataFrame:
+def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Order, sums: Sums) -> DataFrame:
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
 
 
-def _range_by_range(rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, Column]) -> DataFrame:
+def _range_by_range(rows: DataFrame, keys: Sequence[str], order: Order, sums: Sums, totals: Sums) -> DataFrame:
     # The input partition comes last in the order so that a run of tied rows can be cut too. Range bounds are drawn
     # from a sample, so the ranges are stored before they are read twice.
     n_ranges = SLICES_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession)
     cut = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(n_ranges, *keys, *order, "_origin")
-    name_of_range = F.struct(F.struct(*keys).alias("key"), F.spark_partition_id().alias("number"))
-    ranged = stage(cut.drop("_origin").withColumn("_range", name_of_range)).frame
-
-    totals = ranged.groupBy("_range").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    before = Window.partitionBy("_range.key").orderBy("_range.number").rowsBetween(Window.unboundedPreceding, -1)
-    carried = stage(totals.select("_range", *(F.sum(name).over(before).alias(f"_before_{name}") for name in sums)))
+    stored = stage(cut.drop("_origin").withColumn("_number", F.spark_partition_id())).frame
+    # As a struct, a null key finds its match in the join below.
+    ranged = stored.withColumn("_key", F.struct(*keys))
+
+    addends = {**sums, **totals}
+    per_range = ranged.groupBy("_key", "_number").agg(*(F.sum(value).alias(name) for name, value in addends.items()))
+    all_ranges = Window.partitionBy("_key")
+    earlier_ranges = all_ranges.orderBy("_number").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_range.select(
+        "_key",
+        "_number",
+        *(F.sum(name).over(earlier_ranges).alias(f"_before_{name}") for name in sums),
+        *(F.sum(name).over(all_ranges).alias(name) for name in totals),
+    )
 
-    within = _in_one_window(lookup_join(ranged, carried, ["_range"]), ["_range.number", *keys], order, sums)
+    within = _in_one_window(lookup_join(ranged, stage(carried), ["_key", "_number"]), ["_number", *keys], order, sums)
     return within.withColumns(
         {name: F.coalesce(F.col(f"_before_{name}") + F.col(name), F.col(name), f"_before_{name}") for name in sums}
     )
 
 
+def overall_running_sums(rows: Sized, order: Order, sums: Sums) -> DataFrame:
+    """`running_sums` over a whole table, which is one key, and a hot one if the table is large."""
+    return running_sums(rows.select("*", F.lit(0).alias("_all")), ["_all"], order, sums).drop("_all")
+
+
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 0 in the given order, without sorting a large table in one task."""
-    staged = stage(rows.withColumn("_all", F.lit(0)))
-    numbered = running_sums(staged, ["_all"], order, {name: F.lit(1)})
-    return numbered.withColumn(name, F.col(name) - 1).drop("_all")
+    return overall_running_sums(stage(rows), order, {name: F.lit(1)}).withColumn(name, F.col(name) - 1)
 
 
 def first_crossing(

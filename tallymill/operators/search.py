@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallymill import settings
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.skew import SALT, HotKeys, find_hot_keys
-from tallymill.operators.staging import Sized, measure, stage
+from tallymill.operators.staging import Sized, stage, stage_split
 from tallymill.sources.scratch import scratch_path
 
 _PLACE = ["origin", "node"]
@@ -30,12 +30,11 @@ class Search:
     hops: int = 0
 
     @classmethod
-    def starting_at(cls, starts: DataFrame) -> "Search":
-        """A search that has not moved yet from the nodes in the column `origin`."""
-        origins = starts.select("origin").distinct()
+    def starting_at(cls, origins: DataFrame) -> "Search":
+        """A search that has not moved yet from the distinct nodes in the column `origin`."""
         no_source = F.lit(None).cast(origins.schema["origin"].dataType)
         columns = {"node": F.col("origin"), "source": no_source, "distance": F.lit(0).cast("bigint")}
-        return cls(origins.withColumns(columns))
+        return cls(origins.select("origin").withColumns(columns))
 
 
 class _LinkIndex:
@@ -80,42 +79,51 @@ def breadth_first(
     links: Sized,
     search: Search,
     max_hops: int | None = None,
-    goals: DataFrame | None = None,
+    goals: Sized | None = None,
     after_hop: Callable[[Search], None] | None = None,
 ) -> Search:
     """Carry a search on until a hop finds nothing new or `max_hops` hops are done.
 
-    With `goals` (`origin`, `node`), each origin stops as soon as all of its goals are known. `after_hop` sees the
-    search after every hop.
+    With `goals`, which are measured, distinct rows of `origin` and `node`, each origin stops as soon as all of its
+    goals are known. The known nodes say which of them `is_goal`. `after_hop` sees the search after every hop.
     """
-    spark = links.frame.sparkSession
-    levels = scratch_path(spark, "search")
-    known = stage(search.known, f"{levels}/{search.hops}")
-    frontier = measure(known.frame.where(F.col("distance") == search.hops)) if search.hops else known
-    open_goals = None if goals is None else measure(goals.select(*_PLACE))
-    search, index = Search(known.frame, search.hops), _LinkIndex(links)
+    spark, hops = links.frame.sparkSession, search.hops
+    levels, index = scratch_path(spark, "search"), _LinkIndex(links)
+    known, n_reached = _store_level(search.known, goals, f"{levels}/{hops}")
+    frontier = known.where(F.col("distance") == hops)
     try:
-        while frontier.n_rows and (max_hops is None or search.hops < max_hops):
-            if open_goals is not None:
-                open_goals = stage(lookup_join(open_goals, frontier.select(*_PLACE), _PLACE, "left_anti"))
-                if not open_goals.n_rows:
-                    break
-                frontier = _still_searching(frontier, open_goals)
-            hops = search.hops + 1
-            frontier = stage(_new_nodes(index.leaving(frontier), known, hops), f"{levels}/{hops}")
+        while frontier.n_rows and (max_hops is None or hops < max_hops) and (not goals or n_reached < goals.n_rows):
+            if n_reached:
+                frontier = _still_searching(frontier, known, goals)
+            hops += 1
+            found = _new_nodes(index.leaving(frontier), known, hops)
+            frontier, n_new_goals = _store_level(found, goals, f"{levels}/{hops}")
             all_levels = spark.read.schema(known.frame.schema).parquet(levels, recursiveFileLookup=True)
             known = Sized(all_levels, known.n_rows + frontier.n_rows, known.n_bytes + frontier.n_bytes)
-            search = Search(known.frame, hops)
+            n_reached += n_new_goals
             if after_hop:
-                after_hop(search)
+                after_hop(Search(known.frame, hops))
     finally:
         index.release()
-    return search
+    return Search(known.frame, hops)
 
 
-def _still_searching(frontier: Sized, open_goals: Sized) -> Sized:
-    origins = Sized(open_goals.frame.select("origin").distinct(), open_goals.n_rows, open_goals.n_bytes)
-    return Sized(lookup_join(frontier, origins, ["origin"], "left_semi"), frontier.n_rows, frontier.n_bytes)
+def _store_level(nodes: DataFrame, goals: Sized | None, path: str) -> tuple[Sized, int]:
+    """Store nodes, and count the goals among them on the way."""
+    if goals is None:
+        return stage(nodes.withColumn("is_goal", F.lit(False)), path), 0
+    marked = nodes.join(goals.select(*_PLACE, F.lit(True).alias("is_goal")).hinted(), _PLACE, "left")
+    reached, others = stage_split(marked.fillna({"is_goal": False}), "is_goal", path)
+    return (others.union(reached) if reached.n_rows else others), reached.n_rows
+
+
+def _still_searching(frontier: Sized, known: Sized, goals: Sized) -> Sized:
+    """The part of the frontier whose origins have goals left."""
+    wanted = goals.frame.select("origin", F.lit(1).alias("open"))
+    reached = known.frame.where(F.col("is_goal")).select("origin", F.lit(-1).alias("open"))
+    origins = wanted.union(reached).groupBy("origin").agg(F.sum("open").alias("open")).where(F.col("open") > 0)
+    active = lookup_join(frontier, goals.summary(origins), ["origin"], "left_semi")
+    return Sized(active, frontier.n_rows, frontier.n_bytes)
 
 
 def _new_nodes(followed: DataFrame, known: Sized, distance: int) -> DataFrame:
@@ -126,24 +134,22 @@ def _new_nodes(followed: DataFrame, known: Sized, distance: int) -> DataFrame:
     return fresh.withColumn("distance", F.lit(distance).cast("bigint"))
 
 
-def trace_paths(search: Search, goals: DataFrame) -> DataFrame:
+def trace_paths(search: Search) -> DataFrame:
     """For each goal (`origin`, `node`) that the search reached, its `path`: the array of nodes from the origin on.
 
     All paths are walked back together, one join per distance, and each join reads only the nodes at its distance.
     """
-    reached = stage(search.known.join(measure(goals.select(*_PLACE)).hinted(), _PLACE, "left_semi")).frame
+    reached = search.known.where(F.col("is_goal"))
     waiting = reached.select("origin", F.col("node").alias("goal"), F.array("node").alias("path"), "source", "distance")
 
-    def joining_at(distance: int) -> DataFrame:
-        return waiting.where(F.col("distance") == distance).drop("distance")
+    def at(rows: DataFrame, distance: int) -> DataFrame:
+        return rows.where(F.col("distance") == distance).drop("distance")
 
-    longest = reached.agg(F.max("distance")).first()[0] or 0
-    walking = joining_at(longest)
-    for distance in reversed(range(longest)):
-        level = search.known.where(F.col("distance") == distance).drop("distance")
-        stepped = walking.withColumnRenamed("source", "node").join(level, _PLACE)
+    walking = at(waiting, search.hops)
+    for distance in reversed(range(search.hops)):
+        stepped = walking.withColumnRenamed("source", "node").join(at(search.known, distance), _PLACE)
         stepped = stepped.select("origin", "goal", F.array_prepend("path", F.col("node")).alias("path"), "source")
-        walking = stepped.unionByName(joining_at(distance))
-        if (longest - distance) % _JOINS_PER_PLAN == 0:
+        walking = stepped.unionByName(at(waiting, distance))
+        if (search.hops - distance) % _JOINS_PER_PLAN == 0:
             walking = stage(walking).frame
     return walking.select("origin", F.col("goal").alias("node"), "path")

@@ -11,6 +11,7 @@ from tallymill import settings
 _FREQUENT_ITEMS_ERROR = 3.5
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
+_MOST_SKETCHES_IN_LAST_MERGE = 1000
 
 
 def frequent_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
@@ -24,7 +25,7 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
         raise ValueError("The error must be positive and below half of the share.")
     tracked = F.lit(math.ceil(_FREQUENT_ITEMS_ERROR / error))
     most_results = F.lit(math.ceil(1 / (share - 2 * error)))
-    tier = F.spark_partition_id() % settings.cores(rows.sparkSession)
+    tier = F.spark_partition_id() % min(settings.cores(rows.sparkSession), _MOST_SKETCHES_IN_LAST_MERGE)
     partial = rows.groupBy(tier.alias("_tier")).agg(
         F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"),
         F.count(column).alias("total"),

@@ -12,18 +12,24 @@ from tallymill.operators.staging import Sized, stage
 SALT = "_salt"
 SLICES_PER_PARTITION = 4
 
-_KEY = "_hot_key"
+_HASH = "_key_hash"
 _SLICES = "_slices"
-# Keeps the list small enough to broadcast. A key that misses the list holds under 1/100,000 of the rows and is
-# handled like any ordinary key.
+# A key at the limit shows up about this often among the rows that are looked at, which estimates its size to a tenth.
+_SIGHTINGS_AT_LIMIT = 100
+# Keeps the list to a few megabytes. A key that misses it holds about 1/100,000 of the rows at most and is handled
+# like any ordinary key.
 _MOST_HOT_KEYS = 100_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of `keys`, each with the number of slices to cut it into. Null is a value like any other."""
+    """The hot values of `keys`, each with the number of slices to cut it into. Null is a value like any other.
+
+    Keys are listed by their hash. Calling a key hot, rightly or not, changes which tasks get its rows but no result.
+    """
 
     keys: Sequence[str]
+    types: Sequence[str]
     table: Sized
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -31,33 +37,40 @@ class HotKeys:
         marked, is_hot = self._with_slices(rows), F.col(_SLICES) > 1
         return marked.where(is_hot).drop(_SLICES), marked.where(~is_hot).drop(_SLICES)
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Add a `SALT` that deals the rows of each hot key out over its slices.
+    def scatter(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
+        """Add a `salt` that deals the rows of each hot key out over its slices.
 
         The salt follows the input partition. Unlike a hash of the row that also separates identical rows, and unlike
         a random number it comes out the same when a lost task is run again.
         """
-        return self._with_slices(rows).withColumn(SALT, F.spark_partition_id() % F.col(_SLICES)).drop(_SLICES)
+        return self._with_slices(rows).withColumn(salt, F.spark_partition_id() % F.col(_SLICES)).drop(_SLICES)
 
-    def replicate(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row once for every `SALT` that `scatter` gives to its key."""
+    def replicate(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
+        """Repeat each row once for every `salt` that `scatter` gives to its key."""
         salts = F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1))
-        return self._with_slices(rows).withColumn(SALT, salts).drop(_SLICES)
+        return self._with_slices(rows).withColumn(salt, salts).drop(_SLICES)
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
-        marked = rows.join(self.table.hinted(), F.struct(*self.keys) == F.col(_KEY), "left")
-        return marked.withColumn(_SLICES, F.coalesce(_SLICES, F.lit(1))).drop(_KEY)
+        # Equal numbers of different types have different hashes, and both sides of a join have to agree.
+        key_hash = F.xxhash64(*(F.col(name).try_cast(data_type) for name, data_type in zip(self.keys, self.types)))
+        marked = rows.join(F.broadcast(self.table.frame), key_hash == F.col(_HASH), "left")
+        return marked.withColumn(_SLICES, F.coalesce(_SLICES, F.lit(1))).drop(_HASH)
 
 
 def find_hot_keys(rows: DataFrame | Sized, keys: Sequence[str]) -> HotKeys | None:
-    """Count the rows of each key and list the hot ones, if any. A table known to be small is not read at all."""
+    """List the keys with more rows than one task should get, if any. A table known to be small is not read at all.
+
+    Sizes are estimated from a thin sample of the key columns, so finding out shuffles next to nothing.
+    """
     frame = rows.frame if isinstance(rows, Sized) else rows
     spark = frame.sparkSession
     limit = settings.hot_key_rows(spark)
     if isinstance(rows, Sized) and rows.n_rows <= limit:
         return None
-    sizes = frame.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    key_columns, fraction = frame.select(*keys), min(1.0, _SIGHTINGS_AT_LIMIT / limit)
+    sightings = key_columns.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias(_HASH))
+    sizes = sightings.agg((F.count("*") / fraction).alias("_rows"))
     hottest = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(_MOST_HOT_KEYS)
     slices = F.least(F.ceil(F.col("_rows") / limit), F.lit(SLICES_PER_PARTITION * settings.shuffle_partitions(spark)))
-    table = stage(hottest.select(F.struct(*keys).alias(_KEY), slices.cast("int").alias(_SLICES)))
-    return HotKeys(keys, table) if table.n_rows else None
+    table = stage(hottest.select(_HASH, slices.cast("int").alias(_SLICES)))
+    return HotKeys(keys, [data_type for _, data_type in key_columns.dtypes], table) if table.n_rows else None

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tallymill import settings
+from tallymill.functions.text import quoted
 from tallymill.sources.scratch import scratch_path
 
 _ROW_BYTES = 16
@@ -19,7 +20,7 @@ _FIELD_BYTES = 8
 
 @dataclass(frozen=True)
 class Sized:
-    """A frame with its measured number of rows and uncompressed size."""
+    """A frame with measured upper bounds on its number of rows and its uncompressed size."""
 
     frame: DataFrame
     n_rows: int
@@ -35,58 +36,64 @@ class Sized:
         return F.broadcast(self.frame) if self.fits_broadcast else self.frame
 
     def select(self, *columns: Column | str) -> "Sized":
-        """Some of the columns, possibly renamed. The size is kept as an upper bound."""
+        """Some of the columns, possibly renamed."""
         return Sized(self.frame.select(*columns), self.n_rows, self.n_bytes)
 
     def where(self, condition: Column) -> "Sized":
-        """Some of the rows. The size is kept as an upper bound."""
+        """Some of the rows."""
         return Sized(self.frame.where(condition), self.n_rows, self.n_bytes)
 
     def union(self, other: "Sized") -> "Sized":
         """The rows of both."""
         return Sized(self.frame.unionByName(other.frame), self.n_rows + other.n_rows, self.n_bytes + other.n_bytes)
 
+    def summary(self, grouped: DataFrame) -> "Sized":
+        """The size of numbers aggregated by some of this frame's columns. Only a large frame's need measuring."""
+        bounded = Sized(grouped, self.n_rows, self.n_bytes + self.n_rows * _FIELD_BYTES * len(grouped.columns))
+        return bounded if bounded.fits_broadcast else stage(grouped)
+
 
 def measure(rows: DataFrame) -> Sized:
     """Measure a frame that is cheap to read again, such as a stored dimension table."""
-    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(_row_bytes(rows))).first()
-    return Sized(rows, n_rows, n_bytes or 0)
+    observation = Observation()
+    rows.observe(observation, *_size_metrics(rows, "all", "true")).write.format("noop").mode("append").save()
+    return _sized(rows, observation.get, "all")
 
 
 def stage(rows: DataFrame, path: str | None = None) -> Sized:
-    """Write a frame to a new scratch table, or to `path`, and return it as stored."""
-    return _stage(rows, path, [F.lit(True)])[0]
+    """Write a frame to a new scratch table, or to `path`, and return it as stored, with its exact size."""
+    stored, sizes = _store(rows, path, _size_metrics(rows, "all", "true"))
+    return _sized(stored, sizes, "all")
 
 
-def stage_split(rows: DataFrame, flag: str) -> tuple[Sized, Sized]:
+def stage_split(rows: DataFrame, flag: str, path: str | None = None) -> tuple[Sized, Sized]:
     """Stage a frame and return the rows whose column `flag` is true and those where it is false."""
-    flagged, others = _stage(rows, None, [F.col(flag), ~F.col(flag)])
+    sides = {"flagged": quoted(flag), "others": f"NOT {quoted(flag)}"}
+    metrics = [metric for side, condition in sides.items() for metric in _size_metrics(rows, side, condition)]
+    stored, sizes = _store(rows, path, metrics)
+    flagged, others = (_sized(stored.where(condition), sizes, side) for side, condition in sides.items())
     return flagged, others
 
 
-def _stage(rows: DataFrame, path: str | None, conditions: list[Column]) -> list[Sized]:
-    spark = rows.sparkSession
+def _store(rows: DataFrame, path: str | None, metrics: list[Column]) -> tuple[DataFrame, dict]:
+    spark, observation = rows.sparkSession, Observation()
     path = path or scratch_path(spark, "stage")
-    metrics = []
-    for index, condition in enumerate(conditions):
-        metrics.append(F.count(F.when(condition, 1)).alias(f"rows_{index}"))
-        metrics.append(F.sum(F.when(condition, _row_bytes(rows))).alias(f"bytes_{index}"))
-    observation = Observation()
     rows.observe(observation, *metrics).write.parquet(path)
-    stored, seen = spark.read.schema(rows.schema).parquet(path), observation.get
-    return [
-        Sized(stored.where(condition), seen[f"rows_{index}"], seen[f"bytes_{index}"] or 0)
-        for index, condition in enumerate(conditions)
-    ]
+    return spark.read.schema(rows.schema).parquet(path), observation.get
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    return sum((_value_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(_ROW_BYTES))
+def _size_metrics(rows: DataFrame, name: str, condition: str) -> list[Column]:
+    terms = [str(_ROW_BYTES + _FIELD_BYTES * len(rows.columns))]
+    for field in rows.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            terms.append(f"ifnull(octet_length({quoted(field.name)}), 0)")
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            terms.append(f"ifnull(octet_length(to_json({quoted(field.name)})), 0)")
+    return [
+        F.expr(f"count_if({condition}) AS {name}_rows"),
+        F.expr(f"sum(if({condition}, {' + '.join(terms)}, 0)) AS {name}_bytes"),
+    ]
 
 
-def _value_bytes(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, (ArrayType, MapType, StructType)):
-        return _value_bytes(F.to_json(value), StringType())
-    if isinstance(data_type, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
-    return F.lit(_FIELD_BYTES)
+def _sized(frame: DataFrame, sizes: dict, name: str) -> Sized:
+    return Sized(frame, sizes[f"{name}_rows"], sizes[f"{name}_bytes"] or 0)

@@ -13,7 +13,7 @@ from tallymill import settings
 Variant = TypeVar("Variant")
 Model = TypeVar("Model")
 
-_FEWEST_ROWS_PER_TASK = 5_000
+_FEWEST_ROWS_PER_TASK = 8_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 

@@ -11,10 +11,13 @@ from tallymill.streaming.sources import stream_lines
 
 
 def _stored_requests(spark: SparkSession, table: str) -> DataFrame:
-    requests = loading.requests_table(spark, table_location(spark, table))
-    if not requests.exists():
-        raise FileNotFoundError(f"No logs have been loaded into {requests.path}.")
-    return requests.read()
+    """The requests that `load` put into `table`, or else the rows of a catalog table, which any connector can back."""
+    loaded = loading.log_table(spark, table_location(spark, table))
+    if loaded.exists():
+        return loading.stored_requests(loaded)
+    if "/" not in table and spark.catalog.tableExists(table):
+        return spark.table(table)
+    raise FileNotFoundError(f"No logs have been loaded into {loaded.path}.")
 
 
 def load(spark: SparkSession, source: str, table: str) -> None:

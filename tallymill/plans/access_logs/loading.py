@@ -1,73 +1,74 @@
-"""The table of requests, keyed by host and id, with the unusable lines in a second table inside its folder.
+"""The table of requests, keyed by host and id, with the unusable lines set aside in parts of their own.
 
 An id is a digest of the line and its file, plus a number that tells identical lines apart. Random ids would come out
-differently when a load or a lost task runs again, and each request would be stored twice.
+differently when a load or a lost task runs again, and each request would be stored twice. Requests and unusable
+lines come from one pass and one commit, so they always add up to the lines that were loaded.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.copies import count_copies, expand_copies
-from tallymill.plans.access_logs.records import check_requests
+from tallymill.functions.text import base_name
+from tallymill.operators.copies import COPIES, RUN_START, count_copies, cut_into_runs, spell_out
+from tallymill.plans.access_logs.records import SECONDS_PER_DAY, check_requests
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.streaming.runner import run
 
+_REQUEST_COLUMNS = ("host", "id", "request_time", "path", "bytes")
+_REJECT_COLUMNS = ("file_name", "line", "reason")
+_SCHEMA = (
+    "host string, id string, request_time timestamp, path string, bytes int, "
+    "file_name string, line string, reason string"
+)
+_REJECTED = "rejected-"
 
-def requests_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The loaded requests, in parts by day."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("request_time") / 86400).cast("int"))
-    schema = "host string, id string, request_time timestamp, path string, bytes int"
-    return KeyedTable(spark, path, schema, ["host", "id"], day)
 
+def log_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The loaded lines. Requests are in parts by day, and unusable lines by the month in their file's name."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("request_time") / SECONDS_PER_DAY).cast("int"))
+    month_of_file = F.regexp_extract(base_name(F.col("file_name")), r"(19|20)\d\d-?(0[1-9]|1[0-2])", 0)
+    part = F.when(F.col("reason").isNull(), day.cast("string")).otherwise(F.concat(F.lit(_REJECTED), month_of_file))
+    return KeyedTable(spark, path, _SCHEMA, ["host", "id"], part)
 
-def rejects_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The lines that loads into the table at `path` have set aside."""
-    return KeyedTable(spark, f"{path}/rejected", "id string, file_name string, line string, reason string", ["id"])
 
+def stored_requests(table: KeyedTable) -> DataFrame:
+    """`host`, `id`, `request_time`, `path` and `bytes` of every loaded request."""
+    return table.read().where(F.col("reason").isNull()).select(*_REQUEST_COLUMNS)
 
-def _with_ids(checked: DataFrame, columns: list[str], batch: str) -> DataFrame:
-    """The given columns and an `id`. Identical lines are counted and then numbered, never sorted in one task."""
-    digest = F.md5(F.concat_ws("\n", F.lit(batch), "file_name", "line"))
-    numbered = expand_copies(count_copies(checked.select(*columns, digest.alias("id"))), number_as="copy")
-    return numbered.withColumn("id", F.concat_ws("-", "id", "copy")).drop("copy")
 
+def stored_rejects(table: KeyedTable) -> DataFrame:
+    """The lines that loads have set aside, each with its file and the reason."""
+    return table.read(_REJECTED).select(*_REJECT_COLUMNS)
 
-def _is_request() -> Column:
-    return F.col("reason").isNull()
 
-
-def identified_requests(lines: DataFrame, batch: str = "") -> DataFrame:
-    """The rows that these lines add to the table of requests."""
-    return _with_ids(check_requests(lines).where(_is_request()), ["host", "request_time", "path", "bytes"], batch)
-
-
-def identified_rejects(lines: DataFrame, batch: str = "") -> DataFrame:
-    """The rows that these lines add to the table of unusable lines."""
-    return _with_ids(check_requests(lines).where(~_is_request()), ["file_name", "line", "reason"], batch)
-
-
-def load_requests(lines: DataFrame, path: str) -> KeyedTable:
-    """Merge the requests of whole log files into the table at `path`. Earlier loads stay, and a rerun adds nothing."""
-    table = requests_table(lines.sparkSession, path)
-    table.merge(identified_requests(lines))
-    return table
+def _table_rows(lines: DataFrame, batch: str = "") -> DataFrame:
+    """One row per line, gathered by day. Identical lines are counted, parsed once and only numbered at the end."""
+    usable = F.col("reason").isNull()
+    runs = check_requests(cut_into_runs(count_copies(lines))).select(
+        F.md5(F.concat_ws("\n", F.lit(batch), "file_name", "line")).alias("digest"),
+        *(F.when(usable, F.col(name)).alias(name) for name in ("log_date", "host", "request_time", "path", "bytes")),
+        *(F.when(~usable, F.col(name)).alias(name) for name in _REJECT_COLUMNS),
+        RUN_START,
+        COPIES,
+    )
+    numbered = spell_out(runs.hint("rebalance", "log_date", RUN_START), number_as="copy")
+    return numbered.withColumn("id", F.concat_ws("-", "digest", "copy")).select(*_REQUEST_COLUMNS, *_REJECT_COLUMNS)
 
 
 def load(lines: DataFrame, path: str) -> KeyedTable:
-    """Like `load_requests`, and set the other lines aside, each of them once too."""
-    rejects = rejects_table(lines.sparkSession, path)
-    rejects.append(rejects.unseen(identified_rejects(lines)))
-    return load_requests(lines, path)
+    """Merge whole log files into the table at `path`. Earlier loads stay, and a rerun adds nothing."""
+    table = log_table(lines.sparkSession, path)
+    table.merge(_table_rows(lines), arranged=True)
+    return table
 
 
 def load_batch(lines: DataFrame, batch_id: int, path: str) -> None:
     """Add one batch of a stream. Its number goes into the ids, so they are new and the table need not be read."""
-    spark, batch = lines.sparkSession, f"batch-{batch_id}"
-    rejects_table(spark, path).append(identified_rejects(lines, batch), batch)
-    requests_table(spark, path).append(identified_requests(lines, batch), batch)
+    batch = f"batch-{batch_id}"
+    log_table(lines.sparkSession, path).append(_table_rows(lines, batch), batch, arranged=True)
 
 
 def load_stream(lines: DataFrame, path: str, seconds: float = 0) -> KeyedTable:
     """Load a stream of lines into the table at `path`, each exactly once, however often the stream is restarted."""
     run(lines.writeStream.foreachBatch(lambda batch, batch_id: load_batch(batch, batch_id, path)), path, seconds)
-    return requests_table(lines.sparkSession, path)
+    return log_table(lines.sparkSession, path)

@@ -15,19 +15,15 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_log_lines")
 
 
-def _stored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loading.load_requests(_lines(spark, data_dir), scratch_path(spark, "requests")).read()
-
-
 def access_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of requests keyed by host and id, after all lines have been loaded or set aside."""
-    return loading.load(_lines(spark, data_dir), scratch_path(spark, "requests")).read()
+    return loading.stored_requests(loading.load(_lines(spark, data_dir), scratch_path(spark, "requests")))
 
 
 def access_log_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of requests once a stream that loads all lines has caught up."""
     lines = stream_table(spark, data_dir, "access_log_lines")
-    return loading.load_stream(lines, scratch_path(spark, "requests")).read()
+    return loading.stored_requests(loading.load_stream(lines, scratch_path(spark, "requests")))
 
 
 def access_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +44,7 @@ def access_log_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_log_table_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of requests with bytes across hosts, from the loaded table."""
-    return traffic.host_correlation(_stored_requests(spark, data_dir))
+    return traffic.host_correlation(access_log_load(spark, data_dir))
 
 
 def access_log_correlation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +56,12 @@ def access_log_correlation_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 def access_log_total_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests and bytes of the whole loaded table."""
-    return traffic.total_traffic(_stored_requests(spark, data_dir))
+    return traffic.total_traffic(access_log_load(spark, data_dir))
 
 
 def access_log_bytes_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests and bytes of each host in the loaded table."""
-    return traffic.traffic_per_host(_stored_requests(spark, data_dir))
+    return traffic.traffic_per_host(access_log_load(spark, data_dir))
 
 
 def access_log_daily_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from tallymill.functions.text import matches
 from tallymill.operators.columns import evaluate_once
 from tallymill.sources.quarantine import accepted
 
+SECONDS_PER_DAY = 86400
+
 # The common log format without user names. Bytes that end in a dash match too, to be told apart from other faults.
 _LINE = r'\S+ - - \[\S+ [+-]\d+\] "[A-Z]+ \S+ HTTP/\d\.\d" \d+ (?:\d+|\d*-)'
 # No field of such a line holds a space, so one match and one split stand in for a match per field.
@@ -56,7 +58,7 @@ def check_requests(lines: DataFrame) -> DataFrame:
     parsed = evaluate_once(_with_fields(lines), "log_date", _written_date(_field(_TIME)))
     day, size = F.col("log_date"), _field(_BYTES).try_cast("int")
     hour, minute, second = (_number(_field(_TIME), position) for position in (14, 17, 20))
-    written_seconds = F.unix_date(day).cast("bigint") * 86400 + hour * 3600 + minute * 60 + second
+    written_seconds = F.unix_date(day).cast("bigint") * SECONDS_PER_DAY + hour * 3600 + minute * 60 + second
     reason = (
         F.when(F.col("fields").isNull(), "no_match")
         .when(_field(_BYTES).endswith("-"), "no_bytes")

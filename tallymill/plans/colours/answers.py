@@ -10,8 +10,7 @@ from tallymill.operators.copies import COPIES, count_copies
 from tallymill.operators.running import number_rows
 from tallymill.operators.staging import stage
 from tallymill.plans.colours.spaces import FULL_CHANNEL, RGB
-
-ANSWER_SCHEMA = "r int, g int, b int, word string, confidence string"
+from tallymill.sources.tables import ANSWER_SCHEMA
 
 # The eleven basic colour words, with the colour that each is displayed in.
 PALETTE = {

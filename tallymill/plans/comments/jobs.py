@@ -44,7 +44,7 @@ def split_by_sign(spark: SparkSession, source: str, output: str, containing: str
 def relative_scores(spark: SparkSession, source: str, output: str, form: str = "json") -> None:
     """Write each comment's score relative to its subreddit's mean, with the author, best first."""
     rated = scores.relative_scores(_comments(spark, source, "author"))
-    sinks.write_as(rated.select("relative_score", "author").orderBy(F.desc("relative_score")), output, form)
+    sinks.write_as(rated.select("relative_score", "author"), output, form)
 
 
 def best_comments(spark: SparkSession, source: str, output: str, form: str = "json") -> None:

@@ -41,7 +41,7 @@ def comment_split_by_sign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_relative_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's score relative to its subreddit's mean, best first."""
-    return scores.relative_scores(_comments(spark, data_dir, "author")).orderBy(F.desc("relative_score"))
+    return scores.relative_scores(_comments(spark, data_dir, "author"))
 
 
 def comment_thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.statistics import exact_sum, ratio
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.quantiles import sketched_percentiles
+from tallymill.operators.ranking import sort_evenly
 from tallymill.operators.staging import Sized, stage
 
 
@@ -24,8 +25,9 @@ def subreddit_percentiles(comments: DataFrame) -> DataFrame:
     return sketched_percentiles(comments, ["subreddit"], "score", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
-def _positive(averages: DataFrame) -> Sized:
-    return stage(averages.where(F.col("average") > 0))
+def _join_positive(rows: Sized, averages: DataFrame, keys: list[str]) -> DataFrame:
+    """Join rows to the positive `averages` that were aggregated from them."""
+    return lookup_join(rows, rows.summary(averages.where(F.col("average") > 0)), keys)
 
 
 def _with_relative_score(joined: DataFrame) -> DataFrame:
@@ -33,14 +35,15 @@ def _with_relative_score(joined: DataFrame) -> DataFrame:
 
 
 def relative_scores(comments: DataFrame) -> DataFrame:
-    """`subreddit`, `author` and `relative_score` of each comment.
+    """`subreddit`, `author` and `relative_score` of each comment, best first.
 
     The comments are needed twice, for the means and for the join. Their three columns are staged, so that the far
     larger JSON is parsed only once.
     """
     parsed = stage(comments.select("subreddit", "author", "score"))
-    joined = lookup_join(parsed, _positive(subreddit_averages(parsed.frame).drop("n")), ["subreddit"])
-    return _with_relative_score(joined).select("subreddit", "author", "relative_score")
+    joined = _join_positive(parsed, subreddit_averages(parsed.frame).drop("n"), ["subreddit"])
+    rated = _with_relative_score(joined).select("subreddit", "author", "relative_score")
+    return sort_evenly(rated, F.desc("relative_score"))
 
 
 def best_comments(comments: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def best_comments(comments: DataFrame) -> DataFrame:
     records = parsed.frame.groupBy("subreddit").agg(
         F.max("score").alias("score"), ratio(exact_sum(F.col("score")), F.count("*")).alias("average")
     )
-    joined = lookup_join(parsed, _positive(records), ["subreddit", "score"])
+    joined = _join_positive(parsed, records, ["subreddit", "score"])
     return _with_relative_score(joined).select("subreddit", "id", "author", "score", "relative_score")
 
 
@@ -64,7 +67,7 @@ def author_ratings(comments: DataFrame) -> DataFrame:
         )
     )
     averages = totals.frame.groupBy("subreddit").agg(ratio(F.sum("total"), F.sum("n")).alias("average"))
-    rated = lookup_join(totals, _positive(averages), ["subreddit"]).where(F.col("author").isNotNull())
+    rated = _join_positive(totals, averages, ["subreddit"]).where(F.col("author").isNotNull())
     return rated.groupBy("author").agg(
         F.sum("n").alias("n_comments"),
         F.count("*").alias("n_subreddits"),

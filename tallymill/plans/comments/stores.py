@@ -25,13 +25,13 @@ def latest_comments_table(spark: SparkSession, path: str) -> KeyedTable:
 def merge_latest_comments(lines: DataFrame, table: KeyedTable) -> None:
     """Merge a delivery into the table. An older crawl never replaces a newer one, whenever it arrives."""
     comments = parse_comments(lines, ["id", "author", "retrieved_on"]).drop("file_name")
-    table.merge(greatest_per_key(comments.where(F.col("id").isNotNull()), ["id"], _LATEST_CRAWL_FIRST))
+    table.merge(comments.where(F.col("id").isNotNull()))
 
 
 def running_totals_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each subreddit's count and sum of scores as they stood after each delivery that changed them."""
     schema = "delivery string, subreddit string, n bigint, score_sum decimal(38,0)"
-    return KeyedTable(spark, path, schema, ["delivery", "subreddit"])
+    return KeyedTable(spark, path, schema, ["delivery", "subreddit"], F.lit("all"))
 
 
 def delivery_month(file_name: Column) -> Column:
@@ -57,7 +57,7 @@ def apply_deliveries(lines: DataFrame, table: KeyedTable) -> None:
     totals = delivered.unionByName(opening, allowMissingColumns=True).withColumns(
         {name: F.sum(name).over(so_far) for name in ("n", "score_sum")}
     )
-    table.append(totals.where(F.col("delivery").isNotNull()))
+    table.append(totals.where(F.col("delivery").isNotNull()), arranged=True)
 
 
 def averages_by_delivery(table: KeyedTable) -> DataFrame:

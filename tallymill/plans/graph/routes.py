@@ -4,11 +4,12 @@ Among equally short paths, the one is taken that always steps back to the smalle
 the order of lines or on partitioning.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallymill.functions.statistics import exact_sum
 from tallymill.operators.search import Search, breadth_first, trace_paths
-from tallymill.operators.staging import Sized, stage
+from tallymill.operators.staging import Sized, measure, stage
 from tallymill.plans.graph.snapshots import Snapshots, distance_table
 from tallymill.sources.literals import literal_frame
 
@@ -20,9 +21,10 @@ def _links(adjacency: Sized) -> Sized:
     return adjacency.where(F.col("dst").isNotNull())
 
 
-def _saved_search(adjacency: DataFrame, start: str, max_hops: int, folder: str, goal: DataFrame | None) -> Search:
-    links = _links(stage(adjacency))
-    snapshots = Snapshots.of(links.frame, start, folder)
+def _saved_search(adjacency: DataFrame, start: str, max_hops: int, folder: str, goal: Sized | None) -> Search:
+    graph = Observation()
+    links = _links(stage(adjacency.observe(graph, exact_sum(F.xxhash64("src", "dst")).alias("checksum"))))
+    snapshots = Snapshots(adjacency.sparkSession, folder, start, str(graph.get["checksum"]))
     return breadth_first(links, snapshots.resume(max_hops), max_hops, goal, snapshots.save)
 
 
@@ -37,7 +39,7 @@ def shortest_path(adjacency: DataFrame, start: str, end: str, folder: str, max_h
     The search is saved hop by hop in `folder` and stops as soon as it reaches `end`.
     """
     goal = literal_frame(adjacency.sparkSession, [(start, end)], "origin string, node string")
-    found = trace_paths(_saved_search(adjacency, start, max_hops, folder, goal), goal)
+    found = trace_paths(_saved_search(adjacency, start, max_hops, folder, measure(goal)))
     return found.select(F.posexplode("path").alias("step", "node")).orderBy("step")
 
 
@@ -46,9 +48,10 @@ def shortest_paths(adjacency: DataFrame, pairs: DataFrame, max_hops: int | None
 
     All starts are searched together, so each hop reads the links once however many pairs there are.
     """
-    goals = pairs.select(F.col("start_node").alias("origin"), F.col("end_node").alias("node")).distinct()
-    search = breadth_first(_links(stage(adjacency)), Search.starting_at(goals), max_hops, goals)
-    return goals.join(trace_paths(search, goals), ["origin", "node"], "left").select(
+    goals = stage(pairs.select(F.col("start_node").alias("origin"), F.col("end_node").alias("node")).distinct())
+    starts = Search.starting_at(goals.frame.select("origin").distinct())
+    search = breadth_first(_links(stage(adjacency)), starts, max_hops, goals)
+    return goals.frame.join(trace_paths(search), ["origin", "node"], "left").select(
         F.col("origin").alias("start_node"),
         F.col("node").alias("end_node"),
         (F.array_size("path") - 1).cast("bigint").alias("distance"),

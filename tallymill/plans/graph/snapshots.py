@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.statistics import exact_sum
 from tallymill.operators.search import Search
 from tallymill.sources import filesystem
 from tallymill.sources.literals import literal_frame
@@ -32,13 +31,7 @@ class Snapshots:
     spark: SparkSession
     folder: str
     start: str
-    digest: str
-
-    @classmethod
-    def of(cls, links: DataFrame, start: str, folder: str) -> "Snapshots":
-        """The snapshots in `folder` of the search over `links` from `start`."""
-        checksum = links.agg(exact_sum(F.xxhash64("src", "dst"))).first()[0]
-        return cls(links.sparkSession, folder, start, hashlib.sha256(f"{checksum} {start}".encode()).hexdigest())
+    links_checksum: str
 
     def save(self, search: Search) -> None:
         """Write the snapshot of the hop that the search has just finished."""
@@ -61,4 +54,5 @@ class Snapshots:
         return f"{self.folder}/iter-{hops - 1}"
 
     def _marker(self, hops: int) -> str:
-        return f"{self._path(hops)}/_search-{self.digest}"
+        digest = hashlib.sha256(f"{self.links_checksum} {self.start}".encode()).hexdigest()
+        return f"{self._path(hops)}/_search-{digest}"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.ranking import greatest_per_key, tied_for_greatest, top_per_key
+from tallymill.operators.ranking import greatest_per_key, sort_evenly, tied_for_greatest, top_per_key
 
 
 def articles(views: DataFrame, language: str | None = None) -> DataFrame:
@@ -26,7 +26,7 @@ def top_page(views: DataFrame, hour: str = "hour_key", language: str = "en") ->
 def top_pages_with_ties(views: DataFrame, language: str = "en") -> DataFrame:
     """Every line that has the most views of its hour, sorted by hour and title."""
     candidates = articles(views, language).select("hour_key", "title", "views")
-    return tied_for_greatest(candidates, ["hour_key"], "views").orderBy("hour_key", "title")
+    return sort_evenly(tied_for_greatest(candidates, ["hour_key"], "views"), "hour_key", "title")
 
 
 def daily_top_pages(views: DataFrame, count: int = 10) -> DataFrame:

@@ -1,9 +1,11 @@
 """Least-squares lines of y on x. Every row counts, and a line is null until there are two distinct x."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.statistics import line_fit, pearson
+from tallymill.operators.running import overall_running_sums
+from tallymill.operators.staging import stage
 
 PERIOD_SECONDS = 600
 
@@ -32,37 +34,34 @@ def lines_per_period(points: DataFrame, seconds: int = PERIOD_SECONDS) -> DataFr
 def convergence(points: DataFrame, seconds: int = PERIOD_SECONDS) -> DataFrame:
     """At the end of each period with a point, the line through all points so far.
 
-    The points are first reduced to centred moments per period. The running merge of those (Chan, Golub and LeVeque,
-    1979) passes over one row per period of the calendar, whatever the number of points.
+    The points are first reduced to moments per period, and only those are summed up over time. Moments are taken about
+    a spot in the first period, which is part of every sum, so they do not cancel however far from zero the points lie.
     """
     periods = points.groupBy(_period_start(seconds)).agg(
         F.count("*").alias("size"),
         F.min("x").alias("least_x"),
         F.max("x").alias("greatest_x"),
-        F.sum("x").alias("sum_x"),
-        F.sum("y").alias("sum_y"),
+        F.avg("x").alias("mean_x"),
+        F.avg("y").alias("mean_y"),
         F.regr_sxx("y", "x").alias("xx"),
         F.regr_sxy("y", "x").alias("xy"),
     )
-    in_order = Window.orderBy("period_start")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    size, n, n_before = F.col("size"), F.sum("size").over(so_far), F.sum("size").over(before)
-    shift_x, shift_y = (F.col(total) / size - F.sum(total).over(before) / n_before for total in ("sum_x", "sum_y"))
-    weight = size * (n_before / n)
-    added = periods.withColumns(
-        {
-            "xx": F.col("xx") + F.zeroifnull(weight * shift_x * shift_x),
-            "xy": F.col("xy") + F.zeroifnull(weight * shift_x * shift_y),
-        }
-    )
-
-    x_varies = F.min("least_x").over(so_far) < F.max("greatest_x").over(so_far)
-    slope = F.when(x_varies, F.try_divide(F.sum("xy").over(so_far), F.sum("xx").over(so_far)))
-    return added.select(
+    stored = stage(periods)
+    x0, y0 = stored.frame.orderBy("period_start").select("least_x", "mean_y").first() or (0.0, 0.0)
+    size, dx, dy = F.col("size"), F.col("mean_x") - x0, F.col("mean_y") - y0
+    moments = {
+        "n": size,
+        "sum_x": size * dx,
+        "sum_y": size * dy,
+        "sum_xx": F.col("xx") + size * dx * dx,
+        "sum_xy": F.col("xy") + size * dx * dy,
+        "periods_with_other_x": ((F.col("least_x") != x0) | (F.col("greatest_x") != x0)).cast("int"),
+    }
+    n, sum_x, sum_y, sum_xx, sum_xy, periods_with_other_x = map(F.col, moments)
+    slope = F.when(periods_with_other_x > 0, F.try_divide(sum_xy - sum_x * sum_y / n, sum_xx - sum_x * sum_x / n))
+    return overall_running_sums(stored, ["period_start"], moments).select(
         F.timestamp_seconds(F.unix_seconds("period_start") + seconds).alias("period_end"),
-        n.alias("n"),
+        n,
         slope.alias("slope"),
-        ((F.sum("sum_y").over(so_far) - slope * F.sum("sum_x").over(so_far)) / n).alias("intercept"),
+        (y0 + sum_y / n - slope * (x0 + sum_x / n)).alias("intercept"),
     )

@@ -21,7 +21,7 @@ def follow_periods(spark: SparkSession, source: str, output: str, seconds: float
 
 def store(spark: SparkSession, source: str, table: str, seconds: float = 600) -> None:
     """Store each point of a stream exactly once, and set the other messages aside."""
-    streams.store_points(stream_messages(spark, source), table_location(spark, table), seconds)
+    streams.store_messages(stream_messages(spark, source), table_location(spark, table), seconds)
 
 
 def replay(spark: SparkSession, capture: str, batches: int = 6) -> DataFrame:

@@ -33,7 +33,8 @@ def xy_stream_windowed_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xy_stream_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of points, each exactly once, when a stream of all messages has caught up."""
-    return streams.store_points(stream_table(spark, data_dir, _TABLE), scratch_path(spark, "points")).read()
+    table = streams.store_messages(stream_table(spark, data_dir, _TABLE), scratch_path(spark, "points"))
+    return streams.stored_points(table)
 
 
 def xy_stream_fit_history(spark: SparkSession, data_dir: str, n_batches: int = 6) -> DataFrame:

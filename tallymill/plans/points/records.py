@@ -22,8 +22,3 @@ def check_messages(messages: DataFrame) -> DataFrame:
 def parse_points(messages: DataFrame) -> DataFrame:
     """The messages that are points, with `x` and `y` in place of the payload."""
     return check_messages(messages).where(F.col("is_point")).drop("payload", "is_point")
-
-
-def other_messages(messages: DataFrame) -> DataFrame:
-    """The messages that are not points, unchanged."""
-    return check_messages(messages).where(~F.col("is_point")).select(*messages.columns)

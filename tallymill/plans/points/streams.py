@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.plans.points import fits
-from tallymill.plans.points.records import other_messages, parse_points
+from tallymill.plans.points.records import check_messages, parse_points
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.scratch import scratch_path
+from tallymill.sources.tables import MESSAGE_SCHEMA
 from tallymill.streaming.changelog import Changelog
 from tallymill.streaming.replay import time_slices
 from tallymill.streaming.runner import run
-from tallymill.streaming.sources import MESSAGE_SCHEMA, stream_messages
+from tallymill.streaming.sources import stream_messages
 
 _MESSAGE_KEY = ("topic_partition", "msg_offset")
-_POINT_SCHEMA = "topic_partition bigint, msg_offset bigint, msg_time timestamp, x double, y double"
+_POINTS = "points-"
+_REJECTED = "rejected-"
 
 
 def follow_line(messages: DataFrame, folder: str, seconds: float = 0, echo: bool = False) -> Changelog:
@@ -38,19 +40,24 @@ def replay_line(capture: DataFrame, n_batches: int) -> DataFrame:
     return Changelog(spark, folder).history().select("batch", "n", "slope", "intercept").orderBy("batch")
 
 
-def _by_offset(spark: SparkSession, path: str, schema: str) -> KeyedTable:
-    """A table of messages in parts of four million consecutive offsets, which are reused after 4,096 of them."""
-    return KeyedTable(spark, path, schema, _MESSAGE_KEY, F.pmod(F.shiftright("msg_offset", 22), F.lit(4096)))
+def messages_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One row per message: `x` and `y` of a point, or the `payload` of any other message, which is set aside.
+
+    Each kind lies in parts of four million consecutive offsets, whose names are used again after 4,096 of them.
+    """
+    kind = F.when(F.col("x").isNotNull(), _POINTS).otherwise(_REJECTED)
+    part = F.concat(kind, F.pmod(F.shiftright("msg_offset", 22), F.lit(4096)).cast("string"))
+    return KeyedTable(spark, path, f"{MESSAGE_SCHEMA}, x double, y double", _MESSAGE_KEY, part)
 
 
-def points_table(spark: SparkSession, path: str) -> KeyedTable:
+def stored_points(table: KeyedTable) -> DataFrame:
     """The stored points, one per message."""
-    return _by_offset(spark, path, _POINT_SCHEMA)
+    return table.read(_POINTS).drop("payload")
 
 
-def rejects_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The messages that were set aside on their way into the points table at `path`."""
-    return _by_offset(spark, f"{path}/rejected", MESSAGE_SCHEMA)
+def stored_rejects(table: KeyedTable) -> DataFrame:
+    """The messages that were set aside, unchanged and each of them once."""
+    return table.read(_REJECTED).drop("x", "y")
 
 
 def store_batch(messages: DataFrame, path: str) -> None:
@@ -59,13 +66,13 @@ def store_batch(messages: DataFrame, path: str) -> None:
     A message may come again at any time, so streaming state would have to hold every key for ever. The table holds
     them anyway, and a batch only has to look at the offsets near its own.
     """
-    spark = messages.sparkSession
-    points, rejects = points_table(spark, path), rejects_table(spark, path)
-    rejects.append(rejects.unseen(other_messages(messages)).distinct())
-    points.append(points.unseen(parse_points(messages)).distinct())
+    table, is_point = messages_table(messages.sparkSession, path), F.col("is_point")
+    kept = {"x": is_point, "y": is_point, "payload": ~is_point}
+    rows = check_messages(messages).withColumns({name: F.when(keep, F.col(name)) for name, keep in kept.items()})
+    table.append(table.unseen(rows.drop("is_point").distinct()))
 
 
-def store_points(messages: DataFrame, path: str, seconds: float = 0) -> KeyedTable:
+def store_messages(messages: DataFrame, path: str, seconds: float = 0) -> KeyedTable:
     """Store each point of a stream exactly once in the table at `path`, and set the other messages aside."""
     run(messages.writeStream.foreachBatch(lambda batch, _: store_batch(batch, path)), path, seconds)
-    return points_table(messages.sparkSession, path)
+    return messages_table(messages.sparkSession, path)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.json_fields import json_string, parse_object
+from tallymill.functions.text import quoted
 from tallymill.operators.columns import evaluate_once
 
 _IN_METRO = "CASE WHEN left(postalcode, 3) IN (SELECT pcprefix FROM {amenities}) THEN 1 ELSE 0 END AS in_metro"
@@ -28,9 +29,9 @@ def create_metro_view(spark: SparkSession, name: str, cardholders: str, amenitie
     can query it.
     """
     definition = f"SELECT custid, {_IN_METRO.format(amenities=amenities)} FROM {cardholders}"
-    quoted = ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS {definition}")
-    return spark.table(quoted)
+    identifier = ".".join(map(quoted, name.split(".")))
+    spark.sql(f"CREATE OR REPLACE VIEW {identifier} AS {definition}")
+    return spark.table(identifier)
 
 
 def customer_origins(cardholders: DataFrame, amenities: DataFrame, home_province: str = "BC") -> DataFrame:

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.holdout import VALIDATION, is_held_out
 from tallymill.functions.statistics import r_squared, rmse
-from tallymill.operators.copies import COPIES, expand_copies
 from tallymill.operators.staging import stage
 from tallymill.operators.training import fit_side_by_side
-from tallymill.plans.tmax.examples import counted_examples
+from tallymill.plans.tmax.examples import examples_of
 from tallymill.plans.tmax.model import FEATURES, TmaxModel
 from tallymill.plans.tmax.readings import STATION_DAY
 
@@ -29,43 +28,40 @@ _VARIANTS = {
 
 def _scores(model: TmaxModel, examples: DataFrame, held_out: Column) -> DataFrame:
     """One row: `n_examples` in all, then `n_held`, `rmse`, `r2` and `baseline_rmse` over the held-out ones."""
-    actual, weight = F.when(held_out, F.col("tmax")), F.when(held_out, F.col(COPIES))
+    actual = F.when(held_out, F.col("tmax"))
     return model.predict(examples).agg(
-        F.zeroifnull(F.sum(COPIES)).alias("n_examples"),
-        F.zeroifnull(F.sum(weight)).alias("n_held"),
-        rmse(actual, F.col("prediction"), weight).alias("rmse"),
-        r_squared(actual, F.col("prediction"), weight).alias("r2"),
-        rmse(actual, F.col("yesterday_tmax"), weight).alias("baseline_rmse"),
+        F.count("*").alias("n_examples"),
+        F.count(actual).alias("n_held"),
+        rmse(actual, F.col("prediction")).alias("rmse"),
+        r_squared(actual, F.col("prediction")).alias("r2"),
+        rmse(actual, F.col("yesterday_tmax")).alias("baseline_rmse"),
     )
 
 
 def train_and_validate(readings: DataFrame) -> tuple[TmaxModel, DataFrame]:
     """Fit the model to a repeatable 75% of the examples; also return one row of scores over the other 25%."""
-    examples, held_out = stage(counted_examples(readings)).frame, is_held_out(*STATION_DAY)
+    examples, held_out = stage(examples_of(readings)), is_held_out(*STATION_DAY)
     model = TmaxModel.fit(examples.where(~held_out))
-    return model, _scores(model, examples, held_out).withColumnRenamed("n_held", "n_validation")
+    return model, _scores(model, examples.frame, held_out).withColumnRenamed("n_held", "n_validation")
 
 
 def score(model: TmaxModel, readings: DataFrame) -> DataFrame:
     """One row of `n_examples`, `baseline_rmse`, `rmse` and `r2` over all examples of the readings."""
-    return _scores(model, counted_examples(readings), F.lit(True)).select("n_examples", "baseline_rmse", "rmse", "r2")
+    return _scores(model, examples_of(readings), F.lit(True)).select("n_examples", "baseline_rmse", "rmse", "r2")
 
 
 def predictions(model: TmaxModel, readings: DataFrame) -> DataFrame:
     """Every example of the readings with the model's `prediction`."""
-    predicted = model.predict(counted_examples(readings))
-    return expand_copies(predicted.select(*STATION_DAY, "tmax", "yesterday_tmax", "prediction", COPIES))
+    return model.predict(examples_of(readings)).select(*STATION_DAY, "tmax", "yesterday_tmax", "prediction")
 
 
 def yesterday_ablation(train_readings: DataFrame, test_readings: DataFrame) -> DataFrame:
     """Validation and test scores of the model with and without yesterday's high, on the same examples and split."""
-    examples, held_out = stage(counted_examples(train_readings)).frame, is_held_out(*STATION_DAY)
-    models = fit_side_by_side(
-        examples.sparkSession, lambda variant: TmaxModel.fit(examples.where(~held_out), _VARIANTS[variant]), _VARIANTS
-    )
-    subsets = {VALIDATION: examples.where(held_out), "test": stage(counted_examples(test_readings)).frame}
+    spark, examples, held_out = train_readings.sparkSession, stage(examples_of(train_readings)), is_held_out(*STATION_DAY)
+    models = fit_side_by_side(spark, lambda name: TmaxModel.fit(examples.where(~held_out), _VARIANTS[name]), _VARIANTS)
+    subsets = {VALIDATION: examples.where(held_out), "test": stage(examples_of(test_readings))}
     rows = [
-        _scores(model, unseen, F.lit(True)).select(
+        _scores(model, unseen.frame, F.lit(True)).select(
             F.lit(variant).alias("variant"), F.lit(name).alias("subset"), F.col("n_held").alias("n"), "rmse", "r2"
         )
         for variant, model in models.items()
@@ -79,17 +75,17 @@ def holdout_comparison(readings: DataFrame, latest_from: datetime.date = LATEST_
 
     A random split tests on stations and seasons that the model has seen; the other two show how much that flatters.
     """
-    examples = stage(counted_examples(readings)).frame
+    spark, examples = readings.sparkSession, stage(examples_of(readings))
     holdouts = {
         "random": is_held_out(*STATION_DAY),
         "station": is_held_out("station"),
         "date": F.col("obs_date") >= F.lit(latest_from),
     }
-    models = fit_side_by_side(examples.sparkSession, lambda name: TmaxModel.fit(examples.where(~holdouts[name])), holdouts)
+    models = fit_side_by_side(spark, lambda name: TmaxModel.fit(examples.where(~holdouts[name])), holdouts)
     # Without a model there is nothing to compare the baseline with.
     baseline = F.when(F.col("rmse").isNotNull(), F.col("baseline_rmse")).alias("baseline_rmse")
     rows = [
-        _scores(models[name], examples, held_out).select(
+        _scores(models[name], examples.frame, held_out).select(
             F.lit(name).alias("holdout"), "n_examples", "n_held", "rmse", baseline
         )
         for name, held_out in holdouts.items()

@@ -1,41 +1,21 @@
 """Examples: complete readings paired with the high of the calendar day before.
 
 A reading pairs with each complete reading of its station and folder on that day, so repeats multiply, and the day
-after a gap has no example. Examples are kept as counted rows, which the model and the scores take as weights.
+after a gap has no example.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.statistics import line_fit, pearson, r_squared, rmse
-from tallymill.operators.copies import COPIES, count_copies, expand_copies, join_counted
-from tallymill.plans.tmax.readings import PLACE, STATION_DAY, complete
+from tallymill.operators.joins import salted_join
+from tallymill.plans.tmax.readings import PLACE, SERIES_DAY, complete
 
-_SERIES_DAY = ("folder", *STATION_DAY)
 
-
-def counted_examples(readings: DataFrame) -> DataFrame:
-    """The later reading's columns, `day_of_year` and `yesterday_tmax` of each example, with its `copies`."""
-    counted = count_copies(complete(readings).select(*_SERIES_DAY, *PLACE, "tmax"))
-    day_before = counted.select(
-        "folder", "station", F.date_add("obs_date", 1).alias("obs_date"), F.col("tmax").alias("yesterday_tmax"), COPIES
+def examples_of(readings: DataFrame) -> DataFrame:
+    """The later reading's columns, `day_of_year` and `yesterday_tmax` of each example."""
+    usable = complete(readings)
+    today = usable.select(*SERIES_DAY, *PLACE, "tmax", F.dayofyear("obs_date").alias("day_of_year"))
+    yesterday = usable.select(
+        "folder", "station", F.date_add("obs_date", 1).alias("obs_date"), F.col("tmax").alias("yesterday_tmax")
     )
-    return join_counted(counted.withColumn("day_of_year", F.dayofyear("obs_date")), day_before, _SERIES_DAY)
-
-
-def all_examples(readings: DataFrame) -> DataFrame:
-    """One row per example."""
-    return expand_copies(counted_examples(readings))
-
-
-def persistence_baseline(readings: DataFrame) -> DataFrame:
-    """Per folder, `n`, `rmse` and `r2` of the forecast 'same as yesterday': the bar that a model has to meet."""
-    forecast = F.col("tmax"), F.col("yesterday_tmax"), F.col(COPIES)
-    folders = counted_examples(readings).groupBy("folder")
-    return folders.agg(F.sum(COPIES).alias("n"), rmse(*forecast).alias("rmse"), r_squared(*forecast).alias("r2"))
-
-
-def station_persistence(readings: DataFrame) -> DataFrame:
-    """Per station, the least-squares line of the high on the previous day's, and their correlation `r`."""
-    x, y = F.col("yesterday_tmax").cast("double"), F.col("tmax").cast("double")
-    return all_examples(readings).groupBy("station").agg(*line_fit(x, y), pearson(x, y).alias("r"))
+    return salted_join(today, yesterday, SERIES_DAY)

@@ -4,13 +4,14 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.tmax import evaluation, examples, forecasts, readings
+from tallymill.plans.tmax import evaluation, examples, forecasts, persistence, readings
 from tallymill.plans.tmax.model import TmaxModel
 from tallymill.plans.tmax.readings import read_readings
 from tallymill.plans.weather.records import parse_records
 from tallymill.sources import sinks
 from tallymill.sources.lines import read_lines
 from tallymill.sources.literals import literal_frame
+from tallymill.sources.tables import READING_SCHEMA
 
 
 def prepare(spark: SparkSession, observations: str, known_readings: str, output: str) -> None:
@@ -21,7 +22,7 @@ def prepare(spark: SparkSession, observations: str, known_readings: str, output:
 
 def features(spark: SparkSession, source: str, output: str, form: str = "parquet") -> None:
     """Write the model's examples: each reading with its day of the year and the previous day's high."""
-    sinks.write_as(examples.all_examples(read_readings(spark, source, "all")).drop("folder"), output, form)
+    sinks.write_as(examples.examples_of(read_readings(spark, source, "all")).drop("folder"), output, form)
 
 
 def split(spark: SparkSession, source: str, output: str, form: str = "parquet") -> None:
@@ -31,12 +32,12 @@ def split(spark: SparkSession, source: str, output: str, form: str = "parquet")
 
 def baseline(spark: SparkSession, source: str) -> DataFrame:
     """Report rmse and r2 of the forecast 'same as yesterday'."""
-    return examples.persistence_baseline(read_readings(spark, source, "all")).drop("folder")
+    return persistence.baseline_scores(read_readings(spark, source, "all")).drop("folder")
 
 
 def station_fits(spark: SparkSession, source: str, output: str, form: str = "csv") -> None:
     """Write, for each station, how closely a day's high follows the previous day's."""
-    sinks.write_as(examples.station_persistence(read_readings(spark, source, "all")), output, form)
+    sinks.write_as(persistence.station_lines(read_readings(spark, source, "all")), output, form)
 
 
 def train(spark: SparkSession, source: str, model: str) -> DataFrame:
@@ -76,7 +77,7 @@ def tomorrow(
     tmax: float,
 ) -> DataFrame:
     """Report the saved model's forecast for the day after one given reading."""
-    reading = literal_frame(spark, [(station, date, latitude, longitude, elevation, tmax)], readings.READING_SCHEMA)
+    reading = literal_frame(spark, [(station, date, latitude, longitude, elevation, tmax)], READING_SCHEMA)
     return forecasts.next_day(TmaxModel.load(model), reading)
 
 

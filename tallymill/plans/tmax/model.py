@@ -9,9 +9,10 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.copies import COPIES
+from tallymill.operators.copies import COPIES, count_copies
+from tallymill.operators.staging import Sized
 from tallymill.operators.training import training_layout
-from tallymill.plans.tmax.readings import PLACE, STATION_DAY
+from tallymill.plans.tmax.readings import PLACE
 from tallymill.sources.literals import literal_frame
 
 FEATURES = (*PLACE, "day_of_year", "yesterday_tmax")
@@ -46,12 +47,11 @@ class TmaxModel:
     trees: GBTRegressionModel | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str] = FEATURES) -> "TmaxModel":
-        """Learn from all of the given counted examples, which should be stored, as they are read twice."""
-        n_rows = examples.count()
-        if not n_rows:
+    def fit(cls, examples: Sized, features: Sequence[str] = FEATURES) -> "TmaxModel":
+        """Learn from all of the given examples. Identical ones take part as one row with their count as its weight."""
+        if examples.frame.isEmpty():
             return cls(features, None)
-        rows = training_layout(examples.select(*STATION_DAY, *features, "tmax", COPIES), n_rows)
+        rows = training_layout(count_copies(examples.frame.select(*features, "tmax")), examples.n_rows)
         regressor = GBTRegressor(labelCol="tmax", weightCol=COPIES, maxIter=_TREES, maxBins=_BINS, seed=_SEED)
         return cls(features, regressor.fit(_assembler(features).transform(rows)))
 

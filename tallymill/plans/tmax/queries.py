@@ -6,7 +6,7 @@ the folder 'train'; training is repeatable, so they all arrive at the same model
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.tmax import evaluation, examples, forecasts, readings
+from tallymill.plans.tmax import evaluation, examples, forecasts, persistence, readings
 from tallymill.plans.tmax.model import TmaxModel
 from tallymill.plans.weather.records import parse_records
 from tallymill.sources.scratch import scratch_path
@@ -39,7 +39,7 @@ def tmax_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tmax_previous_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's examples: each reading with its day of the year and the previous day's high."""
-    return examples.all_examples(read_table(spark, data_dir, _TABLE))
+    return examples.examples_of(read_table(spark, data_dir, _TABLE))
 
 
 def tmax_stable_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +49,12 @@ def tmax_stable_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tmax_persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the forecast 'same as yesterday' in each folder."""
-    return examples.persistence_baseline(read_table(spark, data_dir, _TABLE))
+    return persistence.baseline_scores(read_table(spark, data_dir, _TABLE))
 
 
 def tmax_station_persistence_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each station, how closely a day's high follows the previous day's."""
-    return examples.station_persistence(read_table(spark, data_dir, _TABLE))
+    return persistence.station_lines(read_table(spark, data_dir, _TABLE))
 
 
 def tmax_model_train(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,11 @@ from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import greatest_per_key
 from tallymill.operators.staging import stage
 from tallymill.plans.weather.records import TENTHS_PER_DEGREE, passed_quality_check
+from tallymill.sources.tables import READING_SCHEMA
 from tallymill.streaming.sources import file_stream
 
-READING_SCHEMA = "station string, obs_date date, latitude float, longitude float, elevation float, tmax float"
 STATION_DAY = ("station", "obs_date")
+SERIES_DAY = ("folder", *STATION_DAY)
 PLACE = ("latitude", "longitude", "elevation")
 
 

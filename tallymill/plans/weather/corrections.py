@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.ranking import greatest_per_key
 from tallymill.plans.weather.records import check_observations
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.quarantine import accepted
@@ -21,5 +20,4 @@ def observations_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def apply_delivery(lines: DataFrame, table: KeyedTable) -> None:
     """Merge the valid lines of some files into the table. Neither order nor repetition of loads matters."""
-    observations = accepted(check_observations(lines)).select(*_KEY, *_LAST_WRITE_FIRST)
-    table.merge(greatest_per_key(observations, _KEY, _LAST_WRITE_FIRST))
+    table.merge(accepted(check_observations(lines)).select(*_KEY, *_LAST_WRITE_FIRST))

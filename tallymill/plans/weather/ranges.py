@@ -7,8 +7,9 @@ Ranges are compared in whole tenths and only turned into degrees at the end.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.copies import COPIES, count_copies, expand_copies, join_counted
-from tallymill.operators.ranking import tied_for_greatest
+from tallymill.operators.copies import COPIES, count_copies, expand_copies
+from tallymill.operators.joins import salted_join
+from tallymill.operators.ranking import sort_evenly, tied_for_greatest
 from tallymill.operators.staging import stage
 from tallymill.plans.weather.records import TENTHS_PER_DEGREE, parse_records, passed_quality_check
 
@@ -31,12 +32,12 @@ def _low() -> Column:
 
 
 def paired_ranges(extremes: DataFrame) -> DataFrame:
-    """One row of `tmax`, `tmin` and `temp_range` per pair of a high and a low. Repeats are joined as counts."""
-    counted = stage(count_copies(extremes)).frame
-    highs = counted.where(F.col("is_high")).select(*STATION_DAY, F.col("tenths").alias("high"), COPIES)
-    lows = counted.where(~F.col("is_high")).select(*STATION_DAY, F.col("tenths").alias("low"), COPIES)
+    """One row of `tmax`, `tmin` and `temp_range` per pair of a high and a low."""
+    parsed = stage(extremes)
+    highs = parsed.where(F.col("is_high")).select(*STATION_DAY, F.col("tenths").alias("high"))
+    lows = parsed.where(~F.col("is_high")).select(*STATION_DAY, F.col("tenths").alias("low"))
     tenths = {"tmax": F.col("high"), "tmin": F.col("low"), "temp_range": F.col("high") - F.col("low")}
-    pairs = expand_copies(join_counted(highs, lows, STATION_DAY))
+    pairs = salted_join(highs, lows, STATION_DAY)
     return pairs.select(*STATION_DAY, *((value / TENTHS_PER_DEGREE).alias(name) for name, value in tenths.items()))
 
 
@@ -50,9 +51,9 @@ def widest_ranges(extremes: DataFrame) -> DataFrame:
         (F.max(_high()) - F.min(_low())).alias("tenths"),
         (F.max_by(COPIES, _high()) * F.min_by(COPIES, _low())).alias(COPIES),
     )
-    winners = expand_copies(tied_for_greatest(stage(widest_per_station).frame, ["obs_date"], "tenths"))
+    winners = expand_copies(tied_for_greatest(widest_per_station, ["obs_date"], "tenths"))
     temp_range = (F.col("tenths") / TENTHS_PER_DEGREE).alias("temp_range")
-    return winners.select("obs_date", "station", temp_range).orderBy("obs_date", "station")
+    return sort_evenly(winners.select("obs_date", "station", temp_range), "obs_date", "station")
 
 
 def current_ranges(extremes: DataFrame) -> DataFrame:

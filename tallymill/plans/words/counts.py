@@ -9,23 +9,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import TOKEN_SEPARATORS, WORD_SEPARATORS, pieces
+from tallymill.functions.text import TOKEN_SEPARATORS, WORD_SEPARATORS, split_at
 from tallymill.operators.sketches import frequent_values
 
 
+def _occurrences(texts: DataFrame, text: str, separators: str, keep: Sequence[str] = ()) -> DataFrame:
+    return texts.select(*keep, F.explode(split_at(F.col(text), separators)).alias("word")).where(F.col("word") != "")
+
+
 def words(texts: DataFrame, text: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """One row per occurrence of a `word`, with the `keep` columns of its text.
 
     Words are lower-cased one by one, since a letter's lower case can depend on whether it ends a word.
     """
-    occurrences = texts.select(*keep, F.explode(pieces(F.col(text), WORD_SEPARATORS)).alias("word"))
-    return occurrences.withColumn("word", F.lower("word"))
+    return _occurrences(texts, text, WORD_SEPARATORS, keep).withColumn("word", F.lower("word"))
 
 
 def count_tokens(texts: DataFrame, text: str = "text") -> DataFrame:
     """Each distinct token as `word`, with its number of occurrences `n`."""
-    tokens = texts.select(F.explode(pieces(F.col(text), TOKEN_SEPARATORS)).alias("word"))
-    return tokens.groupBy("word").agg(F.count("*").alias("n"))
+    return _occurrences(texts, text, TOKEN_SEPARATORS).groupBy("word").agg(F.count("*").alias("n"))
 
 
 def count_words(texts: DataFrame, text: str = "text", per: Sequence[str] = ()) -> DataFrame:

@@ -4,8 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unattended jobs serve no web page; their stages can be followed in the event log.
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str, master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing is left to the cluster; no result depends on a session setting."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.sql.session.timeZone": "UTC", **(conf or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()

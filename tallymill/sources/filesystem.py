@@ -14,9 +14,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    system, location = _resolve(spark, pattern)
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below `folder` that match a pattern, sorted."""
+    system, location = _resolve(spark, f"{folder}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 

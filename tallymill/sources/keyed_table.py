@@ -1,28 +1,32 @@
 """A table with one row per key, kept as plain Parquet folders.
 
-Each load writes a new numbered folder and never touches an older one:
+Each load writes a new numbered folder and then a marker, and never touches what earlier loads wrote:
 
-    load-000002/added/_part=2021-10-26/    the delivered rows
-    load-000002/merged/_part=2021-10-26/   parts that the table already had, with the delivered rows merged in
-    load-000002/_done-<label>              written last; a load without it is ignored
+    load-000002/_part=2021-10-26/    rows of one part
+    _loads/000002-merge              they replace the part's earlier rows; with `-append` they add to them
 
-A load that stops half way therefore leaves the earlier table readable, a load only rewrites the parts it has rows
-for, and reading is a plain scan. A table takes one writer at a time.
+A load that stops half way has no marker and leaves the earlier table readable, a merge only rewrites the parts that
+it has rows for, and reading is a plain scan. A table takes one writer at a time.
 """
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallymill.operators.staging import stage
 from tallymill.operators.upsert import upsert
 from tallymill.sources import filesystem
 from tallymill.sources.literals import empty_frame
 
 _PART = "_part"
+_MERGE = "merge"
+# Lets several tasks write a part that is still too small for Spark to split by itself.
+_WRITERS_PER_PART = 8
 
 
 def table_location(spark: SparkSession, table: str) -> str:
@@ -34,91 +38,105 @@ def table_location(spark: SparkSession, table: str) -> str:
 class KeyedTable:
     """The table at `path`, with one row of `schema` per value of `keys`.
 
-    `part` names the part that a row belongs to, in letters, digits and hyphens, and must be the same for rows with
-    the same key. `precedence` lists columns that decide between a stored and a delivered row: the greater one wins,
-    and the delivered one on a tie.
+    `part` names the part that a row belongs to, in letters, digits and hyphens. It must be the same for rows with the
+    same key and have a bounded number of values, such as days. `precedence` lists columns that decide between rows
+    with the same key: the greater one wins, and a delivered one over a stored one on a tie.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    part: Column | None = None
+    part: Column
     precedence: Sequence[str] = ()
 
-    def read(self) -> DataFrame:
-        """The rows as of the last finished load."""
-        return self._scan(list(chain.from_iterable(self._live_folders().values())))
-
     def exists(self) -> bool:
         """Whether any load has finished."""
         return bool(self._finished_loads())
 
-    def merge(self, rows: DataFrame) -> None:
-        """Load `rows`, one per key: new keys are added and existing ones replaced. Repeating a merge is harmless."""
-        stored = self._live_folders()
-        load = self._start_load(rows)
-        added = {part: folder for part, folder in self._parts(f"{load}/added").items() if part in stored}
-        if added:
-            earlier = self._scan([folder for part in added for folder in stored[part]])
-            merged = upsert(earlier, self._scan(list(added.values())), self.keys, self.precedence)
-            self._write(merged, f"{load}/merged")
-        filesystem.touch(self.spark, f"{load}/_done-")
-
-    def append(self, rows: DataFrame, label: str = "") -> None:
+    def read(self, part_prefix: str = "") -> DataFrame:
+        """The rows as of the last finished load, from all parts or from those whose name starts with a prefix."""
+        return self._scan(folders for part, folders in self._live_folders().items() if part.startswith(part_prefix))
+
+    def merge(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Load `rows`: new keys are added and existing ones replaced. Repeating a merge is harmless.
+
+        Rows that are `arranged`, that is one per key and already gathered by part, go into new parts unshuffled.
+        """
+        live = self._live_folders()
+        if live:
+            rows = stage(rows).frame
+        touched = self._touched_by(rows, live)
+        if touched or not arranged:
+            rows = self._arrange(upsert(self._scan(touched), rows, self.keys, self.precedence))
+        self._load(rows, _MERGE)
+
+    def append(self, rows: DataFrame, label: str = "", arranged: bool = False) -> None:
         """Load `rows`, whose keys are known to be new, without reading the table. A label is loaded only once."""
-        if not (label and self._finished_loads(label)):
-            filesystem.touch(self.spark, f"{self._start_load(rows)}/_done-{label}")
+        kind = f"append-{label}" if label else "append"
+        if not (label and kind in self._finished_loads().values()):
+            self._load(rows if arranged else self._arrange(rows), kind)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not stored. Only the key columns of the parts they belong to are read."""
-        stored = self._live_folders()
-        if len(stored) > 1:
-            touched = rows.select(self._part_name()).distinct().where(F.col(_PART).isin(list(stored)))
-            stored = {part: stored[part] for (part,) in touched.collect()}
-        if not stored:
-            return rows
-        return rows.join(self._scan(list(chain.from_iterable(stored.values()))), list(self.keys), "left_anti")
+        touched = self._touched_by(rows, self._live_folders())
+        return rows.join(self._scan(touched), list(self.keys), "left_anti") if touched else rows
+
+    def compact(self) -> None:
+        """Rewrite the parts that lie scattered over several loads, as a stream leaves them. The rows stay the same."""
+        scattered = [folders for folders in self._live_folders().values() if len(folders) > 1]
+        if scattered:
+            self._load(self._arrange(self._scan(scattered)), _MERGE)
 
     def obsolete_folders(self) -> list[str]:
         """Folders of finished loads that later loads have replaced. They may be removed once no job reads them."""
         live = set(chain.from_iterable(self._live_folders().values()))
-        written = (filesystem.glob(self.spark, f"{load}/*/{_PART}=*") for load in self._finished_loads())
-        return [folder for folder in chain.from_iterable(written) if folder not in live]
+        return [folder for _, _, folder in self._loaded_folders() if folder not in live]
 
-    def _finished_loads(self, label: str = "*") -> list[str]:
-        return [posixpath.dirname(mark) for mark in filesystem.glob(self.spark, f"{self.path}/load-*/_done-{label}")]
+    def _finished_loads(self) -> dict[int, str]:
+        markers = map(posixpath.basename, filesystem.glob(self.spark, self.path, "_loads/*"))
+        return {int(number): kind for number, _, kind in (marker.partition("-") for marker in markers)}
 
-    def _parts(self, folder: str) -> dict[str, str]:
-        return {path.rpartition("=")[2]: path for path in filesystem.glob(self.spark, f"{folder}/{_PART}=*")}
+    def _loaded_folders(self) -> list[tuple[str, str, str]]:
+        """The kind of load, the part and the path of every folder that a finished load wrote, oldest first."""
+        kinds = self._finished_loads()
+        folders = filesystem.glob(self.spark, self.path, f"load-*/{_PART}=*")
+        numbered = sorted((_load_number(posixpath.dirname(folder)), folder) for folder in folders)
+        return [(kinds[number], folder.rpartition("=")[2], folder) for number, folder in numbered if number in kinds]
 
     def _live_folders(self) -> dict[str, list[str]]:
         """For each part, the folders that hold its current rows."""
         live: dict[str, list[str]] = {}
-        for load in self._finished_loads():
-            for part, folder in self._parts(f"{load}/added").items():
-                live.setdefault(part, []).append(folder)
-            for part, folder in self._parts(f"{load}/merged").items():
-                live[part] = [folder]
+        for kind, part, folder in self._loaded_folders():
+            live[part] = [folder] if kind == _MERGE else [*live.get(part, []), folder]
         return live
 
-    def _start_load(self, rows: DataFrame) -> str:
-        numbers = [int(path.rpartition("-")[2]) for path in filesystem.glob(self.spark, f"{self.path}/load-*")]
-        load = f"{self.path}/load-{max(numbers, default=0) + 1:06d}"
-        self._write(rows, f"{load}/added")
-        return load
+    def _touched_by(self, rows: DataFrame, live: dict[str, list[str]]) -> list[list[str]]:
+        if not live:
+            return []
+        stored_parts = rows.select(self._part_name()).where(F.col(_PART).isin(list(live))).distinct()
+        return [live[part] for (part,) in stored_parts.collect()]
 
     def _part_name(self) -> Column:
-        return (F.lit("all") if self.part is None else self.part.cast("string")).alias(_PART)
+        return self.part.cast("string").alias(_PART)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Gather rows by part. Rebalancing packs small parts into few tasks and splits large ones over many."""
+        writer = F.pmod(F.xxhash64(*self.keys), F.lit(_WRITERS_PER_PART)).alias("_writer")
+        return rows.select("*", self._part_name(), writer).hint("rebalance", _PART, "_writer")
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        """Write rows by part. Rebalancing gathers small parts into few files and splits large ones over many tasks."""
-        routed = rows.select(*empty_frame(self.spark, self.schema).columns, self._part_name())
-        if self.part is not None:
-            routed = routed.hint("rebalance", _PART)
-        routed.write.parquet(folder, partitionBy=_PART)
+    def _load(self, rows: DataFrame, kind: str) -> None:
+        number = max(map(_load_number, filesystem.glob(self.spark, self.path, "load-*")), default=0) + 1
+        routed = rows.select(*StructType.fromDDL(self.schema).names, self._part_name())
+        routed.write.parquet(f"{self.path}/load-{number:06d}", partitionBy=_PART)
+        filesystem.touch(self.spark, f"{self.path}/_loads/{number:06d}-{kind}")
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders_by_part: Iterable[list[str]]) -> DataFrame:
+        folders = list(chain.from_iterable(folders_by_part))
         if not folders:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+
+def _load_number(folder: str) -> int:
+    return int(folder.rpartition("-")[2])

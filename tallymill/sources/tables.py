@@ -4,10 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import settings
+from tallymill.functions.text import quoted
 from tallymill.sources import filesystem
 
+LINE_SCHEMA = "file_name string, line string"
+MESSAGE_SCHEMA = "topic_partition bigint, msg_offset bigint, msg_time timestamp, payload binary"
+READING_SCHEMA = "station string, obs_date date, latitude float, longitude float, elevation float, tmax float"
+ANSWER_SCHEMA = "r int, g int, b int, word string, confidence string"
+
+# The columns that the queries use. Declaring them saves the job that would read them from the files.
+SCHEMAS = {
+    "documents": "doc_id bigint, text string",
+    "comment_lines": LINE_SCHEMA,
+    "pageview_lines": LINE_SCHEMA,
+    "observation_lines": LINE_SCHEMA,
+    "access_log_lines": LINE_SCHEMA,
+    "link_lines": LINE_SCHEMA,
+    "xy_messages": MESSAGE_SCHEMA,
+    "tmax_readings": f"{READING_SCHEMA}, folder string",
+    "colour_words": ANSWER_SCHEMA,
+    "purchases": "purchid bigint, custid bigint, pmid bigint, amenid bigint, pdate date, amount decimal(10,2)",
+    "cardholders": "custid bigint, province string, postalcode string",
+    "payment_methods": "custid bigint, pmid bigint, mtype string",
+    "amenities": "amenid bigint, amenity string, tags string, pcprefix string",
+}
+
 _WORTH_SPREADING_BYTES = 2**20
-_SPLIT_BYTES = 128 * 2**20
+# By default Spark gives a task between 4 and 128 MB of a file.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_LARGEST_SPLIT_BYTES = 128 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,12 +42,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def sql_name(data_dir: str, name: str) -> str:
     """How SQL text, such as a view's definition, refers to the table."""
-    return f"parquet.`{table_path(data_dir, name).replace('`', '``')}`"
+    return f"parquet.{quoted(table_path(data_dir, name))}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table. Ask for `spread` ahead of costly per-row work; it only shuffles a table that leaves cores idle."""
-    table = spark.read.parquet(table_path(data_dir, name))
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     if spread and leaves_cores_idle(table, table_path(data_dir, name)):
         return table.repartition(settings.cores(spark))
     return table
@@ -34,6 +59,7 @@ def leaves_cores_idle(table: DataFrame, path: str) -> bool:
     few = settings.cores(spark) // 2
     if len(table.inputFiles()) > few:
         return False
-    if not _WORTH_SPREADING_BYTES <= filesystem.size_in_bytes(spark, path) <= settings.cores(spark) * _SPLIT_BYTES:
+    size = filesystem.size_in_bytes(spark, path)
+    if not _WORTH_SPREADING_BYTES <= size <= settings.cores(spark) * _LARGEST_SPLIT_BYTES:
         return False
-    return table.select(F.spark_partition_id()).distinct().count() <= few
+    return size <= few * _SMALLEST_SPLIT_BYTES or table.select(F.spark_partition_id()).distinct().count() <= few

@@ -68,5 +68,5 @@ class Changelog:
         return greatest_per_key(self.history(), self.keys, ["batch"]).drop("batch")
 
     def _batches(self) -> list[str]:
-        finished = map(posixpath.dirname, filesystem.glob(self.spark, f"{self.folder}/batch=*/_published"))
+        finished = map(posixpath.dirname, filesystem.glob(self.spark, self.folder, "batch=*/_published"))
         return sorted(finished, key=lambda path: int(path.rpartition("=")[2]))

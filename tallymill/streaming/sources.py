@@ -6,9 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallymill import settings
 from tallymill.sources.lines import file_name
-from tallymill.sources.tables import leaves_cores_idle, read_table, table_path
-
-MESSAGE_SCHEMA = "topic_partition bigint, msg_offset bigint, msg_time timestamp, payload binary"
+from tallymill.sources.tables import MESSAGE_SCHEMA, leaves_cores_idle, read_table, table_path
 
 _KAFKA_SCHEME = "kafka://"
 _BATCH_BYTES_PER_CORE = 256 * 2**20
