@@ -19,9 +19,11 @@ from tallymill.plans.pageviews import jobs as pageview_jobs
 from tallymill.plans.points import jobs as point_jobs
 from tallymill.plans.purchases import jobs as purchase_jobs
 from tallymill.plans.tmax import jobs as tmax_jobs
+from tallymill.plans.warehouse import jobs as warehouse_jobs
 from tallymill.plans.weather import jobs as weather_jobs
 from tallymill.plans.words import jobs as word_jobs
 from tallymill.session import build_session
+from tallymill.sources.sinks import FORMS
 
 SUBJECTS = {
     "words": word_jobs,
@@ -34,6 +36,7 @@ SUBJECTS = {
     "points": point_jobs,
     "colours": colour_jobs,
     "tmax": tmax_jobs,
+    "warehouse": warehouse_jobs,
 }
 
 _SHOWN_ROWS = 1000
@@ -63,7 +66,9 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         elif convert is bool:
             command.add_argument(option, action="store_true")
         else:
-            command.add_argument(option, type=convert, default=parameter.default, help="default: '%(default)s'")
+            choices = FORMS if parameter.name == "form" else None
+            shown = "default: '%(default)s'"
+            command.add_argument(option, type=convert, default=parameter.default, choices=choices, help=shown)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

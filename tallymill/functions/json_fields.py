@@ -1,4 +1,8 @@
-"""Reading fields from JSON objects without losing sight of their JSON types."""
+"""Reading fields from JSON objects without losing sight of their JSON types.
+
+Spark's parser stops after the first value and would accept `{...} junk` or two objects in a row. A text is therefore
+parsed inside an envelope, which only closes properly if nothing follows the object.
+"""
 
 from collections.abc import Mapping
 
@@ -8,25 +12,19 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
-def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
-    """A struct of the named top-level fields, or null unless `text` is exactly one JSON object.
+def parse_envelope(text: Column, fields: Mapping[str, str]) -> Column:
+    """Parse the named top-level fields of `text`, for `only_object`. Other fields are skipped without being decoded.
 
     `fields` maps each name to `variant`, which keeps the JSON type, or to `string`, which gives a string's content
-    and any other value as compact JSON. Fields that are not named are skipped without being decoded.
-
-    Spark's parser stops after the first value and would accept `{...} junk` or two objects in a row. The text is
-    therefore parsed inside an envelope, which only closes properly if nothing follows the object.
+    and any other value as compact JSON.
     """
     members = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
-    envelope = F.from_json(
-        F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}')),
-        f"objects array<struct<{members}>>, closed boolean, error string",
-        _STRICT,
-    )
-    return F.get(F.transform(F.array(envelope), _only_object), 0)
+    wrapped = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
+    return F.from_json(wrapped, f"objects array<struct<{members}>>, closed boolean, error string", _STRICT)
 
 
-def _only_object(envelope: Column) -> Column:
+def only_object(envelope: Column) -> Column:
+    """The struct of the fields in a parsed envelope, or null unless the text was exactly one JSON object."""
     whole = envelope["closed"] & envelope["error"].isNull() & (F.size(envelope["objects"]) == 1)
     return F.when(whole, F.get(envelope["objects"], 0))
 

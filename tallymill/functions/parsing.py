@@ -27,11 +27,7 @@ def to_double(text: Column) -> Column:
     return F.when(matches(text, _DECIMAL), text.try_cast("double"))
 
 
-def calendar_date(year: Column, month: Column, day: Column) -> Column:
-    """The date with these digit strings as its parts, if the calendar has such a day. There is no year 0000."""
-    return F.when(year != "0000", F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date"))
-
-
 def compact_date(text: Column) -> Column:
-    """A real date written as yyyyMMdd."""
-    return F.when(matches(text, r"\d{8}"), calendar_date(text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)))
+    """A real date written as yyyyMMdd. There is no year 0000."""
+    with_hyphens = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    return F.when(matches(text, r"(?!0000)\d{8}"), with_hyphens.try_cast("date"))

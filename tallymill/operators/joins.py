@@ -4,33 +4,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallymill.operators.skew import SALT, find_hot_keys
-from tallymill.operators.staging import Sized
+from tallymill.operators.skew import SALT, find_hot_keys, find_hot_keys_of_both
+from tallymill.operators.staging import Sized, frame_of
 
 # Building a broadcast table is serial work, so a side that is this many times smaller is the one to send.
 _FAR_SMALLER = 8
 _TRIVIAL_BYTES = 8 * 2**20
 
 
-def _frame(rows: DataFrame | Sized) -> DataFrame:
-    return rows.frame if isinstance(rows, Sized) else rows
-
-
 def lookup_join(rows: DataFrame | Sized, lookup: Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, which may have hot keys, to `lookup`, which has few rows per key: inner, left, semi or anti.
 
     Measured sizes pick the way. A small lookup is broadcast. A small set of rows first cuts a larger lookup down to
     the keys it needs. Only two large tables are shuffled, with the hot keys of `rows` salted.
     """
-    keys, frame = list(keys), _frame(rows)
+    keys, frame = list(keys), frame_of(rows)
     if isinstance(rows, Sized) and rows.fits_broadcast and _worth_cutting_down(lookup, rows):
         return frame.join(lookup.frame.join(rows.select(*keys).hinted(), keys, "left_semi"), keys, how)
     if lookup.fits_broadcast:
         return frame.join(lookup.hinted(), keys, how)
     hot = find_hot_keys(rows, keys)
     if hot is None:
-        return frame.join(lookup.frame, keys, how)
-    return hot.scatter(frame).join(hot.replicate(lookup.frame), [*keys, SALT], how).drop(SALT)
+        return merge_join(frame, lookup.frame, keys, how)
+    return merge_join(hot.scatter(frame), hot.replicate(lookup.frame), [*keys, SALT], how).drop(SALT)
 
 
 def _worth_cutting_down(lookup: Sized, rows: Sized) -> bool:
@@ -43,11 +39,17 @@ def salted_join(left: DataFrame | Sized, right: DataFrame | Sized, keys: Sequenc
     The rows of a hot key are dealt out over slices and its rows on the other side are repeated for each slice. A key
     that is hot on both sides becomes a grid of tasks. Without hot keys this is a plain join.
     """
-    left_rows, right_rows, salts = _frame(left), _frame(right), []
-    if hot := find_hot_keys(left, keys):
+    hot_left, hot_right = find_hot_keys_of_both(left, right, keys)
+    left, right, salts = frame_of(left), frame_of(right), []
+    if hot_left:
         salts.append("_left_salt")
-        left_rows, right_rows = hot.scatter(left_rows, salts[-1]), hot.replicate(right_rows, salts[-1])
-    if hot := find_hot_keys(right, keys):
+        left, right = hot_left.scatter(left, "_left_salt"), hot_left.replicate(right, "_left_salt")
+    if hot_right:
         salts.append("_right_salt")
-        left_rows, right_rows = hot.replicate(left_rows, salts[-1]), hot.scatter(right_rows, salts[-1])
-    return left_rows.join(right_rows, [*keys, *salts]).drop(*salts)
+        left, right = hot_right.replicate(left, "_right_salt"), hot_right.scatter(right, "_right_salt")
+    return merge_join(left, right, [*keys, *salts]).drop(*salts)
+
+
+def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffled join. Left alone, Spark goes by compressed file sizes and may broadcast millions of rows."""
+    return left.join(right.hint("merge"), list(keys), how)

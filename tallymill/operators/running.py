@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymill import settings
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.skew import SLICES_PER_PARTITION, find_hot_keys
-from tallymill.operators.staging import Sized, stage
+from tallymill.operators.staging import Sized, frame_of, stage
 
 Order = Sequence[Column | str]
 Sums = Mapping[str, Column]
@@ -23,7 +23,7 @@ def running_sums(
     Rows that tie in `order` are taken one by one in any order. An ordinary key is one window. A hot key is cut into
     consecutive ranges that are summed side by side, each starting from the total of the ranges before it.
     """
-    frame, totals = rows.frame if isinstance(rows, Sized) else rows, totals or {}
+    frame, totals = frame_of(rows), totals or {}
     whole_key = {name: F.sum(value).over(Window.partitionBy(*keys)) for name, value in totals.items()}
     hot = find_hot_keys(rows, keys)
     if hot is None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import settings
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import lookup_join, merge_join
 from tallymill.operators.skew import SALT, HotKeys, find_hot_keys
 from tallymill.operators.staging import Sized, stage, stage_split
 from tallymill.sources.scratch import scratch_path
@@ -58,8 +58,8 @@ class _LinkIndex:
         if self._by_source is None:
             self._partition_links()
         if self._hubs is None:
-            return self._by_source.join(sources.frame, "src")
-        return self._by_source.join(self._hubs.replicate(sources.frame), ["src", SALT])
+            return merge_join(self._by_source, sources.frame, ["src"])
+        return merge_join(self._by_source, self._hubs.replicate(sources.frame), ["src", SALT])
 
     def _partition_links(self) -> None:
         links, keys = self._links.frame, ["src"]

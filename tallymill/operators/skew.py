@@ -1,13 +1,13 @@
 """Finding the keys that are too large for one task, and salting them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import settings
-from tallymill.operators.staging import Sized, stage
+from tallymill.operators.staging import Sized, frame_of, stage, stage_split
 
 SALT = "_salt"
 SLICES_PER_PARTITION = 4
@@ -23,14 +23,13 @@ _MOST_HOT_KEYS = 100_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of `keys`, each with the number of slices to cut it into. Null is a value like any other.
+    """The hot values of a key, each with the number of slices to cut it into. Null is a value like any other.
 
     Keys are listed by their hash. Calling a key hot, rightly or not, changes which tasks get its rows but no result.
     """
 
-    keys: Sequence[str]
-    types: Sequence[str]
-    table: Sized
+    key_types: Mapping[str, str]
+    table: DataFrame
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of hot keys, and the other rows."""
@@ -52,25 +51,48 @@ class HotKeys:
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         # Equal numbers of different types have different hashes, and both sides of a join have to agree.
-        key_hash = F.xxhash64(*(F.col(name).try_cast(data_type) for name, data_type in zip(self.keys, self.types)))
-        marked = rows.join(F.broadcast(self.table.frame), key_hash == F.col(_HASH), "left")
+        key_hash = F.xxhash64(*(F.col(name).try_cast(data_type) for name, data_type in self.key_types.items()))
+        marked = rows.join(F.broadcast(self.table), key_hash == F.col(_HASH), "left")
         return marked.withColumn(_SLICES, F.coalesce(_SLICES, F.lit(1))).drop(_HASH)
 
 
 def find_hot_keys(rows: DataFrame | Sized, keys: Sequence[str]) -> HotKeys | None:
-    """List the keys with more rows than one task should get, if any. A table known to be small is not read at all.
+    """List the keys with more rows than one task should get, if any. A table known to be small is not read at all."""
+    if _is_small(rows):
+        return None
+    return _listed(rows, keys, stage(_hot_hashes(frame_of(rows), keys)))
 
-    Sizes are estimated from a thin sample of the key columns, so finding out shuffles next to nothing.
-    """
-    frame = rows.frame if isinstance(rows, Sized) else rows
-    spark = frame.sparkSession
+
+def find_hot_keys_of_both(
+    left: DataFrame | Sized, right: DataFrame | Sized, keys: Sequence[str]
+) -> tuple[HotKeys | None, HotKeys | None]:
+    """`find_hot_keys` for the two sides of a join at once."""
+    if _is_small(left) and _is_small(right):
+        return None, None
+    on_left, on_right = (_hot_hashes(frame_of(side), keys) for side in (left, right))
+    both = on_left.withColumn("is_left", F.lit(True)).union(on_right.withColumn("is_left", F.lit(False)))
+    left_table, right_table = stage_split(both, "is_left")
+    return _listed(left, keys, left_table), _listed(right, keys, right_table)
+
+
+def _is_small(rows: DataFrame | Sized) -> bool:
+    return isinstance(rows, Sized) and rows.n_rows <= settings.hot_key_rows(rows.frame.sparkSession)
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sizes are estimated from a thin sample of the key columns, so finding out shuffles next to nothing."""
+    spark = rows.sparkSession
     limit = settings.hot_key_rows(spark)
-    if isinstance(rows, Sized) and rows.n_rows <= limit:
-        return None
-    key_columns, fraction = frame.select(*keys), min(1.0, _SIGHTINGS_AT_LIMIT / limit)
-    sightings = key_columns.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias(_HASH))
+    fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
+    sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias(_HASH))
     sizes = sightings.agg((F.count("*") / fraction).alias("_rows"))
     hottest = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(_MOST_HOT_KEYS)
     slices = F.least(F.ceil(F.col("_rows") / limit), F.lit(SLICES_PER_PARTITION * settings.shuffle_partitions(spark)))
-    table = stage(hottest.select(_HASH, slices.cast("int").alias(_SLICES)))
-    return HotKeys(keys, [data_type for _, data_type in key_columns.dtypes], table) if table.n_rows else None
+    return hottest.select(_HASH, slices.cast("int").alias(_SLICES))
+
+
+def _listed(rows: DataFrame | Sized, keys: Sequence[str], table: Sized) -> HotKeys | None:
+    if not table.n_rows:
+        return None
+    types = dict(frame_of(rows).dtypes)
+    return HotKeys({name: types[name] for name in keys}, table.frame.select(_HASH, _SLICES))

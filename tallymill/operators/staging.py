@@ -53,6 +53,11 @@ class Sized:
         return bounded if bounded.fits_broadcast else stage(grouped)
 
 
+def frame_of(rows: DataFrame | Sized) -> DataFrame:
+    """The plain frame, for operators that take one with or without its size."""
+    return rows.frame if isinstance(rows, Sized) else rows
+
+
 def measure(rows: DataFrame) -> Sized:
     """Measure a frame that is cheap to read again, such as a stored dimension table."""
     observation = Observation()

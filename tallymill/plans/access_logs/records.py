@@ -9,7 +9,6 @@ requests.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.parsing import calendar_date
 from tallymill.functions.text import matches
 from tallymill.operators.columns import evaluate_once
 from tallymill.sources.quarantine import accepted
@@ -22,30 +21,29 @@ _LINE = r'\S+ - - \[\S+ [+-]\d+\] "[A-Z]+ \S+ HTTP/\d\.\d" \d+ (?:\d+|\d*-)'
 _HOST, _TIME, _ZONE, _PATH, _BYTES = 0, 3, 4, 6, 9
 
 _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-_TIME_FIELD = rf"\[\d\d/(?:{'|'.join(_MONTHS)})/\d{{4}}:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_TIME_FIELD = rf"\[\d\d/(?:{'|'.join(_MONTHS)})/(?!0000)\d{{4}}:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _ZONE_FIELD = r"[+-](?:(?:0\d|1[0-7])[0-5]\d|1800)\]"
 
 
-def _field(index: int) -> Column:
-    return F.col("fields")[index]
-
-
 def _with_fields(lines: DataFrame) -> DataFrame:
     return evaluate_once(lines, "fields", F.when(matches(F.col("line"), _LINE), F.split("line", " ")))
 
 
-def _number(text: Column, position: int) -> Column:
-    return text.substr(position, 2).try_cast("int")
+def _field(index: int) -> Column:
+    return F.col("fields")[index]
 
 
-def _written_date(time: Column) -> Column:
+def _written_time(time: Column) -> Column:
+    """A field such as `[25/Oct/2021:02:35:26` as a time without zone, if the calendar has such a day."""
     month = F.find_in_set(time.substr(5, 3), F.lit(",".join(_MONTHS))).cast("string")
-    return F.when(matches(time, _TIME_FIELD), calendar_date(time.substr(9, 4), month, time.substr(2, 2)))
+    day = F.concat_ws("-", time.substr(9, 4), month, time.substr(2, 2))
+    return F.when(matches(time, _TIME_FIELD), F.concat_ws(" ", day, time.substr(14, 8)).try_cast("timestamp_ntz"))
 
 
 def _offset_seconds(zone: Column) -> Column:
-    seconds = _number(zone, 2) * 3600 + _number(zone, 4) * 60
-    return F.when(matches(zone, _ZONE_FIELD), F.when(zone.startswith("-"), -seconds).otherwise(seconds))
+    """A field such as `-0400]` as seconds ahead of UTC."""
+    seconds = zone.substr(2, 2).try_cast("int") * 3600 + zone.substr(4, 2).try_cast("int") * 60
+    return F.when(matches(zone, _ZONE_FIELD), F.when(zone.startswith("-"), -1).otherwise(1) * seconds)
 
 
 def check_requests(lines: DataFrame) -> DataFrame:
@@ -55,19 +53,18 @@ def check_requests(lines: DataFrame) -> DataFrame:
     `log_date` and `local_time` as written, `request_time` as written but read as UTC, and `utc_time`, the true
     instant, which is null if the zone offset is malformed.
     """
-    parsed = evaluate_once(_with_fields(lines), "log_date", _written_date(_field(_TIME)))
-    day, size = F.col("log_date"), _field(_BYTES).try_cast("int")
-    hour, minute, second = (_number(_field(_TIME), position) for position in (14, 17, 20))
-    written_seconds = F.unix_date(day).cast("bigint") * SECONDS_PER_DAY + hour * 3600 + minute * 60 + second
+    parsed = evaluate_once(_with_fields(lines), "local_time", _written_time(_field(_TIME)))
+    local_time, size = F.col("local_time"), _field(_BYTES).try_cast("int")
+    written_seconds = (local_time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
     reason = (
         F.when(F.col("fields").isNull(), "no_match")
         .when(_field(_BYTES).endswith("-"), "no_bytes")
-        .when(day.isNull(), "bad_time")
+        .when(local_time.isNull(), "bad_time")
         .when(size.isNull(), "bytes_too_large")
     )
     columns = {
         "host": _field(_HOST),
-        "local_time": F.try_make_timestamp_ntz(F.year(day), F.month(day), F.day(day), hour, minute, second),
+        "log_date": local_time.cast("date"),
         "request_time": F.timestamp_seconds(written_seconds),
         "utc_time": F.timestamp_seconds(written_seconds - _offset_seconds(_field(_ZONE))),
         "path": _field(_PATH),

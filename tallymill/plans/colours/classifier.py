@@ -60,7 +60,8 @@ def _pipeline(space: str) -> Pipeline:
         rawPredictionCol="",
     )
     to_word = IndexToString(inputCol="prediction", outputCol="predicted", labels=LABELS)
-    return Pipeline(stages=[ColourAxes(space), VectorAssembler(inputCols=_AXES, outputCol="features"), network, to_word])
+    assembler = VectorAssembler(inputCols=_AXES, outputCol="features")
+    return Pipeline(stages=[ColourAxes(space), assembler, network, to_word])
 
 
 def train(split: SplitAnswers, spaces: Iterable[str]) -> dict[str, PipelineModel | None]:

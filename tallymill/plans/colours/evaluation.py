@@ -49,11 +49,12 @@ def accuracies(models: Models, split: SplitAnswers) -> DataFrame:
 
 
 def confusion(models: Models, split: SplitAnswers) -> DataFrame:
-    """Per model, true `word` and `predicted` word: `n` validation answers, zeros too, and the word's `n_word` in all."""
+    """Per model, true `word` and `predicted` word: `n` validation answers, zeros too, and `n_word` answers in all."""
     held_out = F.col("subset") == VALIDATION
     counts = [_copies_where(held_out & (F.col("predicted") == label)) for label in LABELS]
     per_word = _outcomes(models, split).groupBy("model", "word")
-    matrix = per_word.agg(F.map_from_arrays(F.lit(LABELS), F.array(*counts)).alias("row"), F.sum(COPIES).alias("n_word"))
+    row = F.map_from_arrays(F.lit(LABELS), F.array(*counts))
+    matrix = per_word.agg(row.alias("row"), F.sum(COPIES).alias("n_word"))
     return matrix.select("model", "word", F.explode("row").alias("predicted", "n"), "n_word")
 
 

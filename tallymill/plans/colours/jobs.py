@@ -29,7 +29,7 @@ def compare(spark: SparkSession, source: str, colour_spaces: str = "RGB,LAB", mo
     trained = classifier.train(split, colour_spaces.split(","))
     for space, model in trained.items():
         if models and model is not None:
-            model.write().overwrite().save(f"{models}/{space}")
+            sinks.write_model(model, f"{models}/{space}")
     return evaluation.accuracies(trained, split)
 
 

@@ -3,7 +3,9 @@
 from tallymill.functions.colour import D65_WHITE, RGB_TO_XYZ
 from tallymill.plans.colours.answers import PALETTE
 
-_RELATIVE_XYZ = ", ".join(f"list_dot_product(light, {list(row)}) / {white}" for row, white in zip(RGB_TO_XYZ, D65_WHITE))
+_RELATIVE_XYZ = ", ".join(
+    f"list_dot_product(light, {list(row)}) / {white}" for row, white in zip(RGB_TO_XYZ, D65_WHITE)
+)
 _PALETTE_ROWS = ", ".join(f"('{word}', '{display}')" for word, display in PALETTE.items())
 
 LAB_VALUES = f"""

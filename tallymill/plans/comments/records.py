@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.json_fields import json_boolean, json_string, parse_object
+from tallymill.functions.json_fields import json_boolean, json_string, only_object, parse_envelope
 from tallymill.functions.parsing import to_integer
 from tallymill.operators.columns import evaluate_once
 from tallymill.sources.quarantine import accepted
@@ -52,9 +52,11 @@ _READERS = {
 def _read_fields(lines: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
     """Each line with the named fields, null where missing or unfit, and whether it `is_object` at all."""
     asked = {name: _READERS[kind][0] for name, kind in kinds.items()}
-    parsed, record = evaluate_once(lines, "record", parse_object(F.col("line"), asked)), F.col("record")
-    fields = [_READERS[kind][1](record[name]).alias(name) for name, kind in kinds.items()]
-    return parsed.select("file_name", "line", record.isNotNull().alias("is_object"), *fields)
+    envelopes = evaluate_once(lines, "envelope", parse_envelope(F.col("line"), asked))
+    objects, found = envelopes.withColumn("object", only_object(F.col("envelope"))), F.col("object")
+    fields = F.struct(*(_READERS[kind][1](found[name]).alias(name) for name, kind in kinds.items()))
+    typed = evaluate_once(objects, "fields", fields)
+    return typed.select("file_name", "line", found.isNotNull().alias("is_object"), "fields.*")
 
 
 def _reason() -> Column:

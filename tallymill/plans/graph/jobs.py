@@ -17,6 +17,11 @@ def edge_list(spark: SparkSession, source: str, output: str, form: str = "parque
     sinks.write_as(records.edge_list(_adjacency(spark, source)), output, form)
 
 
+def set_aside(spark: SparkSession, source: str, output: str) -> None:
+    """Write the lines that the other jobs skip to a quarantine folder, each with its file and the reason."""
+    sinks.write_table(records.invalid_lines(read_lines(spark, source)), output)
+
+
 def hop_distances(spark: SparkSession, source: str, output: str, start: str, max_hops: int = routes.MAX_HOPS) -> None:
     """Write node, predecessor and distance to a folder iter-N after each hop; a rerun resumes a stopped search."""
     routes.hop_distances(_adjacency(spark, source), start, output, max_hops)
@@ -47,4 +52,4 @@ def reach_profile(spark: SparkSession, source: str, output: str, start: str) ->
     sinks.write_csv(routes.reach_profile(_adjacency(spark, source), start), output, header=True)
 
 
-JOBS = (edge_list, hop_distances, shortest_path, shortest_paths, reach_profile)
+JOBS = (edge_list, set_aside, hop_distances, shortest_path, shortest_paths, reach_profile)

@@ -21,6 +21,11 @@ def graph_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(records.edge_list(_adjacency(spark, data_dir)), scratch_path(spark, "links"))
 
 
+def graph_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines whose links are missing from the graph, each with its file and the reason."""
+    return records.invalid_lines(read_table(spark, data_dir, "link_lines"))
+
+
 def graph_hop_distances(
     spark: SparkSession, data_dir: str, start: str = "1", max_hops: int = routes.MAX_HOPS
 ) -> DataFrame:

@@ -4,7 +4,7 @@ A valid line reads `node: neighbour neighbour ...`: one name, exactly one colon,
 spaces or tabs. A node may have several lines or none. Names are strings and are compared exactly.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import matches, pieces
@@ -13,16 +13,31 @@ _BLANKS = " \t"
 _LINE = r"[ \t]*[^ \t:]+[ \t]*:[^:]*"
 
 
+def _name_part(line: Column) -> Column:
+    return F.btrim(F.substring_index(line, ":", 1), F.lit(_BLANKS))
+
+
 def parse_adjacency(lines: DataFrame) -> DataFrame:
     """One row of `src` and `dst` per listed neighbour; a line without neighbours gives one row with a null `dst`."""
     line = F.col("line")
     lists = lines.where(matches(line, _LINE)).select(
-        F.btrim(F.substring_index(line, ":", 1), F.lit(_BLANKS)).alias("src"),
-        F.substring_index(line, ":", -1).alias("neighbours"),
+        _name_part(line).alias("src"), F.substring_index(line, ":", -1).alias("neighbours")
     )
     return lists.select("src", F.explode_outer(pieces(F.col("neighbours"), _BLANKS)).alias("dst"))
 
 
+def invalid_lines(lines: DataFrame) -> DataFrame:
+    """The lines that `parse_adjacency` skips, each with its file and the `reason`. Their links are in no search."""
+    line = F.col("line")
+    reason = (
+        F.when(~line.contains(":"), "no_colon")
+        .when(F.regexp_count(line, F.lit(":")) > 1, "several_colons")
+        .when(_name_part(line) == "", "no_name")
+        .otherwise("several_names")
+    )
+    return lines.where(~matches(line, _LINE)).select("file_name", "line", reason.alias("reason"))
+
+
 def edge_list(adjacency: DataFrame) -> DataFrame:
     """The distinct links, each with the number of times `n` that it is listed."""
     return adjacency.where(F.col("dst").isNotNull()).groupBy("src", "dst").agg(F.count("*").alias("n"))

@@ -31,6 +31,18 @@ _WHOLE_GRAPH = _search("'1'", "true")
 
 DISTINCT_LINKS = f"WITH {_LINKS} SELECT src, dst, n FROM links"
 
+INVALID_LINES = r"""
+WITH split AS (
+    SELECT *, string_split(line, ':') AS halves, len(regexp_extract_all(halves[1], '[^ \t]+')) AS n_names
+    FROM link_lines
+)
+SELECT file_name, line,
+       CASE WHEN len(halves) < 2 THEN 'no_colon' WHEN len(halves) > 2 THEN 'several_colons'
+            WHEN n_names = 0 THEN 'no_name' WHEN n_names > 1 THEN 'several_names' END AS reason
+FROM split
+WHERE reason IS NOT NULL
+"""
+
 HOP_DISTANCES = f"{_NEAR_ONE_START} SELECT node, source, distance FROM known"
 
 SHORTEST_PATH = f"""{_NEAR_ONE_START}

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tallymill.plans.pageviews import popular
-from tallymill.plans.pageviews.records import check_both_layouts, parse_hourly, parse_timed
+from tallymill.plans.pageviews.records import ENGLISH, check_both_layouts, parse_hourly, parse_timed
 from tallymill.sources import quarantine, sinks
 from tallymill.sources.lines import read_lines
 from tallymill.streaming.changelog import Changelog
@@ -15,20 +15,20 @@ def ingest(spark: SparkSession, source: str, output: str) -> None:
     quarantine.ingest(check_both_layouts(read_lines(spark, source)), output)
 
 
-def hourly_max(spark: SparkSession, source: str, output: str, language: str = "en") -> None:
+def hourly_max(spark: SparkSession, source: str, output: str, language: str = ENGLISH) -> None:
     """From timed lines, write 'slot<TAB>views' with the highest count of any article in each hour."""
-    sinks.write_tab_separated(popular.max_views(parse_timed(read_lines(spark, source)), "slot", language), output)
+    sinks.write_tab_separated(popular.max_views(parse_timed(read_lines(spark, source), language), "slot"), output)
 
 
-def top_page(spark: SparkSession, source: str, output: str, language: str = "en") -> None:
+def top_page(spark: SparkSession, source: str, output: str, language: str = ENGLISH) -> None:
     """From timed lines, write 'slot<TAB>(views, title)' for the most viewed article of each hour, by slot."""
-    top = popular.top_page(parse_timed(read_lines(spark, source)), "slot", language)
+    top = popular.top_page(parse_timed(read_lines(spark, source), language), "slot")
     sinks.write_text(top.orderBy("slot"), output, "%s\t(%d, %s)")
 
 
-def top_ties(spark: SparkSession, source: str, output: str, language: str = "en") -> None:
+def top_ties(spark: SparkSession, source: str, output: str, language: str = ENGLISH) -> None:
     """From hourly files, write all articles tied for the most views of each hour as sorted, gzipped JSON lines."""
-    tied = popular.top_pages_with_ties(parse_hourly(read_lines(spark, source)), language)
+    tied = popular.top_pages_with_ties(parse_hourly(read_lines(spark, source), language))
     sinks.write_json(tied.withColumnRenamed("hour_key", "hour"), output, compression="gzip")
 
 
@@ -37,9 +37,10 @@ def daily_top(spark: SparkSession, source: str, output: str, count: int = 10, fo
     sinks.write_as(popular.daily_top_pages(parse_hourly(read_lines(spark, source)), count), output, form)
 
 
-def top_stream(spark: SparkSession, source: str, output: str, seconds: float = 0) -> None:
-    """Keep each hour's most viewed English article current as hourly files arrive, and publish changed hours."""
-    Changelog(spark, output, ["hour_key"]).maintain(parse_hourly(stream_lines(spark, source)), popular.top_page, seconds)
+def top_stream(spark: SparkSession, source: str, output: str, language: str = ENGLISH, seconds: float = 0) -> None:
+    """Keep each hour's most viewed article current as hourly files arrive, and publish the changed hours."""
+    views = parse_hourly(stream_lines(spark, source), language)
+    Changelog(spark, output, ["hour_key"]).maintain(views, popular.top_page, seconds)
 
 
 JOBS = (ingest, hourly_max, top_page, top_ties, daily_top, top_stream)

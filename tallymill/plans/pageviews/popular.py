@@ -6,32 +6,34 @@ from pyspark.sql import functions as F
 from tallymill.operators.ranking import greatest_per_key, sort_evenly, tied_for_greatest, top_per_key
 
 
-def articles(views: DataFrame, language: str | None = None) -> DataFrame:
-    """The counts of real articles, in one language or in all."""
+def articles(views: DataFrame) -> DataFrame:
+    """The counts of real articles."""
     title = F.col("title")
-    pages = views if language is None else views.where(F.col("language") == language)
-    return pages.where((title != "Main_Page") & ~title.startswith("Special:"))
+    return views.where((title != "Main_Page") & ~title.startswith("Special:"))
 
 
-def max_views(views: DataFrame, hour: str, language: str = "en") -> DataFrame:
+def max_views(views: DataFrame, hour: str) -> DataFrame:
     """The highest count of a single line in each value of the column `hour`."""
-    return articles(views, language).groupBy(hour).agg(F.max("views").alias("max_views"))
+    return articles(views).groupBy(hour).agg(F.max("views").alias("max_views"))
 
 
-def top_page(views: DataFrame, hour: str = "hour_key", language: str = "en") -> DataFrame:
+def top_page(views: DataFrame, hour: str = "hour_key") -> DataFrame:
     """The one most viewed article of each hour; the greatest title wins a tie. Also works on a stream."""
-    return greatest_per_key(articles(views, language).select(hour, "views", "title"), [hour], ["views", "title"])
+    return greatest_per_key(articles(views).select(hour, "views", "title"), [hour], ["views", "title"])
 
 
-def top_pages_with_ties(views: DataFrame, language: str = "en") -> DataFrame:
+def top_pages_with_ties(views: DataFrame) -> DataFrame:
     """Every line that has the most views of its hour, sorted by hour and title."""
-    candidates = articles(views, language).select("hour_key", "title", "views")
+    candidates = articles(views).select("hour_key", "title", "views")
     return sort_evenly(tied_for_greatest(candidates, ["hour_key"], "views"), "hour_key", "title")
 
 
 def daily_top_pages(views: DataFrame, count: int = 10) -> DataFrame:
-    """The articles with the most views over each whole day, per language; ties go to the title that sorts first."""
+    """The articles with the most views over each whole day, per language; ties go to the title that sorts first.
+
+    A sum beyond 64 bits does not stop the report: its article comes first, with null views.
+    """
     day = F.col("hour_key").substr(1, len("YYYYMMDD")).alias("day_key")
-    totals = articles(views).groupBy(day, "language", "title").agg(F.sum("views").alias("views"))
-    top = top_per_key(totals, ["day_key", "language"], [F.desc("views"), F.asc("title")], count)
+    totals = articles(views).groupBy(day, "language", "title").agg(F.try_sum("views").alias("views"))
+    top = top_per_key(totals, ["day_key", "language"], [F.desc_nulls_first("views"), F.asc("title")], count)
     return top.select("day_key", "language", "place", "title", "views")

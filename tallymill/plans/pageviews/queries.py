@@ -14,12 +14,12 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pageview_lines")
 
 
-def _hourly(lines: DataFrame) -> DataFrame:
-    return records.parse_hourly(records.in_folder(lines, records.HOURLY_FOLDER))
+def _hourly(lines: DataFrame, language: str | None = records.ENGLISH) -> DataFrame:
+    return records.parse_hourly(records.in_folder(lines, records.HOURLY_FOLDER), language)
 
 
 def _timed(lines: DataFrame) -> DataFrame:
-    return records.parse_timed(records.in_folder(lines, records.TIMED_FOLDER))
+    return records.parse_timed(records.in_folder(lines, records.TIMED_FOLDER), records.ENGLISH)
 
 
 def pageview_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,11 @@ def pageview_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.ingest(records.check_both_layouts(_lines(spark, data_dir)), scratch_path(spark, "pageviews"))
 
 
+def pageview_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the ingest sets aside, each with its file and the reason."""
+    return quarantine.rejected(records.check_both_layouts(_lines(spark, data_dir)))
+
+
 def pageview_hourly_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest count of any English article in each slot of the timed lines."""
     return popular.max_views(_timed(_lines(spark, data_dir)), "slot")
@@ -44,7 +49,7 @@ def pageview_hourly_top_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pageview_daily_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most viewed articles of each day and language in the hourly files."""
-    return popular.daily_top_pages(_hourly(_lines(spark, data_dir)))
+    return popular.daily_top_pages(_hourly(_lines(spark, data_dir), language=None))
 
 
 def pageview_hourly_top_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ layouts. *Hourly* lines read `language title views bytes`, and their hour is in
 start with one more field, the time `slot`.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +15,23 @@ from tallymill.operators.columns import evaluate_once
 
 HOURLY_FOLDER = "hourly/"
 TIMED_FOLDER = "timed/"
+ENGLISH = "en"
 
+_FIELD = "[^ ]+"
 # Eighteen digits always fit a 64-bit integer.
-_HOURLY_LINE = r"[^ ]+ [^ ]+ \d{1,18} \d{1,18}"
-_TIMED_LINE = rf"[^ ]+ {_HOURLY_LINE}"
+_COUNT = r"\d{1,18}"
 _HOUR_LENGTH = len("YYYYMMDD-HH")
 
 
+def _hourly_line(language: str | None = None) -> str:
+    """With the language in the pattern, lines of other languages fail at once and are never split."""
+    return " ".join([_FIELD if language is None else re.escape(language), _FIELD, _COUNT, _COUNT])
+
+
+def _timed_line(language: str | None = None) -> str:
+    return f"{_FIELD} {_hourly_line(language)}"
+
+
 def in_folder(lines: DataFrame, folder: str) -> DataFrame:
     """The lines of one layout, out of a delivery that has a folder for each."""
     return lines.where(F.col("file_name").startswith(folder))
@@ -45,23 +57,26 @@ def _counts() -> list[Column]:
     ]
 
 
-def parse_hourly(lines: DataFrame) -> DataFrame:
-    """`hour_key`, `language`, `title`, `views` and `bytes` of the valid hourly lines."""
-    valid = _with_fields(lines, matches(F.col("line"), _HOURLY_LINE)).where(F.col("fields").isNotNull())
-    return valid.select(_hour_of_file().alias("hour_key"), *_counts())
+def _valid(lines: DataFrame, pattern: str) -> DataFrame:
+    return _with_fields(lines, matches(F.col("line"), pattern)).where(F.col("fields").isNotNull())
+
+
+def parse_hourly(lines: DataFrame, language: str | None = None) -> DataFrame:
+    """`hour_key`, `language`, `title`, `views` and `bytes` of the valid hourly lines, in one language or in all."""
+    return _valid(lines, _hourly_line(language)).select(_hour_of_file().alias("hour_key"), *_counts())
 
 
-def parse_timed(lines: DataFrame) -> DataFrame:
-    """`slot`, `language`, `title`, `views` and `bytes` of the valid timed lines."""
-    valid = _with_fields(lines, matches(F.col("line"), _TIMED_LINE)).where(F.col("fields").isNotNull())
-    return valid.select(F.col("fields")[0].alias("slot"), *_counts())
+def parse_timed(lines: DataFrame, language: str | None = None) -> DataFrame:
+    """`slot`, `language`, `title`, `views` and `bytes` of the valid timed lines, in one language or in all."""
+    return _valid(lines, _timed_line(language)).select(F.col("fields")[0].alias("slot"), *_counts())
 
 
 def check_both_layouts(lines: DataFrame) -> DataFrame:
     """Each line of a delivery with both folders, with its `hour_key` and counts or the `reason` why it has none."""
     line, name = F.col("line"), F.col("file_name")
     is_hourly, is_timed = name.startswith(HOURLY_FOLDER), name.startswith(TIMED_FOLDER)
-    split = _with_fields(lines, (is_hourly & matches(line, _HOURLY_LINE)) | (is_timed & matches(line, _TIMED_LINE)))
+    is_valid = (is_hourly & matches(line, _hourly_line())) | (is_timed & matches(line, _timed_line()))
     hour = F.when(is_hourly, _hour_of_file()).otherwise(F.col("fields")[0].substr(1, _HOUR_LENGTH))
     reason = F.when(~(is_hourly | is_timed), "unknown_layout").when(F.col("fields").isNull(), "bad_fields")
-    return split.select("file_name", "line", hour.alias("hour_key"), *_counts(), reason.alias("reason"))
+    checked = _with_fields(lines, is_valid)
+    return checked.select("file_name", "line", hour.alias("hour_key"), *_counts(), reason.alias("reason"))

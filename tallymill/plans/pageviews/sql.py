@@ -19,6 +19,18 @@ english AS (SELECT * FROM articles WHERE language = 'en')"""
 
 TYPED_VIEWS = f"WITH {_VIEWS} SELECT hour_key, language, title, views, bytes FROM counts"
 
+UNUSABLE_LINES = """
+WITH split AS (
+    SELECT *, string_split(line, ' ') AS f,
+           CASE WHEN starts_with(file_name, 'timed/') THEN 5 WHEN starts_with(file_name, 'hourly/') THEN 4 END AS width
+    FROM pageview_lines
+)
+SELECT file_name, line, CASE WHEN width IS NULL THEN 'unknown_layout' ELSE 'bad_fields' END AS reason
+FROM split
+WHERE (len(f) = width AND NOT list_contains(f, '')
+       AND regexp_full_match(f[-2], '[0-9]{1,18}') AND regexp_full_match(f[-1], '[0-9]{1,18}')) IS NOT TRUE
+"""
+
 MAX_VIEWS_PER_SLOT = f"WITH {_VIEWS} SELECT slot, max(views) AS max_views FROM english WHERE timed GROUP BY slot"
 
 TOP_PAGE_PER_SLOT = f"""

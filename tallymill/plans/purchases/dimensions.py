@@ -9,7 +9,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.json_fields import json_string, parse_object
+from tallymill.functions.json_fields import json_string, only_object, parse_envelope
 from tallymill.functions.text import quoted
 from tallymill.operators.columns import evaluate_once
 
@@ -45,8 +45,8 @@ def customer_origins(cardholders: DataFrame, amenities: DataFrame, home_province
 def _restaurants(amenities: DataFrame) -> DataFrame:
     """`amenid` and `cuisine`, a semicolon-separated list, which is null unless the tags hold it as a string."""
     restaurants = amenities.where(F.col("amenity") == "restaurant")
-    tagged = evaluate_once(restaurants, "parsed", parse_object(F.col("tags"), {"cuisine": "variant"}))
-    return tagged.select("amenid", json_string(F.col("parsed.cuisine")).alias("cuisine"))
+    tagged = evaluate_once(restaurants, "envelope", parse_envelope(F.col("tags"), {"cuisine": "variant"}))
+    return tagged.select("amenid", json_string(only_object(F.col("envelope"))["cuisine"]).alias("cuisine"))
 
 
 def restaurants_serving(amenities: DataFrame, dish: str) -> DataFrame:

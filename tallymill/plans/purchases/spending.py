@@ -98,5 +98,7 @@ def threshold_crossings(purchases: DataFrame, threshold: Decimal = THRESHOLD) ->
 def mean_crossing(crossings: DataFrame) -> DataFrame:
     """One row: `n_customers`, the `n_crossed` of them who reach the threshold, and their `mean_needed` purchases."""
     return crossings.agg(
-        F.count("*").alias("n_customers"), F.count("n_needed").alias("n_crossed"), F.avg("n_needed").alias("mean_needed")
+        F.count("*").alias("n_customers"),
+        F.count("n_needed").alias("n_crossed"),
+        F.avg("n_needed").alias("mean_needed"),
     )

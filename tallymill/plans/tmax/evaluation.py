@@ -57,7 +57,8 @@ def predictions(model: TmaxModel, readings: DataFrame) -> DataFrame:
 
 def yesterday_ablation(train_readings: DataFrame, test_readings: DataFrame) -> DataFrame:
     """Validation and test scores of the model with and without yesterday's high, on the same examples and split."""
-    spark, examples, held_out = train_readings.sparkSession, stage(examples_of(train_readings)), is_held_out(*STATION_DAY)
+    spark = train_readings.sparkSession
+    examples, held_out = stage(examples_of(train_readings)), is_held_out(*STATION_DAY)
     models = fit_side_by_side(spark, lambda name: TmaxModel.fit(examples.where(~held_out), _VARIANTS[name]), _VARIANTS)
     subsets = {VALIDATION: examples.where(held_out), "test": stage(examples_of(test_readings))}
     rows = [

@@ -14,6 +14,7 @@ from tallymill.operators.staging import Sized
 from tallymill.operators.training import training_layout
 from tallymill.plans.tmax.readings import PLACE
 from tallymill.sources.literals import literal_frame
+from tallymill.sources.sinks import write_model
 
 FEATURES = (*PLACE, "day_of_year", "yesterday_tmax")
 
@@ -64,7 +65,7 @@ class TmaxModel:
     def save(self, path: str) -> None:
         """Write a standard Spark ML pipeline from raw readings to `prediction`, replacing an earlier one."""
         stages = [SQLTransformer(statement=_EXAMPLES_FROM_READINGS), _assembler(self.features)]
-        PipelineModel(stages if self.trees is None else [*stages, self.trees]).write().overwrite().save(path)
+        write_model(PipelineModel(stages if self.trees is None else [*stages, self.trees]), path)
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the predicted high to rows that have the model's features. Also works on a stream."""

@@ -26,7 +26,8 @@ PLACE = ("latitude", "longitude", "elevation")
 
 def read_readings(spark: SparkSession, path: str, folder: str) -> DataFrame:
     """Read headerless CSV files of the six columns as the readings of `folder`."""
-    return spark.read.csv(path, READING_SCHEMA, escape='"', recursiveFileLookup=True).withColumn("folder", F.lit(folder))
+    readings = spark.read.csv(path, READING_SCHEMA, escape='"', recursiveFileLookup=True)
+    return readings.withColumn("folder", F.lit(folder))
 
 
 def stream_readings(spark: SparkSession, path: str) -> DataFrame:

@@ -22,6 +22,11 @@ def weather_observation_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.ingest(check_observations(_lines(spark, data_dir)), scratch_path(spark, "observations"))
 
 
+def weather_observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the ingest sets aside, each with its file and the reason."""
+    return quarantine.rejected(check_observations(_lines(spark, data_dir)))
+
+
 def weather_observation_upsert(spark: SparkSession, data_dir: str, n_batches: int = 2) -> DataFrame:
     """The table of current observations, after the weekly files have been applied to it batch by batch."""
     table = corrections.observations_table(spark, scratch_path(spark, "current-observations"))

@@ -33,6 +33,16 @@ WITH {_VALID}
 SELECT station, obs_date, observation, obs_value, mflag, qflag, sflag, obstime FROM valid
 """
 
+INVALID_LINES = f"""
+WITH {RECORDS}
+SELECT file_name, line,
+       CASE WHEN n_fields <> 8 THEN 'wrong_field_count' WHEN station IS NULL THEN 'no_station'
+            WHEN observation IS NULL THEN 'no_observation' WHEN obs_date IS NULL THEN 'bad_date'
+            WHEN obs_value IS NULL THEN 'bad_value' END AS reason
+FROM fields
+WHERE reason IS NOT NULL
+"""
+
 CURRENT_OBSERVATIONS = f"""
 WITH {_VALID}
 SELECT station, obs_date, observation, obs_value, qflag, file_name

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.sources.sinks import replacing
+
 
 def write_balanced(lines: DataFrame, path: str, n_files: int, compression: str = "none") -> None:
     """Deal the lines out in turn to `n_files` text files, replacing earlier output.
@@ -12,7 +14,7 @@ def write_balanced(lines: DataFrame, path: str, n_files: int, compression: str =
     line = F.col("line")
     single_lines = F.when(line.contains("\n") | line.contains("\r"), F.split(line, r"\r\n|\r|\n"))
     text = lines.select(F.explode(single_lines.otherwise(F.array(line))))
-    text.repartition(n_files).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, compression)
+    replacing(text.repartition(n_files), path).option("maxRecordsPerFile", 0).text(path, compression)
 
 
 def read_balanced(spark: SparkSession, path: str) -> DataFrame:

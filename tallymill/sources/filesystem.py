@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """The paths in the folder `path`, the path itself if it is a file, and none if there is nothing."""
+    system, location = _resolve(spark, path)
+    return [status.getPath().toString() for status in system.listStatus(location)] if system.exists(location) else []
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a pattern, sorted."""
     system, location = _resolve(spark, f"{folder}/{pattern}")

@@ -54,6 +54,14 @@ class KeyedTable:
         """Whether any load has finished."""
         return bool(self._finished_loads())
 
+    def require_own_columns(self) -> None:
+        """Fail unless a table was loaded at `path` and has this one's columns, for paths that a person has typed."""
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been loaded into {self.path}.")
+        for _, _, folder in self._loaded_folders()[-1:]:
+            if self.spark.read.parquet(folder, recursiveFileLookup=True).columns != self._columns():
+                raise ValueError(f"{self.path} is not a table of {self.schema}.")
+
     def read(self, part_prefix: str = "") -> DataFrame:
         """The rows as of the last finished load, from all parts or from those whose name starts with a prefix."""
         return self._scan(folders for part, folders in self._live_folders().items() if part.startswith(part_prefix))
@@ -117,6 +125,9 @@ class KeyedTable:
         stored_parts = rows.select(self._part_name()).where(F.col(_PART).isin(list(live))).distinct()
         return [live[part] for (part,) in stored_parts.collect()]
 
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def _part_name(self) -> Column:
         return self.part.cast("string").alias(_PART)
 
@@ -127,7 +138,7 @@ class KeyedTable:
 
     def _load(self, rows: DataFrame, kind: str) -> None:
         number = max(map(_load_number, filesystem.glob(self.spark, self.path, "load-*")), default=0) + 1
-        routed = rows.select(*StructType.fromDDL(self.schema).names, self._part_name())
+        routed = rows.select(*self._columns(), self._part_name())
         routed.write.parquet(f"{self.path}/load-{number:06d}", partitionBy=_PART)
         filesystem.touch(self.spark, f"{self.path}/_loads/{number:06d}-{kind}")
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.sources.sinks import replacing
+
 _REJECTED_SCHEMA = "file_name string, line string, reason string"
 _BOOKKEEPING = ("file_name", "line", "reason")
 
@@ -31,7 +33,7 @@ def ingest(checked: DataFrame, path: str) -> DataFrame:
     routed = checked.withColumns(
         {"line": F.when(~usable, F.col("line")), "status": F.when(usable, "accepted").otherwise("rejected")}
     )
-    routed.write.parquet(path, mode="overwrite", partitionBy="status")
+    replacing(routed, path).parquet(path, partitionBy="status")
     return _read_side(checked.sparkSession, path, "accepted", checked.drop(*_BOOKKEEPING).schema)
 
 

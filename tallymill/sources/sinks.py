@@ -1,44 +1,73 @@
 """Result files. Every writer replaces earlier output and keeps the order of a sorted frame across its part files."""
 
-from pyspark.sql import DataFrame
+import posixpath
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.sources import filesystem
+
 # Doubled quotes as in RFC 4180, and no trimming, which Spark's CSV writer would do by default.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# How the names start that Spark leaves in the folder of a result or a model, whether or not the write finished.
+_RESULT_ENTRIES = ("part-", "status=", "_")
+_MODEL_ENTRIES = ("metadata", "stages")
+
+
+def _require_earlier_output(spark: SparkSession, path: str, own_entries: tuple[str, ...]) -> None:
+    """A mistyped output path must not cost anyone their files, so only earlier output may be replaced."""
+    for name in map(posixpath.basename, filesystem.entries(spark, path)):
+        if not name.startswith(own_entries):
+            raise FileExistsError(f"{path} holds {name}, which is no earlier output; choose another path.")
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that takes the place of an earlier result at `path`, and of nothing else."""
+    _require_earlier_output(rows.sparkSession, path, _RESULT_ENTRIES)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
 
 def write_text(rows: DataFrame, path: str, template: str) -> None:
     """Write one line per row, with its columns filled into a printf-style template."""
-    rows.select(F.format_string(template, *rows.columns)).write.mode("overwrite").text(path)
+    replacing(rows.select(F.format_string(template, *rows.columns)), path).text(path)
 
 
 def write_tab_separated(rows: DataFrame, path: str) -> None:
-    """Write one line per row, with tabs between its columns."""
-    rows.select(F.concat_ws("\t", *rows.columns)).write.mode("overwrite").text(path)
+    """Write one line per row, with tabs between its columns; a null leaves its place empty."""
+    fields = [F.ifnull(F.col(name).cast("string"), F.lit("")) for name in rows.columns]
+    replacing(rows.select(F.concat_ws("\t", *fields)), path).text(path)
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = False) -> None:
     """Write CSV, optionally with a header line in each part file."""
-    rows.write.csv(path, mode="overwrite", header=header, **CSV_DIALECT)
+    replacing(rows, path).csv(path, header=header, **CSV_DIALECT)
 
 
 def write_json(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Write one JSON object per row; null fields are spelled out."""
-    rows.write.json(path, mode="overwrite", compression=compression, ignoreNullFields=False)
+    replacing(rows, path).json(path, compression=compression, ignoreNullFields=False)
 
 
 def write_json_arrays(rows: DataFrame, path: str) -> None:
     """Write one JSON array per row, such as `["news",2.5]`."""
     values = F.array(*(F.col(name).cast("variant") for name in rows.columns))
-    rows.select(F.to_json(values)).write.mode("overwrite").text(path)
+    replacing(rows.select(F.to_json(values)), path).text(path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as stored."""
-    rows.write.parquet(path, mode="overwrite")
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_model(model: PipelineModel, path: str) -> None:
+    """Save a fitted pipeline in place of an earlier one."""
+    _require_earlier_output(SparkSession.active(), path, _MODEL_ENTRIES)
+    model.write().overwrite().save(path)
+
+
 _WRITERS = {
     "csv": write_csv,
     "tsv": write_tab_separated,
@@ -46,10 +75,11 @@ _WRITERS = {
     "json-arrays": write_json_arrays,
     "parquet": write_table,
 }
+FORMS = tuple(_WRITERS)
 
 
 def write_as(rows: DataFrame, path: str, form: str) -> None:
-    """Write in the form that the caller names: csv, tsv, json, json-arrays or parquet."""
+    """Write in the form that the caller names, one of `FORMS`."""
     if form not in _WRITERS:
-        raise ValueError(f"Unknown output form {form!r}; choose one of {', '.join(_WRITERS)}.")
+        raise ValueError(f"Unknown output form {form!r}; choose one of {', '.join(FORMS)}.")
     _WRITERS[form](rows, path)

@@ -1,8 +1,8 @@
 """A running aggregate, published as one Parquet folder of changed rows per batch.
 
-`folder/batch=0` holds the result for no input at all, and `folder/batch=N` the rows that the Nth batch changed. The
-cost of publishing follows the changes rather than the whole result, and a batch that is delivered again after a
-failure replaces its own folder.
+`folder/batch=N` holds the rows that the Nth batch changed, and `folder/batch=0`, where there is one, the result before
+any input. The cost of publishing follows the changes rather than the whole result, and a batch that is delivered
+again after a failure replaces its own folder.
 """
 
 import posixpath
@@ -48,11 +48,17 @@ class Changelog:
             if echo:
                 published.show(truncate=False)
 
-        if not self._batches():
-            publish(aggregate(empty_frame(self.spark, source.schema)), 0)
+        def publish_start() -> None:
+            if not self._batches():
+                publish(aggregate(empty_frame(self.spark, source.schema)), 0)
+
+        # A result without keys has its one row from the start. Any other only needs a start if no input ever came.
+        if not self.keys:
+            publish_start()
         writer = aggregate(source).writeStream.outputMode("complete" if summarise else "update")
         with state_on_disk(self.spark):
             run(writer.foreachBatch(lambda rows, batch_id: publish(rows, batch_id + 1)), self.folder, seconds)
+        publish_start()
         return self
 
     def history(self) -> DataFrame:
@@ -63,10 +69,14 @@ class Changelog:
         """The result as of the last published batch."""
         batches = self._batches()
         # The first batch with input changes every row there is, and every batch changes a result without keys.
-        if len(batches) <= 2 or not self.keys:
+        if _batch_number(batches[-1]) <= 1 or not self.keys:
             return self.spark.read.parquet(batches[-1])
         return greatest_per_key(self.history(), self.keys, ["batch"]).drop("batch")
 
     def _batches(self) -> list[str]:
         finished = map(posixpath.dirname, filesystem.glob(self.spark, self.folder, "batch=*/_published"))
-        return sorted(finished, key=lambda path: int(path.rpartition("=")[2]))
+        return sorted(finished, key=_batch_number)
+
+
+def _batch_number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
