@@ -30,7 +30,8 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
         F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"),
         F.count(column).alias("total"),
     )
-    merged = partial.agg(
+    # Spark cannot merge no sketches at all; with a grouping key it is never asked to.
+    merged = partial.groupBy(F.lit(True).alias("_all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("total").alias("total"),
     )

@@ -10,11 +10,16 @@ from tallymill.sources.tables import MESSAGE_SCHEMA, leaves_cores_idle, read_tab
 
 _KAFKA_SCHEME = "kafka://"
 _BATCH_BYTES_PER_CORE = 256 * 2**20
+_ANY_AGE = "36500d"
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader of arriving files that works through a backlog in batches sized to the cluster."""
-    return spark.readStream.option("maxBytesPerTrigger", settings.cores(spark) * _BATCH_BYTES_PER_CORE)
+    """A reader of arriving files that works through a backlog in batches sized to the cluster.
+
+    By default Spark would silently skip a late file whose time stamp is a week older than the newest one.
+    """
+    batch_bytes = settings.cores(spark) * _BATCH_BYTES_PER_CORE
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
 
 
 def stream_lines(spark: SparkSession, path: str, full_paths: bool = False) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from datetime import date
 
-import pytest
-
 from tallymill.plans.weather import corrections, queries, sql
 from tallymill.sources.quarantine import read_rejected
 from tallymill.streaming.changelog import Changelog

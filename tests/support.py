@@ -1,14 +1,17 @@
 """Building small inputs and comparing results."""
 
 import gzip
+import io
 import math
-from contextlib import contextmanager
+from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -130,3 +133,16 @@ def configured(spark, options):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def physical_plan(result):
+    """The plan that Spark would run, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_share(result):
+    """The share of the rows that the busiest task of the last stage handles."""
+    sizes = Counter(row[-1] for row in rows_of(result.withColumn("task", F.spark_partition_id())))
+    return max(sizes.values()) / sizes.total()
