@@ -137,19 +137,19 @@ def _new_nodes(followed: DataFrame, known: Sized, distance: int) -> DataFrame:
 def trace_paths(search: Search) -> DataFrame:
     """For each goal (`origin`, `node`) that the search reached, its `path`: the array of nodes from the origin on.
 
-    All paths are walked back together, one join per distance, and each join reads only the nodes at its distance.
+    All paths are walked back together, one join per distance, and each join reads only the nodes at its distance. A
+    shorter path finds no match, and waits, until the walk has come down to it.
     """
-    reached = search.known.where(F.col("is_goal"))
-    waiting = reached.select("origin", F.col("node").alias("goal"), F.array("node").alias("path"), "source", "distance")
-
-    def at(rows: DataFrame, distance: int) -> DataFrame:
-        return rows.where(F.col("distance") == distance).drop("distance")
-
-    walking = at(waiting, search.hops)
+    walking = search.known.where(F.col("is_goal")).select(*_PLACE, "source", F.array("node").alias("path"))
     for distance in reversed(range(search.hops)):
-        stepped = walking.withColumnRenamed("source", "node").join(at(search.known, distance), _PLACE)
-        stepped = stepped.select("origin", "goal", F.array_prepend("path", F.col("node")).alias("path"), "source")
-        walking = stepped.unionByName(at(waiting, distance))
+        level = search.known.where(F.col("distance") == distance)
+        steps = level.select("origin", F.col("node").alias("source"), F.struct("source").alias("before"))
+        moves = F.col("before").isNotNull()
+        walking = walking.join(steps, ["origin", "source"], "left").select(
+            *_PLACE,
+            F.when(moves, F.col("before.source")).otherwise(F.col("source")).alias("source"),
+            F.when(moves, F.array_prepend("path", F.col("source"))).otherwise(F.col("path")).alias("path"),
+        )
         if (search.hops - distance) % _JOINS_PER_PLAN == 0:
             walking = stage(walking).frame
-    return walking.select("origin", F.col("goal").alias("node"), "path")
+    return walking.drop("source")

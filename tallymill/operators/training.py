@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import settings
+from tallymill.sources.scratch import checkpoint
 
 Variant = TypeVar("Variant")
 Model = TypeVar("Model")
@@ -21,11 +22,12 @@ def training_layout(rows: DataFrame, n_rows: int) -> DataFrame:
     """Lay distinct rows out by their content alone, in tasks sized for a fit that passes over them many times.
 
     Seeded fits still depend on partitioning and row order. After this they no longer depend on how the input was
-    split into files or in which order a shuffle delivered it.
+    split into files or in which order a shuffle delivered it. The layout is checkpointed, since each fit would
+    otherwise repeat its shuffles twice, and so that a lost executor only has to read its partitions again.
     """
     to_fill_cores = min(settings.cores(rows.sparkSession), n_rows // _FEWEST_ROWS_PER_TASK)
     n_tasks = max(1, to_fill_cores, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
-    return rows.repartition(n_tasks, *rows.columns).sortWithinPartitions(*rows.columns)
+    return checkpoint(rows.repartition(n_tasks, *rows.columns).sortWithinPartitions(*rows.columns))
 
 
 def fit_side_by_side(

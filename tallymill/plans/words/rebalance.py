@@ -5,16 +5,24 @@ from pyspark.sql import functions as F
 
 from tallymill.sources.sinks import replacing
 
+# Spark's increasing ids count the rows of a task in their lower 33 bits.
+_ROWS_PER_TASK_ID = 2**33
+
 
 def write_balanced(lines: DataFrame, path: str, n_files: int, compression: str = "none") -> None:
-    """Deal the lines out in turn to `n_files` text files, replacing earlier output.
+    """Deal the lines out to `n_files` text files, replacing earlier output.
 
-    Dealing in turn, unlike hashing, also spreads the copies of a line that makes up much of the input.
+    Each task deals its lines in turn, longest first and starting at a file of its own, so its shares differ by one
+    line's length at most. Unlike hashing, that also spreads the copies of a line that makes up much of the input.
     """
     line = F.col("line")
     single_lines = F.when(line.contains("\n") | line.contains("\r"), F.split(line, r"\r\n|\r|\n"))
-    text = lines.select(F.explode(single_lines.otherwise(F.array(line))))
-    replacing(text.repartition(n_files), path).option("maxRecordsPerFile", 0).text(path, compression)
+    text = lines.select(F.explode(single_lines.otherwise(F.array(line))).alias("line"))
+    # The order is total, so a task that is run again deals the same way.
+    in_turn = text.sortWithinPartitions(F.octet_length(line).desc(), line)
+    turn = F.monotonically_increasing_id() % _ROWS_PER_TASK_ID + F.spark_partition_id()
+    dealt = in_turn.withColumn("file_no", (turn % n_files).cast("int")).repartitionById(n_files, "file_no")
+    replacing(dealt.select(line), path).option("maxRecordsPerFile", 0).text(path, compression)
 
 
 def read_balanced(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unattended jobs serve no web page; their stages can be followed in the event log.
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.

@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources import filesystem
 
@@ -27,3 +27,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     run_folder = f"{shared_folder(configured, context.master)}/{_RUN_FOLDER}"
     filesystem.make_temporary_folder(spark, run_folder)
     return f"{run_folder}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Store a frame in the shared folder with its exact partitions and row order, which a table would not keep."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()

@@ -70,13 +70,14 @@ def test_frequent_words_of_the_sample_texts(spark, sample_dir):
 
 def test_rebalancing_keeps_every_line_and_evens_out_the_files(spark, tables):
     lines = [f"line {number} " + "x" * (number % 90) for number in range(3000)] + ["the same line"] * 1500
+    lines += [f"{number}" + "long" * 20_000 for number in range(16 * 3)]
     odd, pieces = ["", "  padded\t", "one\ntwo\r\nthree\r"], ["", "  padded\t", "one", "two", "three", ""]
     written = rows_of(queries.text_file_rebalance(spark, tables(comment_lines=in_file("f", *lines, *odd))))
     assert Counter(line for line, _ in written) == Counter(lines + pieces)
     sizes = Counter()
     for line, file_no in written:
         sizes[file_no] += len(line)
-    assert sizes == pytest.approx(dict.fromkeys(range(16), sizes.total() / 16), rel=0.25)
+    assert sizes == pytest.approx(dict.fromkeys(range(16), sizes.total() / 16), rel=0.01)
 
 
 @pytest.fixture
