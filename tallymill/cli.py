@@ -23,6 +23,7 @@ from tallymill.plans.warehouse import jobs as warehouse_jobs
 from tallymill.plans.weather import jobs as weather_jobs
 from tallymill.plans.words import jobs as word_jobs
 from tallymill.session import build_session
+from tallymill.sources.filesystem import overlap
 from tallymill.sources.sinks import FORMS
 
 SUBJECTS = {
@@ -73,9 +74,13 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
     job = arguments.pop("job")
-    result = job(build_session(f"{job.__module__}.{job.__name__}"), **arguments)
+    spark = build_session(f"{job.__module__}.{job.__name__}")
+    if {"source", "output"} <= arguments.keys() and overlap(spark, arguments["source"], arguments["output"]):
+        parser.error("the output would replace the source or be read as part of it; choose another path")
+    result = job(spark, **arguments)
     for report in result if isinstance(result, tuple) else (result,):
         if isinstance(report, DataFrame):
             report.show(_SHOWN_ROWS, truncate=False)

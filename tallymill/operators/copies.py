@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import settings
+from tallymill.operators.skew import spread
 
 COPIES = "copies"
-RUN_START = "_run_start"
+_RUN_START = "_run_start"
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -18,23 +19,22 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
 
 
-def expand_copies(counted: DataFrame, number_as: str | None = None) -> DataFrame:
+def expand_copies(counted: DataFrame, number_as: str | None = None, gather_by: str | None = None) -> DataFrame:
     """Repeat each row `copies` times, optionally numbering the copies from 0 in the column `number_as`.
 
-    A row with very many copies is first cut into runs, which different tasks spell out.
+    A row with very many copies is first cut into runs, which different tasks spell out. With `gather_by`, the same
+    shuffle brings the other rows together by that column, ready to be written to a folder per value.
     """
-    runs = cut_into_runs(counted)
-    return spell_out(runs.repartition(settings.shuffle_partitions(runs.sparkSession), *runs.columns), number_as)
-
-
-def cut_into_runs(counted: DataFrame) -> DataFrame:
-    """Each row as runs of no more `copies` than one task should spell out, the first of them numbered `RUN_START`."""
-    longest, copies = F.lit(settings.hot_key_rows(counted.sparkSession)), F.col(COPIES)
-    runs = counted.where(copies > 0).withColumn(RUN_START, F.explode(F.sequence(F.lit(0), copies - 1, longest)))
-    return runs.withColumn(COPIES, F.least(copies - F.col(RUN_START), longest))
-
-
-def spell_out(runs: DataFrame, number_as: str | None = None) -> DataFrame:
-    """One row for each copy in the runs, optionally with its number."""
-    numbers = F.sequence(RUN_START, F.col(RUN_START) + F.col(COPIES) - 1)
-    return runs.withColumn(number_as or "_copy", F.explode(numbers)).drop(COPIES, RUN_START, "_copy")
+    longest, copies = settings.hot_key_rows(counted.sparkSession), F.col(COPIES)
+    if gather_by is None:
+        runs = _spread_runs(counted.where(copies > 0), longest)
+    else:
+        short = counted.where(copies.between(1, longest)).withColumn(_RUN_START, F.lit(0)).hint("rebalance", gather_by)
+        runs = short.unionByName(_spread_runs(counted.where(copies > longest), longest))
+    numbers = F.sequence(_RUN_START, F.least(F.col(_RUN_START) + longest, copies) - 1)
+    return runs.withColumn(number_as or "_copy", F.explode(numbers)).drop(COPIES, _RUN_START, "_copy")
+
+
+def _spread_runs(counted: DataFrame, longest: int) -> DataFrame:
+    runs = counted.withColumn(_RUN_START, F.explode(F.sequence(F.lit(0), F.col(COPIES) - 1, F.lit(longest))))
+    return spread(runs, runs.columns)

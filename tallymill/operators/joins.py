@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallymill.operators.skew import SALT, find_hot_keys, find_hot_keys_of_both
+from tallymill.operators.skew import SALT, find_hot_keys, find_hot_keys_of_both, spread
 from tallymill.operators.staging import Sized, frame_of
 
 # Building a broadcast table is serial work, so a side that is this many times smaller is the one to send.
@@ -26,7 +26,7 @@ def lookup_join(rows: DataFrame | Sized, lookup: Sized, keys: Sequence[str], how
     hot = find_hot_keys(rows, keys)
     if hot is None:
         return merge_join(frame, lookup.frame, keys, how)
-    return merge_join(hot.scatter(frame), hot.replicate(lookup.frame), [*keys, SALT], how).drop(SALT)
+    return _join_slices(hot.scatter(frame), hot.replicate(lookup.frame), keys, [SALT], how)
 
 
 def _worth_cutting_down(lookup: Sized, rows: Sized) -> bool:
@@ -47,7 +47,12 @@ def salted_join(left: DataFrame | Sized, right: DataFrame | Sized, keys: Sequenc
     if hot_right:
         salts.append("_right_salt")
         left, right = hot_right.replicate(left, "_right_salt"), hot_right.scatter(right, "_right_salt")
-    return merge_join(left, right, [*keys, *salts]).drop(*salts)
+    return _join_slices(left, right, keys, salts, "inner") if salts else merge_join(left, right, keys)
+
+
+def _join_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: Sequence[str], how: str) -> DataFrame:
+    slices = [*keys, *salts]
+    return merge_join(spread(left, slices), spread(right, slices), slices, how).drop(*salts)
 
 
 def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

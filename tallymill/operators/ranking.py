@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
-from tallymill.operators.staging import stage
+from tallymill.operators.staging import Sized, frame_of, stage
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -19,17 +19,15 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
-def tied_for_greatest(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def tied_for_greatest(rows: DataFrame | Sized, keys: Sequence[str], value: str) -> DataFrame:
     """Every row whose numeric `value` is the greatest of its key. Rows with a null key or value never win.
 
-    The input is read once. Each of its partitions passes on only its own leaders, and the maxima of those are joined
-    back to them. A rank over the whole key would bring all of its tied rows to one task.
+    The rows are read twice, and the maxima joined back to them. A rank would bring all ties of a key to one task.
     """
-    rank = F.rank().over(Window.partitionBy("_slice", *keys).orderBy(F.desc(value)))
-    ranked = rows.where(F.col(value).isNotNull()).withColumn("_slice", F.spark_partition_id()).withColumn("_rank", rank)
-    leaders = stage(ranked.where(F.col("_rank") == 1).select(*rows.columns))
-    maxima = leaders.summary(leaders.frame.groupBy(*keys).agg(F.max(value).alias(value)))
-    return lookup_join(leaders, maxima, [*keys, value], "left_semi").select(*rows.columns)
+    frame = frame_of(rows)
+    grouped = frame.groupBy(*keys).agg(F.max(value).alias(value))
+    maxima = rows.summary(grouped) if isinstance(rows, Sized) else stage(grouped)
+    return lookup_join(rows, maxima, [*keys, value], "left_semi").select(*frame.columns)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:

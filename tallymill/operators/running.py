@@ -6,9 +6,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill import settings
 from tallymill.operators.joins import lookup_join
-from tallymill.operators.skew import SLICES_PER_PARTITION, find_hot_keys
+from tallymill.operators.skew import find_hot_keys
 from tallymill.operators.staging import Sized, frame_of, stage
 
 Order = Sequence[Column | str]
@@ -30,7 +29,7 @@ def running_sums(
         return _in_one_window(frame, keys, order, sums).withColumns(whole_key)
     hot_rows, other_rows = hot.split(frame)
     ordinary = _in_one_window(other_rows, keys, order, sums).withColumns(whole_key)
-    ranged = _range_by_range(hot_rows, keys, order, sums, totals)
+    ranged = _range_by_range(hot_rows, hot.total_slices(), keys, order, sums, totals)
     return ordinary.union(ranged.select(*(F.col(field.name).cast(field.dataType) for field in ordinary.schema)))
 
 
@@ -39,10 +38,11 @@ def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Order, sums: Sum
     return rows.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
 
 
-def _range_by_range(rows: DataFrame, keys: Sequence[str], order: Order, sums: Sums, totals: Sums) -> DataFrame:
+def _range_by_range(
+    rows: DataFrame, n_ranges: int, keys: Sequence[str], order: Order, sums: Sums, totals: Sums
+) -> DataFrame:
     # The input partition comes last in the order so that a run of tied rows can be cut too. Range bounds are drawn
     # from a sample, so the ranges are stored before they are read twice.
-    n_ranges = SLICES_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession)
     cut = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(n_ranges, *keys, *order, "_origin")
     stored = stage(cut.drop("_origin").withColumn("_number", F.spark_partition_id())).frame
     # As a struct, a null key finds its match in the join below.
@@ -59,7 +59,8 @@ def _range_by_range(rows: DataFrame, keys: Sequence[str], order: Order, sums: Su
         *(F.sum(name).over(all_ranges).alias(name) for name in totals),
     )
 
-    within = _in_one_window(lookup_join(ranged, stage(carried), ["_key", "_number"]), ["_number", *keys], order, sums)
+    one_range_per_task = lookup_join(ranged, stage(carried), ["_key", "_number"]).repartitionById(n_ranges, "_number")
+    within = _in_one_window(one_range_per_task, ["_number", *keys], order, sums)
     return within.withColumns(
         {name: F.coalesce(F.col(f"_before_{name}") + F.col(name), F.col(name), f"_before_{name}") for name in sums}
     )

@@ -12,9 +12,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill import settings
 from tallymill.operators.joins import lookup_join, merge_join
-from tallymill.operators.skew import SALT, HotKeys, find_hot_keys
+from tallymill.operators.skew import SALT, HotKeys, find_hot_keys, spread
 from tallymill.operators.staging import Sized, stage, stage_split
 from tallymill.sources.scratch import scratch_path
 
@@ -66,8 +65,7 @@ class _LinkIndex:
         self._hubs = find_hot_keys(self._links, keys)
         if self._hubs is not None:
             links, keys = self._hubs.scatter(links), ["src", SALT]
-        partitioned = links.repartition(settings.shuffle_partitions(links.sparkSession), *keys)
-        self._by_source = partitioned.sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+        self._by_source = spread(links, keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
 
     def release(self) -> None:
         """Free the partitioned copy, if one was made."""

@@ -3,17 +3,17 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import settings
 from tallymill.operators.staging import Sized, frame_of, stage, stage_split
 
 SALT = "_salt"
-SLICES_PER_PARTITION = 4
 
 _HASH = "_key_hash"
 _SLICES = "_slices"
+_SLICES_PER_PARTITION = 4
 # A key at the limit shows up about this often among the rows that are looked at, which estimates its size to a tenth.
 _SIGHTINGS_AT_LIMIT = 100
 # Keeps the list to a few megabytes. A key that misses it holds about 1/100,000 of the rows at most and is handled
@@ -31,6 +31,10 @@ class HotKeys:
     key_types: Mapping[str, str]
     table: DataFrame
 
+    def total_slices(self) -> int:
+        """How many tasks the rows of all hot keys together call for."""
+        return min(self.table.agg(F.sum(_SLICES)).first()[0], _most_slices(self.table.sparkSession))
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of hot keys, and the other rows."""
         marked, is_hot = self._with_slices(rows), F.col(_SLICES) > 1
@@ -56,6 +60,15 @@ class HotKeys:
         return marked.withColumn(_SLICES, F.coalesce(_SLICES, F.lit(1))).drop(_HASH)
 
 
+def spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shuffle by `columns` over a fixed number of tasks.
+
+    Spark sizes tasks by compressed bytes. The rows of a hot key are often identical and compress to almost nothing, so
+    it would put the slices that they were cut into back together.
+    """
+    return rows.repartition(settings.shuffle_partitions(rows.sparkSession), *columns)
+
+
 def find_hot_keys(rows: DataFrame | Sized, keys: Sequence[str]) -> HotKeys | None:
     """List the keys with more rows than one task should get, if any. A table known to be small is not read at all."""
     if _is_small(rows):
@@ -75,6 +88,10 @@ def find_hot_keys_of_both(
     return _listed(left, keys, left_table), _listed(right, keys, right_table)
 
 
+def _most_slices(spark: SparkSession) -> int:
+    return _SLICES_PER_PARTITION * settings.shuffle_partitions(spark)
+
+
 def _is_small(rows: DataFrame | Sized) -> bool:
     return isinstance(rows, Sized) and rows.n_rows <= settings.hot_key_rows(rows.frame.sparkSession)
 
@@ -87,7 +104,7 @@ def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias(_HASH))
     sizes = sightings.agg((F.count("*") / fraction).alias("_rows"))
     hottest = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(_MOST_HOT_KEYS)
-    slices = F.least(F.ceil(F.col("_rows") / limit), F.lit(SLICES_PER_PARTITION * settings.shuffle_partitions(spark)))
+    slices = F.least(F.ceil(F.col("_rows") / limit), F.lit(_most_slices(spark)))
     return hottest.select(_HASH, slices.cast("int").alias(_SLICES))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import base_name
-from tallymill.operators.copies import COPIES, RUN_START, count_copies, cut_into_runs, spell_out
+from tallymill.operators.copies import COPIES, count_copies, expand_copies
 from tallymill.plans.access_logs.records import SECONDS_PER_DAY, check_requests
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.streaming.runner import run
@@ -20,6 +20,7 @@ _SCHEMA = (
     "host string, id string, request_time timestamp, path string, bytes int, "
     "file_name string, line string, reason string"
 )
+_REQUESTS = "requests-"
 _REJECTED = "rejected-"
 
 
@@ -27,13 +28,14 @@ def log_table(spark: SparkSession, path: str) -> KeyedTable:
     """The loaded lines. Requests are in parts by day, and unusable lines by the month in their file's name."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds("request_time") / SECONDS_PER_DAY).cast("int"))
     month_of_file = F.regexp_extract(base_name(F.col("file_name")), r"(19|20)\d\d-?(0[1-9]|1[0-2])", 0)
-    part = F.when(F.col("reason").isNull(), day.cast("string")).otherwise(F.concat(F.lit(_REJECTED), month_of_file))
+    of_request, of_reject = F.concat(F.lit(_REQUESTS), day.cast("string")), F.concat(F.lit(_REJECTED), month_of_file)
+    part = F.when(F.col("reason").isNull(), of_request).otherwise(of_reject)
     return KeyedTable(spark, path, _SCHEMA, ["host", "id"], part)
 
 
 def stored_requests(table: KeyedTable) -> DataFrame:
     """`host`, `id`, `request_time`, `path` and `bytes` of every loaded request."""
-    return table.read().where(F.col("reason").isNull()).select(*_REQUEST_COLUMNS)
+    return table.read(_REQUESTS).select(*_REQUEST_COLUMNS)
 
 
 def stored_rejects(table: KeyedTable) -> DataFrame:
@@ -44,14 +46,13 @@ def stored_rejects(table: KeyedTable) -> DataFrame:
 def _table_rows(lines: DataFrame, batch: str = "") -> DataFrame:
     """One row per line, gathered by day. Identical lines are counted, parsed once and only numbered at the end."""
     usable = F.col("reason").isNull()
-    runs = check_requests(cut_into_runs(count_copies(lines))).select(
+    counted = check_requests(count_copies(lines)).select(
         F.md5(F.concat_ws("\n", F.lit(batch), "file_name", "line")).alias("digest"),
         *(F.when(usable, F.col(name)).alias(name) for name in ("log_date", "host", "request_time", "path", "bytes")),
         *(F.when(~usable, F.col(name)).alias(name) for name in _REJECT_COLUMNS),
-        RUN_START,
         COPIES,
     )
-    numbered = spell_out(runs.hint("rebalance", "log_date", RUN_START), number_as="copy")
+    numbered = expand_copies(counted, number_as="copy", gather_by="log_date")
     return numbered.withColumn("id", F.concat_ws("-", "digest", "copy")).select(*_REQUEST_COLUMNS, *_REJECT_COLUMNS)
 
 

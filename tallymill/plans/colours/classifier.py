@@ -1,6 +1,6 @@
 """A small neural network that names a colour. Whatever colour space it works in, it takes plain RGB."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -19,6 +19,7 @@ from tallymill.plans.colours.spaces import FULL_CHANNEL, RGB
 # Class labels are the positions of the words in descending alphabetical order.
 LABELS = sorted(PALETTE, reverse=True)
 HIDDEN_UNITS = 30
+MINIATURE_ANSWERS = 32_000
 
 # Each space's conversion, and the centre and spread of its three axes. The network learns far faster from inputs near
 # zero, and fixed values, unlike fitted ones, need no pass over the data.
@@ -29,6 +30,8 @@ _SPACES = {
 }
 _AXES = ["axis_1", "axis_2", "axis_3"]
 _ITERATIONS = 60
+_ITERATIONS_AFTER_HEAD_START = 8
+_CELL_WIDTH = 8
 _SEED = 7
 
 
@@ -51,7 +54,7 @@ class ColourAxes(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         )
 
 
-def _pipeline(space: str) -> Pipeline:
+def _fit(space: str, rows: DataFrame, start: PipelineModel | None = None) -> PipelineModel:
     network = MultilayerPerceptronClassifier(
         layers=[len(_AXES), HIDDEN_UNITS, len(LABELS)],
         maxIter=_ITERATIONS,
@@ -59,20 +62,43 @@ def _pipeline(space: str) -> Pipeline:
         probabilityCol="",
         rawPredictionCol="",
     )
+    if start is not None:
+        _, _, started_network, _ = start.stages
+        network.setParams(initialWeights=started_network.weights, maxIter=_ITERATIONS_AFTER_HEAD_START)
     to_word = IndexToString(inputCol="prediction", outputCol="predicted", labels=LABELS)
     assembler = VectorAssembler(inputCols=_AXES, outputCol="features")
-    return Pipeline(stages=[ColourAxes(space), assembler, network, to_word])
+    return Pipeline(stages=[ColourAxes(space), assembler, network, to_word]).fit(rows)
 
 
-def train(split: SplitAnswers, spaces: Iterable[str]) -> dict[str, PipelineModel | None]:
-    """Fit one model per colour space to all training answers. Without any, each space has no model."""
+def _training_rows(counted: DataFrame, n_answers: int) -> DataFrame:
+    """The network takes no weights, so copies are spelled out; their number spreads them over the tasks."""
+    answers = training_layout(expand_copies(counted.select(*RGB, "word", COPIES), number_as="copy"), n_answers)
+    return StringIndexerModel.from_labels(LABELS, inputCol="word", outputCol="label").transform(answers)
+
+
+def _miniature(counted: DataFrame, n_answers: int) -> DataFrame:
+    """A histogram of all answers over coarse colours, scaled down. Rounding by lot keeps rare cells in proportion."""
+    centres = [((F.floor(F.col(name) / _CELL_WIDTH) + 0.5) * _CELL_WIDTH).alias(name) for name in RGB]
+    cells = counted.groupBy(*centres, "word").agg((F.sum(COPIES) * (MINIATURE_ANSWERS / n_answers)).alias(COPIES))
+    lot = F.pmod(F.xxhash64(*RGB, "word"), F.lit(1024)) / 1024
+    return cells.withColumn(COPIES, F.floor(F.col(COPIES) + lot))
+
+
+def train(split: SplitAnswers, spaces: Sequence[str]) -> dict[str, PipelineModel | None]:
+    """Fit one model per colour space to all training answers. Without any, each space has no model.
+
+    Every iteration is a pass over the answers. Where there are many, the network first gets a head start on a
+    miniature of them, and then needs only a few passes over them all.
+    """
     n_answers = split.train.agg(F.sum(COPIES)).first()[0]
     if not n_answers:
         return dict.fromkeys(spaces)
-    # The network takes no weights, so copies are spelled out; their number spreads them over the tasks.
-    answers = training_layout(expand_copies(split.train, number_as="copy"), n_answers)
-    labelled = StringIndexerModel.from_labels(LABELS, inputCol="word", outputCol="label").transform(answers)
-    return fit_side_by_side(answers.sparkSession, lambda space: _pipeline(space).fit(labelled), spaces)
+    spark, starts = split.counted.sparkSession, dict.fromkeys(spaces)
+    if n_answers > 2 * MINIATURE_ANSWERS:
+        miniature = _training_rows(_miniature(split.train, n_answers), MINIATURE_ANSWERS)
+        starts = fit_side_by_side(spark, lambda space: _fit(space, miniature), spaces)
+    answers = _training_rows(split.train, n_answers)
+    return fit_side_by_side(spark, lambda space: _fit(space, answers, starts[space]), spaces)
 
 
 def name_colours(model: PipelineModel | None, colours: DataFrame, output: str = "predicted") -> DataFrame:

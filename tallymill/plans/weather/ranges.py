@@ -51,7 +51,7 @@ def widest_ranges(extremes: DataFrame) -> DataFrame:
         (F.max(_high()) - F.min(_low())).alias("tenths"),
         (F.max_by(COPIES, _high()) * F.min_by(COPIES, _low())).alias(COPIES),
     )
-    winners = expand_copies(tied_for_greatest(widest_per_station, ["obs_date"], "tenths"))
+    winners = expand_copies(tied_for_greatest(stage(widest_per_station), ["obs_date"], "tenths"))
     temp_range = (F.col("tenths") / TENTHS_PER_DEGREE).alias("temp_range")
     return sort_evenly(winners.select("obs_date", "station", temp_range), "obs_date", "station")
 

@@ -42,6 +42,13 @@ def folder_uri(spark: SparkSession, path: str) -> str:
     return normalised.toUri().toString().rstrip("/") + "/"
 
 
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are the same or one lies inside the other."""
+    resolved = (_resolve(spark, path) for path in (first, second))
+    outer, inner = sorted(system.makeQualified(location).toString().rstrip("/") + "/" for system, location in resolved)
+    return inner.startswith(outer)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = _resolve(spark, path)

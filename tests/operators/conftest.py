@@ -8,12 +8,7 @@ from tests.support import configured
 
 @pytest.fixture
 def skewed(spark):
-    """30,000 rows of `key` and `value`, a third of them identical, under settings that show each task's share."""
-    options = {
-        settings.HOT_KEY_ROWS: 500,
-        settings.BROADCAST_BYTES: 10_000,
-        "spark.sql.shuffle.partitions": 24,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
+    """30,000 rows of `key` and `value`, a third of them identical, under limits that make that key a hot one."""
+    options = {settings.HOT_KEY_ROWS: 500, settings.BROADCAST_BYTES: 10_000, "spark.sql.shuffle.partitions": 24}
     with configured(spark, options):
         yield spark.range(0, 30_000, 1, 20).selectExpr("if(id % 3 = 0, 0, id) AS key", "1 + id % 3 AS value")

@@ -48,10 +48,11 @@ def test_batches_hold_every_row_once_and_never_split_a_name(spark):
         assert ["".join(sorted(name for (name,) in rows_of(batch))) for batch in batches] == expected
 
 
-def test_sorting_spreads_tied_rows_over_tasks(skewed):
+def test_sorting_lets_spark_split_tied_rows_by_size(spark, skewed):
     ordered = sort_evenly(skewed, "key")
     assert rows_of(ordered) == sorted(rows_of(skewed))
-    assert largest_share(ordered) < 0.15
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert largest_share(ordered) < 0.15
 
 
 def test_many_copies_are_spelled_out_by_many_tasks(skewed):

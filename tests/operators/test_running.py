@@ -59,4 +59,4 @@ def test_uniform_draws_need_e_steps_on_average_to_reach_one(spark):
 def test_even_identical_rows_of_a_hot_key_are_summed_side_by_side(skewed):
     summed = running_sums(skewed, ["key"], ["value"], {"so_far": F.col("value")})
     assert_rows(summed.where("key = 0").select("so_far"), [(n,) for n in range(1, 10_001)])
-    assert largest_share(summed) < 0.15
+    assert largest_share(summed.where("key = 0")) < 0.15

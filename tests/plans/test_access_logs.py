@@ -4,7 +4,9 @@ import statistics
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallymill import settings
 from tallymill.plans.access_logs import jobs, loading, queries, sql
 from tallymill.sources.tables import LINE_SCHEMA
 from tallymill.streaming.changelog import Changelog
@@ -86,6 +88,14 @@ def test_identical_lines_are_separate_requests(spark, data_dir, query, either_si
     assert_rows(sql_rows(data_dir, sql.REQUESTS_WITHOUT_IDS), REQUESTS)
 
 
+def test_a_flood_of_one_line_is_written_by_many_tasks(spark, tables):
+    data_dir = tables(access_log_lines=in_file(MONDAY, *[entry()] * 10_000, *TRAFFIC))
+    with configured(spark, {settings.HOT_KEY_ROWS: 100}):
+        loaded = queries.access_log_load(spark, data_dir)
+    assert max(n for _, n in rows_of(loaded.groupBy(F.input_file_name()).count())) < 2500
+    assert loaded.select("id").distinct().count() == 10_000 + len(TRAFFIC)
+
+
 def test_sums_go_beyond_32_bits(spark, data_dir):
     per_host = [("a", 1, 0), ("b", 2, 2**32 - 2), ("B", 5, 35)]
     assert_query(spark, queries.access_log_bytes_per_host, sql.TRAFFIC_PER_HOST, data_dir, per_host)

@@ -101,6 +101,14 @@ def test_a_report_is_shown_on_the_console(run, inputs, command, column):
     assert column in run(subject, job, inputs[1][subject], *options)
 
 
+@pytest.mark.parametrize("output", ["in/", "in/inner", "."])
+def test_output_may_not_overlap_the_source(run, tmp_path, output):
+    source = write_files(tmp_path / "in", in_file("part-00000", "precious"))
+    with pytest.raises(SystemExit):
+        run("words", "rebalance", source, f"{tmp_path}/{output}")
+    assert (source / "part-00000").exists()
+
+
 def test_the_package_runs_as_a_program():
     helped = subprocess.run([sys.executable, "-m", "tallymill", "--help"], cwd=ROOT, capture_output=True, text=True)
     assert helped.returncode == 0
