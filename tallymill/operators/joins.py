@@ -9,7 +9,7 @@ from tallymill.operators.staging import Sized, frame_of
 
 # Building a broadcast table is serial work, so a side that is this many times smaller is the one to send.
 _FAR_SMALLER = 8
-_TRIVIAL_BYTES = 8 * 2**20
+_TRIVIAL_BYTES = 16 * 2**20
 
 
 def lookup_join(rows: DataFrame | Sized, lookup: Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,7 +19,7 @@ def lookup_join(rows: DataFrame | Sized, lookup: Sized, keys: Sequence[str], how
     the keys it needs. Only two large tables are shuffled, with the hot keys of `rows` salted.
     """
     keys, frame = list(keys), frame_of(rows)
-    if isinstance(rows, Sized) and rows.fits_broadcast and _worth_cutting_down(lookup, rows):
+    if isinstance(rows, Sized) and rows.fits_broadcast and worth_cutting_down(lookup, rows):
         return frame.join(lookup.frame.join(rows.select(*keys).hinted(), keys, "left_semi"), keys, how)
     if lookup.fits_broadcast:
         return frame.join(lookup.hinted(), keys, how)
@@ -29,7 +29,8 @@ def lookup_join(rows: DataFrame | Sized, lookup: Sized, keys: Sequence[str], how
     return _join_slices(hot.scatter(frame), hot.replicate(lookup.frame), keys, [SALT], how)
 
 
-def _worth_cutting_down(lookup: Sized, rows: Sized) -> bool:
+def worth_cutting_down(lookup: Sized, rows: Sized) -> bool:
+    """Whether it costs less to pick the keys of `rows` out of `lookup` than to broadcast all of it."""
     return not lookup.fits_broadcast or lookup.n_bytes > max(_TRIVIAL_BYTES, _FAR_SMALLER * rows.n_bytes)
 
 

@@ -1,5 +1,6 @@
-"""Breadth-first search over a table of directed links (`src`, `dst`), from any number of starts at once.
+"""Breadth-first search over a directed graph, from any number of starts at once.
 
+The graph is a table of *lists*: a node `src` and an array of its `neighbours`. A node may have any number of rows.
 The state of a search is a table of *known* nodes: `origin` (the start), `node`, `source` (the smallest name among
 the nodes one hop nearer that link to it; null for the start) and `distance`. Each hop stores only the nodes that it
 finds, and only row counts come back from the cluster.
@@ -12,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join, merge_join
+from tallymill.operators.joins import lookup_join, merge_join, worth_cutting_down
 from tallymill.operators.skew import SALT, HotKeys, find_hot_keys, spread
 from tallymill.operators.staging import Sized, stage, stage_split
 from tallymill.sources.scratch import scratch_path
@@ -36,16 +37,23 @@ class Search:
         return cls(origins.select("origin").withColumns(columns))
 
 
+def links_of(lists: DataFrame) -> DataFrame:
+    """One row per listed neighbour, as `dst`."""
+    # With a plain explode, Spark would test every list for being empty ahead of any join that picks a few of them.
+    return lists.withColumn("dst", F.explode_outer("neighbours")).drop("neighbours").where(F.col("dst").isNotNull())
+
+
 class _LinkIndex:
-    """The links, laid out for being joined to one frontier after another.
+    """The graph, laid out for being joined to one frontier after another.
 
-    A small frontier is broadcast to the links where they lie, so even a hub's links stay spread over many tasks. For
-    the first large frontier the links are partitioned by source, with hubs salted, and kept that way, so later hops
-    only shuffle their frontier. Lost partitions are rebuilt from the staged links.
+    A small frontier is broadcast to the lists where they lie, so even a hub's lists stay spread over many tasks, and
+    only the lists that it meets are taken apart. For the first large frontier all links are partitioned by source,
+    with hubs salted, and kept that way, so later hops only shuffle their frontier. Lost partitions are rebuilt from
+    the lists.
     """
 
-    def __init__(self, links: Sized):
-        self._links = links
+    def __init__(self, lists: DataFrame):
+        self._lists = lists
         self._hubs: HotKeys | None = None
         self._by_source: DataFrame | None = None
 
@@ -53,7 +61,7 @@ class _LinkIndex:
         """`origin`, `src` and `dst` of the links that leave the frontier."""
         sources = frontier.select("origin", F.col("node").alias("src"))
         if sources.fits_broadcast:
-            return self._links.frame.join(sources.hinted(), "src")
+            return links_of(self._lists.join(sources.hinted(), "src"))
         if self._by_source is None:
             self._partition_links()
         if self._hubs is None:
@@ -61,8 +69,8 @@ class _LinkIndex:
         return merge_join(self._by_source, self._hubs.replicate(sources.frame), ["src", SALT])
 
     def _partition_links(self) -> None:
-        links, keys = self._links.frame, ["src"]
-        self._hubs = find_hot_keys(self._links, keys)
+        links, keys = links_of(self._lists), ["src"]
+        self._hubs = find_hot_keys(links, keys)
         if self._hubs is not None:
             links, keys = self._hubs.scatter(links), ["src", SALT]
         self._by_source = spread(links, keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
@@ -74,19 +82,19 @@ class _LinkIndex:
 
 
 def breadth_first(
-    links: Sized,
+    lists: DataFrame,
     search: Search,
     max_hops: int | None = None,
     goals: Sized | None = None,
     after_hop: Callable[[Search], None] | None = None,
 ) -> Search:
-    """Carry a search on until a hop finds nothing new or `max_hops` hops are done.
+    """Carry a search over stored `lists` on until a hop finds nothing new or `max_hops` hops are done.
 
     With `goals`, which are measured, distinct rows of `origin` and `node`, each origin stops as soon as all of its
     goals are known. The known nodes say which of them `is_goal`. `after_hop` sees the search after every hop.
     """
-    spark, hops = links.frame.sparkSession, search.hops
-    levels, index = scratch_path(spark, "search"), _LinkIndex(links)
+    spark, hops = lists.sparkSession, search.hops
+    levels, index = scratch_path(spark, "search"), _LinkIndex(lists)
     known, n_reached = _store_level(search.known, goals, f"{levels}/{hops}")
     frontier = known.where(F.col("distance") == hops)
     try:
@@ -94,7 +102,7 @@ def breadth_first(
             if n_reached:
                 frontier = _still_searching(frontier, known, goals)
             hops += 1
-            found = _new_nodes(index.leaving(frontier), known, hops)
+            found = _new_nodes(index, frontier, known, hops)
             frontier, n_new_goals = _store_level(found, goals, f"{levels}/{hops}")
             all_levels = spark.read.schema(known.frame.schema).parquet(levels, recursiveFileLookup=True)
             known = Sized(all_levels, known.n_rows + frontier.n_rows, known.n_bytes + frontier.n_bytes)
@@ -124,10 +132,10 @@ def _still_searching(frontier: Sized, known: Sized, goals: Sized) -> Sized:
     return Sized(active, frontier.n_rows, frontier.n_bytes)
 
 
-def _new_nodes(followed: DataFrame, known: Sized, distance: int) -> DataFrame:
-    reached = followed.groupBy("origin", F.col("dst").alias("node")).agg(F.min("src").alias("source"))
-    # Late hops reach few nodes while many are known; knowing that saves shuffling the known ones.
-    candidates = reached if known.fits_broadcast else stage(reached)
+def _new_nodes(index: _LinkIndex, frontier: Sized, known: Sized, distance: int) -> DataFrame:
+    reached = index.leaving(frontier).groupBy("origin", F.col("dst").alias("node")).agg(F.min("src").alias("source"))
+    # Late hops reach few nodes while many are known; measuring the few saves moving the many.
+    candidates = stage(reached) if worth_cutting_down(known, frontier) else reached
     fresh = lookup_join(candidates, known.select(*_PLACE), _PLACE, "left_anti")
     return fresh.withColumn("distance", F.lit(distance).cast("bigint"))
 

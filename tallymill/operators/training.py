@@ -14,7 +14,7 @@ from tallymill.sources.scratch import checkpoint
 Variant = TypeVar("Variant")
 Model = TypeVar("Model")
 
-_FEWEST_ROWS_PER_TASK = 8_000
+_FEWEST_ROWS_PER_TASK = 16_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 

@@ -19,7 +19,7 @@ from tallymill.plans.colours.spaces import FULL_CHANNEL, RGB
 # Class labels are the positions of the words in descending alphabetical order.
 LABELS = sorted(PALETTE, reverse=True)
 HIDDEN_UNITS = 30
-MINIATURE_ANSWERS = 32_000
+MINIATURE_ANSWERS = 8_000
 
 # Each space's conversion, and the centre and spread of its three axes. The network learns far faster from inputs near
 # zero, and fixed values, unlike fitted ones, need no pass over the data.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import matches, pieces
+from tallymill.operators.search import links_of
 
 _BLANKS = " \t"
 _LINE = r"[ \t]*[^ \t:]+[ \t]*:[^:]*"
@@ -18,12 +19,15 @@ def _name_part(line: Column) -> Column:
 
 
 def parse_adjacency(lines: DataFrame) -> DataFrame:
-    """One row of `src` and `dst` per listed neighbour; a line without neighbours gives one row with a null `dst`."""
+    """Each valid line as the node `src` and the text of its `listed` neighbours, which is the cheapest to store."""
     line = F.col("line")
-    lists = lines.where(matches(line, _LINE)).select(
-        _name_part(line).alias("src"), F.substring_index(line, ":", -1).alias("neighbours")
-    )
-    return lists.select("src", F.explode_outer(pieces(F.col("neighbours"), _BLANKS)).alias("dst"))
+    valid = lines.where(matches(line, _LINE))
+    return valid.select(_name_part(line).alias("src"), F.substring_index(line, ":", -1).alias("listed"))
+
+
+def neighbour_lists(adjacency: DataFrame) -> DataFrame:
+    """`src` and the array of its `neighbours` on each line."""
+    return adjacency.select("src", pieces(F.col("listed"), _BLANKS).alias("neighbours"))
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
@@ -40,4 +44,4 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
 
 def edge_list(adjacency: DataFrame) -> DataFrame:
     """The distinct links, each with the number of times `n` that it is listed."""
-    return adjacency.where(F.col("dst").isNotNull()).groupBy("src", "dst").agg(F.count("*").alias("n"))
+    return links_of(neighbour_lists(adjacency)).groupBy("src", "dst").agg(F.count("*").alias("n"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.statistics import exact_sum
 from tallymill.operators.search import Search, breadth_first, trace_paths
 from tallymill.operators.staging import Sized, measure, stage
+from tallymill.plans.graph.records import neighbour_lists
 from tallymill.plans.graph.snapshots import Snapshots, distance_table
 from tallymill.sources.literals import literal_frame
 
@@ -17,15 +18,15 @@ MAX_HOPS = 6
 UNREACHABLE = -1
 
 
-def _links(adjacency: Sized) -> Sized:
-    return adjacency.where(F.col("dst").isNotNull())
+def _stored_lists(adjacency: DataFrame) -> DataFrame:
+    return neighbour_lists(stage(adjacency).frame)
 
 
 def _saved_search(adjacency: DataFrame, start: str, max_hops: int, folder: str, goal: Sized | None) -> Search:
     graph = Observation()
-    links = _links(stage(adjacency.observe(graph, exact_sum(F.xxhash64("src", "dst")).alias("checksum"))))
+    lists = _stored_lists(adjacency.observe(graph, exact_sum(F.xxhash64(*adjacency.columns)).alias("checksum")))
     snapshots = Snapshots(adjacency.sparkSession, folder, start, str(graph.get["checksum"]))
-    return breadth_first(links, snapshots.resume(max_hops), max_hops, goal, snapshots.save)
+    return breadth_first(lists, snapshots.resume(max_hops), max_hops, goal, snapshots.save)
 
 
 def hop_distances(adjacency: DataFrame, start: str, folder: str, max_hops: int = MAX_HOPS) -> DataFrame:
@@ -50,7 +51,7 @@ def shortest_paths(adjacency: DataFrame, pairs: DataFrame, max_hops: int | None
     """
     goals = stage(pairs.select(F.col("start_node").alias("origin"), F.col("end_node").alias("node")).distinct())
     starts = Search.starting_at(goals.frame.select("origin").distinct())
-    search = breadth_first(_links(stage(adjacency)), starts, max_hops, goals)
+    search = breadth_first(_stored_lists(adjacency), starts, max_hops, goals)
     return goals.frame.join(trace_paths(search), ["origin", "node"], "left").select(
         F.col("origin").alias("start_node"),
         F.col("node").alias("end_node"),
@@ -61,10 +62,10 @@ def shortest_paths(adjacency: DataFrame, pairs: DataFrame, max_hops: int | None
 
 def reach_profile(adjacency: DataFrame, start: str) -> DataFrame:
     """The number of nodes `n_nodes` at each `distance` from `start`, with the unreachable ones at -1."""
-    stored = stage(adjacency)
+    lists = _stored_lists(adjacency)
     origin = literal_frame(adjacency.sparkSession, [(start,)], "origin string")
-    known = breadth_first(_links(stored), Search.starting_at(origin)).known
-    names = stored.frame.select(F.explode(F.array("src", "dst")).alias("node")).dropna()
+    known = breadth_first(lists, Search.starting_at(origin)).known
+    names = lists.select(F.explode(F.array_append("neighbours", F.col("src"))).alias("node"))
     candidates = names.withColumn("distance", F.lit(UNREACHABLE)).unionByName(known.select("node", "distance"))
     nodes = candidates.groupBy("node").agg(F.max("distance").alias("distance"))
     return nodes.groupBy("distance").agg(F.count("*").alias("n_nodes")).orderBy("distance")

@@ -21,7 +21,8 @@ def _paths_from(start, links):
 
 
 def _search(spark, links, starts, **options):
-    stored = stage(frame(spark, links, "src string, dst string").repartition(3))
+    lists = frame(spark, [(src, [dst, dst]) for src, dst in links], "src string, neighbours array<string>")
+    stored = stage(lists.repartition(3)).frame
     return breadth_first(stored, Search.starting_at(frame(spark, zip(starts), "origin string")), **options)
 
 
