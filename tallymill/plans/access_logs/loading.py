@@ -71,5 +71,6 @@ def load_batch(lines: DataFrame, batch_id: int, path: str) -> None:
 
 def load_stream(lines: DataFrame, path: str, seconds: float = 0) -> KeyedTable:
     """Load a stream of lines into the table at `path`, each exactly once, however often the stream is restarted."""
-    run(lines.writeStream.foreachBatch(lambda batch, batch_id: load_batch(batch, batch_id, path)), path, seconds)
+    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: load_batch(batch, batch_id, path))
+    run(lines.sparkSession, writer, path, seconds)
     return log_table(lines.sparkSession, path)

@@ -74,5 +74,6 @@ def store_batch(messages: DataFrame, path: str) -> None:
 
 def store_messages(messages: DataFrame, path: str, seconds: float = 0) -> KeyedTable:
     """Store each point of a stream exactly once in the table at `path`, and set the other messages aside."""
-    run(messages.writeStream.foreachBatch(lambda batch, _: store_batch(batch, path)), path, seconds)
+    writer = messages.writeStream.foreachBatch(lambda batch, _: store_batch(batch, path))
+    run(messages.sparkSession, writer, path, seconds)
     return messages_table(messages.sparkSession, path)

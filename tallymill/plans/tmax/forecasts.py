@@ -42,5 +42,5 @@ def forecast_stream(model: TmaxModel, readings: DataFrame, path: str, seconds: f
     Spark's file sink records which files belong to a finished batch, so each reading is in the table exactly once.
     """
     forecasts = next_day(model, readings)
-    run(forecasts.writeStream.format("parquet").option("path", path), path, seconds)
+    run(readings.sparkSession, forecasts.writeStream.format("parquet").option("path", path), path, seconds)
     return readings.sparkSession.read.schema(forecasts.schema).parquet(path)

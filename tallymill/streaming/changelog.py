@@ -15,7 +15,7 @@ from tallymill.operators.ranking import greatest_per_key
 from tallymill.sources import filesystem
 from tallymill.sources.literals import empty_frame
 from tallymill.sources.sinks import write_table
-from tallymill.streaming.runner import run, state_on_disk
+from tallymill.streaming.runner import run
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -55,9 +55,8 @@ class Changelog:
         # A result without keys has its one row from the start. Any other only needs a start if no input ever came.
         if not self.keys:
             publish_start()
-        writer = aggregate(source).writeStream.outputMode("complete" if summarise else "update")
-        with state_on_disk(self.spark):
-            run(writer.foreachBatch(lambda rows, batch_id: publish(rows, batch_id + 1)), self.folder, seconds)
+        writer = aggregate(source).writeStream.foreachBatch(lambda rows, batch_id: publish(rows, batch_id + 1))
+        run(self.spark, writer.outputMode("complete" if summarise else "update"), self.folder, seconds)
         publish_start()
         return self
 

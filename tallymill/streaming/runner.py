@@ -16,14 +16,15 @@ _STATE_ON_DISK = {
 }
 
 
-def run(writer: DataStreamWriter, folder: str, seconds: float = 0) -> None:
+def run(spark: SparkSession, writer: DataStreamWriter, folder: str, seconds: float = 0) -> None:
     """Run a stream for `seconds`, or with 0 until it has handled all input that is there now.
 
     Its offsets and state are kept in `folder/_checkpoint`, so the next run carries on where this one stopped. A batch
     that was cut short is then delivered again under the same number, which sinks use to stay exactly-once.
     """
     writer = writer.option("checkpointLocation", f"{folder}/_checkpoint")
-    query = (writer if seconds else writer.trigger(availableNow=True)).start()
+    with _state_on_disk(spark):
+        query = (writer if seconds else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination(seconds or None)
     finally:
@@ -31,7 +32,7 @@ def run(writer: DataStreamWriter, folder: str, seconds: float = 0) -> None:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep the state of streams started inside in RocksDB, not on the heap, unless the session has its own choice."""
     unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():

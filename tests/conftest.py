@@ -17,10 +17,15 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
-    session = build_session("tests", "local[8,2]", conf)
+    with pytest.MonkeyPatch.context() as patch:
+        # Thousands of tiny jobs never repay the JVM's optimising compiler, which would double their processor time.
+        patch.setenv("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m", prepend=" ")
+        session = build_session("tests", "local[8,2]", conf)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -112,6 +112,11 @@ def test_snapshots_of_another_graph_are_not_taken_up(run, source, tmp_path):
     assert output_lines(tmp_path / "out" / "path") == ["1", "4"]
 
 
+def test_the_profile_is_written_in_order_of_distance(run, source, tmp_path):
+    run("graph", "reach-profile", source, tmp_path / "out", "c")
+    assert output_lines(tmp_path / "out") == ["distance,n_nodes", "-1,9", "0,1", "1,1", "2,1"]
+
+
 def test_questions_are_read_from_csv(run, source, tmp_path):
     pairs = write_files(tmp_path / "pairs", in_file("pairs.csv", "c,7", "c,7", "5,1"))
     run("graph", "shortest-paths", source, pairs, tmp_path / "out")

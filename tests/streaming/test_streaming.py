@@ -38,6 +38,8 @@ def test_a_backlog_is_worked_off_in_batches_and_the_session_is_left_as_it_was(sp
     settings_before = spark.conf.getAll
     assert_rows(_count_lines(spark, tmp_path).history().drop("line"), [(1, 1), (2, 2), (3, 3)])
     assert spark.conf.getAll == settings_before
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out" / "_checkpoint" / "offsets" / "2").read_text()
+    assert any((tmp_path / "out" / "_checkpoint" / "state").rglob("*.changelog"))
 
 
 def test_a_kafka_address_names_servers_and_topic():

@@ -64,7 +64,6 @@ def inputs(spark, sample_dir, tmp_path_factory):
         ("logs daily-hosts --form parquet", logs.access_log_distinct_hosts_approx),
         ("graph edge-list", graph.graph_edge_list),
         ("graph set-aside", graph.graph_quarantine),
-        ("graph reach-profile 1", graph.graph_reach_profile),
         ("purchases by-cuisine --form parquet", purchases.purchase_spend_by_cuisine),
         ("purchases crossings", purchases.purchase_first_crossing),
         ("points partition-lines --form parquet", points.xy_line_fit),

@@ -1,6 +1,7 @@
 """Each query with an exact result against its SQL, over the sample tables and over empty ones, and its plan."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -133,30 +134,57 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
 
 
+def _run_side_by_side(request, spark, data_dir):
+    """Futures of the frame and rows of each query that a selected test asks this fixture for.
+
+    On small tables a query mostly waits for Spark's scheduler, so a few at once take a fraction of the time.
+    """
+
+    def run_query(query):
+        result = query(spark, data_dir)
+        return result, rows_of(result)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(run_query, query) for query in (test.callspec.params["query"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark, sample_dir):
+    return _run_side_by_side(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_nothing(request, spark, empty_dir):
+    return _run_side_by_side(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("query", EXACT)
-def test_the_sample_tables_give_the_rows_and_types_of_the_sql(spark, sample_dir, query):
-    result, expected = query(spark, sample_dir), sql_rows(sample_dir, EXACT[query])
+def test_the_sample_tables_give_the_rows_and_types_of_the_sql(on_samples, sample_dir, query):
+    (result, rows), expected = on_samples[query].result(), sql_rows(sample_dir, EXACT[query])
     _assert_stays_in_the_jvm_and_joins_on_keys(result)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert expected.num_rows
-    assert_rows(result, expected)
+    assert_rows(rows, expected)
 
 
 @pytest.mark.parametrize("query", [logs.access_log_load, logs.access_log_load_stream])
-def test_the_loaded_sample_log_is_that_of_the_sql_apart_from_ids(spark, sample_dir, query):
-    assert_rows(query(spark, sample_dir).drop("id"), sql_rows(sample_dir, logs_sql.REQUESTS_WITHOUT_IDS))
+def test_the_loaded_sample_log_is_that_of_the_sql_apart_from_ids(on_samples, sample_dir, query):
+    result, _ = on_samples[query].result()
+    assert_rows(result.drop("id"), sql_rows(sample_dir, logs_sql.REQUESTS_WITHOUT_IDS))
 
 
 @pytest.mark.parametrize("query", EXACT)
-def test_empty_tables_give_the_rows_of_the_sql(spark, empty_dir, query):
-    assert_rows(query(spark, empty_dir), sql_rows(empty_dir, EXACT[query]))
+def test_empty_tables_give_the_rows_of_the_sql(on_nothing, empty_dir, query):
+    _, rows = on_nothing[query].result()
+    assert_rows(rows, sql_rows(empty_dir, EXACT[query]))
 
 
 @pytest.mark.parametrize("query", ROWS_WITHOUT_INPUT)
-def test_empty_tables_do_not_stop_the_other_queries(spark, empty_dir, query):
-    result = query(spark, empty_dir)
+def test_empty_tables_do_not_stop_the_other_queries(on_nothing, query):
+    result, rows = on_nothing[query].result()
     _assert_stays_in_the_jvm_and_joins_on_keys(result)
-    assert len(rows_of(result)) == ROWS_WITHOUT_INPUT[query]
+    assert len(rows) == ROWS_WITHOUT_INPUT[query]
 
 
 @pytest.mark.parametrize(
