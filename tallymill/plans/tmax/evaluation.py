@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.holdout import VALIDATION, is_held_out
 from tallymill.functions.statistics import r_squared, rmse
+from tallymill.operators.copies import COPIES
 from tallymill.operators.staging import stage
 from tallymill.operators.training import fit_side_by_side
-from tallymill.plans.tmax.examples import examples_of
+from tallymill.plans.tmax.examples import counted_examples, examples_of
 from tallymill.plans.tmax.model import FEATURES, TmaxModel
 from tallymill.plans.tmax.readings import STATION_DAY
 
@@ -28,26 +29,26 @@ _VARIANTS = {
 
 def _scores(model: TmaxModel, examples: DataFrame, held_out: Column) -> DataFrame:
     """One row: `n_examples` in all, then `n_held`, `rmse`, `r2` and `baseline_rmse` over the held-out ones."""
-    actual = F.when(held_out, F.col("tmax"))
+    actual, weight = F.when(held_out, F.col("tmax")), F.when(held_out, F.col(COPIES))
     return model.predict(examples).agg(
-        F.count("*").alias("n_examples"),
-        F.count(actual).alias("n_held"),
-        rmse(actual, F.col("prediction")).alias("rmse"),
-        r_squared(actual, F.col("prediction")).alias("r2"),
-        rmse(actual, F.col("yesterday_tmax")).alias("baseline_rmse"),
+        F.zeroifnull(F.sum(COPIES)).alias("n_examples"),
+        F.zeroifnull(F.sum(weight)).alias("n_held"),
+        rmse(actual, F.col("prediction"), weight).alias("rmse"),
+        r_squared(actual, F.col("prediction"), weight).alias("r2"),
+        rmse(actual, F.col("yesterday_tmax"), weight).alias("baseline_rmse"),
     )
 
 
 def train_and_validate(readings: DataFrame) -> tuple[TmaxModel, DataFrame]:
     """Fit the model to a repeatable 75% of the examples; also return one row of scores over the other 25%."""
-    examples, held_out = stage(examples_of(readings)), is_held_out(*STATION_DAY)
+    examples, held_out = stage(counted_examples(readings)), is_held_out(*STATION_DAY)
     model = TmaxModel.fit(examples.where(~held_out))
     return model, _scores(model, examples.frame, held_out).withColumnRenamed("n_held", "n_validation")
 
 
 def score(model: TmaxModel, readings: DataFrame) -> DataFrame:
     """One row of `n_examples`, `baseline_rmse`, `rmse` and `r2` over all examples of the readings."""
-    return _scores(model, examples_of(readings), F.lit(True)).select("n_examples", "baseline_rmse", "rmse", "r2")
+    return _scores(model, counted_examples(readings), F.lit(True)).select("n_examples", "baseline_rmse", "rmse", "r2")
 
 
 def predictions(model: TmaxModel, readings: DataFrame) -> DataFrame:
@@ -58,9 +59,9 @@ def predictions(model: TmaxModel, readings: DataFrame) -> DataFrame:
 def yesterday_ablation(train_readings: DataFrame, test_readings: DataFrame) -> DataFrame:
     """Validation and test scores of the model with and without yesterday's high, on the same examples and split."""
     spark = train_readings.sparkSession
-    examples, held_out = stage(examples_of(train_readings)), is_held_out(*STATION_DAY)
+    examples, held_out = stage(counted_examples(train_readings)), is_held_out(*STATION_DAY)
     models = fit_side_by_side(spark, lambda name: TmaxModel.fit(examples.where(~held_out), _VARIANTS[name]), _VARIANTS)
-    subsets = {VALIDATION: examples.where(held_out), "test": stage(examples_of(test_readings))}
+    subsets = {VALIDATION: examples.where(held_out), "test": stage(counted_examples(test_readings))}
     rows = [
         _scores(model, unseen.frame, F.lit(True)).select(
             F.lit(variant).alias("variant"), F.lit(name).alias("subset"), F.col("n_held").alias("n"), "rmse", "r2"
@@ -76,7 +77,7 @@ def holdout_comparison(readings: DataFrame, latest_from: datetime.date = LATEST_
 
     A random split tests on stations and seasons that the model has seen; the other two show how much that flatters.
     """
-    spark, examples = readings.sparkSession, stage(examples_of(readings))
+    spark, examples = readings.sparkSession, stage(counted_examples(readings))
     holdouts = {
         "random": is_held_out(*STATION_DAY),
         "station": is_held_out("station"),

@@ -4,18 +4,30 @@ A reading pairs with each complete reading of its station and folder on that day
 after a gap has no example.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.copies import COPIES, count_copies
 from tallymill.operators.joins import salted_join
+from tallymill.operators.staging import Sized, stage
 from tallymill.plans.tmax.readings import PLACE, SERIES_DAY, complete
 
+_READING = (*SERIES_DAY, *PLACE, "tmax")
+
+
+def _with_day_before(usable: DataFrame | Sized, *more_of_day_before: Column) -> DataFrame:
+    next_day, high = F.date_add("obs_date", 1).alias("obs_date"), F.col("tmax").alias("yesterday_tmax")
+    today = usable.select("*", F.dayofyear("obs_date").alias("day_of_year"))
+    return salted_join(today, usable.select("folder", "station", next_day, high, *more_of_day_before), SERIES_DAY)
+
 
 def examples_of(readings: DataFrame) -> DataFrame:
     """The later reading's columns, `day_of_year` and `yesterday_tmax` of each example."""
-    usable = complete(readings)
-    today = usable.select(*SERIES_DAY, *PLACE, "tmax", F.dayofyear("obs_date").alias("day_of_year"))
-    yesterday = usable.select(
-        "folder", "station", F.date_add("obs_date", 1).alias("obs_date"), F.col("tmax").alias("yesterday_tmax")
-    )
-    return salted_join(today, yesterday, SERIES_DAY)
+    return _with_day_before(complete(readings).select(*_READING))
+
+
+def counted_examples(readings: DataFrame) -> DataFrame:
+    """The same examples with their number of `copies`, for work that takes weights. Repeats multiply only counts."""
+    counted = stage(count_copies(complete(readings).select(*_READING)))
+    paired = _with_day_before(counted, F.col(COPIES).alias("copies_before"))
+    return paired.withColumn(COPIES, F.col(COPIES) * F.col("copies_before")).drop("copies_before")

@@ -9,7 +9,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.copies import COPIES, count_copies
+from tallymill.operators.copies import COPIES
 from tallymill.operators.staging import Sized
 from tallymill.operators.training import training_layout
 from tallymill.plans.tmax.readings import PLACE
@@ -49,10 +49,11 @@ class TmaxModel:
 
     @classmethod
     def fit(cls, examples: Sized, features: Sequence[str] = FEATURES) -> "TmaxModel":
-        """Learn from all of the given examples. Identical ones take part as one row with their count as its weight."""
+        """Learn from all of the given counted examples, each weighted by its copies."""
         if examples.frame.isEmpty():
             return cls(features, None)
-        rows = training_layout(count_copies(examples.frame.select(*features, "tmax")), examples.n_rows)
+        distinct = examples.frame.groupBy(*features, "tmax").agg(F.sum(COPIES).alias(COPIES))
+        rows = training_layout(distinct, examples.n_rows)
         regressor = GBTRegressor(labelCol="tmax", weightCol=COPIES, maxIter=_TREES, maxBins=_BINS, seed=_SEED)
         return cls(features, regressor.fit(_assembler(features).transform(rows)))
 

@@ -1,4 +1,4 @@
-"""Strict conversions from text."""
+"""Strict conversions from text. The malformed values are made up for the tests."""
 
 from datetime import date
 

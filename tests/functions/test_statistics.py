@@ -24,10 +24,11 @@ def test_line_and_correlation_agree_with_the_standard_library(points):
     assert_rows(points.agg(*line_fit(points.x, points.y), pearson(points.x, points.y)), [expected])
 
 
-def test_errors_agree_with_sparks_evaluator(points):
+def test_weighted_errors_agree_with_sparks_evaluator_over_repeated_rows(points):
     scores = [RegressionEvaluator(labelCol="y", predictionCol="x", metricName=name) for name in ("rmse", "r2")]
-    expected = [score.evaluate(points) for score in scores]
-    assert_rows(points.agg(rmse(points.y, points.x), r_squared(points.y, points.x)), [expected])
+    expected = [score.evaluate(points.union(points.where("x < 30"))) for score in scores]
+    forecast = F.col("y"), F.col("x"), F.when(F.col("x") < 30, 2).otherwise(1)
+    assert_rows(points.agg(rmse(*forecast), r_squared(*forecast)), [expected])
 
 
 def test_the_correlation_of_huge_integers_does_not_overflow(spark):

@@ -1,4 +1,4 @@
-"""Links, distances and shortest paths."""
+"""Links, distances and shortest paths. The lines, the broken ones too, are made up for the tests."""
 
 import pytest
 

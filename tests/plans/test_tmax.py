@@ -1,4 +1,4 @@
-"""The temperature model: its examples, baselines, training and forecasts."""
+"""The temperature model: its examples, baselines, training and forecasts. Hand-written readings are made up."""
 
 import math
 import random
@@ -75,9 +75,10 @@ def test_statistics_from_daily_summaries_equal_those_over_all_pairs(spark, table
     assert_rows(queries.tmax_station_persistence_fit(spark, data_dir), sql_rows(data_dir, sql.STATION_PERSISTENCE))
 
 
-def test_statistics_over_billions_of_pairs_never_form_them(spark, tables):
+def test_statistics_and_training_over_billions_of_pairs_never_form_them(spark, tables):
     data_dir = tables(tmax_readings=[reading("A", 0, 1.0), reading("A", 1, 4.0)] * 70_000)
     assert_rows(queries.tmax_persistence_baseline(spark, data_dir), [("train", 70_000**2, 3.0, None)])
+    assert queries.tmax_model_train(spark, data_dir).first().n_examples == 70_000**2
 
 
 def test_the_split_depends_on_the_station_day_alone(spark, tables):
