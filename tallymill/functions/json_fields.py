@@ -19,10 +19,17 @@ def parse_envelope(text: Column, fields: Mapping[str, str]) -> Column:
     and any other value as compact JSON.
     """
     members = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
-    wrapped = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
+    wrapped = F.when(~_has_foreign_escape(text), F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}')))
     return F.from_json(wrapped, f"objects array<struct<{members}>>, closed boolean, error string", _STRICT)
 
 
+def _has_foreign_escape(text: Column) -> Column:
+    """Spark's parser takes some non-ASCII characters for the hexadecimal digits of an escape and decodes nonsense."""
+    without_escaped_backslashes = F.replace(text, F.lit("\\\\"), F.lit(" "))
+    is_suspect = text.contains("\\u") & (F.length(text) != F.octet_length(text))
+    return is_suspect & without_escaped_backslashes.rlike(r"\\u\p{XDigit}{0,3}\P{ASCII}")
+
+
 def only_object(envelope: Column) -> Column:
     """The struct of the fields in a parsed envelope, or null unless the text was exactly one JSON object."""
     whole = envelope["closed"] & envelope["error"].isNull() & (F.size(envelope["objects"]) == 1)

@@ -1,6 +1,6 @@
 """The work itself, one package per subject.
 
-Besides the modules with a subject's logic, which take and return DataFrames, each package has:
+Besides the modules with a subject's logic, which take and return DataFrames, each subject has:
 
 - `jobs`: entry points from raw files to written results, as run by the command line;
 - `queries`: the same logic over a folder of Parquet tables, as functions of `(spark, data_dir)`;

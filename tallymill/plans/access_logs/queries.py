@@ -1,4 +1,7 @@
-"""Web log queries over the table `access_log_lines`."""
+"""Web log queries over the table `access_log_lines`.
+
+The entry points that do the same work from input files to written results are in `jobs`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

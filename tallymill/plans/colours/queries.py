@@ -1,4 +1,7 @@
-"""Colour queries over the table `colour_words`. Training is repeatable, so they all arrive at the same models."""
+"""Colour queries over the table `colour_words`. Training is repeatable, so they all arrive at the same models.
+
+The entry points that do the same work from input files to written results are in `jobs`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,7 @@
-"""Comment queries over the table `comment_lines`."""
+"""Comment queries over the table `comment_lines`.
+
+The entry points that do the same work from input files to written results are in `jobs`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

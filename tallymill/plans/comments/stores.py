@@ -43,7 +43,8 @@ def apply_deliveries(lines: DataFrame, table: KeyedTable) -> None:
     """Add whole monthly deliveries to the running totals, in the order of their months.
 
     Months that the table already has are skipped by file name, before their lines are parsed. The totals and the
-    record of which months they cover are the same rows, so a stop at any point cannot count a month twice.
+    record of which months they cover are the same rows, so a stop at any point cannot count a month twice. A month
+    that turns up after a later one is added on top of the totals as they then stand.
     """
     stored, delivery = table.read(), delivery_month(F.col("file_name"))
     applied_months = [month for (month,) in stored.select("delivery").distinct().collect()]

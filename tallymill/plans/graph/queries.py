@@ -1,4 +1,7 @@
-"""Graph queries over the table `link_lines`."""
+"""Graph queries over the table `link_lines`.
+
+The entry points that do the same work from input files to written results are in `jobs`.
+"""
 
 from collections.abc import Sequence
 from itertools import product

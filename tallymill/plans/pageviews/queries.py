@@ -1,4 +1,7 @@
-"""Page view queries over the table `pageview_lines`."""
+"""Page view queries over the table `pageview_lines`.
+
+The entry points that do the same work from input files to written results are in `jobs`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,7 @@
-"""Point queries over the table `xy_messages`."""
+"""Point queries over the table `xy_messages`.
+
+The entry points that do the same work from input files to written results are in `jobs`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

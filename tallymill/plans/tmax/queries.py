@@ -2,6 +2,8 @@
 
 A query that needs the saved model loads it from `model_path`. Without one, it first trains and saves the model from
 the folder 'train'; training is repeatable, so they all arrive at the same model.
+
+The entry points that do the same work from input files to written results are in `jobs`.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,4 +1,7 @@
-"""Weather queries over the table `observation_lines`."""
+"""Weather queries over the table `observation_lines`.
+
+The entry points that do the same work from input files to written results are in `jobs`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

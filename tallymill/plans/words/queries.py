@@ -1,4 +1,7 @@
-"""Text queries over the table `documents`."""
+"""Text queries over the table `documents`.
+
+The entry points that do the same work from input files to written results are in `jobs`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

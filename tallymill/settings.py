@@ -1,5 +1,7 @@
 """Limits that choose between physical strategies. They change how a job runs, never what it returns."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tallymill.broadcastBytes"
@@ -24,3 +26,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def is_single_machine(master: str) -> bool:
+    """Whether a master address runs everything in one process."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None

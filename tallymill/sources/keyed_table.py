@@ -120,10 +120,10 @@ class KeyedTable:
         return live
 
     def _touched_by(self, rows: DataFrame, live: dict[str, list[str]]) -> list[list[str]]:
+        """The folders of each stored part that `rows` belong to. Only the names of parts leave the cluster."""
         if not live:
             return []
-        stored_parts = rows.select(self._part_name()).where(F.col(_PART).isin(list(live))).distinct()
-        return [live[part] for (part,) in stored_parts.collect()]
+        return [live[part] for (part,) in rows.select(self._part_name()).distinct().collect() if part in live]
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names

@@ -1,11 +1,11 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.settings import is_single_machine
 from tallymill.sources import filesystem
 
 _RUN_FOLDER = f"tallymill-{uuid.uuid4().hex}"
@@ -15,7 +15,7 @@ def shared_folder(configured: str | None, master: str) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may fall back on its temporary folder."""
     if configured:
         return configured.rstrip("/")
-    if re.fullmatch(r"local(\[.*\])?", master):
+    if is_single_machine(master):
         return f"file://{tempfile.gettempdir()}"
     raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
 

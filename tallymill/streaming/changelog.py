@@ -62,16 +62,22 @@ class Changelog:
 
     def history(self) -> DataFrame:
         """Every published row, with the number of its `batch`."""
-        return self.spark.read.option("basePath", self.folder).parquet(*self._batches())
+        return self.spark.read.option("basePath", self.folder).parquet(*self._required_batches())
 
     def current(self) -> DataFrame:
         """The result as of the last published batch."""
-        batches = self._batches()
+        batches = self._required_batches()
         # The first batch with input changes every row there is, and every batch changes a result without keys.
         if _batch_number(batches[-1]) <= 1 or not self.keys:
             return self.spark.read.parquet(batches[-1])
         return greatest_per_key(self.history(), self.keys, ["batch"]).drop("batch")
 
+    def _required_batches(self) -> list[str]:
+        batches = self._batches()
+        if not batches:
+            raise FileNotFoundError(f"No stream has published to {self.folder}.")
+        return batches
+
     def _batches(self) -> list[str]:
         finished = map(posixpath.dirname, filesystem.glob(self.spark, self.folder, "batch=*/_published"))
         return sorted(finished, key=_batch_number)

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallymill import settings
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,7 +25,7 @@ def run(spark: SparkSession, writer: DataStreamWriter, folder: str, seconds: flo
     that was cut short is then delivered again under the same number, which sinks use to stay exactly-once.
     """
     writer = writer.option("checkpointLocation", f"{folder}/_checkpoint")
-    with _state_on_disk(spark):
+    with _state_settings(spark):
         query = (writer if seconds else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination(seconds or None)
@@ -32,9 +34,13 @@ def run(spark: SparkSession, writer: DataStreamWriter, folder: str, seconds: flo
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Keep the state of streams started inside in RocksDB, not on the heap, unless the session has its own choice."""
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    defaults = dict(_STATE_ON_DISK)
+    if settings.is_single_machine(spark.sparkContext.master):
+        # Spark would open 200 stores and commit each of them in every batch.
+        defaults["spark.sql.shuffle.partitions"] = str(settings.cores(spark))
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:

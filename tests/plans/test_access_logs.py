@@ -10,7 +10,17 @@ from tallymill import settings
 from tallymill.plans.access_logs import jobs, loading, queries, sql
 from tallymill.sources.tables import LINE_SCHEMA
 from tallymill.streaming.changelog import Changelog
-from tests.support import assert_query, assert_rows, configured, frame, in_file, rows_of, sql_rows, write_files
+from tests.support import (
+    assert_query,
+    assert_rows,
+    configured,
+    frame,
+    in_file,
+    output_lines,
+    rows_of,
+    sql_rows,
+    write_files,
+)
 
 MONDAY, TUESDAY = "access-20211025-000.log.gz", "access-20211026-000.log"
 NOON = datetime(2021, 10, 25, 12, tzinfo=timezone.utc)
@@ -175,8 +185,10 @@ def test_streams_resume_and_merge_a_host_across_batches(spark, run, tmp_path):
 
 
 def test_a_bare_name_is_a_table_in_the_warehouse(spark, run, tmp_path):
-    run("logs", "load", write_files(tmp_path, in_file(MONDAY, *TRAFFIC)), "named_logs")
+    run("logs", "load", write_files(tmp_path / "in", in_file(MONDAY, *TRAFFIC)), "named_logs")
     assert_rows(jobs.correlate_table(spark, "named_logs"), [(3, R, R**2)])
+    run("logs", "bytes-per-host", "named_logs", tmp_path / "out")
+    assert "B,5,35" in output_lines(tmp_path / "out")
 
 
 def test_reports_also_read_a_catalog_table_and_ignore_its_null_bytes(spark):

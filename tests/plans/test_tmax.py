@@ -187,6 +187,21 @@ def test_a_single_reading_can_be_given_on_the_command_line(run, model_path, pred
     assert f"|HOME   |2023-11-18   |12.0     |{predict(date(2023, 11, 18), 12)}|" in report
 
 
+def test_jobs_write_the_saved_models_predictions_and_forecasts(run, model_path, predict, tmp_path):
+    source = write_files(tmp_path / "in", in_file("a.csv", *(csv_line(reading("A", n, float(n))) for n in (1, 2))))
+    run("tmax", "predict", model_path, source, tmp_path / "predicted", "--form", "csv")
+    run("tmax", "forecast", model_path, source, tmp_path / "forecast")
+    assert output_lines(tmp_path / "predicted") == [f"A,{day(2)},2.0,1.0,{predict(day(2), 1)}"]
+    assert output_lines(tmp_path / "forecast") == [f"A,1,{day(3)},2.0,{predict(day(3), 2)}"]
+
+
+def test_comparisons_without_training_examples_report_counts_but_no_scores(run, tmp_path):
+    lone, pair = (in_file("a.csv", *(csv_line(reading("A", n, 0.0)) for n in range(days))) for days in (1, 2))
+    train, test = write_files(tmp_path / "train", lone), write_files(tmp_path / "test", pair)
+    assert "|without_yesterday|test      |1  |NULL|NULL|" in run("tmax", "ablation", train, test)
+    assert "|station|0         |0     |NULL|NULL " in run("tmax", "holdouts", train, "--latest-from", "2019-01-01")
+
+
 def test_the_stream_forecasts_each_reading_once_across_restarts(spark, run, model_path, predict, tmp_path):
     for number, arrived in enumerate([[reading("A", 5, 1.0), reading("A", 6, None)], [reading("A", 5, 1.0)], []]):
         source = write_files(tmp_path / "in", in_file(f"{number}.csv", *map(csv_line, arrived)))

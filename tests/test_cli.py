@@ -92,6 +92,8 @@ def test_a_job_writes_the_rows_of_its_query(spark, run, inputs, tmp_path, comman
         ("purchases by-origin --approximate", "approx_median"),
         ("purchases by-dish --dish pizza", "in_metro"),
         ("purchases by-day --month 12 --first-day 24 --last-day 26", "|2021-12-26|"),
+        ("logs correlate", "n_hosts"),
+        ("points replay --batches 1", "|0    |0  |NULL"),
         ("tmax baseline", "rmse"),
     ],
 )
