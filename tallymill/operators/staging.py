@@ -65,9 +65,16 @@ def measure(rows: DataFrame) -> Sized:
     return _sized(rows, observation.get, "all")
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Write a frame whose size is of no interest to a new scratch table, and return it as stored."""
+    path = scratch_path(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stage(rows: DataFrame, path: str | None = None) -> Sized:
     """Write a frame to a new scratch table, or to `path`, and return it as stored, with its exact size."""
-    stored, sizes = _store(rows, path, _size_metrics(rows, "all", "true"))
+    stored, sizes = _store_measured(rows, path, _size_metrics(rows, "all", "true"))
     return _sized(stored, sizes, "all")
 
 
@@ -75,12 +82,12 @@ def stage_split(rows: DataFrame, flag: str, path: str | None = None) -> tuple[Si
     """Stage a frame and return the rows whose column `flag` is true and those where it is false."""
     sides = {"flagged": quoted(flag), "others": f"NOT {quoted(flag)}"}
     metrics = [metric for side, condition in sides.items() for metric in _size_metrics(rows, side, condition)]
-    stored, sizes = _store(rows, path, metrics)
+    stored, sizes = _store_measured(rows, path, metrics)
     flagged, others = (_sized(stored.where(condition), sizes, side) for side, condition in sides.items())
     return flagged, others
 
 
-def _store(rows: DataFrame, path: str | None, metrics: list[Column]) -> tuple[DataFrame, dict]:
+def _store_measured(rows: DataFrame, path: str | None, metrics: list[Column]) -> tuple[DataFrame, dict]:
     spark, observation = rows.sparkSession, Observation()
     path = path or scratch_path(spark, "stage")
     rows.observe(observation, *metrics).write.parquet(path)

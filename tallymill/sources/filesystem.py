@@ -42,10 +42,15 @@ def folder_uri(spark: SparkSession, path: str) -> str:
     return normalised.toUri().toString().rstrip("/") + "/"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out, so that it means the same in every process."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same or one lies inside the other."""
-    resolved = (_resolve(spark, path) for path in (first, second))
-    outer, inner = sorted(system.makeQualified(location).toString().rstrip("/") + "/" for system, location in resolved)
+    outer, inner = sorted(qualified(spark, path).rstrip("/") + "/" for path in (first, second))
     return inner.startswith(outer)
 
 
