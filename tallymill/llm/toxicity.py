@@ -21,6 +21,8 @@ from tallymill.llm.frames import add_fields, utf8
 from tallymill.llm.segments import maximal_segments
 
 SIGNIFICANCE = 0.01
+STEM_LENGTHS = range(3, 9)
+STEM_MARK = "*"
 
 _WORD = re.compile(r"\w+")
 _SCAN = "n_words bigint, passages array<struct<start int, end int, log_odds double>>"
@@ -34,21 +36,38 @@ def words_of(text: str) -> list[str]:
     return list(map(str.lower, _WORD.findall(text)))
 
 
+def stems_of(form: str) -> list[str]:
+    """The stems that a word or a longer stem falls under, longest first. A stem is written like `insult*`."""
+    letters = form.removesuffix(STEM_MARK)
+    stems = (letters[:length] + STEM_MARK for length in reversed(STEM_LENGTHS) if length <= len(letters))
+    return [stem for stem in stems if stem != form]
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds, toxic against clean, of the words that mark toxicity, and the negative one of all other words."""
+    """The log-odds, toxic against clean, of the words and stems that mark toxicity, and that of all other words.
+
+    A word that is not listed itself takes its longest listed stem, which covers inflections that training never saw.
+    """
 
     log_odds: dict[str, float] = field(default_factory=dict)
     other: float = -1.0
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """Add `n_words` and, as `passages`, all maximal segments with their places in code points."""
-        return add_fields(docs, batched(partial(_segments, self.log_odds, self.other), _SCAN)(utf8()))
-
-
-def _segments(log_odds: dict[str, float], other: float, content: bytes) -> tuple[int, list[tuple[int, int, float]]]:
-    text = content.decode(errors="replace")
-    scores = np.fromiter(map(log_odds.get, words_of(text), repeat(other)), float)
+        beginnings = {form[: STEM_LENGTHS.start] for form in self.log_odds}
+        return add_fields(docs, batched(partial(_segments, self.log_odds, beginnings, self.other), _SCAN)(utf8()))
+
+
+def _segments(log_odds: dict[str, float], beginnings: set[str], other: float, content: bytes) -> tuple[int, list]:
+    text, shortest = content.decode(errors="replace"), STEM_LENGTHS.start
+    words = words_of(text)
+    looked_up = {
+        word: next((log_odds[form] for form in (word, *stems_of(word)) if form in log_odds), other)
+        for word in set(words)
+        if word[:shortest] in beginnings
+    }
+    scores = np.fromiter(map(looked_up.get, words, repeat(other)), float)
     segments = maximal_segments(scores)
     places = [word.span() for word in _WORD.finditer(text)] if segments else []
     return len(scores), [(places[start][0], places[end - 1][1], total) for start, end, total in segments]

@@ -7,13 +7,13 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import batched
 from tallymill.llm.frames import doc_id, utf8
 from tallymill.llm.simhash import shingle_hashes
-from tallymill.llm.toxicity import Lexicon, ToxicityModel, words_of
+from tallymill.llm.toxicity import SIGNIFICANCE, STEM_LENGTHS, STEM_MARK, Lexicon, ToxicityModel, stems_of, words_of
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.staging import stage, store
 
@@ -21,8 +21,10 @@ _COUNT_SCHEMA = "word string, toxic boolean, calibrates boolean, n bigint"
 _CALIBRATE_ONE_IN = 4
 _FAMILY_SHINGLE_WORDS = 5
 _LOTS = 2**30
-# A marked word has at least this share of the words of toxic texts, so a lexicon has at most 200,000 entries.
-_SMALLEST_SHARE = 5e-6
+# A marked form has at least this share of the words of toxic texts: at most 100,000 words, and stems of each length.
+_SMALLEST_SHARE = 1e-5
+# Common words with a slight tilt would only flood clean texts with weak segments.
+_SMALLEST_LOG_ODDS = 0.5
 _EVIDENCE_DIGITS = 2
 _LINK_PRIOR_WEIGHT = 0.02
 _NEWTON_STEPS = 200
@@ -31,15 +33,15 @@ _NEWTON_STEPS = 200
 def train(
     docs: DataFrame,
     labels: DataFrame,
-    prior_weight: float = 2.0,
-    min_z: float = 4.0,
+    prior_weight: float = 1.0,
+    min_z: float = 3.5,
     max_examples: int | None = 1_000_000,
 ) -> ToxicityModel:
     """Fit a model to the documents whose `doc_id` has a `toxic` label of 0 or 1 in `labels`.
 
-    A word is marked if it is `min_z` standard deviations more common in toxic texts; the others are pooled. No word
-    speaks for a text, so harmless ones cannot excuse an insult. Word distributions have a Dirichlet prior of
-    `prior_weight` occurrences per word, shared between the classes by their size.
+    Word distributions have a Dirichlet prior of `prior_weight` occurrences per word, shared between the classes by
+    their size. A word or stem is marked if it is `min_z` standard deviations more common in toxic texts, and its
+    log-odds shrink to nothing towards that limit. All others are pooled, so harmless words cannot excuse an insult.
 
     Chance segments and the link to a score are measured on a quarter of the examples, with a lexicon from the others.
     Of more than `max_examples` labels about that many are drawn by a hash of the id; None takes all.
@@ -51,12 +53,13 @@ def train(
     toxic, fitting = F.col("toxic"), ~F.col("calibrates")
     columns = {"toxic": toxic, "clean": ~toxic, "fitting_toxic": fitting & toxic, "fitting_clean": fitting & ~toxic}
     sums = (F.sum(F.when(counts, F.col("n")).otherwise(0)).alias(name) for name, counts in columns.items())
-    words = store(examples.mapInArrow(_count_words, _COUNT_SCHEMA).groupBy("word").agg(*sums))
+    words = examples.mapInArrow(_count_words, _COUNT_SCHEMA).groupBy("word").agg(*sums)
+    forms = store(_with_stems(words).where(toxic > 0))
 
-    lexicon = _lexicon(words, F.col("toxic"), F.col("clean"), prior_weight, min_z)
+    lexicon = _lexicon(forms.select("form", "toxic", "clean"), prior_weight, min_z)
     if not lexicon.log_odds:
         return ToxicityModel()
-    trial = _lexicon(words, F.col("fitting_toxic"), F.col("fitting_clean"), prior_weight, min_z)
+    trial = _lexicon(forms.selectExpr("form", "fitting_toxic AS toxic", "fitting_clean AS clean"), prior_weight, min_z)
     scanned = store(trial.scan(examples.where("calibrates")).select("toxic", "n_words", "passages"))
     model = ToxicityModel(lexicon, *_extreme_value_law(scanned.where(~toxic)))
     return _with_fitted_link(model, scanned) if trial.log_odds else model
@@ -91,23 +94,48 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words, **flags, "n": counts})
 
 
-def _lexicon(words: DataFrame, toxic: Column, clean: Column, prior_weight: float, min_z: float) -> Lexicon:
-    n_toxic, n_clean = words.agg(F.sum(toxic), F.sum(clean)).first()
-    if not n_toxic or not n_clean:
+def _with_stems(words: DataFrame) -> DataFrame:
+    """The counts of each word, of each stem, and under the empty stem those of all words together."""
+    word, counts = F.col("word"), words.drop("word").columns
+    stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit(STEM_MARK))) for n in (0, *STEM_LENGTHS))
+    forms = words.select(F.explode(F.array(word, *stems)).alias("form"), *counts).dropna()
+    return forms.groupBy("form").agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def _lexicon(forms: DataFrame, prior_weight: float, min_z: float) -> Lexicon:
+    """Mark forms from the longest to the shortest, each by the occurrences that no longer one has explained."""
+    row = forms.where(F.col("form") == STEM_MARK).first()
+    if not row or not row.toxic or not row.clean:
         return Lexicon()
-    share = n_toxic / (n_toxic + n_clean)
+    totals = np.array([row.toxic, row.clean])
+    # Even if no clean text has a form, it takes so many toxic ones to reach `min_z`.
+    fewest = max(_SMALLEST_SHARE * row.toxic, (min_z / _z_score(np.array([1, 0]), totals)) ** 2)
+    leaning = forms.where((F.col("toxic") >= fewest) & (F.col("toxic") / row.toxic > F.col("clean") / row.clean))
+    seen = {form: np.array(counts) for form, *counts in leaning.collect()}
+
+    def log_odds(counts: np.ndarray) -> float:
+        return float(np.subtract(*np.log(counts / totals * totals.sum() + prior_weight)))
+
+    def is_typical(form: str, stem: str) -> bool:
+        """Whether a form is no worse than the rest of a toxic stem, so that they are better counted together."""
+        return stem in seen and _z_score(seen[stem] - seen[form], totals) > min_z >= _z_score(seen[form], seen[stem])
 
-    def log_odds(in_toxic: int, in_clean: int) -> float:
-        return math.log(in_toxic / share + prior_weight) - math.log(in_clean / (1 - share) + prior_weight)
+    marked, explained = {}, Counter()
+    for form in sorted(seen, key=lambda form: (form.endswith(STEM_MARK), -len(form))):
+        counts = seen[form] - explained[form]
+        shrunk = log_odds(counts) * (1 - (min_z / max(min_z, _z_score(counts, totals))) ** 2)
+        if shrunk >= _SMALLEST_LOG_ODDS and not any(is_typical(form, stem) for stem in stems_of(form)):
+            marked[form] = shrunk
+            for stem in (*stems_of(form), STEM_MARK):
+                explained[stem] = explained[stem] + counts
+    return Lexicon(marked, log_odds(totals - explained[STEM_MARK]))
 
-    def deviance(seen: Column, expected_share: float) -> Column:
-        return F.when(seen > 0, 2 * seen * F.log(F.try_divide(seen, (toxic + clean) * expected_share))).otherwise(0.0)
 
-    is_frequent = (toxic > (toxic + clean) * share) & (toxic >= _SMALLEST_SHARE * n_toxic)
-    is_marked = is_frequent & (deviance(toxic, share) + deviance(clean, 1 - share) >= min_z**2)
-    marked = words.where(is_marked).select("word", toxic.alias("toxic"), clean.alias("clean")).collect()
-    other = log_odds(n_toxic - sum(row.toxic for row in marked), n_clean - sum(row.clean for row in marked))
-    return Lexicon({row.word: log_odds(row.toxic, row.clean) for row in marked}, other)
+def _z_score(counts: np.ndarray, background: np.ndarray) -> float:
+    """How far toxic and clean counts lean to the toxic side of a background's: the signed root of their deviance."""
+    expected = counts.sum() / background.sum() * background
+    deviance = 2 * sum(n * math.log(n / mean) for n, mean in zip(counts.tolist(), expected.tolist()) if n)
+    return math.copysign(math.sqrt(abs(deviance)), counts[0] - expected[0])
 
 
 def _extreme_value_law(clean: DataFrame) -> tuple[float, float]:
@@ -133,4 +161,6 @@ def _with_fitted_link(model: ToxicityModel, scanned: DataFrame) -> ToxicityModel
         curvature = (inputs.T * n_texts * chances * (1 - chances)) @ inputs + _LINK_PRIOR_WEIGHT * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         weights = weights + step / max(1.0, np.abs(step).max())
-    return replace(model, intercept=float(weights[0]), slope=float(weights[1]))
+    intercept, slope = weights.tolist()
+    # However few the examples, a text needs a significant passage to be more likely toxic than not.
+    return replace(model, intercept=min(intercept, -slope * math.log1p(-math.log(SIGNIFICANCE))), slope=slope)
