@@ -1,12 +1,11 @@
-"""Conversions between sRGB, CIE LAB and HSV. RGB channels are fractions from 0 to 1 here."""
+"""Conversions between sRGB, CIE LAB and HSV. RGB channels are fractions from 0 to 1 here.
+
+Each conversion takes and returns SQL expressions, so one definition serves frames, SQL functions and saved models.
+"""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # The standard matrix from linear sRGB to CIE XYZ, and the XYZ of the D65 white point.
 RGB_TO_XYZ = (
@@ -20,45 +19,50 @@ _TO_RELATIVE_XYZ = np.array(RGB_TO_XYZ) / np.array(D65_WHITE)[:, np.newaxis]
 _FROM_RELATIVE_XYZ = np.linalg.inv(_TO_RELATIVE_XYZ)
 
 
-def _multiply(matrix: np.ndarray, vector: Sequence[Column]) -> list[Column]:
-    return [reduce(add, (value * float(factor) for value, factor in zip(vector, row))) for row in matrix]
+def _multiply(matrix: np.ndarray, vector: Sequence[str]) -> list[str]:
+    sums = (" + ".join(f"{value} * {factor}D" for value, factor in zip(vector, row)) for row in matrix.tolist())
+    return [f"({total})" for total in sums]
+
+
+def _linear_light(channel: str) -> str:
+    return f"if({channel} > 0.04045, pow(({channel} + 0.055) / 1.055, 2.4), {channel} / 12.92)"
 
 
-def _linear_light(channel: Column) -> Column:
-    return F.when(channel > 0.04045, ((channel + 0.055) / 1.055) ** 2.4).otherwise(channel / 12.92)
+def _displayed(light: str) -> str:
+    return f"least(greatest(if({light} > 0.0031308, 1.055 * pow({light}, 1 / 2.4D) - 0.055, 12.92 * {light}), 0), 1)"
 
 
-def _displayed(light: Column) -> Column:
-    channel = F.when(light > 0.0031308, 1.055 * light ** (1 / 2.4) - 0.055).otherwise(12.92 * light)
-    return F.when(channel < 0, 0.0).when(channel > 1, 1.0).otherwise(channel)
+def _perceived(light: str) -> str:
+    return f"if({light} > 0.008856, cbrt({light}), 7.787 * {light} + 16 / 116)"
 
 
-def _perceived(light: Column) -> Column:
-    return F.when(light > 0.008856, F.cbrt(light)).otherwise(7.787 * light + 16 / 116)
+def _physical(perceived: str) -> str:
+    return f"if(pow({perceived}, 3) > 0.008856, pow({perceived}, 3), ({perceived} - 16 / 116) / 7.787)"
 
 
-def lab_from_rgb(red: Column, green: Column, blue: Column) -> list[Column]:
+def lab_from_rgb(*channels: str) -> list[str]:
     """Lightness, the green-red axis and the blue-yellow axis under D65."""
-    light = [_linear_light(channel) for channel in (red, green, blue)]
+    light = [_linear_light(f"double({channel})") for channel in channels]
     x, y, z = map(_perceived, _multiply(_TO_RELATIVE_XYZ, light))
-    return [116 * y - 16, 500 * (x - y), 200 * (y - z)]
+    return [f"116 * {y} - 16", f"500 * ({x} - {y})", f"200 * ({y} - {z})"]
 
 
-def rgb_from_lab(lightness: Column, a: Column, b: Column) -> list[Column]:
+def rgb_from_lab(lightness: str, a: str, b: str) -> list[str]:
     """The inverse of `lab_from_rgb`; colours that a screen cannot show are clipped channel by channel."""
-    y = (lightness + 16) / 116
-    xyz = [F.when(f**3 > 0.008856, f**3).otherwise((f - 16 / 116) / 7.787) for f in (y + a / 500, y, y - b / 200)]
-    return [_displayed(light) for light in _multiply(_FROM_RELATIVE_XYZ, xyz)]
+    y = f"(double({lightness}) + 16) / 116"
+    xyz = map(_physical, (f"{y} + double({a}) / 500", y, f"{y} - double({b}) / 200"))
+    return list(map(_displayed, _multiply(_FROM_RELATIVE_XYZ, list(xyz))))
 
 
-def hsv_from_rgb(red: Column, green: Column, blue: Column) -> list[Column]:
+def hsv_from_rgb(*channels: str) -> list[str]:
     """Hue as a fraction of the colour wheel, saturation and value. Greys have hue and saturation 0."""
-    value = F.greatest(red, green, blue)
-    chroma = value - F.least(red, green, blue)
-    sixths = (
-        F.when(chroma == 0, 0.0)
-        .when(red > F.greatest(green, blue), F.try_divide(green - blue, chroma))
-        .when(green > blue, 2 + F.try_divide(blue - red, chroma))
-        .otherwise(4 + F.try_divide(red - green, chroma))
-    )
-    return [F.pmod(sixths / 6, F.lit(1.0)), F.when(chroma == 0, 0.0).otherwise(F.try_divide(chroma, value)), value]
+    red, green, blue = (f"double({channel})" for channel in channels)
+    value = f"greatest({red}, {green}, {blue})"
+    chroma = f"({value} - least({red}, {green}, {blue}))"
+    sixths = f"""CASE
+        WHEN {chroma} = 0 THEN 0
+        WHEN {red} > greatest({green}, {blue}) THEN try_divide({green} - {blue}, {chroma})
+        WHEN {green} > {blue} THEN 2 + try_divide({blue} - {red}, {chroma})
+        ELSE 4 + try_divide({red} - {green}, {chroma})
+    END"""
+    return [f"pmod({sixths} / 6, 1)", f"if({chroma} = 0, 0, try_divide({chroma}, {value}))", value]

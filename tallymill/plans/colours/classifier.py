@@ -1,12 +1,13 @@
-"""A small neural network that names a colour. Whatever colour space it works in, it takes plain RGB."""
+"""A small neural network that names a colour. Whatever colour space it works in, it takes plain RGB.
+
+A model is a pipeline of Spark's own stages, so any Spark application can load a saved one without this library.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,6 @@ from tallymill.plans.colours.spaces import FULL_CHANNEL, RGB
 # Class labels are the positions of the words in descending alphabetical order.
 LABELS = sorted(PALETTE, reverse=True)
 HIDDEN_UNITS = 30
-MINIATURE_ANSWERS = 8_000
 
 # Each space's conversion, and the centre and spread of its three axes. The network learns far faster from inputs near
 # zero, and fixed values, unlike fitted ones, need no pass over the data.
@@ -30,31 +30,20 @@ _SPACES = {
 }
 _AXES = ["axis_1", "axis_2", "axis_3"]
 _ITERATIONS = 60
-_ITERATIONS_AFTER_HEAD_START = 8
-_CELL_WIDTH = 8
+_LOTS = 2**30
 _SEED = 7
 
 
-class ColourAxes(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """A pipeline stage that turns `r`, `g` and `b` into the standardised axes of a colour space."""
-
-    space = Param(Params._dummy(), "space", "RGB, LAB or HSV", TypeConverters.toString)
-
-    def __init__(self, space: str = "RGB"):
-        super().__init__()
-        if space not in _SPACES:
-            raise ValueError(f"Unknown colour space {space!r}; choose one of {', '.join(_SPACES)}.")
-        self._set(space=space)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        convert, scales = _SPACES[self.getOrDefault(self.space)]
-        values = convert(*(F.col(name) / FULL_CHANNEL for name in RGB))
-        return dataset.withColumns(
-            {name: (value - centre) / spread for name, value, (centre, spread) in zip(_AXES, values, scales)}
-        )
+def _standardised_axes(space: str) -> SQLTransformer:
+    if space not in _SPACES:
+        raise ValueError(f"Unknown colour space {space!r}; choose one of {', '.join(_SPACES)}.")
+    convert, scales = _SPACES[space]
+    values = convert(*(f"{name} / {FULL_CHANNEL}" for name in RGB))
+    axes = (f"({value} - {mid}) / {spread} AS {name}" for name, value, (mid, spread) in zip(_AXES, values, scales))
+    return SQLTransformer(statement=f"SELECT *, {', '.join(axes)} FROM __THIS__")
 
 
-def _fit(space: str, rows: DataFrame, start: PipelineModel | None = None) -> PipelineModel:
+def _fit(space: str, rows: DataFrame) -> PipelineModel:
     network = MultilayerPerceptronClassifier(
         layers=[len(_AXES), HIDDEN_UNITS, len(LABELS)],
         maxIter=_ITERATIONS,
@@ -62,43 +51,27 @@ def _fit(space: str, rows: DataFrame, start: PipelineModel | None = None) -> Pip
         probabilityCol="",
         rawPredictionCol="",
     )
-    if start is not None:
-        _, _, started_network, _ = start.stages
-        network.setParams(initialWeights=started_network.weights, maxIter=_ITERATIONS_AFTER_HEAD_START)
     to_word = IndexToString(inputCol="prediction", outputCol="predicted", labels=LABELS)
     assembler = VectorAssembler(inputCols=_AXES, outputCol="features")
-    return Pipeline(stages=[ColourAxes(space), assembler, network, to_word]).fit(rows)
-
-
-def _training_rows(counted: DataFrame, n_answers: int) -> DataFrame:
-    """The network takes no weights, so copies are spelled out; their number spreads them over the tasks."""
-    answers = training_layout(expand_copies(counted.select(*RGB, "word", COPIES), number_as="copy"), n_answers)
-    return StringIndexerModel.from_labels(LABELS, inputCol="word", outputCol="label").transform(answers)
-
-
-def _miniature(counted: DataFrame, n_answers: int) -> DataFrame:
-    """A histogram of all answers over coarse colours, scaled down. Rounding by lot keeps rare cells in proportion."""
-    centres = [((F.floor(F.col(name) / _CELL_WIDTH) + 0.5) * _CELL_WIDTH).alias(name) for name in RGB]
-    cells = counted.groupBy(*centres, "word").agg((F.sum(COPIES) * (MINIATURE_ANSWERS / n_answers)).alias(COPIES))
-    lot = F.pmod(F.xxhash64(*RGB, "word"), F.lit(1024)) / 1024
-    return cells.withColumn(COPIES, F.floor(F.col(COPIES) + lot))
+    return Pipeline(stages=[_standardised_axes(space), assembler, network, to_word]).fit(rows)
 
 
-def train(split: SplitAnswers, spaces: Sequence[str]) -> dict[str, PipelineModel | None]:
-    """Fit one model per colour space to all training answers. Without any, each space has no model.
+def train(split: SplitAnswers, spaces: Sequence[str], max_answers: int = 0) -> dict[str, PipelineModel | None]:
+    """Fit one model per colour space to the training answers. Without any, each space has no model.
 
-    Every iteration is a pass over the answers. Where there are many, the network first gets a head start on a
-    miniature of them, and then needs only a few passes over them all.
+    Every iteration is a pass over all of them, however many there are. To bound that cost, give `max_answers`: about
+    that many real answers are then drawn by a hash, and fitted the same way.
     """
     n_answers = split.train.agg(F.sum(COPIES)).first()[0]
     if not n_answers:
         return dict.fromkeys(spaces)
-    spark, starts = split.counted.sparkSession, dict.fromkeys(spaces)
-    if n_answers > 2 * MINIATURE_ANSWERS:
-        miniature = _training_rows(_miniature(split.train, n_answers), MINIATURE_ANSWERS)
-        starts = fit_side_by_side(spark, lambda space: _fit(space, miniature), spaces)
-    answers = _training_rows(split.train, n_answers)
-    return fit_side_by_side(spark, lambda space: _fit(space, answers, starts[space]), spaces)
+    # The network takes no weights, so copies are spelled out; their number spreads them over the tasks.
+    answers = expand_copies(split.train.select(*RGB, "word", COPIES), number_as="copy")
+    n_drawn = min(n_answers, max_answers or n_answers)
+    drawn = answers.where(F.pmod(F.xxhash64(*answers.columns), F.lit(_LOTS)) < _LOTS * n_drawn / n_answers)
+    indexer = StringIndexerModel.from_labels(LABELS, inputCol="word", outputCol="label")
+    rows = indexer.transform(training_layout(drawn, n_drawn))
+    return fit_side_by_side(rows.sparkSession, lambda space: _fit(space, rows), spaces)
 
 
 def name_colours(model: PipelineModel | None, colours: DataFrame, output: str = "predicted") -> DataFrame:

@@ -23,10 +23,12 @@ def label_index(spark: SparkSession, source: str, output: str, form: str = "csv"
     sinks.write_as(answers.label_index(read_answers(spark, source)).orderBy("label"), output, form)
 
 
-def compare(spark: SparkSession, source: str, colour_spaces: str = "RGB,LAB", models: str = "") -> DataFrame:
-    """Train a classifier per colour space and report their validation accuracy; save them in a folder if asked."""
+def compare(
+    spark: SparkSession, source: str, colour_spaces: str = "RGB,LAB", models: str = "", max_answers: int = 0
+) -> DataFrame:
+    """Train a classifier per colour space, on all answers or about max-answers, report accuracy and save if asked."""
     split = SplitAnswers.of(read_answers(spark, source))
-    trained = classifier.train(split, colour_spaces.split(","))
+    trained = classifier.train(split, colour_spaces.split(","), max_answers)
     for space, model in trained.items():
         if models and model is not None:
             sinks.write_model(model, f"{models}/{space}")

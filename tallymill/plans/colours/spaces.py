@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.colour import hsv_from_rgb, lab_from_rgb, rgb_from_lab
+from tallymill.functions.text import quoted
 
 RGB = ("r", "g", "b")
 FULL_CHANNEL = 255
@@ -13,13 +14,14 @@ FULL_CHANNEL = 255
 
 def _converted(
     colours: DataFrame,
-    convert: Callable[..., list[Column]],
+    convert: Callable[..., list[str]],
     channels: Sequence[str],
     outputs: Sequence[str],
     keep: Sequence[str] | None,
     fractions: bool,
 ) -> DataFrame:
-    values = convert(*(F.col(name).cast("double") / (1 if fractions else FULL_CHANNEL) for name in channels))
+    full = 1 if fractions else FULL_CHANNEL
+    values = map(F.expr, convert(*(f"double({quoted(name)}) / {full}" for name in channels)))
     kept = colours.columns if keep is None else [*channels, *keep]
     return colours.select(*kept, *(value.alias(name) for value, name in zip(values, outputs, strict=True)))
 
@@ -56,6 +58,13 @@ def lab_slice(spark: SparkSession, luminance: float = 70, resolution: int = 256)
     cells = spark.range(resolution**2).select(
         F.floor(F.col("id") / resolution).cast("int").alias("i"), (F.col("id") % resolution).cast("int").alias("j")
     )
-    a, b = (200 * F.col(index) / (resolution - 1) - 100 for index in ("i", "j"))
-    channels = rgb_from_lab(F.lit(float(luminance)), a, b)
+    a, b = (f"200 * {index} / {resolution - 1} - 100" for index in ("i", "j"))
+    channels = map(F.expr, rgb_from_lab(str(float(luminance)), a, b))
     return cells.withColumns({name: channel * FULL_CHANNEL for name, channel in zip(RGB, channels)})
+
+
+def register_functions(spark: SparkSession) -> None:
+    """Offer `rgb_to_lab(r, g, b)` and `rgb_to_hsv(r, g, b)` to the session's SQL. Each gives an array of three."""
+    for name, convert in {"rgb_to_lab": lab_from_rgb, "rgb_to_hsv": hsv_from_rgb}.items():
+        values = ", ".join(convert(*(f"{channel} / {FULL_CHANNEL}" for channel in RGB)))
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(r double, g double, b double) RETURN array({values})")
