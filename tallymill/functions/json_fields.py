@@ -1,26 +1,65 @@
-"""Reading fields from JSON objects without losing sight of their JSON types.
+"""Reading fields from JSON objects without losing sight of their JSON types or of how their numbers are written.
 
-Spark's parser stops after the first value and would accept `{...} junk` or two objects in a row. A text is therefore
-parsed inside an envelope, which only closes properly if nothing follows the object.
+Before a text is parsed, each of its strings is tagged with a leading `s` and each number becomes a string with a
+leading `n`. Every field is then read as text, which cannot fail, so whether a text is an object never depends on the
+fields that are asked for.
+
+Spark's parser stops after the first value and would accept `{...} junk`. A text is therefore parsed inside an envelope,
+which only closes properly if nothing follows the object. Its own names are untagged, so no text can forge them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+    "maxStringLen": str(2**31 - 1),
+}
+# Spark's parser gives up at a thousand levels, those of the envelope included.
+_MOST_LEVELS = 990
+
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_BLANK = r"[ \t\n\r]*+"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SCALAR = rf"{_BLANK}(?:{_STRING}|{_NUMBER}|true|false|null){_BLANK}"
+_MEMBER = rf"{_BLANK}{_STRING}{_BLANK}:{_SCALAR}"
+_INNERMOST = rf"(?:\[(?:{_SCALAR}(?:,{_SCALAR})*+|{_BLANK})\]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_BLANK})\}})"
+
+
+def parse_envelope(text: Column, names: Iterable[str]) -> Column:
+    """Parse the named top-level fields of `text`, for `only_object`. Other fields are skipped without being decoded."""
+    members = ", ".join(f"`s{name}`: string" for name in names)
+    wrapped = F.concat(F.lit('{"objects":['), _tagged(_within_reach(text)), F.lit(',{"closed":true}]}'))
+    schema = f"objects array<struct<{members}, closed: boolean>>, error string"
+    return F.from_json(F.when(~_has_foreign_escape(text), wrapped), schema, _OPTIONS)
+
 
+def _tagged(text: Column) -> Column:
+    strings_tagged = F.regexp_replace(text, f'"({_IN_STRING}"?)', '"s$1')
+    next_number = rf'\G((?:[^"\d-]++|"{_IN_STRING}")*+)({_NUMBER})(?={_BLANK}[,\]}}])'
+    return F.regexp_replace(strings_tagged, next_number, '$1"n$2"')
 
-def parse_envelope(text: Column, fields: Mapping[str, str]) -> Column:
-    """Parse the named top-level fields of `text`, for `only_object`. Other fields are skipped without being decoded.
 
-    `fields` maps each name to `variant`, which keeps the JSON type, or to `string`, which gives a string's content
-    and any other value as compact JSON.
-    """
-    members = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
-    wrapped = F.when(~_has_foreign_escape(text), F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}')))
-    return F.from_json(wrapped, f"objects array<struct<{members}>>, closed boolean, error string", _STRICT)
+def _within_reach(text: Column) -> Column:
+    """In a text nested too deeply for the parser, sound inner arrays and objects become null, level by level."""
+
+    def track(levels: Column, bracket: Column) -> Column:
+        now = levels[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(now, F.greatest(levels[1], now))
+
+    def drop_level(so_far: Column, _: Column) -> Column:
+        next_innermost = rf'\G((?:[^"\[{{]++|{_STRING}|(?!{_INNERMOST})[\[{{])*+){_INNERMOST}'
+        return F.regexp_replace(so_far, next_innermost, "$1 null ")
+
+    brackets = F.split(F.regexp_replace(text, rf'"{_IN_STRING}"?|[^"\[\]{{}}]++', ""), "")
+    depth = F.aggregate(brackets, F.lit([0, 0]), track)[1]
+    is_deep = (F.octet_length(text) > 2 * _MOST_LEVELS) & (depth > _MOST_LEVELS)
+    return F.when(is_deep, F.aggregate(F.sequence(F.lit(2), depth), text, drop_level)).otherwise(text)
 
 
 def _has_foreign_escape(text: Column) -> Column:
@@ -31,16 +70,25 @@ def _has_foreign_escape(text: Column) -> Column:
 
 
 def only_object(envelope: Column) -> Column:
-    """The struct of the fields in a parsed envelope, or null unless the text was exactly one JSON object."""
-    whole = envelope["closed"] & envelope["error"].isNull() & (F.size(envelope["objects"]) == 1)
-    return F.when(whole, F.get(envelope["objects"], 0))
+    """The fields in a parsed envelope, or null unless the text was exactly one JSON object."""
+    objects = envelope["objects"]
+    return F.when(F.get(objects, 1)["closed"] & envelope["error"].isNull(), F.get(objects, 0))
+
+
+def json_string(found: Column, name: str) -> Column:
+    """The content of an object's field if it is a JSON string."""
+    value = found[f"s{name}"]
+    return F.when(value.startswith("s"), F.substr(value, F.lit(2)))
 
 
-def json_string(value: Column) -> Column:
-    """The content of a variant that is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def json_boolean(found: Column, name: str) -> Column:
+    """The value of an object's field if it is JSON true or false."""
+    value = found[f"s{name}"]
+    return F.when(value.isin("true", "false"), value == "true")
 
 
-def json_boolean(value: Column) -> Column:
-    """The value of a variant that is JSON true or false."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+def json_text(found: Column, name: str) -> Column:
+    """The content of an object's field if it is a string, else its compact JSON with numbers as they were written."""
+    value = found[f"s{name}"]
+    untagged = F.regexp_replace(value, f'"n([^"]*+)"|(")s({_IN_STRING}")', "$1$2$3")
+    return F.when(value.startswith("s") | value.startswith("n"), F.substr(value, F.lit(2))).otherwise(untagged)
