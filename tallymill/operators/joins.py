@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallymill.operators.skew import SALT, find_hot_keys, find_hot_keys_of_both, spread
+from tallymill.operators.skew import SALT, find_hot_keys, find_hot_pairs, spread
 from tallymill.operators.staging import Sized, frame_of
 
 # Building a broadcast table is serial work, so a side that is this many times smaller is the one to send.
@@ -12,18 +12,21 @@ _FAR_SMALLER = 8
 _TRIVIAL_BYTES = 16 * 2**20
 
 
-def lookup_join(rows: DataFrame | Sized, lookup: Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame | Sized, lookup: Sized, keys: Sequence[str], how: str = "inner", unique: bool = False
+) -> DataFrame:
     """Join `rows`, which may have hot keys, to `lookup`, which has few rows per key: inner, left, semi or anti.
 
     Measured sizes pick the way. A small lookup is broadcast. A small set of rows first cuts a larger lookup down to
-    the keys it needs. Only two large tables are shuffled, with the hot keys of `rows` salted.
+    the keys it needs. Only two large tables are shuffled, with the hot keys of `rows` salted. If those are known to
+    be `unique`, none are looked for.
     """
     keys, frame = list(keys), frame_of(rows)
     if isinstance(rows, Sized) and rows.fits_broadcast and worth_cutting_down(lookup, rows):
         return frame.join(lookup.frame.join(rows.select(*keys).hinted(), keys, "left_semi"), keys, how)
     if lookup.fits_broadcast:
         return frame.join(lookup.hinted(), keys, how)
-    hot = find_hot_keys(rows, keys)
+    hot = None if unique else find_hot_keys(rows, keys)
     if hot is None:
         return merge_join(frame, lookup.frame, keys, how)
     return _join_slices(hot.scatter(frame), hot.replicate(lookup.frame), keys, [SALT], how)
@@ -35,20 +38,18 @@ def worth_cutting_down(lookup: Sized, rows: Sized) -> bool:
 
 
 def salted_join(left: DataFrame | Sized, right: DataFrame | Sized, keys: Sequence[str]) -> DataFrame:
-    """The inner join of two large tables, either of which may have hot keys.
+    """The inner join of two large tables that may both have many rows for a key.
 
-    The rows of a hot key are dealt out over slices and its rows on the other side are repeated for each slice. A key
-    that is hot on both sides becomes a grid of tasks. Without hot keys this is a plain join.
+    A key is hot by the number of pairs that it makes. Both its sides are then dealt out over slices, and each slice of
+    one meets each slice of the other in a tile of its own. Without hot keys this is a plain join.
     """
-    hot_left, hot_right = find_hot_keys_of_both(left, right, keys)
-    left, right, salts = frame_of(left), frame_of(right), []
-    if hot_left:
-        salts.append("_left_salt")
-        left, right = hot_left.scatter(left, "_left_salt"), hot_left.replicate(right, "_left_salt")
-    if hot_right:
-        salts.append("_right_salt")
-        left, right = hot_right.replicate(left, "_right_salt"), hot_right.scatter(right, "_right_salt")
-    return _join_slices(left, right, keys, salts, "inner") if salts else merge_join(left, right, keys)
+    left, right = frame_of(left), frame_of(right)
+    if (hot := find_hot_pairs(left, right, keys)) is None:
+        return merge_join(left, right, keys)
+    hot_left, hot_right = hot
+    left = hot_right.replicate(hot_left.scatter_evenly(left, "_left_salt"), "_right_salt")
+    right = hot_left.replicate(hot_right.scatter_evenly(right, "_right_salt"), "_left_salt")
+    return _join_slices(left, right, keys, ["_left_salt", "_right_salt"], "inner")
 
 
 def _join_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: Sequence[str], how: str) -> DataFrame:

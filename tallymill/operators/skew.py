@@ -1,9 +1,10 @@
 """Finding the keys that are too large for one task, and salting them."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import settings
@@ -14,6 +15,8 @@ SALT = "_salt"
 _HASH = "_key_hash"
 _SLICES = "_slices"
 _SLICES_PER_PARTITION = 4
+# Tiles reach tasks by their hash, which only evens out over many of them.
+_TILES_PER_PARTITION = 32
 # A key at the limit shows up about this often among the rows that are looked at, which estimates its size to a tenth.
 _SIGHTINGS_AT_LIMIT = 100
 # Keeps the list to a few megabytes. A key that misses it holds about 1/100,000 of the rows at most and is handled
@@ -40,13 +43,24 @@ class HotKeys:
         marked, is_hot = self._with_slices(rows), F.col(_SLICES) > 1
         return marked.where(is_hot).drop(_SLICES), marked.where(~is_hot).drop(_SLICES)
 
-    def scatter(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
-        """Add a `salt` that deals the rows of each hot key out over its slices.
+    def scatter(self, rows: DataFrame, salt: str = SALT, lot: Column | None = None) -> DataFrame:
+        """Add a `salt` that deals the rows of each hot key out over its slices, by their `lot`.
 
-        The salt follows the input partition. Unlike a hash of the row that also separates identical rows, and unlike
+        By default that is the input partition. Unlike a hash of the row it also separates identical rows, and unlike
         a random number it comes out the same when a lost task is run again.
         """
-        return self._with_slices(rows).withColumn(salt, F.spark_partition_id() % F.col(_SLICES)).drop(_SLICES)
+        dealt = F.pmod(F.spark_partition_id() if lot is None else lot, F.col(_SLICES))
+        return self._with_slices(rows).withColumn(salt, dealt).drop(_SLICES)
+
+    def scatter_evenly(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
+        """Like `scatter`, but row by row, for work that grows beyond what one input partition holds.
+
+        Each partition's hot rows are put in order of their content first, so a task that is run again deals alike.
+        """
+        content = F.when(F.col(_SLICES) > 1, F.xxhash64(*rows.columns))
+        in_order = self._with_slices(rows).sortWithinPartitions(content.asc_nulls_last(), *rows.columns)
+        turn = F.monotonically_increasing_id() + F.spark_partition_id()
+        return in_order.withColumn(salt, (turn % F.col(_SLICES)).cast("int")).drop(_SLICES)
 
     def replicate(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
         """Repeat each row once for every `salt` that `scatter` gives to its key."""
@@ -54,9 +68,7 @@ class HotKeys:
         return self._with_slices(rows).withColumn(salt, salts).drop(_SLICES)
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
-        # Equal numbers of different types have different hashes, and both sides of a join have to agree.
-        key_hash = F.xxhash64(*(F.col(name).try_cast(data_type) for name, data_type in self.key_types.items()))
-        marked = rows.join(F.broadcast(self.table), key_hash == F.col(_HASH), "left")
+        marked = rows.join(F.broadcast(self.table), _key_hash(self.key_types) == F.col(_HASH), "left")
         return marked.withColumn(_SLICES, F.coalesce(_SLICES, F.lit(1))).drop(_HASH)
 
 
@@ -73,19 +85,48 @@ def find_hot_keys(rows: DataFrame | Sized, keys: Sequence[str]) -> HotKeys | Non
     """List the keys with more rows than one task should get, if any. A table known to be small is not read at all."""
     if _is_small(rows):
         return None
-    return _listed(rows, keys, stage(_hot_hashes(frame_of(rows), keys)))
+    return _listed(rows, keys, stage(_hot_hashes(frame_of(rows), [keys])))
 
 
-def find_hot_keys_of_both(
-    left: DataFrame | Sized, right: DataFrame | Sized, keys: Sequence[str]
+def find_nested_hot_keys(
+    rows: DataFrame, outer: Sequence[str], inner: Sequence[str]
 ) -> tuple[HotKeys | None, HotKeys | None]:
-    """`find_hot_keys` for the two sides of a join at once."""
-    if _is_small(left) and _is_small(right):
-        return None, None
-    on_left, on_right = (_hot_hashes(frame_of(side), keys) for side in (left, right))
-    both = on_left.withColumn("is_left", F.lit(True)).union(on_right.withColumn("is_left", F.lit(False)))
-    left_table, right_table = stage_split(both, "is_left")
-    return _listed(left, keys, left_table), _listed(right, keys, right_table)
+    """`find_hot_keys` for a key and a finer one, from one pass over the rows."""
+    hashes = _hot_hashes(rows, [outer, inner]).withColumn("is_outer", F.col("_key_number") == 0)
+    outer_table, inner_table = stage_split(hashes, "is_outer")
+    return _listed(rows, outer, outer_table), _listed(rows, inner, inner_table)
+
+
+def find_hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[HotKeys, HotKeys] | None:
+    """For the keys at which a join would make more pairs than one task should, the slices of each side.
+
+    The slices form a grid of about square tiles. Such a key has at least the root of the limit in rows on one side,
+    so a sample finds it.
+    """
+    spark = left.sparkSession
+    limit, types = settings.hot_key_rows(spark), {name: dict(left.dtypes)[name] for name in keys}
+    fraction = min(1.0, math.sqrt(_SIGHTINGS_AT_LIMIT / limit))
+    sides = [
+        rows.select(*keys).dropna().sample(fraction, seed).select(_key_hash(types), F.lit(seed == 0).alias("is_left"))
+        for seed, rows in enumerate((left, right))
+    ]
+    is_left = F.col("is_left")
+    sizes = (F.greatest(F.count_if(on_side), F.lit(0.5)) / fraction for on_side in (is_left, ~is_left))
+    counted = DataFrame.union(*sides).groupBy(_HASH).agg(*sizes).toDF(_HASH, "n_left", "n_right")
+    pairs = F.col("n_left") * F.col("n_right")
+    hottest = counted.where(pairs > limit).orderBy(pairs.desc()).limit(_MOST_HOT_KEYS)
+
+    tiles = F.least(F.ceil(2 * pairs / limit), F.lit(_TILES_PER_PARTITION * settings.shuffle_partitions(spark)))
+    down = F.least(F.ceil(F.sqrt(tiles * F.col("n_left") / F.col("n_right"))), tiles)
+    grid = stage(hottest.withColumns({"down": down.cast("int"), "across": F.ceil(tiles / down).cast("int")}))
+    if not grid.n_rows:
+        return None
+    return tuple(HotKeys(types, grid.frame.select(_HASH, F.col(side).alias(_SLICES))) for side in ("down", "across"))
+
+
+def _key_hash(types: Mapping[str, str]) -> Column:
+    """Equal numbers of different types have different hashes, and both sides of a join have to agree."""
+    return F.xxhash64(*(F.col(name).try_cast(data_type) for name, data_type in types.items())).alias(_HASH)
 
 
 def _most_slices(spark: SparkSession) -> int:
@@ -96,16 +137,18 @@ def _is_small(rows: DataFrame | Sized) -> bool:
     return isinstance(rows, Sized) and rows.n_rows <= settings.hot_key_rows(rows.frame.sparkSession)
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_hashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     """Sizes are estimated from a thin sample of the key columns, so finding out shuffles next to nothing."""
     spark = rows.sparkSession
     limit = settings.hot_key_rows(spark)
     fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
-    sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias(_HASH))
+    sample = rows.select(*dict.fromkeys(name for key in keys for name in key)).sample(fraction, seed=0)
+    hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))).alias("_key_number", _HASH)
+    sightings = sample.select(hashes).groupBy("_key_number", _HASH)
     sizes = sightings.agg((F.count("*") / fraction).alias("_rows"))
     hottest = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(_MOST_HOT_KEYS)
     slices = F.least(F.ceil(F.col("_rows") / limit), F.lit(_most_slices(spark)))
-    return hottest.select(_HASH, slices.cast("int").alias(_SLICES))
+    return hottest.select("_key_number", _HASH, slices.cast("int").alias(_SLICES))
 
 
 def _listed(rows: DataFrame | Sized, keys: Sequence[str], table: Sized) -> HotKeys | None:

@@ -7,6 +7,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill import settings
 from tallymill.sources.scratch import checkpoint
@@ -18,16 +19,22 @@ _FEWEST_ROWS_PER_TASK = 16_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 
-def training_layout(rows: DataFrame, n_rows: int) -> DataFrame:
+def training_layout(rows: DataFrame, n_rows: int, weight: str | None = None) -> DataFrame:
     """Lay distinct rows out by their content alone, in tasks sized for a fit that passes over them many times.
 
     Seeded fits still depend on partitioning and row order. After this they no longer depend on how the input was
     split into files or in which order a shuffle delivered it. The layout is checkpointed, since each fit would
     otherwise repeat its shuffles twice, and so that a lost executor only has to read its partitions again.
+
+    Rows that only differ in the column `weight` are added up within the same shuffle.
     """
     to_fill_cores = min(settings.cores(rows.sparkSession), n_rows // _FEWEST_ROWS_PER_TASK)
     n_tasks = max(1, to_fill_cores, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
-    return checkpoint(rows.repartition(n_tasks, *rows.columns).sortWithinPartitions(*rows.columns))
+    content = [name for name in rows.columns if name != weight]
+    dealt = rows.repartition(n_tasks, *content)
+    if weight:
+        dealt = dealt.groupBy(*content).agg(F.sum(weight).alias(weight))
+    return checkpoint(dealt.sortWithinPartitions(*content))
 
 
 def fit_side_by_side(

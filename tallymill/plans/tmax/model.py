@@ -52,8 +52,7 @@ class TmaxModel:
         """Learn from all of the given counted examples, each weighted by its copies."""
         if examples.frame.isEmpty():
             return cls(features, None)
-        distinct = examples.frame.groupBy(*features, "tmax").agg(F.sum(COPIES).alias(COPIES))
-        rows = training_layout(distinct, examples.n_rows)
+        rows = training_layout(examples.frame.select(*features, "tmax", COPIES), examples.n_rows, weight=COPIES)
         regressor = GBTRegressor(labelCol="tmax", weightCol=COPIES, maxIter=_TREES, maxBins=_BINS, seed=_SEED)
         return cls(features, regressor.fit(_assembler(features).transform(rows)))
 

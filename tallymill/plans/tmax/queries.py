@@ -22,15 +22,11 @@ def _folder(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return readings.in_folder(read_table(spark, data_dir, _TABLE), folder)
 
 
-def _train_and_save(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
-    model, scores = evaluation.train_and_validate(_folder(spark, data_dir, "train"))
-    path = scratch_path(spark, "tmax-model")
-    model.save(path)
-    return path, scores
-
-
 def _saved_model(spark: SparkSession, data_dir: str, model_path: str | None) -> TmaxModel:
-    return TmaxModel.load(model_path or _train_and_save(spark, data_dir)[0])
+    if model_path is None:
+        model_path = scratch_path(spark, "tmax-model")
+        tmax_model_train(spark, data_dir, model_path)
+    return TmaxModel.load(model_path)
 
 
 def tmax_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +55,11 @@ def tmax_station_persistence_fit(spark: SparkSession, data_dir: str) -> DataFram
     return persistence.station_lines(read_table(spark, data_dir, _TABLE))
 
 
-def tmax_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the model, and return its validation scores."""
-    return _train_and_save(spark, data_dir)[1]
+def tmax_model_train(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train the model, save it at `model_path` for the other queries, and return its validation scores."""
+    model, scores = evaluation.train_and_validate(_folder(spark, data_dir, "train"))
+    model.save(model_path or scratch_path(spark, "tmax-model"))
+    return scores
 
 
 def tmax_model_test(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

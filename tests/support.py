@@ -3,6 +3,7 @@
 import gzip
 import io
 import math
+import uuid
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -142,7 +143,23 @@ def physical_plan(result):
     return printed.getvalue()
 
 
+@contextmanager
+def rows_moved(spark):
+    """A counter that afterwards holds how many rows the block `read` from files and `shuffled`."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(group, "")
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        moved.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
+
+
 def largest_share(result):
     """The share of the rows that the busiest task of the last stage handles."""
-    sizes = Counter(row[-1] for row in rows_of(result.withColumn("task", F.spark_partition_id())))
-    return max(sizes.values()) / sizes.total()
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
