@@ -19,22 +19,12 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
 
 
-def expand_copies(counted: DataFrame, number_as: str | None = None, gather_by: str | None = None) -> DataFrame:
+def expand_copies(counted: DataFrame, number_as: str | None = None) -> DataFrame:
     """Repeat each row `copies` times, optionally numbering the copies from 0 in the column `number_as`.
 
-    A row with very many copies is first cut into runs, which different tasks spell out. With `gather_by`, the same
-    shuffle brings the other rows together by that column, ready to be written to a folder per value.
+    A row with very many copies is first cut into runs, which different tasks spell out.
     """
     longest, copies = settings.hot_key_rows(counted.sparkSession), F.col(COPIES)
-    if gather_by is None:
-        runs = _spread_runs(counted.where(copies > 0), longest)
-    else:
-        short = counted.where(copies.between(1, longest)).withColumn(_RUN_START, F.lit(0)).hint("rebalance", gather_by)
-        runs = short.unionByName(_spread_runs(counted.where(copies > longest), longest))
-    numbers = F.sequence(_RUN_START, F.least(F.col(_RUN_START) + longest, copies) - 1)
-    return runs.withColumn(number_as or "_copy", F.explode(numbers)).drop(COPIES, _RUN_START, "_copy")
-
-
-def _spread_runs(counted: DataFrame, longest: int) -> DataFrame:
-    runs = counted.withColumn(_RUN_START, F.explode(F.sequence(F.lit(0), F.col(COPIES) - 1, F.lit(longest))))
-    return spread(runs, runs.columns)
+    runs = counted.where(copies > 0).withColumn(_RUN_START, F.explode(F.sequence(F.lit(0), copies - 1, F.lit(longest))))
+    numbers = F.explode(F.sequence(_RUN_START, F.least(F.col(_RUN_START) + longest, copies) - 1))
+    return spread(runs, runs.columns).withColumn(number_as or "_copy", numbers).drop(COPIES, _RUN_START, "_copy")

@@ -3,31 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.access_logs import loading, records, traffic
+from tallymill.plans.access_logs.running_correlation import follow_correlation
 from tallymill.sources import quarantine, sinks
 from tallymill.sources.keyed_table import table_location
 from tallymill.sources.lines import read_lines
-from tallymill.streaming.changelog import Changelog
 from tallymill.streaming.sources import stream_lines
 
 
-def _stored_requests(spark: SparkSession, table: str) -> DataFrame:
-    """The requests that `load` put into `table`, or else the rows of a catalog table, which any connector can back."""
-    loaded = loading.log_table(spark, table_location(spark, table))
-    if loaded.exists():
-        return loading.stored_requests(loaded)
-    if "/" not in table and spark.catalog.tableExists(table):
-        return spark.table(table)
-    raise FileNotFoundError(f"No logs have been loaded into {loaded.path}.")
+def load(spark: SparkSession, source: str, table: str, label: str = "") -> None:
+    """Load log files into the table keyed by host and id; safe to repeat. Label sources that share file names."""
+    loading.load(loading.from_source(read_lines(spark, source, spread=False), label), table_location(spark, table))
 
 
-def load(spark: SparkSession, source: str, table: str) -> None:
-    """Load log files into the table keyed by host and id and set unusable lines aside; safe to repeat."""
-    loading.load(read_lines(spark, source, full_paths=True), table_location(spark, table))
-
-
-def load_stream(spark: SparkSession, source: str, table: str, seconds: float = 0) -> None:
-    """Load log files into the table as they arrive, each request exactly once."""
-    loading.load_stream(stream_lines(spark, source, full_paths=True), table_location(spark, table), seconds)
+def load_stream(spark: SparkSession, source: str, table: str, seconds: float = 0, label: str = "") -> None:
+    """Load log files into the table as they arrive, each request exactly once, even after a load of the same files."""
+    lines = loading.from_source(stream_lines(spark, source), label)
+    loading.load_stream(lines, table_location(spark, table), seconds, whole_files=True)
 
 
 def set_aside(spark: SparkSession, source: str, output: str) -> None:
@@ -47,23 +38,23 @@ def correlate(spark: SparkSession, source: str) -> DataFrame:
 
 def correlate_table(spark: SparkSession, table: str) -> DataFrame:
     """Report r and r squared of requests against bytes across hosts, from the loaded table."""
-    return traffic.host_correlation(_stored_requests(spark, table))
+    return traffic.host_correlation(loading.read_requests(spark, table))
 
 
 def correlate_stream(spark: SparkSession, source: str, output: str, seconds: float = 0) -> None:
     """Publish and show the correlation across hosts after each batch of arriving log files."""
     requests = records.parse_requests(stream_lines(spark, source))
-    Changelog(spark, output).maintain(requests, traffic.traffic_per_host, seconds, traffic.correlate_hosts, echo=True)
+    follow_correlation(requests, output, seconds, echo=True)
 
 
 def total_bytes(spark: SparkSession, table: str) -> DataFrame:
     """Report the requests and bytes of the whole loaded table."""
-    return traffic.total_traffic(_stored_requests(spark, table))
+    return traffic.total_traffic(loading.read_requests(spark, table))
 
 
 def bytes_per_host(spark: SparkSession, table: str, output: str, form: str = "csv") -> None:
     """Write the requests and bytes of each host in the loaded table."""
-    sinks.write_as(traffic.traffic_per_host(_stored_requests(spark, table)), output, form)
+    sinks.write_as(traffic.traffic_per_host(loading.read_requests(spark, table)), output, form)
 
 
 def top_paths(spark: SparkSession, source: str, output: str, count: int = 10, form: str = "csv") -> None:

@@ -5,13 +5,15 @@ differently when a load or a lost task runs again, and each request would be sto
 lines come from one pass and one commit, so they always add up to the lines that were loaded.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import base_name
-from tallymill.operators.copies import COPIES, count_copies, expand_copies
+from tallymill.operators.copies import count_copies, expand_copies
+from tallymill.operators.skew import SALT, find_nested_hot_keys
+from tallymill.operators.staging import store
 from tallymill.plans.access_logs.records import SECONDS_PER_DAY, check_requests
-from tallymill.sources.keyed_table import KeyedTable
+from tallymill.sources.keyed_table import KeyedTable, table_location
 from tallymill.streaming.runner import run
 
 _REQUEST_COLUMNS = ("host", "id", "request_time", "path", "bytes")
@@ -43,17 +45,36 @@ def stored_rejects(table: KeyedTable) -> DataFrame:
     return table.read(_REJECTED).select(*_REJECT_COLUMNS)
 
 
+def from_source(lines: DataFrame, label: str) -> DataFrame:
+    """A file is known by its name within its source folder. A label tells apart sources that use the same names."""
+    return lines.withColumn("file_name", F.concat(F.lit(f"{label}/"), "file_name")) if label else lines
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """The lines with `copy`, their number among the identical lines of their file.
+
+    One shuffle brings identical lines together and keeps each file, which is mostly one day, in few tasks. A large file
+    is sliced by a hash of the line. Only floods of one line, which no hash can split, are counted instead.
+    """
+    large_files, floods = find_nested_hot_keys(lines, ["file_name"], ["file_name", "line"])
+    flooding, ordinary = floods.split(lines) if floods else (None, lines)
+    hashed = ordinary.withColumn("line_hash", F.xxhash64("line"))
+    sliced = large_files.scatter(hashed, lot=F.col("line_hash")) if large_files else hashed
+    place = ["file_name", SALT] if large_files else ["file_name"]
+    copy = F.row_number().over(Window.partitionBy("line_hash", *place, "line").orderBy("line")) - 1
+    numbered = sliced.repartition(*place).select("file_name", "line", copy.alias("copy"))
+    return numbered.unionByName(expand_copies(count_copies(flooding), number_as="copy")) if floods else numbered
+
+
 def _table_rows(lines: DataFrame, batch: str = "") -> DataFrame:
-    """One row per line, gathered by day. Identical lines are counted, parsed once and only numbered at the end."""
     usable = F.col("reason").isNull()
-    counted = check_requests(count_copies(lines)).select(
-        F.md5(F.concat_ws("\n", F.lit(batch), "file_name", "line")).alias("digest"),
-        *(F.when(usable, F.col(name)).alias(name) for name in ("log_date", "host", "request_time", "path", "bytes")),
+    digest = F.md5(F.concat_ws("\n", F.lit(batch), "file_name", "line"))
+    rows = check_requests(_numbered(lines)).select(
+        F.concat_ws("-", digest, "copy").alias("id"),
+        *(F.when(usable, F.col(name)).alias(name) for name in ("host", "request_time", "path", "bytes")),
         *(F.when(~usable, F.col(name)).alias(name) for name in _REJECT_COLUMNS),
-        COPIES,
     )
-    numbered = expand_copies(counted, number_as="copy", gather_by="log_date")
-    return numbered.withColumn("id", F.concat_ws("-", "digest", "copy")).select(*_REQUEST_COLUMNS, *_REJECT_COLUMNS)
+    return rows.select(*_REQUEST_COLUMNS, *_REJECT_COLUMNS)
 
 
 def load(lines: DataFrame, path: str) -> KeyedTable:
@@ -69,8 +90,33 @@ def load_batch(lines: DataFrame, batch_id: int, path: str) -> None:
     log_table(lines.sparkSession, path).append(_table_rows(lines, batch), batch, arranged=True)
 
 
-def load_stream(lines: DataFrame, path: str, seconds: float = 0) -> KeyedTable:
-    """Load a stream of lines into the table at `path`, each exactly once, however often the stream is restarted."""
-    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: load_batch(batch, batch_id, path))
-    run(lines.sparkSession, writer, path, seconds)
+def load_new_files(lines: DataFrame, path: str) -> None:
+    """Add whole files with the ids that `load` gives them, unless they are there. Stored rows are not rewritten."""
+    table = log_table(lines.sparkSession, path)
+    table.append(table.unseen(store(_table_rows(lines))))
+
+
+def load_stream(lines: DataFrame, path: str, seconds: float = 0, whole_files: bool = False) -> KeyedTable:
+    """Load a stream of lines into the table at `path`, each exactly once, however often the stream is restarted.
+
+    If every batch consists of `whole_files`, the stream may also be mixed with loads of the same files.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if whole_files:
+            load_new_files(batch, path)
+        else:
+            load_batch(batch, batch_id, path)
+
+    run(lines.sparkSession, lines.writeStream.foreachBatch(add), path, seconds)
     return log_table(lines.sparkSession, path)
+
+
+def read_requests(spark: SparkSession, table: str) -> DataFrame:
+    """The requests that were loaded into `table`, or else the rows of a catalog table, which any connector can back."""
+    loaded = log_table(spark, table_location(spark, table))
+    if loaded.exists():
+        return stored_requests(loaded)
+    if "/" not in table and spark.catalog.tableExists(table):
+        return spark.table(table)
+    raise FileNotFoundError(f"No logs have been loaded into {loaded.path}.")

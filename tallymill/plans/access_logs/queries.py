@@ -1,16 +1,19 @@
 """Web log queries over the table `access_log_lines`.
 
+The reports on the loaded table read the `table` that `access_log_load` was given. Without one, they first load it.
+
 The entry points that do the same work from input files to written results are in `jobs`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.access_logs import loading, records, traffic
+from tallymill.plans.access_logs.running_correlation import follow_correlation
 from tallymill.sources import quarantine
+from tallymill.sources.keyed_table import table_location
 from tallymill.sources.scratch import scratch_path
 from tallymill.sources.sinks import write_table
 from tallymill.sources.tables import read_table
-from tallymill.streaming.changelog import Changelog
 from tallymill.streaming.sources import stream_table
 
 
@@ -18,9 +21,14 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_log_lines")
 
 
-def access_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def _loaded(spark: SparkSession, data_dir: str, table: str | None) -> DataFrame:
+    return loading.read_requests(spark, table) if table else access_log_load(spark, data_dir)
+
+
+def access_log_load(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The table of requests keyed by host and id, after all lines have been loaded or set aside."""
-    return loading.stored_requests(loading.load(_lines(spark, data_dir), scratch_path(spark, "requests")))
+    path = table_location(spark, table) if table else scratch_path(spark, "requests")
+    return loading.stored_requests(loading.load(_lines(spark, data_dir), path))
 
 
 def access_log_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,26 +53,25 @@ def access_log_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.host_correlation(records.parse_transfers(_lines(spark, data_dir)))
 
 
-def access_log_table_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_log_table_correlation(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The correlation of requests with bytes across hosts, from the loaded table."""
-    return traffic.host_correlation(access_log_load(spark, data_dir))
+    return traffic.host_correlation(_loaded(spark, data_dir, table))
 
 
 def access_log_correlation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running correlation of requests with bytes once a stream of all lines has caught up."""
     requests = records.parse_requests(stream_table(spark, data_dir, "access_log_lines"))
-    published = Changelog(spark, scratch_path(spark, "host-correlation"))
-    return published.maintain(requests, traffic.traffic_per_host, summarise=traffic.correlate_hosts).current()
+    return follow_correlation(requests, scratch_path(spark, "host-correlation")).current()
 
 
-def access_log_total_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_log_total_bytes(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The requests and bytes of the whole loaded table."""
-    return traffic.total_traffic(access_log_load(spark, data_dir))
+    return traffic.total_traffic(_loaded(spark, data_dir, table))
 
 
-def access_log_bytes_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_log_bytes_per_host(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The requests and bytes of each host in the loaded table."""
-    return traffic.traffic_per_host(access_log_load(spark, data_dir))
+    return traffic.traffic_per_host(_loaded(spark, data_dir, table))
 
 
 def access_log_daily_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,19 +18,14 @@ def total_traffic(requests: DataFrame) -> DataFrame:
 
 
 def traffic_per_host(requests: DataFrame) -> DataFrame:
-    """`n_requests` and `total_bytes` of each host, over the requests that have bytes. Also works on a stream."""
+    """`n_requests` and `total_bytes` of each host, over the requests that have bytes."""
     return requests.where(F.col("bytes").isNotNull()).groupBy("host").agg(*_volume())
 
 
-def correlate_hosts(hosts: DataFrame) -> DataFrame:
-    """From `traffic_per_host`, one row of `n_hosts`, `r` and `r2`: do hosts with more requests draw more bytes?"""
-    r = pearson(F.col("n_requests"), F.col("total_bytes"))
-    return hosts.agg(F.count("*").alias("n_hosts"), r.alias("r"), (r * r).alias("r2"))
-
-
 def host_correlation(requests: DataFrame) -> DataFrame:
-    """The correlation of the number of requests with the bytes sent, across hosts."""
-    return correlate_hosts(traffic_per_host(requests))
+    """One row of `n_hosts`, `r` and `r2`: do hosts with more requests draw more bytes?"""
+    r = pearson(F.col("n_requests"), F.col("total_bytes"))
+    return traffic_per_host(requests).agg(F.count("*").alias("n_hosts"), r.alias("r"), (r * r).alias("r2"))
 
 
 def daily_top_paths(requests: DataFrame, count: int = 10) -> DataFrame:

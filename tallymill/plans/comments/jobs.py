@@ -74,7 +74,7 @@ def merge_latest(spark: SparkSession, source: str, table: str) -> None:
 
 
 def update_averages(spark: SparkSession, source: str, table: str) -> None:
-    """Add the months that are new in the folder to the stored count and sum of each subreddit."""
+    """Add the files that are new in the folder to the stored count and sum of each subreddit."""
     lines = read_lines(spark, source).withColumn("file_name", base_name(F.col("file_name")))
     stores.apply_deliveries(lines, stores.running_totals_table(spark, table_location(spark, table)))
 

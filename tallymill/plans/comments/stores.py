@@ -4,18 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.statistics import exact_sum, ratio
-from tallymill.operators.ranking import greatest_per_key
 from tallymill.plans.comments.records import parse_comments
 from tallymill.sources.keyed_table import KeyedTable
 
 _LATEST_CRAWL_FIRST = ("retrieved_on", "score", "subreddit", "author")
+_SUBREDDITS = "subreddits"
+_FILES = "files"
 
 
 def latest_comments_table(spark: SparkSession, path: str) -> KeyedTable:
     """The latest crawl of every comment, keyed by id.
 
     Ids are handed out in sequence, so ids that differ only in their last five characters are close in time. They
-    share one of 256 parts, and a delivery rewrites the few parts that it has comments for.
+    share one of 256 parts, so only the few parts with recent deliveries hold crawls that a reader has to choose from.
     """
     id_range = F.left("id", F.length("id") - 5)
     schema = "id string, subreddit string, author string, score bigint, retrieved_on bigint"
@@ -23,15 +24,19 @@ def latest_comments_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def merge_latest_comments(lines: DataFrame, table: KeyedTable) -> None:
-    """Merge a delivery into the table. An older crawl never replaces a newer one, whenever it arrives."""
+    """Merge a delivery into the table. It writes only its own rows, and an older crawl never replaces a newer one."""
     comments = parse_comments(lines, ["id", "author", "retrieved_on"]).drop("file_name")
-    table.merge(comments.where(F.col("id").isNotNull()))
+    table.update(comments.where(F.col("id").isNotNull()))
 
 
 def running_totals_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Each subreddit's count and sum of scores as they stood after each delivery that changed them."""
-    schema = "delivery string, subreddit string, n bigint, score_sum decimal(38,0)"
-    return KeyedTable(spark, path, schema, ["delivery", "subreddit"], F.lit("all"))
+    """The count and sum of scores that each run has added to a delivery.
+
+    They are there once per subreddit, under the first file that it was in, and once per file, without a subreddit.
+    """
+    schema = "delivery string, subreddit string, file_name string, n bigint, score_sum decimal(38,0)"
+    part = F.when(F.col("subreddit").isNull(), _FILES).otherwise(_SUBREDDITS)
+    return KeyedTable(spark, path, schema, ["file_name", "subreddit"], part)
 
 
 def delivery_month(file_name: Column) -> Column:
@@ -40,28 +45,24 @@ def delivery_month(file_name: Column) -> Column:
 
 
 def apply_deliveries(lines: DataFrame, table: KeyedTable) -> None:
-    """Add whole monthly deliveries to the running totals, in the order of their months.
+    """Add the whole files that are new to the table, in any order and however late in their month.
 
-    Months that the table already has are skipped by file name, before their lines are parsed. The totals and the
-    record of which months they cover are the same rows, so a stop at any point cannot count a month twice. A month
-    that turns up after a later one is added on top of the totals as they then stand.
+    Known files are skipped by name, before they are read. The totals and the record of the files that they cover are
+    one load, so a stop at any point neither loses a file nor counts it twice.
     """
-    stored, delivery = table.read(), delivery_month(F.col("file_name"))
-    applied_months = [month for (month,) in stored.select("delivery").distinct().collect()]
-    comments = parse_comments(lines.where(~delivery.isin(applied_months)))
-    delivered = comments.groupBy(delivery.alias("delivery"), "subreddit").agg(
-        F.count("*").alias("n"), exact_sum(F.col("score")).alias("score_sum")
-    )
-    opening = greatest_per_key(stored.drop("delivery"), ["subreddit"], ["n"])
-    # A subreddit has one row per month here, plus its opening totals, which have no month and so come first.
-    so_far = Window.partitionBy("subreddit").orderBy(F.asc_nulls_first("delivery"))
-    totals = delivered.unionByName(opening, allowMissingColumns=True).withColumns(
-        {name: F.sum(name).over(so_far) for name in ("n", "score_sum")}
-    )
-    table.append(totals.where(F.col("delivery").isNotNull()), arranged=True)
+    applied = [name for (name,) in table.read(_FILES).select("file_name").collect()]
+    comments = parse_comments(lines.where(~F.col("file_name").isin(applied)))
+    labelled = comments.withColumns({"delivery": delivery_month(F.col("file_name")), "file": F.col("file_name")})
+    groups = labelled.groupingSets([("delivery", "subreddit"), ("delivery", "file")], "delivery", "subreddit", "file")
+    sums = F.count("*").alias("n"), exact_sum(F.col("score")).alias("score_sum")
+    table.append(groups.agg(F.min("file_name").alias("file_name"), *sums), arranged=True)
 
 
 def averages_by_delivery(table: KeyedTable) -> DataFrame:
-    """The stored totals with their `average`. A subreddit's row with the greatest `n` is its current state."""
+    """Each subreddit's `n`, `score_sum` and `average` up to and including each `delivery` that it has comments in."""
+    names = ("n", "score_sum")
+    monthly = table.read(_SUBREDDITS).groupBy("delivery", "subreddit").agg(*(F.sum(name).alias(name) for name in names))
+    so_far = Window.partitionBy("subreddit").orderBy("delivery")
+    totals = monthly.withColumns({name: F.sum(name).over(so_far) for name in names})
     average = ratio(F.col("score_sum"), F.col("n"))
-    return table.read().withColumns({"score_sum": F.col("score_sum").try_cast("bigint"), "average": average})
+    return totals.withColumns({"score_sum": F.col("score_sum").try_cast("bigint"), "average": average})

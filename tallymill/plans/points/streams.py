@@ -9,9 +9,8 @@ from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.scratch import scratch_path
 from tallymill.sources.tables import MESSAGE_SCHEMA
 from tallymill.streaming.changelog import Changelog
-from tallymill.streaming.replay import time_slices
+from tallymill.streaming.replay import replayed
 from tallymill.streaming.runner import run
-from tallymill.streaming.sources import stream_messages
 
 _MESSAGE_KEY = ("topic_partition", "msg_offset")
 _POINTS = "points-"
@@ -32,21 +31,19 @@ def follow_periods(messages: DataFrame, folder: str, seconds: float = 0) -> Chan
 
 def replay_line(capture: DataFrame, n_batches: int) -> DataFrame:
     """Play captured messages to the running line in order of time, and return its estimate after every `batch`."""
-    spark = capture.sparkSession
-    inbox, folder = scratch_path(spark, "inbox"), scratch_path(spark, "line")
-    for stretch in time_slices(capture, "msg_time", n_batches):
-        stretch.write.parquet(inbox, mode="append")
-        follow_line(stream_messages(spark, inbox), folder)
-    return Changelog(spark, folder).history().select("batch", "n", "slope", "intercept").orderBy("batch")
+    published = follow_line(replayed(capture, "msg_time", n_batches), scratch_path(capture.sparkSession, "line"))
+    return published.history().select("batch", "n", "slope", "intercept").orderBy("batch")
 
 
 def messages_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per message: `x` and `y` of a point, or the `payload` of any other message, which is set aside.
 
-    Each kind lies in parts of four million consecutive offsets, whose names are used again after 4,096 of them.
+    Each kind lies in parts of four million consecutive offsets of one topic partition. Names are used again after 256
+    topic partitions and 4,096 such stretches.
     """
     kind = F.when(F.col("x").isNotNull(), _POINTS).otherwise(_REJECTED)
-    part = F.concat(kind, F.pmod(F.shiftright("msg_offset", 22), F.lit(4096)).cast("string"))
+    place = F.pmod("topic_partition", F.lit(256)), F.pmod(F.shiftright("msg_offset", 22), F.lit(4096))
+    part = F.concat(kind, F.concat_ws("-", *place))
     return KeyedTable(spark, path, f"{MESSAGE_SCHEMA}, x double, y double", _MESSAGE_KEY, part)
 
 

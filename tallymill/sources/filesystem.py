@@ -1,5 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+from bisect import bisect_left
+from collections.abc import Callable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -66,3 +70,31 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     if not system.exists(location):
         system.mkdirs(location)
         system.deleteOnExit(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def set_time(spark: SparkSession, path: str, epoch_seconds: int) -> None:
+    """Set when a file counts as last changed."""
+    system, location = _resolve(spark, path)
+    system.setTimes(location, 1000 * epoch_seconds, -1)
+
+
+def last_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """The last of paths that are numbered from 1 without a gap, or 0. It takes 2 log n looks instead of a listing."""
+    beyond = 1
+    while exists(spark, path_of(beyond)):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not exists(spark, path_of(number))) - 1

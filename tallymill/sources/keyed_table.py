@@ -1,30 +1,30 @@
 """A table with one row per key, kept as plain Parquet folders.
 
-Each load writes a new numbered folder and then a marker, and never touches what earlier loads wrote:
+Each load writes a new numbered folder and never touches what earlier loads wrote:
 
     load-000002/_part=2021-10-26/    rows of one part
-    _loads/000002-merge              they replace the part's earlier rows; with `-append` they add to them
+    load-000002/_contents.json       the folders, of this and earlier loads, that now make up each part
+    load-000002/_finished            written last
 
-A load that stops half way has no marker and leaves the earlier table readable, a merge only rewrites the parts that
-it has rows for, and reading is a plain scan. A table takes one writer at a time.
+A load that stops half way has no marker and leaves the earlier table readable. Only the last finished load's list is
+ever needed, however many came before it. A table takes one writer at a time.
 """
 
-import posixpath
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from itertools import chain
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.operators.staging import stage
+from tallymill.operators.ranking import greatest_per_key
+from tallymill.operators.staging import Sized, store
 from tallymill.operators.upsert import upsert
 from tallymill.sources import filesystem
 from tallymill.sources.literals import empty_frame
 
 _PART = "_part"
-_MERGE = "merge"
 # Lets several tasks write a part that is still too small for Spark to split by itself.
 _WRITERS_PER_PART = 8
 
@@ -34,13 +34,27 @@ def table_location(spark: SparkSession, table: str) -> str:
     return table if "/" in table else f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}"
 
 
+@dataclass(frozen=True)
+class _Contents:
+    """The loads that hold each part's rows, the parts that may hold several rows of a key, and the last label."""
+
+    loads: dict[str, list[int]] = field(default_factory=dict)
+    updated: Sequence[str] = ()
+    label: str = ""
+
+    def without(self, parts: Collection[str]) -> "_Contents":
+        """What is left when some parts are written anew."""
+        loads = {part: numbers for part, numbers in self.loads.items() if part not in parts}
+        return _Contents(loads, [part for part in self.updated if part in loads], self.label)
+
+
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
     """The table at `path`, with one row of `schema` per value of `keys`.
 
     `part` names the part that a row belongs to, in letters, digits and hyphens. It must be the same for rows with the
     same key and have a bounded number of values, such as days. `precedence` lists columns that decide between rows
-    with the same key: the greater one wins, and a delivered one over a stored one on a tie.
+    with the same key: the greater one wins.
     """
 
     spark: SparkSession
@@ -52,78 +66,103 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any load has finished."""
-        return bool(self._finished_loads())
+        return self._last_finished() > 0
 
     def require_own_columns(self) -> None:
         """Fail unless a table was loaded at `path` and has this one's columns, for paths that a person has typed."""
         if not self.exists():
             raise FileNotFoundError(f"Nothing has been loaded into {self.path}.")
-        for _, _, folder in self._loaded_folders()[-1:]:
+        for folder in self.folders()[-1:]:
             if self.spark.read.parquet(folder, recursiveFileLookup=True).columns != self._columns():
                 raise ValueError(f"{self.path} is not a table of {self.schema}.")
 
     def read(self, part_prefix: str = "") -> DataFrame:
         """The rows as of the last finished load, from all parts or from those whose name starts with a prefix."""
-        return self._scan(folders for part, folders in self._live_folders().items() if part.startswith(part_prefix))
+        contents = self._contents()
+        return self._rows(contents, {part for part in contents.loads if part.startswith(part_prefix)})
+
+    def rows_for(self, wanted: Sized) -> DataFrame:
+        """The stored rows with the keys of `wanted`. Only the parts that these belong to are read."""
+        contents = self._contents()
+        near = self._scan(contents, self._touched_by(wanted.frame, contents))
+        versions = near.join(wanted.select(*self.keys).hinted(), list(self.keys), "left_semi")
+        return greatest_per_key(versions, self.keys, self.precedence)
 
     def merge(self, rows: DataFrame, arranged: bool = False) -> None:
-        """Load `rows`: new keys are added and existing ones replaced. Repeating a merge is harmless.
+        """Load `rows` by rewriting the parts that they belong to. They win ties, and repeating a merge is harmless.
 
         Rows that are `arranged`, that is one per key and already gathered by part, go into new parts unshuffled.
         """
-        live = self._live_folders()
-        if live:
-            rows = stage(rows).frame
-        touched = self._touched_by(rows, live)
+        contents = self._contents()
+        if contents.loads:
+            rows = store(rows)
+        touched = self._touched_by(rows, contents)
         if touched or not arranged:
-            rows = self._arrange(upsert(self._scan(touched), rows, self.keys, self.precedence))
-        self._load(rows, _MERGE)
+            rows = self._arrange(upsert(self._scan(contents, touched), rows, self.keys, self.precedence))
+        self._load(rows, contents.without(touched))
+
+    def update(self, rows: DataFrame, label: str = "") -> None:
+        """Load `rows` beside the stored ones, at a cost that follows their own number alone.
+
+        Until `compact`, readers of the parts concerned pick each key's row: by `precedence`, then by the other columns.
+        """
+        self._add(self._arrange(greatest_per_key(rows, self.keys, self.precedence)), label, is_update=True)
 
     def append(self, rows: DataFrame, label: str = "", arranged: bool = False) -> None:
-        """Load `rows`, whose keys are known to be new, without reading the table. A label is loaded only once."""
-        kind = f"append-{label}" if label else "append"
-        if not (label and kind in self._finished_loads().values()):
-            self._load(rows if arranged else self._arrange(rows), kind)
+        """Load `rows`, whose keys are known to be new, without reading the table.
+
+        Nothing happens if `label` is the last one loaded, as it is when a stream delivers a batch again.
+        """
+        self._add(rows if arranged else self._arrange(rows), label, is_update=False)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not stored. Only the key columns of the parts they belong to are read."""
-        touched = self._touched_by(rows, self._live_folders())
-        return rows.join(self._scan(touched), list(self.keys), "left_anti") if touched else rows
+        contents = self._contents()
+        stored = self._scan(contents, self._touched_by(rows, contents))
+        return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in self.keys], "left_anti")
 
     def compact(self) -> None:
         """Rewrite the parts that lie scattered over several loads, as a stream leaves them. The rows stay the same."""
-        scattered = [folders for folders in self._live_folders().values() if len(folders) > 1]
+        contents = self._contents()
+        scattered = {part for part, numbers in contents.loads.items() if len(numbers) > 1}
         if scattered:
-            self._load(self._arrange(self._scan(scattered)), _MERGE)
+            self._load(self._arrange(self._rows(contents, scattered)), contents.without(scattered))
+
+    def folders(self) -> list[str]:
+        """The folders that hold the table. After `compact`, any Parquet reader finds exactly its rows in them."""
+        contents = self._contents()
+        return self._folders(contents, contents.loads)
 
     def obsolete_folders(self) -> list[str]:
-        """Folders of finished loads that later loads have replaced. They may be removed once no job reads them."""
-        live = set(chain.from_iterable(self._live_folders().values()))
-        return [folder for _, _, folder in self._loaded_folders() if folder not in live]
-
-    def _finished_loads(self) -> dict[int, str]:
-        markers = map(posixpath.basename, filesystem.glob(self.spark, self.path, "_loads/*"))
-        return {int(number): kind for number, _, kind in (marker.partition("-") for marker in markers)}
-
-    def _loaded_folders(self) -> list[tuple[str, str, str]]:
-        """The kind of load, the part and the path of every folder that a finished load wrote, oldest first."""
-        kinds = self._finished_loads()
-        folders = filesystem.glob(self.spark, self.path, f"load-*/{_PART}=*")
-        numbered = sorted((_load_number(posixpath.dirname(folder)), folder) for folder in folders)
-        return [(kinds[number], folder.rpartition("=")[2], folder) for number, folder in numbered if number in kinds]
-
-    def _live_folders(self) -> dict[str, list[str]]:
-        """For each part, the folders that hold its current rows."""
-        live: dict[str, list[str]] = {}
-        for kind, part, folder in self._loaded_folders():
-            live[part] = [folder] if kind == _MERGE else [*live.get(part, []), folder]
-        return live
-
-    def _touched_by(self, rows: DataFrame, live: dict[str, list[str]]) -> list[list[str]]:
-        """The folders of each stored part that `rows` belong to. Only the names of parts leave the cluster."""
-        if not live:
-            return []
-        return [live[part] for (part,) in rows.select(self._part_name()).distinct().collect() if part in live]
+        """Folders that later loads have replaced or passed over. They may be removed once no job reads them."""
+        loads, numbers = self._contents().loads, range(1, self._last_finished() + 1)
+        written = ((number, part) for number in numbers for part in self._parts_written_by(number))
+        return [self._folder(number, part) for number, part in written if number not in loads.get(part, ())]
+
+    def _folder(self, number: int, part: str | None = None) -> str:
+        return f"{self.path}/load-{number:06d}" + ("" if part is None else f"/{_PART}={part}")
+
+    def _last_finished(self) -> int:
+        number = filesystem.last_numbered(self.spark, self._folder)
+        while number and not filesystem.exists(self.spark, f"{self._folder(number)}/_finished"):
+            number -= 1
+        if not number and filesystem.exists(self.spark, f"{self.path}/_loads"):
+            raise ValueError(f"{self.path} has the layout of version 0.1; load its sources into a new table.")
+        return number
+
+    def _contents(self) -> _Contents:
+        if not (number := self._last_finished()):
+            return _Contents()
+        return _Contents(**json.loads(filesystem.read_text(self.spark, f"{self._folder(number)}/_contents.json")))
+
+    def _parts_written_by(self, number: int) -> list[str]:
+        return [path.rpartition("=")[2] for path in filesystem.glob(self.spark, self._folder(number), f"{_PART}=*")]
+
+    def _touched_by(self, rows: DataFrame, contents: _Contents) -> set[str]:
+        """The stored parts that `rows` belong to. Only the names of parts leave the cluster."""
+        if not contents.loads:
+            return set()
+        return {part for (part,) in rows.select(self._part_name()).distinct().collect() if part in contents.loads}
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
@@ -136,18 +175,31 @@ class KeyedTable:
         writer = F.pmod(F.xxhash64(*self.keys), F.lit(_WRITERS_PER_PART)).alias("_writer")
         return rows.select("*", self._part_name(), writer).hint("rebalance", _PART, "_writer")
 
-    def _load(self, rows: DataFrame, kind: str) -> None:
-        number = max(map(_load_number, filesystem.glob(self.spark, self.path, "load-*")), default=0) + 1
-        routed = rows.select(*self._columns(), self._part_name())
-        routed.write.parquet(f"{self.path}/load-{number:06d}", partitionBy=_PART)
-        filesystem.touch(self.spark, f"{self.path}/_loads/{number:06d}-{kind}")
-
-    def _scan(self, folders_by_part: Iterable[list[str]]) -> DataFrame:
-        folders = list(chain.from_iterable(folders_by_part))
-        if not folders:
+    def _add(self, rows: DataFrame, label: str, is_update: bool) -> None:
+        contents = self._contents()
+        if not label or label != contents.label:
+            self._load(rows, replace(contents, label=label or contents.label), is_update)
+
+    def _load(self, rows: DataFrame, kept: _Contents, is_update: bool = False) -> None:
+        number = filesystem.last_numbered(self.spark, self._folder) + 1
+        rows.select(*self._columns(), self._part_name()).write.parquet(self._folder(number), partitionBy=_PART)
+        grown = {part: [*kept.loads.get(part, []), number] for part in self._parts_written_by(number)}
+        updated = {*kept.updated, *(part for part in grown if is_update and part in kept.loads)}
+        contents = _Contents(kept.loads | grown, sorted(updated), kept.label)
+        filesystem.write_text(self.spark, f"{self._folder(number)}/_contents.json", json.dumps(asdict(contents)))
+        filesystem.touch(self.spark, f"{self._folder(number)}/_finished")
+
+    def _folders(self, contents: _Contents, parts: Collection[str]) -> list[str]:
+        return [self._folder(number, part) for part in sorted(parts) for number in contents.loads[part]]
+
+    def _scan(self, contents: _Contents, parts: Collection[str]) -> DataFrame:
+        if not parts:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
-
-
-def _load_number(folder: str) -> int:
-    return int(folder.rpartition("-")[2])
+        return self.spark.read.schema(self.schema).parquet(*self._folders(contents, parts), recursiveFileLookup=True)
+
+    def _rows(self, contents: _Contents, parts: set[str]) -> DataFrame:
+        updated = parts.intersection(contents.updated)
+        plain = self._scan(contents, parts - updated)
+        if not updated:
+            return plain
+        return plain.union(greatest_per_key(self._scan(contents, updated), self.keys, self.precedence))

@@ -14,23 +14,21 @@ _UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst)$"
 _WORTH_SPREADING_BYTES = 2**20
 
 
-def file_name(spark: SparkSession, path: str, full_paths: bool = False) -> Column:
-    """The file that a row was read from, relative to the input folder `path` unless `full_paths` is set."""
-    name = F.col("_metadata.file_path")
-    if not full_paths:
-        name = F.substr(name, F.lit(len(filesystem.folder_uri(spark, path)) + 1))
+def file_name(spark: SparkSession, path: str) -> Column:
+    """The file that a row was read from, relative to the input folder `path`."""
+    name = F.substr(F.col("_metadata.file_path"), F.lit(len(filesystem.folder_uri(spark, path)) + 1))
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")
 
 
-def read_lines(spark: SparkSession, path: str, full_paths: bool = False, spread: bool = True) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """Every line of every file at or below `path`.
 
     A compressed file is read by a single task. If one is large enough to hold up the job, the lines are dealt out
     to all cores straight after decompression, ahead of any parsing, unless `spread` is off.
     """
     text = spark.read.text(path, recursiveFileLookup=True)
-    lines = text.select(file_name(spark, path, full_paths), F.col("value").alias("line"))
+    lines = text.select(file_name(spark, path), F.col("value").alias("line"))
     if spread and _has_outsized_file(spark, path):
         return lines.repartition(settings.shuffle_partitions(spark))
     return lines

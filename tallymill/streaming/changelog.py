@@ -2,10 +2,10 @@
 
 `folder/batch=N` holds the rows that the Nth batch changed, and `folder/batch=0`, where there is one, the result before
 any input. The cost of publishing follows the changes rather than the whole result, and a batch that is delivered
-again after a failure replaces its own folder.
+again after a failure replaces its own folder. Every so often a batch also stores the whole result, so that the current
+one is that and a few batches, however long the stream has run.
 """
 
-import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +19,8 @@ from tallymill.streaming.runner import run
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_BATCHES_PER_SNAPSHOT = 32
+
 
 @dataclass(frozen=True)
 class Changelog:
@@ -28,60 +30,75 @@ class Changelog:
     folder: str
     keys: Sequence[str] = ()
 
-    def maintain(
-        self,
-        source: DataFrame,
-        aggregate: Transform,
-        seconds: float = 0,
-        summarise: Transform | None = None,
-        echo: bool = False,
-    ) -> "Changelog":
+    def maintain(self, source: DataFrame, aggregate: Transform, seconds: float = 0, echo: bool = False) -> "Changelog":
         """Keep `aggregate(source)` published, for `seconds` or until the stream has caught up.
 
-        There is no watermark, so no row is ever dropped for being late. With `summarise`, each batch publishes that
-        function of the whole aggregate instead of its changed rows. With `echo`, batches are shown on the console.
+        There is no watermark, so no row is ever dropped for being late. With `echo`, batches are shown on the console.
         """
 
-        def publish(rows: DataFrame, batch: int) -> None:
-            published = write_table(summarise(rows) if summarise else rows, f"{self.folder}/batch={batch}")
-            filesystem.touch(self.spark, f"{self.folder}/batch={batch}/_published")
-            if echo:
-                published.show(truncate=False)
-
         def publish_start() -> None:
-            if not self._batches():
-                publish(aggregate(empty_frame(self.spark, source.schema)), 0)
+            if self.is_empty():
+                self.publish(aggregate(empty_frame(self.spark, source.schema)), 0, echo)
 
         # A result without keys has its one row from the start. Any other only needs a start if no input ever came.
         if not self.keys:
             publish_start()
-        writer = aggregate(source).writeStream.foreachBatch(lambda rows, batch_id: publish(rows, batch_id + 1))
-        run(self.spark, writer.outputMode("complete" if summarise else "update"), self.folder, seconds)
+        changes = aggregate(source).writeStream.outputMode("update")
+        writer = changes.foreachBatch(lambda rows, batch_id: self.publish(rows, batch_id + 1, echo))
+        run(self.spark, writer, self.folder, seconds)
         publish_start()
         return self
 
+    def publish(self, rows: DataFrame, batch: int, echo: bool = False) -> None:
+        """Store the rows that the next batch has changed."""
+        published = write_table(rows, self._path(batch))
+        if self.keys and batch and batch % _BATCHES_PER_SNAPSHOT == 0:
+            self._since_snapshot(batch - _BATCHES_PER_SNAPSHOT, batch).write.parquet(self._snapshot(batch))
+        filesystem.touch(self.spark, self._marker(batch))
+        if echo:
+            published.show(truncate=False)
+
+    def has(self, batch: int) -> bool:
+        """Whether a batch has been published."""
+        return filesystem.exists(self.spark, self._marker(batch))
+
+    def is_empty(self) -> bool:
+        """Whether nothing has been published yet."""
+        return not (self.has(0) or self.has(1))
+
     def history(self) -> DataFrame:
         """Every published row, with the number of its `batch`."""
-        return self.spark.read.option("basePath", self.folder).parquet(*self._required_batches())
+        return self._changes(0 if self.has(0) else 1, self._last_batch())
 
     def current(self) -> DataFrame:
         """The result as of the last published batch."""
-        batches = self._required_batches()
+        last = self._last_batch()
         # The first batch with input changes every row there is, and every batch changes a result without keys.
-        if _batch_number(batches[-1]) <= 1 or not self.keys:
-            return self.spark.read.parquet(batches[-1])
-        return greatest_per_key(self.history(), self.keys, ["batch"]).drop("batch")
-
-    def _required_batches(self) -> list[str]:
-        batches = self._batches()
-        if not batches:
+        if last <= 1 or not self.keys:
+            return self.spark.read.parquet(self._path(last))
+        if last % _BATCHES_PER_SNAPSHOT == 0:
+            return self.spark.read.parquet(self._snapshot(last))
+        return self._since_snapshot(last - last % _BATCHES_PER_SNAPSHOT, last)
+
+    def _since_snapshot(self, snapshot: int, last: int) -> DataFrame:
+        rows = self._changes(snapshot + 1, last)
+        if snapshot:
+            rows = rows.unionByName(self.spark.read.parquet(self._snapshot(snapshot)), allowMissingColumns=True)
+        return greatest_per_key(rows, self.keys, ["batch"]).drop("batch")
+
+    def _changes(self, first: int, last: int) -> DataFrame:
+        return self.spark.read.option("basePath", self.folder).parquet(*map(self._path, range(first, last + 1)))
+
+    def _last_batch(self) -> int:
+        if self.is_empty():
             raise FileNotFoundError(f"No stream has published to {self.folder}.")
-        return batches
+        return filesystem.last_numbered(self.spark, self._marker)
 
-    def _batches(self) -> list[str]:
-        finished = map(posixpath.dirname, filesystem.glob(self.spark, self.folder, "batch=*/_published"))
-        return sorted(finished, key=_batch_number)
+    def _path(self, batch: int) -> str:
+        return f"{self.folder}/batch={batch}"
 
+    def _marker(self, batch: int) -> str:
+        return f"{self._path(batch)}/_published"
 
-def _batch_number(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+    def _snapshot(self, batch: int) -> str:
+        return f"{self._path(batch)}/_snapshot/rows"

@@ -1,17 +1,30 @@
 """Playing a capture back to a stream in the order of its time stamps."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.sources import filesystem
+from tallymill.sources.scratch import scratch_path
+
+_ROWS_PER_FILE = 1_000_000
+
+
+def replayed(capture: DataFrame, time_column: str, n_batches: int) -> DataFrame:
+    """A stream of all rows in at most `n_batches` equally long stretches of time, earliest first, null times included.
+
+    The stretches are written in one pass, each to the same number of files. A file stream takes files in order of
+    their age, so that is set to follow the stretches. One with fewer rows than files shares a batch with the next.
+    """
+    spark, time = capture.sparkSession, F.unix_micros(time_column)
+    first, last, n_rows = capture.agg(F.zeroifnull(F.min(time)), F.zeroifnull(F.max(time)), F.count("*")).first()
+    n_files = max(1, math.ceil(n_rows / n_batches / _ROWS_PER_FILE))
+    stretch = F.zeroifnull(F.floor((time - first) / ((last - first) // n_batches + 1)))
+    file_number = stretch * n_files + F.pmod(F.xxhash64(*capture.columns), F.lit(n_files))
 
-def time_slices(capture: DataFrame, time_column: str, count: int) -> list[DataFrame]:
-    """Cut a capture into at most `count` equally long stretches of its non-null times, earliest first."""
-    time = F.col(time_column)
-    first, last = capture.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    if first is None:
-        return [capture]
-    length = (last - first) // count + 1
-    return [
-        capture.where((time >= F.timestamp_micros(F.lit(start))) & (time < F.timestamp_micros(F.lit(start + length))))
-        for start in range(first, last + 1, length)
-    ]
+    inbox = scratch_path(spark, "inbox")
+    capture.repartitionById(n_batches * n_files, file_number.cast("int")).write.parquet(inbox)
+    for second, path in enumerate(filesystem.glob(spark, inbox, "part-*"), start=1):
+        filesystem.set_time(spark, path, second)
+    return spark.readStream.schema(capture.schema).option("maxFilesPerTrigger", n_files).parquet(inbox)

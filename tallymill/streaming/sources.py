@@ -22,10 +22,10 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
 
 
-def stream_lines(spark: SparkSession, path: str, full_paths: bool = False) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """`file_name` and `line` of the plain or compressed text files that arrive at or below the folder `path`."""
     text = file_stream(spark).text(path, recursiveFileLookup=True)
-    return text.select(file_name(spark, path, full_paths), F.col("value").alias("line"))
+    return text.select(file_name(spark, path), F.col("value").alias("line"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill import settings
-from tallymill.plans.access_logs import jobs, loading, queries, sql
-from tallymill.sources.tables import LINE_SCHEMA
+from tallymill.plans.access_logs import jobs, loading, queries, running_correlation, sql, traffic
+from tallymill.sources.keyed_table import KeyedTable
+from tallymill.sources.tables import LINE_SCHEMA, read_table
 from tallymill.streaming.changelog import Changelog
 from tests.support import (
     assert_query,
@@ -17,6 +18,7 @@ from tests.support import (
     frame,
     in_file,
     output_lines,
+    rows_moved,
     rows_of,
     sql_rows,
     write_files,
@@ -184,6 +186,42 @@ def test_streams_resume_and_merge_a_host_across_batches(spark, run, tmp_path):
     assert Changelog(spark, str(tmp_path / "out")).history().count() == 3
 
 
+def test_a_file_is_stored_once_by_loads_and_streams_from_any_folder_unless_labelled(spark, run, tmp_path):
+    here, there = (write_files(tmp_path / name, in_file(MONDAY, *TRAFFIC, "broken")) for name in ("here", "there"))
+    table = loading.log_table(spark, str(tmp_path / "table"))
+    for job, source in [("load", here), ("load-stream", here), ("load", there)]:
+        run("logs", job, source, table.path)
+        assert table.read().count() == len(TRAFFIC) + 1
+    run("logs", "load", there, table.path, "--label", "other-server")
+    assert_rows(loading.stored_requests(table).drop("id"), REQUESTS * 2)
+
+
+def test_a_first_load_shuffles_each_line_once_and_reports_can_reuse_it(spark, sample_dir, tmp_path):
+    n_lines = read_table(spark, sample_dir, "access_log_lines").count()
+    with rows_moved(spark) as moved:
+        loaded = queries.access_log_load(spark, sample_dir, str(tmp_path))
+    assert n_lines <= moved["shuffled"] < 1.02 * n_lines
+    assert queries.access_log_total_bytes(spark, "/no/such/folder", str(tmp_path)).first().n_requests == loaded.count()
+
+
+def test_the_running_correlation_writes_only_changed_hosts_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    def requests(rows):
+        return frame(spark, rows, "host string, bytes int")
+
+    batches = [[(f"h{number % 300}", number**2) for number in range(500)], [("h1", 2**31 - 1)], [("h1", 5), ("new", 0)]]
+    for number, rows in enumerate(batches, start=1):
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(KeyedTable, "update", stop)
+            running_correlation.apply_batch(requests(rows), number, str(tmp_path))
+        for _ in range(2):
+            running_correlation.apply_batch(requests(rows), number, str(tmp_path))
+    assert_rows(Changelog(spark, str(tmp_path)).current(), traffic.host_correlation(requests(sum(batches, []))))
+    assert spark.read.parquet(str(tmp_path / "_hosts" / "load-000003")).count() == 2
+
+
 def test_a_bare_name_is_a_table_in_the_warehouse(spark, run, tmp_path):
     run("logs", "load", write_files(tmp_path / "in", in_file(MONDAY, *TRAFFIC)), "named_logs")
     assert_rows(jobs.correlate_table(spark, "named_logs"), [(3, R, R**2)])

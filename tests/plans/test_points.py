@@ -9,8 +9,9 @@ import pytest
 
 from tallymill.plans.points import queries, sql, streams
 from tallymill.sources.tables import MESSAGE_SCHEMA
+from tallymill.streaming import changelog, replay
 from tallymill.streaming.changelog import Changelog
-from tests.support import assert_query, assert_rows, frame, rows_of, write_parquet
+from tests.support import assert_query, assert_rows, frame, rows_of, sql_rows, write_parquet
 
 START = datetime(2022, 3, 14, 21, tzinfo=timezone.utc)
 NO_POINTS = [None, "", "1", "a b", "1  2", " 1 2", "1,2", "1\t2", "1 2\n", "NaN 1", "1 1e999", "1d 2", b"\xff"]
@@ -65,6 +66,22 @@ def test_the_history_starts_empty_and_has_a_row_per_batch(spark, tables):
     assert_rows(queries.xy_stream_fit_history(spark, data_dir, n_batches=3), expected, ordered=True)
 
 
+def test_a_replay_is_one_stream_that_ends_at_the_overall_line(spark, sample_dir, monkeypatch):
+    run, starts = changelog.run, []
+    monkeypatch.setattr(changelog, "run", lambda *arguments: starts.append(run(*arguments)))
+    monkeypatch.setattr(replay, "_ROWS_PER_FILE", 500)
+    history = rows_of(queries.xy_stream_fit_history(spark, sample_dir, n_batches=3))
+    assert len(starts) == 1 and [row[0] for row in history] == [0, 1, 2, 3]
+    assert_rows([history[-1][1:]], sql_rows(sample_dir, sql.OVERALL_LINE))
+
+
+def test_a_batch_is_only_compared_with_its_own_topic_partitions(spark, tmp_path):
+    streams.store_batch(frame(spark, [message(0, "1 2", partition=n) for n in range(4)], MESSAGE_SCHEMA), str(tmp_path))
+    table = streams.messages_table(spark, str(tmp_path))
+    unseen = table.unseen(frame(spark, [(*message(1, None, partition=2), 1.0, 2.0)], table.schema))
+    assert spark.read.parquet(*unseen.inputFiles()).count() == 1
+
+
 def test_streams_resume_and_take_late_and_repeated_messages(spark, run, tmp_path):
     early = [message(0, "0 1"), message(0, "0 1"), message(1, "bad"), message(2, "5 5", minutes=600)]
     late = [*early[1:3], message(2**40, "0 1", minutes=1), message(0, "2 5", partition=1)]

@@ -65,3 +65,25 @@ def test_a_label_is_loaded_once_even_after_compacting(spark, table):
         table.compact()
     assert_rows(table.read(), [*FIRST_LOAD, ("a3", 4)])
     assert len(table.read("a").inputFiles()) == 1
+
+
+def test_updates_are_chosen_from_when_read_and_compacting_leaves_plain_folders(spark, table):
+    table.update(frame(spark, [("a1", 7), ("a1", 5), ("a2", 0), ("c1", 4)], SCHEMA))
+    expected = [("a1", 7), ("a2", 2), ("b1", 3), ("c1", 4)]
+    assert_rows(table.read(), expected)
+    table.compact()
+    assert_rows(spark.read.parquet(*table.folders(), recursiveFileLookup=True), expected)
+
+
+def test_neither_a_load_nor_a_read_lists_earlier_loads(spark, table, monkeypatch):
+    glob, listed = filesystem.glob, []
+    monkeypatch.setattr(filesystem, "glob", lambda *arguments: listed.append(arguments[1]) or glob(*arguments))
+    table.append(frame(spark, [("c1", 4)], SCHEMA))
+    assert table.read().count() == 4
+    assert listed == [f"{table.path}/load-000002"]
+
+
+def test_the_last_numbered_path_is_found_for_any_count(spark, tmp_path):
+    for count in range(20):
+        assert filesystem.last_numbered(spark, lambda number: f"{tmp_path}/{number}") == count
+        (tmp_path / str(count + 1)).touch()

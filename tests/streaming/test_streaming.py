@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallymill.sources import filesystem
 from tallymill.sources.tables import MESSAGE_SCHEMA
-from tallymill.streaming import sources
+from tallymill.streaming import changelog, sources
 from tallymill.streaming.changelog import Changelog
 from tests.support import assert_rows, frame, in_file, write_files
 
@@ -42,6 +42,16 @@ def test_a_backlog_is_worked_off_in_batches_and_the_session_is_left_as_it_was(sp
     assert any((tmp_path / "out" / "_checkpoint" / "state").rglob("*.changelog"))
 
 
+@pytest.mark.parametrize(("n_batches", "visited"), [(2, {1, 2}), (6, {6}), (8, {6, 7, 8})])
+def test_the_current_result_needs_only_the_batches_since_a_snapshot(spark, tmp_path, monkeypatch, n_batches, visited):
+    monkeypatch.setattr(changelog, "_BATCHES_PER_SNAPSHOT", 3)
+    published, numbers = Changelog(spark, str(tmp_path), ["key"]), range(1, n_batches + 1)
+    for batch in (*numbers, n_batches):
+        published.publish(frame(spark, [(0, -batch), (batch, batch)], "key int, value int"), batch)
+    assert_rows(published.current(), [(0, -n_batches), *zip(numbers, numbers)])
+    assert {int(path.split("batch=")[1].split("/")[0]) for path in published.current().inputFiles()} == visited
+
+
 def test_a_kafka_address_names_servers_and_topic():
     options = sources.kafka_options("kafka://one.example:9092,two.example:9092/points")
     assert options == {"kafka.bootstrap.servers": "one.example:9092,two.example:9092", "subscribe": "points"}
