@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join, merge_join, worth_cutting_down
 from tallymill.operators.skew import SALT, HotKeys, find_hot_keys, spread
-from tallymill.operators.staging import Sized, stage, stage_split
+from tallymill.operators.staging import Sized, stage, stage_split, store
 from tallymill.sources.scratch import scratch_path
 
 _PLACE = ["origin", "node"]
 _JOINS_PER_PLAN = 8
+_BYTES_BESIDE_NAME = 16
 
 
 @dataclass(frozen=True)
@@ -136,26 +137,29 @@ def _new_nodes(index: _LinkIndex, frontier: Sized, known: Sized, distance: int)
     reached = index.leaving(frontier).groupBy("origin", F.col("dst").alias("node")).agg(F.min("src").alias("source"))
     # Late hops reach few nodes while many are known; measuring the few saves moving the many.
     candidates = stage(reached) if worth_cutting_down(known, frontier) else reached
-    fresh = lookup_join(candidates, known.select(*_PLACE), _PLACE, "left_anti")
+    fresh = lookup_join(candidates, known.select(*_PLACE), _PLACE, "left_anti", unique=True)
     return fresh.withColumn("distance", F.lit(distance).cast("bigint"))
 
 
 def trace_paths(search: Search) -> DataFrame:
     """For each goal (`origin`, `node`) that the search reached, its `path`: the array of nodes from the origin on.
 
-    All paths are walked back together, one join per distance, and each join reads only the nodes at its distance. A
-    shorter path finds no match, and waits, until the walk has come down to it.
+    All paths are walked back together, one join per distance, and each joins the walk at its goal's distance. There
+    are never more of them than goals, so a few are broadcast to the nodes at that distance, which stay where they lie.
     """
-    walking = search.known.where(F.col("is_goal")).select(*_PLACE, "source", F.array("node").alias("path"))
+    known = search.known
+    n_goals, longest_name = known.agg(F.count_if("is_goal"), F.zeroifnull(F.max(F.octet_length("node")))).first()
+    most_bytes = n_goals * (search.hops + 4) * (longest_name + _BYTES_BESIDE_NAME)
+
+    def goals_at(distance: int) -> DataFrame:
+        goals = known.where(F.col("is_goal") & (F.col("distance") == distance))
+        return goals.select("origin", F.col("source").alias("node"), F.array("node").alias("path"))
+
+    walking = goals_at(search.hops)
     for distance in reversed(range(search.hops)):
-        level = search.known.where(F.col("distance") == distance)
-        steps = level.select("origin", F.col("node").alias("source"), F.struct("source").alias("before"))
-        moves = F.col("before").isNotNull()
-        walking = walking.join(steps, ["origin", "source"], "left").select(
-            *_PLACE,
-            F.when(moves, F.col("before.source")).otherwise(F.col("source")).alias("source"),
-            F.when(moves, F.array_prepend("path", F.col("source"))).otherwise(F.col("path")).alias("path"),
-        )
+        level = known.where(F.col("distance") == distance)
+        met = level.join(Sized(walking, n_goals, most_bytes).hinted(), _PLACE)
+        walking = goals_at(distance).union(met.select("origin", "source", F.array_prepend("path", F.col("node"))))
         if (search.hops - distance) % _JOINS_PER_PLAN == 0:
-            walking = stage(walking).frame
-    return walking.drop("source")
+            walking = store(walking)
+    return walking.select("origin", F.element_at("path", -1).alias("node"), "path")

@@ -33,11 +33,11 @@ def shortest_path(
     """Write the nodes of a shortest path as one CSV file in the folder path, next to the search's iter-N folders."""
     steps = stage(routes.shortest_path(_adjacency(spark, source), start, destination, output, max_hops))
     target = f"{output}/path"
-    # Without a path nothing is written, except to empty a folder that holds the answer to an earlier question.
-    if steps.n_rows or filesystem.exists(spark, target):
-        sinks.write_csv(steps.frame.coalesce(1).sortWithinPartitions("step").select("node"), target)
+    if filesystem.exists(spark, f"{output}/iter-{steps.n_rows - 1}" if steps.n_rows else target):
+        raise FileExistsError(f"{output} holds the answer to another question; choose another path.")
     if not steps.n_rows:
         return f"There is no path of at most {max_hops} links from {start} to {destination}."
+    sinks.write_csv(steps.frame.coalesce(1).sortWithinPartitions("step").select("node"), target)
     return f"Wrote a path of {steps.n_rows - 1} links to {target}."
 
 

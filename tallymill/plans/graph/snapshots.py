@@ -24,8 +24,8 @@ def distance_table(search: Search) -> DataFrame:
 class Snapshots:
     """CSV folders `iter-0`, `iter-1`, ... with the distance table after the first, second, ... hop.
 
-    A finished folder is marked with a digest of the start and the links, so that one left by a search from another
-    start or over another graph is never taken up.
+    A finished folder is marked with a digest of the start and the links, so that those of a search from another
+    start or over another graph are never taken up or mixed with this one's.
     """
 
     spark: SparkSession
@@ -39,10 +39,10 @@ class Snapshots:
         filesystem.touch(self.spark, self._marker(search.hops))
 
     def resume(self, max_hops: int) -> Search:
-        """The search as of its last finished hop up to `max_hops`, or at its start if there is none."""
-        hops = 0
-        while hops < max_hops and filesystem.exists(self.spark, self._marker(hops + 1)):
-            hops += 1
+        """The search as of its last finished hop, or at its start. It fails rather than leave hops that are not its."""
+        hops = filesystem.last_numbered(self.spark, self._marker)
+        if hops > max_hops or len(filesystem.glob(self.spark, self.folder, "iter-*/_search-*")) > hops:
+            raise FileExistsError(f"{self.folder} holds the hops of another or a longer search; choose another path.")
         if not hops:
             return Search.starting_at(literal_frame(self.spark, [(self.start,)], "origin string"))
         schema = "node string, source string, distance bigint"

@@ -5,7 +5,7 @@ import random
 from tallymill.operators import depth
 from tallymill.operators.search import Search, breadth_first, trace_paths
 from tallymill.operators.staging import measure, stage
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, configured, frame, rows_moved
 
 EDGE_SCHEMA = "node string, parent string, is_top boolean"
 
@@ -49,6 +49,15 @@ def test_each_start_stops_at_its_last_goal_and_long_paths_are_traced(spark):
     assert_rows(trace_paths(search), [(start, end, _paths_from(start, links)[end]) for start, end in goals])
 
 
+def test_a_few_paths_are_traced_without_shuffling_a_level(spark):
+    links = [link for node in range(500) for link in (("start", f"a{node}"), (f"a{node}", f"b{node}"))]
+    goals = measure(frame(spark, [("start", "b7")], "origin string, node string"))
+    search = _search(spark, links, ["start"], goals=goals)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), rows_moved(spark) as moved:
+        assert [row.path for row in trace_paths(search).collect()] == [["start", "a7", "b7"]]
+    assert moved["shuffled"] < 20
+
+
 def test_depths_with_forks_cycles_and_missing_parents(spark, either_size):
     draw, edges = random.Random(8), []
     for node in range(80):

@@ -71,8 +71,16 @@ def test_the_job_writes_each_hop_and_stops_at_the_destination(run, source, tmp_p
     assert len(part_files(tmp_path / "out" / "path")) == 1
     assert output_lines(tmp_path / "out" / "path") == ["1", "10", "4"]
 
-    run("graph", "shortest-path", source, tmp_path / "out", 1, 9)
-    assert output_lines(tmp_path / "out" / "path") == ["1", "9"]
+    run("graph", "shortest-path", source, tmp_path / "out", 1, 5)
+    assert output_lines(tmp_path / "out" / "path") == ["1", "10", "4", "5"]
+
+
+@pytest.mark.parametrize("question", [(1, 9), (6, 1), (1, 4, "--max-hops", 1), (1, "island", "--max-hops", 2)])
+def test_a_question_that_would_leave_stale_output_is_refused(run, source, tmp_path, question):
+    run("graph", "shortest-path", source, tmp_path / "out", 1, 4)
+    with pytest.raises(FileExistsError):
+        run("graph", "shortest-path", source, tmp_path / "out", *question)
+    assert output_lines(tmp_path / "out" / "path") == ["1", "10", "4"]
 
 
 def test_without_a_path_the_job_says_so_and_writes_none(run, source, tmp_path):
@@ -108,8 +116,10 @@ def test_awkward_names_survive_a_resumed_search(run, tmp_path):
 def test_snapshots_of_another_graph_are_not_taken_up(run, source, tmp_path):
     run("graph", "hop-distances", source, tmp_path / "out", 1, "--max-hops", 1)
     write_files(source, in_file("more.txt", "1: 4"))
-    run("graph", "shortest-path", source, tmp_path / "out", 1, 4)
-    assert output_lines(tmp_path / "out" / "path") == ["1", "4"]
+    with pytest.raises(FileExistsError):
+        run("graph", "shortest-path", source, tmp_path / "out", 1, 4)
+    run("graph", "shortest-path", source, tmp_path / "new", 1, 4)
+    assert output_lines(tmp_path / "new" / "path") == ["1", "4"]
 
 
 def test_the_profile_is_written_in_order_of_distance(run, source, tmp_path):
