@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.ranking import greatest_per_key, sort_evenly, tied_for_greatest, top_per_key
+from tallymill.operators.staging import store
 
 
 def articles(views: DataFrame) -> DataFrame:
@@ -25,7 +26,8 @@ def top_page(views: DataFrame, hour: str = "hour_key") -> DataFrame:
 def top_pages_with_ties(views: DataFrame) -> DataFrame:
     """Every line that has the most views of its hour, sorted by hour and title."""
     candidates = articles(views).select("hour_key", "title", "views")
-    return sort_evenly(tied_for_greatest(candidates, ["hour_key"], "views"), "hour_key", "title")
+    # A sort reads its input twice, first to sample it. That should be the few winners and not the raw text.
+    return sort_evenly(store(tied_for_greatest(candidates, ["hour_key"], "views")), "hour_key", "title")
 
 
 def daily_top_pages(views: DataFrame, count: int = 10) -> DataFrame:

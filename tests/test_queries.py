@@ -26,8 +26,8 @@ from tallymill.plans.weather import queries as weather
 from tallymill.plans.weather import sql as weather_sql
 from tallymill.plans.words import queries as words
 from tallymill.plans.words import sql as words_sql
-from tallymill.sources.tables import SCHEMAS
-from tests.support import assert_rows, physical_plan, rows_of, sql_rows, write_tables
+from tallymill.sources.tables import SCHEMAS, read_table
+from tests.support import assert_rows, physical_plan, rows_moved, rows_of, sql_rows, write_tables
 
 EXACT = {
     words.word_count_raw: words_sql.TOKEN_COUNTS,
@@ -221,3 +221,10 @@ def test_no_shuffle_is_wasted(spark, empty_dir, query, n_shuffles):
 )
 def test_scans_are_pruned_limits_come_early_and_lines_are_parsed_once(spark, empty_dir, query, step):
     assert physical_plan(query(spark, empty_dir)).count(step) == 1
+
+
+def test_the_hourly_winners_come_from_two_passes_over_the_lines(spark, sample_dir):
+    n_lines = read_table(spark, sample_dir, "pageview_lines").count()
+    with rows_moved(spark) as moved:
+        pageviews.pageview_hourly_top_ties(spark, sample_dir).collect()
+    assert n_lines <= moved["read"] < 2.1 * n_lines
