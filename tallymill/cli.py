@@ -7,7 +7,8 @@ and whatever it returns is shown on the console.
 import argparse
 import datetime
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -40,14 +41,13 @@ SUBJECTS = {
     "warehouse": warehouse_jobs,
 }
 
-_SHOWN_ROWS = 1000
 
-
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Mapping[str, ModuleType] = SUBJECTS) -> argparse.ArgumentParser:
     """A parser with one subcommand per subject and job."""
     parser = argparse.ArgumentParser(prog="tallymill", description="Run a Spark job.")
+    parser.add_argument("--shown-rows", type=int, default=1000, help="the most rows of a report on the console")
     subjects = parser.add_subparsers(required=True, metavar="subject")
-    for name, module in SUBJECTS.items():
+    for name, module in modules.items():
         subject = subjects.add_parser(name, help=module.__doc__, description=module.__doc__)
         jobs = subject.add_subparsers(required=True, metavar="job")
         for job in module.JOBS:
@@ -72,17 +72,17 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(option, type=convert, default=parameter.default, choices=choices, help=shown)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Mapping[str, ModuleType] = SUBJECTS) -> None:
     """Run the job that the arguments name."""
-    parser = build_parser()
+    parser = build_parser(modules)
     arguments = vars(parser.parse_args(argv))
-    job = arguments.pop("job")
+    job, shown_rows = arguments.pop("job"), arguments.pop("shown_rows")
     spark = build_session(f"{job.__module__}.{job.__name__}")
     if {"source", "output"} <= arguments.keys() and overlap(spark, arguments["source"], arguments["output"]):
         parser.error("the output would replace the source or be read as part of it; choose another path")
     result = job(spark, **arguments)
     for report in result if isinstance(result, tuple) else (result,):
         if isinstance(report, DataFrame):
-            report.show(_SHOWN_ROWS, truncate=False)
+            report.show(shown_rows, truncate=False)
         elif report is not None:
             print(report)

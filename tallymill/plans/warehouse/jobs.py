@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.access_logs.loading import log_table
+from tallymill.plans.colours.spaces import register_functions
 from tallymill.plans.comments.stores import latest_comments_table, running_totals_table
 from tallymill.plans.points.streams import messages_table
 from tallymill.plans.warehouse.views import register_views
@@ -27,13 +28,25 @@ def _keyed_table(spark: SparkSession, kind: str, table: str) -> KeyedTable:
     return stored
 
 
-def sql(spark: SparkSession, tables: str, statement: str, output: str = "", form: str = "csv") -> DataFrame | None:
-    """Run Spark SQL over the tables of a folder and their typed views, and report the result or write it."""
+def sql(
+    spark: SparkSession, tables: str, statement: str, keyed: str = "", output: str = "", form: str = "csv"
+) -> DataFrame | None:
+    """Run Spark SQL over a folder's tables, their typed views and keyed tables given as 'name=kind:table,...'."""
     register_views(spark, tables)
+    register_functions(spark)
+    for entry in filter(None, keyed.split(",")):
+        name, _, stored = entry.partition("=")
+        kind, _, table = stored.partition(":")
+        _keyed_table(spark, kind, table).read().createOrReplaceTempView(name)
     result = spark.sql(statement)
     return sinks.write_as(result, output, form) if output else result
 
 
+def folders(spark: SparkSession, kind: str, table: str) -> str:
+    """List the Parquet folders of a keyed table, for other tools to read in place. Compact a comments table first."""
+    return "\n".join(_keyed_table(spark, kind, table).folders())
+
+
 def export(spark: SparkSession, kind: str, table: str, output: str, form: str = "parquet") -> None:
     """Write the current rows of a keyed table of comments, totals, observations, logs or messages."""
     sinks.write_as(_keyed_table(spark, kind, table).read(), output, form)
@@ -46,4 +59,4 @@ def compact(spark: SparkSession, kind: str, table: str) -> str:
     return "\n".join(stored.obsolete_folders())
 
 
-JOBS = (sql, export, compact)
+JOBS = (sql, folders, export, compact)

@@ -38,12 +38,23 @@ def test_only_the_tables_that_a_folder_has_become_views(spark, run, tables, tmp_
     assert output_lines(tmp_path / "out") == ["1,2,2"]
 
 
+def test_sql_reads_keyed_tables_and_converts_colours(spark, run, tables, tmp_path):
+    for score in (1, 2):
+        line = f'{{"subreddit": "a", "score": {score}, "id": "x", "retrieved_on": {score}}}'
+        run("comments", "merge-latest", write_files(tmp_path / f"in{score}", in_file("a.json", line)), tmp_path / "t")
+    statement = "SELECT id, score, rgb_to_hsv(0, 255, 0), round(rgb_to_lab(255, 0, 0)[0], 2) FROM latest"
+    result = jobs.sql(spark, tables(), statement, keyed=f"latest=comments:{tmp_path}/t")
+    assert_rows(result, [("x", 2, [1 / 3, 1.0, 1.0], 53.24)])
+
+
 def test_compacting_lists_the_replaced_folders_and_changes_no_row(run, tmp_path):
     for month in (1, 2):
         lines = in_file(f"comments-2021-0{month}-000.json", '{"subreddit": "a", "score": 3}')
         run("comments", "update-averages", write_files(tmp_path / "in", lines), tmp_path / "table")
-    assert len(run("warehouse", "compact", "totals", tmp_path / "table").split()) == 2
+    assert len(run("warehouse", "compact", "totals", tmp_path / "table").split()) == 4
+    assert len(run("warehouse", "folders", "totals", tmp_path / "table").split()) == 2
     run("warehouse", "export", "totals", tmp_path / "table", tmp_path / "out", "--form", "csv")
-    assert sorted(output_lines(tmp_path / "out")) == ["2021-01,a,1,3", "2021-02,a,2,6"]
+    expected = [f"2021-0{month},{name},comments-2021-0{month}-000.json,1,3" for month in (1, 2) for name in ("", "a")]
+    assert sorted(output_lines(tmp_path / "out")) == expected
     with pytest.raises(ValueError, match="is not a table of"):
         run("warehouse", "compact", "logs", tmp_path / "table")
