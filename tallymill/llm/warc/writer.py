@@ -4,12 +4,13 @@ import datetime
 import gzip
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tallymill.llm.batches import text_slices
 from tallymill.llm.frames import utf8
 from tallymill.llm.warc.records import HEAD_END, PAGE_ID, REFERS_TO_PAGE_ID, digest, format_head, locate
 from tallymill.operators.joins import lookup_join
-from tallymill.operators.staging import stage
+from tallymill.operators.staging import stage, store
 from tallymill.sources import filesystem
 
 # The standard's name for a revisit of an equal payload.
@@ -35,7 +36,8 @@ def write_archives(
     the smallest id are all responses, and null ids come last. Null html is empty, a null URL is `about:blank`, and
     what may not stand in a URL is percent-encoded. Other columns are ignored, and no pages give no files.
 
-    Each task writes one file and gives it its name when it is complete, so a task that is run again replaces its own.
+    Each attempt at a task writes a hidden file. Only those of the attempts that Spark accepted are then given their
+    names, so one that was lost, or that ran twice side by side, adds no records and takes none away.
     """
     spark = pages.sparkSession
     if filesystem.entries(spark, folder):
@@ -51,8 +53,9 @@ def write_archives(
 
     filesystem.touch(spark, f"{folder}/_STARTED")
     date = (captured_at or datetime.datetime.now()).astimezone(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    written = records.mapInArrow(partial(_write_file, filesystem.qualified(spark, folder), date), "n bigint")
-    n_records = written.agg(F.sum("n")).first()[0] or 0
+    location = filesystem.qualified(spark, folder)
+    accepted = store(records.mapInArrow(partial(_write_file, location, date), "name string, n bigint"))
+    n_records = accepted.mapInArrow(partial(_reveal_files, location), "n bigint").agg(F.sum("n")).first()[0] or 0
     filesystem.touch(spark, f"{folder}/_SUCCESS")
     return n_records
 
@@ -97,11 +100,19 @@ def _write_file(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> It
     if (first := next(batches, None)) is None:
         return
     system, root = locate(folder)
-    attempt, n_records = f"{root}/_attempt-{uuid.uuid4().hex}", 0
-    with system.open_output_stream(attempt, compression=None) as file:
+    name, n_records = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}", 0
+    with system.open_output_stream(f"{root}/_{name}", compression=None) as file:
         for batch in chain([first], batches):
             for part in text_slices(batch["payload"]):
                 file.write(b"".join(_member(page, date) for page in batch[part].to_pylist()))
             n_records += len(batch)
-    system.move(attempt, f"{root}/part-{TaskContext.get().partitionId():05d}.warc.gz")
-    yield pa.record_batch({"n": [n_records]})
+    yield pa.record_batch({"name": [name], "n": [n_records]})
+
+
+def _reveal_files(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = locate(folder)
+    for batch in batches:
+        for name in batch["name"].to_pylist():
+            if system.get_file_info(f"{root}/{name}.warc.gz").type == FileType.NotFound:
+                system.move(f"{root}/_{name}", f"{root}/{name}.warc.gz")
+        yield batch.select(["n"])
