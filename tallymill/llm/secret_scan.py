@@ -19,21 +19,26 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "random")
 
-# A whole run of 20 or more key characters with a digit or a capital after the first. Shorter ones defeat the tests.
-_CANDIDATE = r"(?<![\w+/-])(?=[\w+/-]{20})(?=.[a-z+/_-]*+[A-Z0-9])[\w+/-]++"
+# Whole runs of 20 or more characters, as the tests need, that are no plain word: letters and digits alone, and with the
+# symbols of base 64 among them. The first kind finds a key that is only one step of a path or of a longer name.
+_CANDIDATES = (
+    r"(?<!\p{Alnum})(?=\p{Alnum}{20})(?=.[a-z]*+[A-Z0-9])\p{Alnum}++",
+    r"(?<![\w+/-])(?=[\w+/-]{20})(?=.[a-z+/_-]*+[A-Z0-9])\p{Alnum}*+[\w+/-]++",
+)
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each, in code points from 0 with the end excluded.
 
     Every match of `PATTERNS` is one, even where kinds overlap. The kind `random` is added for tokens that the tests in
-    `randomness` single out at the given rate over the whole corpus, unless a pattern already covers all of the token.
+    `randomness` single out at the given rate over the whole corpus, unless another span covers all of the token.
 
     Spans are in order of their start, and ties in the order of `KINDS`. Null and empty texts have none, texts of any
     length are scanned whole, and repeated rows get the same spans and each count as a test.
     """
     text = text_of()
-    tokens = docs.select(F.explode_outer(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0)).alias("token")).dropna()
+    candidates = F.concat(*(F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in _CANDIDATES))
+    tokens = docs.select(F.explode_outer(candidates).alias("token")).dropna()
     tested = tokens.select(F.length("token").alias("length"), battery(F.col("token"))["p_value"].alias("p_value"))
     levels = discovery_levels(tested, false_discovery_rate)
 
@@ -41,7 +46,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
         return is_discovery(match["end"] - match["start"], battery(match["value"])["p_value"], levels)
 
     found = [_long_matches(text, *pattern) for pattern in PATTERNS.values()]
-    found.append(F.filter(located_matches(text, _CANDIDATE), is_random))
+    found.append(F.filter(F.concat(*(located_matches(text, pattern) for pattern in _CANDIDATES)), is_random))
     ordered = F.sort_array(F.concat(*(_ranked(matches, rank) for rank, matches in enumerate(found))))
     return add_fields(docs, F.struct(F.transform(let(ordered, _without_covered_tokens), _named).alias("secrets")))
 
@@ -59,7 +64,8 @@ def _long_matches(text: Column, pattern: str, group: int, shortest: int) -> Colu
 
 def _ranked(matches: Column, rank: int) -> Column:
     def sortable(match: Column) -> Column:
-        return F.struct(match["start"].alias("start"), F.lit(rank).alias("rank"), match["end"].alias("end"))
+        start, end = match["start"], match["end"]
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), (-end).alias("longer_first"), end.alias("end"))
 
     return F.transform(matches, sortable)
 

@@ -74,6 +74,13 @@ def test_a_random_token_is_only_added_where_it_reaches_beyond_the_patterns(spark
     assert spans == [("assign", 6, 66), ("random", 67, 127)]
 
 
+def test_a_key_is_found_within_a_path_and_whole_if_it_has_slashes_itself(spark):
+    first, second = _keys("base62", 40, 2)
+    texts = {f"com/my-files/{first}/edit": (13, 53), f"{first}/{second}": (0, 81)}
+    found = _spans(find_secrets(documents(spark, enumerate(texts))))
+    assert dict(found) == {text: [("random", *span)] for text, span in texts.items()}
+
+
 @pytest.mark.parametrize("encoding", ["hex", "base62"])
 def test_on_random_tokens_each_test_follows_its_law(spark, encoding):
     tokens = frame(spark, [(key,) for key in _keys(encoding, 64, 1000)], "token string")
