@@ -6,19 +6,21 @@ allows for the length of its text: one insult in a tweet counts for more than on
 book is not averaged away.
 """
 
+import json
 import math
 import re
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from itertools import repeat
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import batched
 from tallymill.llm.frames import add_fields, utf8
 from tallymill.llm.segments import maximal_segments
+from tallymill.sources import filesystem
 
 SIGNIFICANCE = 0.01
 STEM_LENGTHS = range(3, 9)
@@ -86,6 +88,18 @@ class ToxicityModel:
     intercept: float = -6.0
     slope: float = 3.0
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read what `save` wrote."""
+        saved = json.loads(filesystem.read_text(spark, path))
+        return cls(Lexicon(**saved.pop("lexicon")), **saved)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file, in which people can look over the marked words."""
+        if filesystem.exists(spark, path):
+            raise FileExistsError(f"{path} exists; choose another path.")
+        filesystem.write_text(spark, path, json.dumps(asdict(self), ensure_ascii=False, indent=1, sort_keys=True))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `toxicity` from 0 to 1, `n_words`, and the significant `passages`.
 

@@ -5,10 +5,10 @@ import random
 
 import pytest
 
-from tallymill.llm import queries
+from tallymill.llm import queries, sql
 from tallymill.llm.passages import Anchoring, remove_repeated_passages
 from tests.llm.corpus import assert_clashes_survive, documents, odd_documents, prose, sample_rows, with_clashes, words
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, sql_rows
 
 
 def _expected(rows, window=50):
@@ -45,6 +45,7 @@ def test_the_sample_documents_lose_exactly_their_repeated_windows(spark, sample_
     expected = _expected(sample_rows(sample_dir, "documents", "doc_id", "text"))
     digests = [(*counts, hashlib.sha256(kept).hexdigest()) for *counts, kept in expected]
     assert_rows(queries.repeated_passages(spark, sample_dir), digests)
+    assert_rows(sql_rows(sample_dir, sql.WORDS_LOST_TO_EARLIER_DOCUMENTS), digests)
 
 
 def test_fifty_words_go_at_every_alignment_and_forty_nine_stay(spark, either_size):
