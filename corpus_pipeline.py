@@ -15,7 +15,7 @@ from tallymill.llm import near_duplicates, packing, passages, secret_scan, toxic
 from tallymill.llm.bpe.vocabulary import Vocabulary
 from tallymill.llm.queries import SEPARATOR_ID, TOXIC_FROM, training_labels
 from tallymill.operators.staging import store
-from tallymill.sources.tables import table_path
+from tallymill.sources.tables import read_table, table_path
 
 
 def _revised(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -33,8 +33,8 @@ def _recounted(docs: DataFrame, is_changed: Column) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop all that are more likely toxic than not."""
-    model = toxicity_training.train(docs, training_labels(spark, sf_dir))
+    """Learn from the folder's labelled documents, and drop those of `docs` that are more likely toxic than not."""
+    model = toxicity_training.train(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return _revised(docs, lambda rows: model.score(rows).where(F.col("toxicity") < TOXIC_FROM))
 
 
