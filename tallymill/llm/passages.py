@@ -16,8 +16,9 @@ from functools import partial
 from itertools import combinations, count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
@@ -28,7 +29,7 @@ from tallymill.operators.staging import stage
 
 # Six residues cover this period, so a fifth of the positions are anchors. Longer periods save little more.
 _LONGEST_PERIOD = 31
-_ANCHOR_SCHEMA = "anchor bigint, doc_id bigint, position int, weight int"
+_ANCHOR_SCHEMA = "anchor bigint, doc_id bigint, position int, is_repeat boolean, recurs boolean"
 _WINDOW_SCHEMA = "high bigint, low bigint, doc_id bigint, text_hash bigint, position int, is_repeat boolean"
 
 
@@ -78,7 +79,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
     anchoring = Anchoring.for_windows_of(window_words)
     texts = docs.select(doc_id(), text_hash(), utf8().alias("text")).where(F.col("doc_id").isNotNull())
 
-    anchors = _shared_anchors(texts.drop("text_hash"), anchoring)
+    anchors = _shared_anchors(texts, anchoring)
     starts = stage(_merged_spans(anchors, F.col("doc_id"), 1 - anchoring.period, 1).toDF("doc_id", "starts"))
     repeats = _repeated_windows(lookup_join(texts, starts, ["doc_id"]), window_words)
     removed = stage(_merged_spans(repeats, F.struct("doc_id", "text_hash"), 0, window_words))
@@ -93,24 +94,28 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
 
 
 def _shared_anchors(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """The occurrences of anchors that have more than one.
+    """The occurrences of anchors that several documents have.
 
-    Only the first occurrence in a batch travels to the anchor's task, with the weight of them all. The others are
-    known to be shared, weigh nothing and are spread by document, so a common passage makes no hot key.
+    Within a step of a few megabytes, only the first document's occurrences travel to the anchor's task, and tell if it
+    recurs. The others are known repeats and are spread by document, so a common passage makes no hot key.
     """
     anchors = texts.mapInArrow(partial(_hash_anchors, anchoring), _ANCHOR_SCHEMA)
-    meeting = Window.partitionBy("anchor", F.when(F.col("weight") == 0, F.col("doc_id")))
-    return anchors.withColumn("total", F.sum("weight").over(meeting)).where(F.col("total") != 1)
+    meeting = _meeting("anchor")
+    has_company = F.max("recurs").over(meeting) | (F.min("doc_id").over(meeting) < F.max("doc_id").over(meeting))
+    return anchors.withColumn("has_company", has_company).where(F.col("is_repeat") | F.col("has_company"))
 
 
 def _repeated_windows(texts: DataFrame, window_words: int) -> DataFrame:
-    """The extended windows that an earlier document has. Those settled within their batch are spread as above."""
+    """The extended windows that an earlier document has. Those settled within their step are spread as above."""
     windows = texts.mapInArrow(partial(_extend_anchors, window_words), _WINDOW_SCHEMA)
-    meeting = Window.partitionBy("high", "low", F.when(F.col("is_repeat"), F.col("doc_id")))
-    dated = windows.withColumn("first_id", F.min("doc_id").over(meeting))
+    dated = windows.withColumn("first_id", F.min("doc_id").over(_meeting("high", "low")))
     return dated.where(F.col("is_repeat") | (F.col("doc_id") > F.col("first_id")))
 
 
+def _meeting(*hashes: str) -> WindowSpec:
+    return Window.partitionBy(*hashes, F.when(F.col("is_repeat"), F.col("doc_id")))
+
+
 def _merged_spans(rows: DataFrame, key: Column, start_shift: int, end_shift: int) -> DataFrame:
     """Per `key`, as `value`, the union of the spans around each `position`. A key has no more of them than words."""
     gathered = rows.groupBy(key.alias("key")).agg(F.sort_array(F.collect_set("position")).alias("positions"))
@@ -135,7 +140,10 @@ def _passages(words: list[bytes], starts: np.ndarray, length: int) -> Iterator[b
 
 
 def _steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+    """Texts a few megabytes at a time. Repeated rows share their result, so one of them is enough."""
+    for batch in batches:
+        distinct = batch.filter(~batch.select(["doc_id", "text_hash"]).to_pandas().duplicated().to_numpy())
+        yield from (distinct[part] for part in text_slices(distinct["text"]))
 
 
 def _hash_anchors(anchoring: Anchoring, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,11 +153,10 @@ def _hash_anchors(anchoring: Anchoring, batches: Iterable[pa.RecordBatch]) -> It
             positions.append(anchoring.positions(len(words)))
             digests.append(b"".join(map(xxh3_64_digest, _passages(words, positions[-1], anchoring.anchor_words))))
         anchors = np.frombuffer(b"".join(digests), np.int64)
-        _, firsts, counts = np.unique(anchors, return_index=True, return_counts=True)
-        weights = np.zeros(len(anchors), np.int32)
-        weights[firsts] = counts
-        ids, starts = np.repeat(docs["doc_id"].to_numpy(), list(map(len, positions))), np.concatenate(positions)
-        yield pa.record_batch({"anchor": anchors, "doc_id": ids, "position": starts, "weight": weights})
+        ids = np.repeat(docs["doc_id"].to_numpy(), list(map(len, positions)))
+        first_ids, last_ids = (_id_per_hash(extreme, ids, anchors) for extreme in ("min", "max"))
+        others = {"is_repeat": ids > first_ids, "recurs": ids < last_ids}
+        yield pa.record_batch({"anchor": anchors, "doc_id": ids, "position": np.concatenate(positions), **others})
 
 
 def _extend_anchors(window_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,17 +168,13 @@ def _extend_anchors(window_words: int, batches: Iterable[pa.RecordBatch]) -> Ite
             digests.append(b"".join(map(xxh3_128_digest, _passages(words, positions[-1], window_words))))
         high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
         owners = {name: np.repeat(docs[name].to_numpy(), list(map(len, positions))) for name in ("doc_id", "text_hash")}
-        places = {"position": np.concatenate(positions), "is_repeat": _has_earlier(high, low, owners["doc_id"])}
-        yield pa.record_batch({"high": high, "low": low, **owners, **places})
+        is_repeat = owners["doc_id"] > _id_per_hash("min", owners["doc_id"], high, low)
+        starts = np.concatenate(positions)
+        yield pa.record_batch({"high": high, "low": low, **owners, "position": starts, "is_repeat": is_repeat})
 
 
-def _has_earlier(high: np.ndarray, low: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """True only where the same hash is also there with a smaller id."""
-    by_id = np.argsort(ids, kind="stable")
-    _, firsts, groups = np.unique(high[by_id], return_index=True, return_inverse=True)
-    first = np.empty_like(by_id)
-    first[by_id] = by_id[firsts][groups]
-    return (low[first] == low) & (ids[first] < ids)
+def _id_per_hash(extreme: str, ids: np.ndarray, *hashes: np.ndarray) -> np.ndarray:
+    return pd.Series(ids).groupby([pd.Series(values) for values in hashes], sort=False).transform(extreme).to_numpy()
 
 
 def _cut(text: bytes, starts: list[int], ends: list[int]) -> tuple[int, int, bytes | None]:
