@@ -32,6 +32,7 @@ _RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 _FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
 _NUMBERS_PER_SHARD = 2**22
 _QUERIES_PER_TASK = 2048
+_SAMPLES_PER_CELL = 100
 _TILE = ["cell", "slice", "block"]
 
 
@@ -50,8 +51,8 @@ class VectorIndex:
     ) -> "VectorIndex | None":
         """Index every usable `embedding` by `vec_id`; None if there is none.
 
-        Only the borders of the cells come from `sample_rows` vectors, picked by a hash. So there are no more cells
-        than that, and one that turns out too full, as that of a much repeated vector does, is cut into slices.
+        Only the borders of the cells come from a sample, picked by a hash: a hundred vectors per cell, and at most
+        `sample_rows`. A cell that turns out too full, as that of a much repeated vector does, is cut into slices.
         """
         usable = store(_usable(rows))
         norm = F.aggregate("vector", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
@@ -65,7 +66,7 @@ class VectorIndex:
         shard_rows = max(1, _NUMBERS_PER_SHARD // (dimension + n_axes))
         n_cells = max(settings.cores(rows.sparkSession), math.ceil(n_vectors / shard_rows))
         projected = usable.mapInArrow(partial(_project, projection), "vec_id bigint, vector array<double>")
-        sample = projected.orderBy(F.xxhash64("vec_id")).limit(sample_rows).collect()
+        sample = projected.orderBy(F.xxhash64("vec_id")).limit(min(sample_rows, _SAMPLES_PER_CELL * n_cells)).collect()
         top = KdTree(np.array([row.vector for row in sample]), (n_cells - 1).bit_length())
 
         def cell_of(vectors: pa.Array) -> pa.Array:
