@@ -46,7 +46,7 @@ def odd_documents():
         (7, prose("other", 70)),
         (None, prose("nameless", 60)),
         (None, None),
-        (-(2**63), "Zwölf 😀 中文 \0 words"),
+        (-(2**63), "Zwölf 😀 中文\u00a0\0 words"),
         (2**63 - 1, "One"),
     ]
 

@@ -15,7 +15,7 @@ from tallymill.llm.bpe.vocabulary import Vocabulary
 from tests.llm.corpus import assert_clashes_survive, documents, odd_documents, sample_rows, with_clashes
 from tests.support import assert_rows, frame, physical_plan
 
-AWKWARD = [*" \n\t'al1é 　\x85\x1c😀中!\0²", "  ", "'s", "'ll", "re", "aaaa", "...", "<|", "<|endoftext|>"]
+AWKWARD = [*" \n\t'al1é\u00a0\u3000\x85\x1c😀中!\0²", "  ", "'s", "'ll", "re", "aaaa", "...", "<|", "<|endoftext|>"]
 
 
 def _packed(ids):
@@ -77,7 +77,7 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, tokenizer):
 def test_bytes_that_are_no_utf8_become_the_replacement_character(spark, vocabulary):
     # The text is corrupted on purpose.
     docs = spark.sql("SELECT cast(X'61FF62' AS string) AS text")
-    assert coding.round_trip(docs, vocabulary).select("decoded").first().decoded == "a�b"
+    assert coding.round_trip(docs, vocabulary).select("decoded").first().decoded == "a\ufffdb"
 
 
 def test_a_filter_on_the_result_does_not_encode_twice(spark, vocabulary):

@@ -59,7 +59,7 @@ def test_a_saved_toxicity_model_is_the_trained_one_and_is_not_overwritten(spark,
         ("scan-licenses", "true", queries.license_labels, "labels <> ''"),
     ],
 )
-def test_a_job_acts_on_the_documents_that_its_query_reports(spark, tables_dir, tmp_path, job, affected, query, reported):
+def test_a_job_acts_on_what_its_query_reports(spark, tables_dir, tmp_path, job, affected, query, reported):
     _run(job, f"{tables_dir}/documents.parquet", tmp_path / "out")
     expected = query(spark, tables_dir).where(reported).select("doc_id").collect()
     assert expected

@@ -19,8 +19,8 @@ def _words(text):
 
 def _mentions(text):
     found = _words(text)
-    tails = (" ".join([*found[place : place + 4], ""]) for place in range(len(found)))
-    return [(at, label) for at, tail in enumerate(tails) for phrase, label in PHRASES.items() if tail.startswith(f"{phrase} ")]
+    wanted = [(phrase.split(), label) for phrase, label in PHRASES.items()]
+    return [(at, label) for at in range(len(found)) for words, label in wanted if found[at : at + len(words)] == words]
 
 
 def test_the_sample_documents_keep_their_named_licenses_and_gain_quoted_ones(spark, sample_dir):
@@ -62,7 +62,8 @@ def test_a_rewrapped_and_reworded_notice_is_found_at_every_offset(spark):
 def test_a_notice_is_not_labelled_with_its_close_relatives(spark):
     labels = ["gpl", "lgpl", "agpl"]
     result = scan_licenses(documents(spark, [(n, TEMPLATES[label][-1]) for n, label in enumerate(labels)]))
-    assert_rows(result.selectExpr("doc_id", "labels", "size(matches) > 1"), [(n, [x], True) for n, x in enumerate(labels)])
+    expected = [(n, [label], True) for n, label in enumerate(labels)]
+    assert_rows(result.selectExpr("doc_id", "labels", "size(matches) > 1"), expected)
 
 
 def test_odd_rows_are_all_scanned(spark, either_size):

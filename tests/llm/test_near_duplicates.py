@@ -35,7 +35,8 @@ def _groups(nodes, links):
 def _classes(rows, distance=3):
     prints = [_fingerprint(text) for _, text in rows]
     places = range(len(rows))
-    groups = _groups(places, [(a, b) for a, b in combinations(places, 2) if (prints[a] ^ prints[b]).bit_count() <= distance])
+    links = [(a, b) for a, b in combinations(places, 2) if (prints[a] ^ prints[b]).bit_count() <= distance]
+    groups = _groups(places, links)
     names = [min({rows[member][0] for member in groups[place]} - {None}, default=None) for place in places]
     return [(rows[place][0], prints[place], names[place], len(groups[place])) for place in places]
 

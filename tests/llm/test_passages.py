@@ -82,8 +82,9 @@ def test_odd_rows_have_their_stated_results(spark):
 
 def test_kept_words_keep_their_white_space(spark):
     rows = [(1, " a b\nc "), (2, "\tx\n\ny  a  b c\tz\n"), (3, "w\na b c\n"), (4, None)]
-    result = remove_repeated_passages(documents(spark, rows), 3).select("doc_id", "text", "removed.start", "removed.end")
-    assert_rows(result, [(1, " a b\nc ", [], []), (2, "\tx\n\ny  z\n", [2], [5]), (3, "w", [1], [4]), (4, None, [], [])])
+    result = remove_repeated_passages(documents(spark, rows), 3)
+    expected = [(1, " a b\nc ", [], []), (2, "\tx\n\ny  z\n", [2], [5]), (3, "w", [1], [4]), (4, None, [], [])]
+    assert_rows(result.select("doc_id", "text", "removed.start", "removed.end"), expected)
 
 
 def test_no_documents_give_no_rows(spark):

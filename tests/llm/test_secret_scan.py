@@ -14,11 +14,15 @@ from tests.llm.corpus import assert_clashes_survive, documents, odd_documents, s
 from tests.support import assert_rows, frame, physical_plan, rows_of
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
-KNOWN = {"assign": (ASSIGN, 2, 12), "access": (re.compile("AKIA[A-Z0-9]+"), 0, 18), "hex": (re.compile("[0-9a-f]+"), 0, 16)}
+KNOWN = {
+    "assign": (ASSIGN, 2, 12),
+    "access": (re.compile("AKIA[A-Z0-9]+"), 0, 18),
+    "hex": (re.compile("[0-9a-f]+"), 0, 16),
+}
 ORDINARY = (
-    "AbstractSingletonProxyFactoryBean getElementsByTagNameNS2 MAXIMUM_NUMBER_OF_CONNECTIONS annual-report-2021-final-v2 "
-    "com/articles/2020/07/how-to-bake INTERNATIONALIZATIONS AAAAAAAAAAAAAAAAAAAAAAAAZ9 xY7xY7xY7xY7xY7xY7xY7xY7xY7xY7 "
-    "ABCDEFGHIJKLMNOPQRSTUVWXYZghijklmnopqrstuvwxyz0123456789 MultilayerPerceptronClassificationModel"
+    "AbstractSingletonProxyFactoryBean getElementsByTagNameNS2 MAXIMUM_NUMBER_OF_CONNECTIONS INTERNATIONALIZATIONS "
+    "annual-report-2021-final-v2 com/articles/2020/07/how-to-bake MultilayerPerceptronClassificationModel "
+    "AAAAAAAAAAAAAAAAAAAAAAAAZ9 xY7xY7xY7xY7xY7xY7xY7xY7xY7xY7 ABCDEFGHIJKLMNOPQRSTUVWXYZghijklmnopqrstuvwxyz0123456789"
 )
 
 
@@ -33,7 +37,8 @@ def _known_spans(text):
 
 
 def _spans(result):
-    return [(text, [tuple(span.values()) for span in spans]) for text, spans in rows_of(result.select("text", "secrets"))]
+    rows = rows_of(result.select("text", "secrets"))
+    return [(text, [tuple(span.values()) for span in spans]) for text, spans in rows]
 
 
 def _keys(encoding, length, n):
@@ -106,7 +111,7 @@ def test_each_band_of_lengths_gets_its_own_step_up_cut(spark):
 def test_redaction_masks_each_stretch_once_and_nothing_else(spark):
     digits = "0123456789abcdef"
     changes = {
-        f"😀 token = 'x{digits}y' ﻿é {digits}﻿": "😀 token = '#' ﻿é #﻿",
+        f"😀 token = 'x{digits}y' \ufeffé {digits}\ufeff": "😀 token = '#' \ufeffé #\ufeff",
         f"{digits}AKIA{'Z' * 14}": "#",
         f"é {digits}" * 20_000: "é #" * 20_000,
     }
