@@ -23,9 +23,10 @@ ID_TYPE = np.dtype("<u4")
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the `token_ids` of each whole `text`. Null and empty texts have none; every row is encoded on its own.
+    """Add the `token_ids` of each `text`, however long. Null and empty texts have none; repeated rows get the same.
 
-    Bytes that are no valid UTF-8 are read as U+FFFD. Where a pair overlaps itself, the leftmost is merged.
+    Bytes that are no valid UTF-8 are read as U+FFFD. Where a pair overlaps itself, the leftmost is merged. Other
+    columns are kept, except one with the result's name, and no documents give no rows.
     """
     token_ids = _in_steps(partial(encode_texts, vocabulary), "binary")(valid_utf8())
     return add_fields(docs, F.struct(token_ids.alias("token_ids")))

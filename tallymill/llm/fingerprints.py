@@ -23,6 +23,7 @@ def add_fingerprints(docs: DataFrame, texts: Mapping[str, str] | None = None, te
 
     A fingerprint depends on its whole text and on nothing else: repeated rows get equal ones, and those of separate
     runs can be compared. A tied vote gives a zero bit, so null, empty and blank texts have the fingerprint 0.
+    Other columns are kept, except one with a result's name, and no documents give no rows.
     """
     fingerprint = batched(partial(_weighted_simhash, term_words), "bigint")
     texts = texts or {"fingerprint": "text"}

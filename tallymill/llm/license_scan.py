@@ -49,8 +49,9 @@ def scan_licenses(
     - `labels`: those of the mentions and best matches, distinct and sorted.
     - `score`: the highest containment, where a phrase is contained whole; 0 if nothing was found.
 
-    Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case. A null text is empty. Repeated
-    rows and rows without an id are scanned like any other, other columns are ignored, and no documents give no rows.
+    Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case. A null text is empty, and a long
+    one is scanned to its end. Repeated rows and rows without an id are scanned like any other, other columns are
+    ignored, and no documents give no rows.
     """
     labelled = [(label, _words(text.encode())) for label, texts in templates.items() for text in texts]
     if not 0 < threshold <= 1 or min((len(words) for _, words in labelled), default=0) < 2:

@@ -35,7 +35,8 @@ def duplicate_classes(
     Documents are linked if their fingerprints differ in at most `max_distance` bits. A component holds all that
     links reach, and is named by its smallest id. Null, empty and blank texts have the fingerprint 0 and are linked
     like any other; a tied vote gives a zero bit. Repeated rows are all returned and counted. A row without an id is
-    linked too, but never names a component. Other columns are ignored, and no documents give no rows.
+    linked too, but never names a component. Every shingle of a text votes, however long it is. Other columns are
+    ignored, and no documents give no rows.
     """
     members = _members(docs, shingle_words, max_distance, run_rows)
     return members.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"), "component_size")

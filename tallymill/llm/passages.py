@@ -74,7 +74,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
     `start` and `end`, from 0 and with the end excluded. The white space around kept words stays as it was.
 
     A text that loses nothing is returned as it is, null included. Repeats within a document stay, and so do those
-    between rows of the same id. A row without an id neither loses words nor makes others lose any.
+    between rows of the same id. A row without an id neither loses words nor makes others lose any. Texts of any length
+    are judged whole. Other columns are kept, except those with a result's name, and no documents give no rows.
     """
     anchoring = Anchoring.for_windows_of(window_words)
     texts = docs.select(doc_id(), text_hash(), utf8().alias("text")).where(F.col("doc_id").isNotNull())

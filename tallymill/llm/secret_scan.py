@@ -34,7 +34,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     `randomness` single out at the given rate over the whole corpus, unless another span covers all of the token.
 
     Spans are in order of their start, and ties in the order of `KINDS`. Null and empty texts have none, texts of any
-    length are scanned whole, and repeated rows get the same spans and each count as a test.
+    length are scanned whole, and repeated rows get the same spans and each count as a test. Other columns are kept,
+    except one with the result's name, and no documents give no rows.
     """
     text = text_of()
     candidates = F.concat(*(F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in _CANDIDATES))

@@ -105,7 +105,8 @@ class ToxicityModel:
 
         A passage has `start` and `end` in code points, its `log_odds` and its `p_value`. Only the whole `text` of a
         row enters its result, so repeated rows get the same. Null and empty texts have no passages and, like all
-        texts without a marked word, the lowest score.
+        texts without a marked word, the lowest score. Of two passages that tie, the shorter is reported. Other columns
+        are kept, except those with a result's name, and no documents give no rows.
         """
 
         def with_p_value(passage: Column) -> Column:

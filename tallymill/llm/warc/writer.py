@@ -34,7 +34,8 @@ def write_archives(
     Among pages with equal payloads of at least `min_revisit_bytes`, that of the smallest id is a response. The others
     are revisits that refer to it and keep only the HTTP header, which gives the payload's length. Rows that tie for
     the smallest id are all responses, and null ids come last. Null html is empty, a null URL is `about:blank`, and
-    what may not stand in a URL is percent-encoded. Other columns are ignored, and no pages give no files.
+    what may not stand in a URL is percent-encoded. No payload is cut short. Other columns are ignored, and no pages
+    give no files.
 
     Each attempt at a task writes a hidden file. Only those of the attempts that Spark accepted are then given their
     names, so one that was lost, or that ran twice side by side, adds no records and takes none away.
