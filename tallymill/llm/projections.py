@@ -40,23 +40,23 @@ class Projection:
     @classmethod
     def draw(cls, dimension: int, radius: float, n_axes: int, confidence: float, seed: int) -> "Projection":
         """Each true neighbour passes the stopping test with a probability of at least `confidence`."""
-        matrix = np.random.default_rng(seed).standard_normal((dimension + 1, n_axes))
+        matrix = np.random.default_rng(seed).standard_normal((dimension, n_axes))
         return cls(matrix, radius, chi_square_quantile(confidence, n_axes))
 
     @property
     def dimension(self) -> int:
         """The length of the vectors that can be projected."""
-        return len(self.matrix) - 1
+        return len(self.matrix)
 
     def of_vectors(self, vectors: np.ndarray) -> np.ndarray:
-        """The projected points of indexed vectors."""
+        """The projected points of indexed vectors. The height is an axis of its own, and not left to chance."""
         scaled = vectors / self.radius
         heights = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", scaled, scaled), 0))
-        return scaled @ self.matrix[:-1] + np.outer(heights, self.matrix[-1])
+        return np.column_stack([scaled @ self.matrix, heights * math.sqrt(self.quantile)])
 
     def of_query(self, query: np.ndarray) -> np.ndarray:
         """The projected point of a query, which lies on the sphere's equator."""
-        return query / math.hypot(*query.tolist()) @ self.matrix[:-1]
+        return np.append(query / math.hypot(*query.tolist()) @ self.matrix, 0)
 
     def reach(self, query: np.ndarray, score: float) -> float:
         """The squared projected distance beyond which a vector is unlikely to reach `score`."""
