@@ -31,7 +31,8 @@ from tallymill.sources.literals import empty_frame
 _RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 _FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
 _NUMBERS_PER_SHARD = 2**22
-_QUERIES_PER_TASK = 2048
+# Vectors are sent once per block of queries, so blocks are as large as leaves a task a few minutes of work.
+_NUMBERS_PER_BLOCK = 2**20
 _SAMPLES_PER_CELL = 100
 _TILE = ["cell", "slice", "block"]
 
@@ -100,7 +101,8 @@ class VectorIndex:
     def _probe(self, queries: DataFrame, k: int) -> DataFrame:
         """Search each query's `cells`. A task gets one slice of a cell and one block of the queries that visit it."""
         visits = queries.select("query_id", "vector", "floor", F.explode("cells").alias("cell"))
-        demand = visits.groupBy("cell").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("blocks"))
+        block_rows = max(1, _NUMBERS_PER_BLOCK // sum(self.projection.matrix.shape))
+        demand = visits.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
         grid = F.broadcast(store(demand.join(F.broadcast(self.cells), "cell")))
         vectors = self.vectors.join(grid, "cell").withColumn("block", _each_of("blocks"))
         vectors = vectors.withColumn("slice", _one_of("slices", "vec_id")).select(*_TILE, "vec_id", "vector")

@@ -22,13 +22,13 @@ def _packed(ids):
     return np.array(ids, "<u4").tobytes()
 
 
-def _reference(tokenizer, texts):
+def _library_ids(tokenizer, texts):
     return [found.ids for found in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
 
 
 def _assert_same_ids(vocabulary, tokenizer, texts):
     encoded = coding.encode_texts(vocabulary, pa.array(texts).cast(pa.binary())).to_pylist()
-    for text, got, wanted in zip(texts, encoded, _reference(tokenizer, texts), strict=True):
+    for text, got, wanted in zip(texts, encoded, _library_ids(tokenizer, texts), strict=True):
         assert got == _packed(wanted), repr(text[:80])
 
 
@@ -36,7 +36,7 @@ def test_the_sample_documents_get_the_ids_of_the_library(spark, sample_dir, toke
     numbers, texts = zip(*sample_rows(sample_dir, "documents", "doc_id", "text"))
     expected = [
         (number, len(ids), hashlib.sha256(_packed(ids)).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
-        for number, text, ids in zip(numbers, texts, _reference(tokenizer, texts))
+        for number, text, ids in zip(numbers, texts, _library_ids(tokenizer, texts))
     ]
     assert_rows(queries.token_round_trip(spark, sample_dir), expected)
 
@@ -61,7 +61,7 @@ def test_odd_rows_come_back_from_their_ids(spark, vocabulary, tokenizer):
     numbers, texts = zip(*odd_documents())
     docs = with_clashes(documents(spark, odd_documents()), "token_ids", "decoded")
     result = coding.decode(coding.encode(docs, vocabulary), vocabulary)
-    expected = zip(numbers, map(_packed, _reference(tokenizer, texts)), (text or "" for text in texts))
+    expected = zip(numbers, map(_packed, _library_ids(tokenizer, texts)), (text or "" for text in texts))
     assert_rows(result.select("doc_id", "token_ids", "decoded"), expected)
     assert_clashes_survive(result)
 
