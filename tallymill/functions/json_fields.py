@@ -1,48 +1,69 @@
 """Reading fields from JSON objects without losing sight of their JSON types or of how their numbers are written.
 
-Before a text is parsed, each of its strings is tagged with a leading `s` and each number becomes a string with a
-leading `n`. Every field is then read as text, which cannot fail, so whether a text is an object never depends on the
-fields that are asked for.
+Every field is read as text, which cannot fail, so whether a text is an object never depends on the fields that are
+asked for. The first character then tells the type. To make that so, a string that starts like another value gets a
+leading `~` before the text is parsed, and a number that the parser would rewrite becomes a string with a trailing one.
 
 Spark's parser stops after the first value and would accept `{...} junk`. A text is therefore parsed inside an envelope,
-which only closes properly if nothing follows the object. Its own names are untagged, so no text can forge them.
+which only closes properly if nothing follows the object. It closes with a lone `~`, which no tagged text can hold.
 """
 
-from collections.abc import Iterable
+import re
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallymill.functions.parsing import to_integer
+
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
     "maxStringLen": str(2**31 - 1),
 }
-# Spark's parser gives up at a thousand levels, those of the envelope included.
-_MOST_LEVELS = 990
+# Spark's parser gives up at a thousand digits, or levels with those of the envelope.
+_LIMIT = 990
 
-_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_IN_STRING = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _BLANK = r"[ \t\n\r]*+"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_ESCAPED_ASCII = r"\\u00[2-7]"
+_PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,18}+)(?![\d.eE])"
+_MISLEADING = r'[-\d\[{~\\]|true"|false"'
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _SCALAR = rf"{_BLANK}(?:{_STRING}|{_NUMBER}|true|false|null){_BLANK}"
 _MEMBER = rf"{_BLANK}{_STRING}{_BLANK}:{_SCALAR}"
 _INNERMOST = rf"(?:\[(?:{_SCALAR}(?:,{_SCALAR})*+|{_BLANK})\]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_BLANK})\}})"
 
 
-def parse_envelope(text: Column, names: Iterable[str]) -> Column:
-    """Parse the named top-level fields of `text`, for `only_object`. Other fields are skipped without being decoded."""
-    members = ", ".join(f"`s{name}`: string" for name in names)
-    wrapped = F.concat(F.lit('{"objects":['), _tagged(_within_reach(text)), F.lit(',{"closed":true}]}'))
-    schema = f"objects array<struct<{members}, closed: boolean>>, error string"
+def parse_envelope(text: Column, kinds: Mapping[str, str]) -> Column:
+    """Parse top-level fields of `text` for `only_object`; `kinds` says for each which of `READERS` it is meant for.
+
+    Other fields are skipped without being decoded.
+    """
+    members = ", ".join(f"`{name}`: string" for name in kinds)
+    prepared = F.when(_needs_tags(text, kinds), _tagged(_within_reach(text))).otherwise(text)
+    wrapped = F.concat(F.lit('{"objects":['), prepared, F.lit(',{"closed":"~"}]}'))
+    schema = f"objects array<struct<{members}, closed: string>>, error string"
     return F.from_json(F.when(~_has_foreign_escape(text), wrapped), schema, _OPTIONS)
 
 
+def _needs_tags(text: Column, kinds: Mapping[str, str]) -> Column:
+    """Tagging costs more than parsing, and a few quick looks show that it would change nothing for most texts."""
+    typed = (name for name, kind in kinds.items() if kind in ("string", "boolean"))
+    signs = [_ESCAPED_ASCII, *(f'"{re.escape(name)}"{_BLANK}:{_BLANK}"(?:{_MISLEADING})' for name in typed)]
+    rewritten = text.contains("-0") | text.rlike(rf"\d[.eE][-+\deE]++{_BLANK}[,\]}}]")
+    unusual = (F.octet_length(text) > _LIMIT) | text.contains("~") | (rewritten & ("text" in kinds.values()))
+    return reduce(or_, map(text.rlike, signs), unusual)
+
+
 def _tagged(text: Column) -> Column:
-    strings_tagged = F.regexp_replace(text, f'"({_IN_STRING}"?)', '"s$1')
-    next_number = rf'\G((?:[^"\d-]++|"{_IN_STRING}")*+)({_NUMBER})(?={_BLANK}[,\]}}])'
-    return F.regexp_replace(strings_tagged, next_number, '$1"n$2"')
+    untouched = rf'"(?!{_MISLEADING}){_IN_STRING}"|{_PLAIN_INTEGER}|"{_IN_STRING}"{_BLANK}:|[^"\d-]'
+    next_value = rf'\G((?:(?:{untouched})[^"\d-]*)*+)(?:({_NUMBER})(?={_BLANK}[,\]}}])|"({_IN_STRING})")'
+    return F.regexp_replace(text, next_value, '$1"$2~$3"')
 
 
 def _within_reach(text: Column) -> Column:
@@ -58,7 +79,7 @@ def _within_reach(text: Column) -> Column:
 
     brackets = F.split(F.regexp_replace(text, rf'"{_IN_STRING}"?|[^"\[\]{{}}]++', ""), "")
     depth = F.aggregate(brackets, F.lit([0, 0]), track)[1]
-    is_deep = (F.octet_length(text) > 2 * _MOST_LEVELS) & (depth > _MOST_LEVELS)
+    is_deep = (F.octet_length(text) > 2 * _LIMIT) & (depth > _LIMIT)
     return F.when(is_deep, F.aggregate(F.sequence(F.lit(2), depth), text, drop_level)).otherwise(text)
 
 
@@ -72,23 +93,34 @@ def _has_foreign_escape(text: Column) -> Column:
 def only_object(envelope: Column) -> Column:
     """The fields in a parsed envelope, or null unless the text was exactly one JSON object."""
     objects = envelope["objects"]
-    return F.when(F.get(objects, 1)["closed"] & envelope["error"].isNull(), F.get(objects, 0))
+    return F.when((F.get(objects, 1)["closed"] == "~") & envelope["error"].isNull(), F.get(objects, 0))
 
 
-def json_string(found: Column, name: str) -> Column:
-    """The content of an object's field if it is a JSON string."""
-    value = found[f"s{name}"]
-    return F.when(value.startswith("s"), F.substr(value, F.lit(2)))
+def json_string(value: Column) -> Column:
+    """The content of a field that is a JSON string."""
+    first = value.substr(1, 1)
+    is_other = first.isin(*"-0123456789[{") | value.isin("true", "false")
+    return F.when(first == "~", F.substr(value, F.lit(2))).when(~is_other, value)
 
 
-def json_boolean(found: Column, name: str) -> Column:
-    """The value of an object's field if it is JSON true or false."""
-    value = found[f"s{name}"]
+def json_boolean(value: Column) -> Column:
+    """The value of a field that is JSON true or false."""
     return F.when(value.isin("true", "false"), value == "true")
 
 
-def json_text(found: Column, name: str) -> Column:
-    """The content of an object's field if it is a string, else its compact JSON with numbers as they were written."""
-    value = found[f"s{name}"]
-    untagged = F.regexp_replace(value, f'"n([^"]*+)"|(")s({_IN_STRING}")', "$1$2$3")
-    return F.when(value.startswith("s") | value.startswith("n"), F.substr(value, F.lit(2))).otherwise(untagged)
+def json_integer(value: Column) -> Column:
+    """The value of a field that is a 64-bit integer, bare or quoted."""
+    return to_integer(F.when(value.startswith("~"), F.substr(value, F.lit(2))).otherwise(value))
+
+
+def json_text(value: Column) -> Column:
+    """The content of a field that is a string, else its compact JSON with numbers as they were written."""
+    inner_tags = rf'("{_IN_STRING}":)|"({_NUMBER})~"|(")~?({_IN_STRING}")'
+    return (
+        F.when(~value.contains("~"), value)
+        .when(value.startswith("[") | value.startswith("{"), F.regexp_replace(value, inner_tags, "$1$2$3$4"))
+        .otherwise(F.regexp_replace(value, rf"\A~|\A({_NUMBER})~\z", "$1"))
+    )
+
+
+READERS = {"string": json_string, "boolean": json_boolean, "bigint": json_integer, "text": json_text}

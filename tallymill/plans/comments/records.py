@@ -9,8 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.json_fields import json_boolean, json_string, json_text, only_object, parse_envelope
-from tallymill.functions.parsing import to_integer
+from tallymill.functions.json_fields import READERS, only_object, parse_envelope
 from tallymill.operators.columns import evaluate_once
 from tallymill.sources.quarantine import accepted
 
@@ -39,21 +38,12 @@ COMMENT_FIELDS = {
     "ups": "bigint",
 }
 
-# How each kind of field becomes a column. A "string" has to be a JSON string, while "text" takes any other value as
-# compact JSON.
-_READERS = {
-    "string": json_string,
-    "boolean": json_boolean,
-    "bigint": lambda found, name: to_integer(json_text(found, name)),
-    "text": json_text,
-}
-
 
 def _read_fields(lines: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
     """Each line with the named fields, null where missing or unfit, and whether it `is_object` at all."""
     envelopes = evaluate_once(lines, "envelope", parse_envelope(F.col("line"), kinds))
     objects, found = envelopes.withColumn("object", only_object(F.col("envelope"))), F.col("object")
-    fields = F.struct(*(_READERS[kind](found, name).alias(name) for name, kind in kinds.items()))
+    fields = F.struct(*(READERS[kind](found[name]).alias(name) for name, kind in kinds.items()))
     typed = evaluate_once(objects, "fields", fields)
     return typed.select("file_name", "line", found.isNotNull().alias("is_object"), "fields.*")
 

@@ -45,8 +45,8 @@ def customer_origins(cardholders: DataFrame, amenities: DataFrame, home_province
 def _restaurants(amenities: DataFrame) -> DataFrame:
     """`amenid` and `cuisine`, a semicolon-separated list, which is null unless the tags hold it as a string."""
     restaurants = amenities.where(F.col("amenity") == "restaurant")
-    tagged = evaluate_once(restaurants, "envelope", parse_envelope(F.col("tags"), ["cuisine"]))
-    return tagged.select("amenid", json_string(only_object(F.col("envelope")), "cuisine").alias("cuisine"))
+    tagged = evaluate_once(restaurants, "envelope", parse_envelope(F.col("tags"), {"cuisine": "string"}))
+    return tagged.select("amenid", json_string(only_object(F.col("envelope"))["cuisine"]).alias("cuisine"))
 
 
 def restaurants_serving(amenities: DataFrame, dish: str) -> DataFrame:

@@ -9,7 +9,7 @@ from contextlib import suppress
 from datetime import date, datetime
 
 from tallymill.plans.access_logs.records import timed_requests
-from tallymill.plans.comments.records import parse_comments
+from tallymill.plans.comments.records import check_full_comments, parse_comments
 from tallymill.plans.graph.records import edge_list, parse_adjacency
 from tallymill.plans.pageviews.records import parse_timed
 from tallymill.plans.points.records import parse_points
@@ -62,6 +62,36 @@ def test_comments(spark):
     _assert_same_parse(spark, lines, lambda rows: parse_comments(rows, ["author"]), parse)
 
 
+def test_comments_with_values_of_every_type(spark):
+    class Written(str):
+        """A number as it stands in the line."""
+
+    def compact(value):
+        if isinstance(value, list):
+            return f"[{','.join(map(compact, value))}]"
+        if isinstance(value, dict):
+            return f"{{{','.join(f'{compact(key)}:{compact(inner)}' for key, inner in value.items())}}}"
+        if isinstance(value, Written):
+            return value
+        # Inside compact JSON, Spark spells a character beyond U+FFFF as two escapes.
+        return json.dumps(value, ensure_ascii=False).replace("😀", r"\uD83D\uDE00")
+
+    def parse(line):
+        found = json.loads(line, parse_int=Written, parse_float=Written)
+        if isinstance(found, dict) and type(found.get("subreddit")) is str:
+            edited, archived = found.get("edited"), found.get("archived")
+            text = edited if edited is None or isinstance(edited, str) else compact(edited)
+            score = _integer(str(found.get("score")), 64)
+            yield found["subreddit"], score, text, archived if isinstance(archived, bool) else None
+
+    lines = damaged(
+        '{"edited":[1.50,"~2",{"~":-0,"k":"3e1~"}],"archived":"true","score":7,"subreddit":"[a"}',
+        '{"subreddit":"a", "edited": 1609, "archived":true, "score":"-10"}',
+    )
+    columns = ("subreddit", "score", "edited", "archived")
+    _assert_same_parse(spark, lines, lambda rows: accepted(check_full_comments(rows)).select(*columns), parse)
+
+
 def test_log_lines(spark):
     def parse(line):
         host, user, login, time, zone, verb, path, protocol, status, size = line.split(" ")
