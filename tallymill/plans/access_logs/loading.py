@@ -5,12 +5,12 @@ differently when a load or a lost task runs again, and each request would be sto
 lines come from one pass and one commit, so they always add up to the lines that were loaded.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import base_name
-from tallymill.operators.copies import count_copies, expand_copies
-from tallymill.operators.skew import SALT, find_nested_hot_keys
+from tallymill.operators.copies import COPIES, count_copies, expand_copies
+from tallymill.operators.skew import find_nested_hot_keys
 from tallymill.operators.staging import store
 from tallymill.plans.access_logs.records import SECONDS_PER_DAY, check_requests
 from tallymill.sources.keyed_table import KeyedTable, table_location
@@ -58,11 +58,9 @@ def _numbered(lines: DataFrame) -> DataFrame:
     """
     large_files, floods = find_nested_hot_keys(lines, ["file_name"], ["file_name", "line"])
     flooding, ordinary = floods.split(lines) if floods else (None, lines)
-    hashed = ordinary.withColumn("line_hash", F.xxhash64("line"))
-    sliced = large_files.scatter(hashed, lot=F.col("line_hash")) if large_files else hashed
-    place = ["file_name", SALT] if large_files else ["file_name"]
-    copy = F.row_number().over(Window.partitionBy("line_hash", *place, "line").orderBy("line")) - 1
-    numbered = sliced.repartition(*place).select("file_name", "line", copy.alias("copy"))
+    sliced = large_files.scatter(ordinary, lot=F.xxhash64("line")) if large_files else ordinary
+    counted = count_copies(sliced.repartition(*sliced.drop("line").columns))
+    numbered = counted.select("file_name", "line", F.explode(F.sequence(F.lit(0), F.col(COPIES) - 1)).alias("copy"))
     return numbered.unionByName(expand_copies(count_copies(flooding), number_as="copy")) if floods else numbered
 
 
