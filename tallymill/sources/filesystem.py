@@ -7,48 +7,49 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def entries(spark: SparkSession, path: str) -> list[str]:
     """The paths in the folder `path`, the path itself if it is a file, and none if there is nothing."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return [status.getPath().toString() for status in system.listStatus(location)] if system.exists(location) else []
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a pattern, sorted."""
-    system, location = _resolve(spark, f"{folder}/{pattern}")
+    system, location = resolve(spark, f"{folder}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The stored size of a file, or of everything in a folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def folder_uri(spark: SparkSession, path: str) -> str:
     """The URI, with a final slash, of `path` if it is a folder, else of the nearest folder above it."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     location = system.makeQualified(location)
     while not system.isDirectory(location):
         location = location.getParent()
-    _, normalised = _resolve(spark, location.toString())
+    _, normalised = resolve(spark, location.toString())
     return normalised.toUri().toString().rstrip("/") + "/"
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its file system spelled out, so that it means the same in every process."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
@@ -60,13 +61,13 @@ def overlap(spark: SparkSession, first: str, second: str) -> bool:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.createNewFile(location)
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that is removed when the application ends. One that already exists is left as it is."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.exists(location):
         system.mkdirs(location)
         system.deleteOnExit(location)
@@ -74,21 +75,21 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     with closing(system.create(location)) as stream:
         stream.write(text.encode())
 
 
 def set_time(spark: SparkSession, path: str, epoch_seconds: int) -> None:
     """Set when a file counts as last changed."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.setTimes(location, 1000 * epoch_seconds, -1)
 
 

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from tallymill.settings import is_single_machine
 from tallymill.sources import filesystem
 
 _RUN_FOLDER = f"tallymill-{uuid.uuid4().hex}"
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(configured: str | None, master: str) -> str:
@@ -26,7 +28,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     run_folder = f"{shared_folder(configured, context.master)}/{_RUN_FOLDER}"
     filesystem.make_temporary_folder(spark, run_folder)
-    return f"{run_folder}/{label}-{uuid.uuid4().hex}"
+    return f"{_SCOPE_FOLDER.get() or run_folder}/{label}-{uuid.uuid4().hex}"
+
+
+class ScratchScope:
+    """Gathers the scratch tables of a `with` block in a new folder, so that a long job can free them before it ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, scratch_path(spark, "scope")
+
+    def __enter__(self) -> "ScratchScope":
+        self._outer = _SCOPE_FOLDER.set(self._folder)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _SCOPE_FOLDER.reset(self._outer)
+
+    def release(self) -> None:
+        """Remove the scope's own folder. Frames that were stored inside the block can no longer be read."""
+        system, location = filesystem.resolve(self._spark, self._folder)
+        system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
