@@ -10,12 +10,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill import settings
 from tallymill.functions.text import quoted
 from tallymill.llm import near_duplicates, packing, passages, secret_scan, toxicity_training
 from tallymill.llm.bpe.vocabulary import Vocabulary
 from tallymill.llm.queries import SEPARATOR_ID, TOXIC_FROM, training_labels
 from tallymill.operators.staging import store
-from tallymill.sources.tables import read_table, table_path
+from tallymill.sources.scratch import ScratchScope
+from tallymill.sources.tables import leaves_cores_idle, read_table, table_path
 
 
 def _revised(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -73,8 +75,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Each result is stored in the shared folder before the next starts."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    """Apply all stages to the table `documents`.
+
+    Each result is written to the shared folder and read again, and freed once the next stage has stored its own.
+    """
+    path = table_path(sf_dir, "documents")
+    docs, earlier = spark.read.parquet(path), None
+    if leaves_cores_idle(docs, path):
+        docs = docs.repartition(settings.cores(spark))
     for _, apply_stage in STAGES:
-        docs = store(apply_stage(spark, docs, sf_dir))
+        with ScratchScope(spark) as scope:
+            docs = store(apply_stage(spark, docs, sf_dir))
+        if earlier:
+            earlier.release()
+        earlier = scope
     return docs
