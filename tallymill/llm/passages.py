@@ -10,7 +10,7 @@ passage that a million documents share costs a million steps, and a document is
 agrees with it the furthest.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, count
@@ -31,6 +31,7 @@ from tallymill.operators.staging import stage
 _LONGEST_PERIOD = 31
 _ANCHOR_SCHEMA = "anchor bigint, doc_id bigint, position int, is_repeat boolean, recurs boolean"
 _WINDOW_SCHEMA = "high bigint, low bigint, doc_id bigint, text_hash bigint, position int, is_repeat boolean"
+_CUT_SCHEMA = "rest binary, n_words bigint, n_removed bigint, removed array<struct<start int, end int>>"
 
 
 def difference_cover(period: int) -> tuple[int, ...]:
@@ -80,25 +81,22 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
     anchoring = Anchoring.for_windows_of(window_words)
     texts = docs.select(doc_id(), text_hash(), utf8().alias("text")).where(F.col("doc_id").isNotNull())
 
-    anchors = _shared_anchors(texts, anchoring)
-    starts = stage(_merged_spans(anchors, F.col("doc_id"), 1 - anchoring.period, 1).toDF("doc_id", "starts"))
-    repeats = _repeated_windows(lookup_join(texts, starts, ["doc_id"]), window_words)
-    removed = stage(_merged_spans(repeats, F.struct("doc_id", "text_hash"), 0, window_words))
+    anchors = stage(_stretches(_shared_anchors(texts, anchoring), F.col("doc_id"), anchoring.period))
+    anchored = lookup_join(texts, anchors.select(F.col("key").alias("doc_id"), "value"), ["doc_id"])
+    repeats = stage(_stretches(_repeated_windows(anchored, anchoring), F.struct("doc_id", "text_hash"), 1))
 
     name = unused_name(docs, "_spans")
-    marked = attach(docs, F.struct(doc_id(), text_hash()), removed, name)
-    spans = F.coalesce(F.col(name), F.array())
-    cut = batched(_cut, "n_words bigint, n_removed bigint, rest binary")(utf8(), spans["start"], spans["end"])
-    text = F.coalesce(cut["rest"].cast("string"), F.col("text"))
-    counts = (cut[field].alias(field) for field in ("n_words", "n_removed"))
-    return add_fields(marked, F.struct(text.alias("text"), *counts, spans.alias("removed"))).drop(name)
+    cut = batched(partial(_cut, window_words), _CUT_SCHEMA)(utf8(), name)
+    text = F.coalesce(cut["rest"].cast("string"), F.col("text")).alias("text")
+    fields = F.struct(text, *(cut[field].alias(field) for field in ("n_words", "n_removed", "removed")))
+    return add_fields(attach(docs, F.struct(doc_id(), text_hash()), repeats, name), fields).drop(name)
 
 
 def _shared_anchors(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """The occurrences of anchors that several documents have.
+    """One occurrence per text of each anchor that several documents have.
 
-    Within a step of a few megabytes, only the first document's occurrences travel to the anchor's task, and tell if it
-    recurs. The others are known repeats and are spread by document, so a common passage makes no hot key.
+    Within a step of a few megabytes, only the first document's travels to the anchor's task, and tells if it recurs.
+    The others are known repeats and are spread by document, so a common passage makes no hot key.
     """
     anchors = texts.mapInArrow(partial(_hash_anchors, anchoring), _ANCHOR_SCHEMA)
     meeting = _meeting("anchor")
@@ -106,9 +104,9 @@ def _shared_anchors(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
     return anchors.withColumn("has_company", has_company).where(F.col("is_repeat") | F.col("has_company"))
 
 
-def _repeated_windows(texts: DataFrame, window_words: int) -> DataFrame:
+def _repeated_windows(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
     """The extended windows that an earlier document has. Those settled within their step are spread as above."""
-    windows = texts.mapInArrow(partial(_extend_anchors, window_words), _WINDOW_SCHEMA)
+    windows = texts.mapInArrow(partial(_extend_anchors, anchoring), _WINDOW_SCHEMA)
     dated = windows.withColumn("first_id", F.min("doc_id").over(_meeting("high", "low")))
     return dated.where(F.col("is_repeat") | (F.col("doc_id") > F.col("first_id")))
 
@@ -117,27 +115,37 @@ def _meeting(*hashes: str) -> WindowSpec:
     return Window.partitionBy(*hashes, F.when(F.col("is_repeat"), F.col("doc_id")))
 
 
-def _merged_spans(rows: DataFrame, key: Column, start_shift: int, end_shift: int) -> DataFrame:
-    """Per `key`, as `value`, the union of the spans around each `position`. A key has no more of them than words."""
+def _stretches(rows: DataFrame, key: Column, widest_step: int) -> DataFrame:
+    """Per `key`, as `value`, the `first` and `last` of each row of close `position`s. There are no more than words."""
     gathered = rows.groupBy(key.alias("key")).agg(F.sort_array(F.collect_set("position")).alias("positions"))
 
     def edges(side: int) -> Column:
         def is_edge(position: Column, index: Column) -> Column:
-            return F.ifnull(F.abs(F.get("positions", index + side) - position) > end_shift - start_shift, F.lit(True))
+            return F.ifnull(F.abs(F.get("positions", index + side) - position) > widest_step, F.lit(True))
 
         return F.filter("positions", is_edge)
 
-    def span(first: Column, last: Column) -> Column:
-        return F.struct((first + start_shift).alias("start"), (last + end_shift).alias("end"))
+    return gathered.select("key", F.arrays_zip(edges(-1).alias("first"), edges(1).alias("last")).alias("value"))
 
-    return gathered.select("key", F.zip_with(edges(-1), edges(1), span).alias("value"))
 
-
-def _passages(words: list[bytes], starts: np.ndarray, length: int) -> Iterator[bytes]:
-    """The `length` words from each start on, joined by single spaces."""
+def _digests(digest: Callable[[bytes], bytes], words: list[bytes], starts: np.ndarray, length: int) -> list[bytes]:
+    """The digest of the `length` words from each start on."""
     joined = b" ".join([b"", *words, b""])
     spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" "))
-    return (joined[start:end] for start, end in zip(spaces[starts].tolist(), spaces[starts + length].tolist()))
+    return [digest(joined[start:end]) for start, end in zip(spaces[starts].tolist(), spaces[starts + length].tolist())]
+
+
+def _with_twins(starts: np.ndarray, digests: list[bytes], stretches: list[dict]) -> np.ndarray:
+    """The starts within the stretches, and all others in the text that have the same digest as one of them."""
+    bounds = np.searchsorted(starts, [(stretch["first"], stretch["last"] + 1) for stretch in stretches]).tolist()
+    wanted = {digest for low, high in bounds for digest in digests[low:high]}
+    return starts[np.fromiter(map(wanted.__contains__, digests), bool)]
+
+
+def _covered(starts: np.ndarray, length: int, n_places: int) -> np.ndarray:
+    """Which of the places from 0 lie within `length` from one of the sorted starts on."""
+    places = np.arange(n_places)
+    return np.searchsorted(starts, places, side="right") > np.searchsorted(starts, places - length, side="right")
 
 
 def _steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,44 +155,52 @@ def _steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (distinct[part] for part in text_slices(distinct["text"]))
 
 
+def _occurrences(docs: pa.RecordBatch, found: Iterable[dict[bytes, int]], hashes: list[str]) -> pd.DataFrame:
+    """A row for each digest of each text, which says if a smaller id (`is_repeat`) or a larger one has it here."""
+    digests, positions = zip(*((b"".join(places), np.fromiter(places.values(), np.int32)) for places in found))
+    rows = pd.DataFrame(np.frombuffer(b"".join(digests), np.int64).reshape(-1, len(hashes)), columns=hashes)
+    for name in ("doc_id", "text_hash"):
+        rows[name] = np.repeat(docs[name].to_numpy(), list(map(len, positions)))
+    ids = rows.groupby(hashes, sort=False)["doc_id"]
+    is_repeat, recurs = rows["doc_id"] > ids.transform("min"), rows["doc_id"] < ids.transform("max")
+    return rows.assign(position=np.concatenate(positions), is_repeat=is_repeat, recurs=recurs)
+
+
 def _hash_anchors(anchoring: Anchoring, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchors_of(words: list[bytes]) -> dict[bytes, int]:
+        starts = anchoring.positions(len(words))
+        return dict(zip(_digests(xxh3_64_digest, words, starts, anchoring.anchor_words), starts.tolist()))
+
     for docs in _steps(batches):
-        positions, digests = [], []
-        for words in map(bytes.split, docs["text"].to_pylist()):
-            positions.append(anchoring.positions(len(words)))
-            digests.append(b"".join(map(xxh3_64_digest, _passages(words, positions[-1], anchoring.anchor_words))))
-        anchors = np.frombuffer(b"".join(digests), np.int64)
-        ids = np.repeat(docs["doc_id"].to_numpy(), list(map(len, positions)))
-        first_ids, last_ids = (_id_per_hash(extreme, ids, anchors) for extreme in ("min", "max"))
-        others = {"is_repeat": ids > first_ids, "recurs": ids < last_ids}
-        yield pa.record_batch({"anchor": anchors, "doc_id": ids, "position": np.concatenate(positions), **others})
-
-
-def _extend_anchors(window_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in _steps(batches):
-        positions, digests = [], []
-        for words, spans in zip(map(bytes.split, docs["text"].to_pylist()), docs["starts"].to_pylist()):
-            starts = np.concatenate([np.arange(span["start"], span["end"], dtype=np.int32) for span in spans])
-            positions.append(starts[(starts >= 0) & (starts + window_words <= len(words))])
-            digests.append(b"".join(map(xxh3_128_digest, _passages(words, positions[-1], window_words))))
-        high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-        owners = {name: np.repeat(docs[name].to_numpy(), list(map(len, positions))) for name in ("doc_id", "text_hash")}
-        is_repeat = owners["doc_id"] > _id_per_hash("min", owners["doc_id"], high, low)
-        starts = np.concatenate(positions)
-        yield pa.record_batch({"high": high, "low": low, **owners, "position": starts, "is_repeat": is_repeat})
+        rows = _occurrences(docs, map(anchors_of, map(bytes.split, docs["text"].to_pylist())), ["anchor"])
+        yield pa.RecordBatch.from_pandas(rows.drop(columns="text_hash"), nthreads=1)
 
 
-def _id_per_hash(extreme: str, ids: np.ndarray, *hashes: np.ndarray) -> np.ndarray:
-    return pd.Series(ids).groupby([pd.Series(values) for values in hashes], sort=False).transform(extreme).to_numpy()
+def _extend_anchors(anchoring: Anchoring, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows_of(words: list[bytes], stretches: list[dict]) -> dict[bytes, int]:
+        anchors = anchoring.positions(len(words))
+        shared = _with_twins(anchors, _digests(xxh3_64_digest, words, anchors, anchoring.anchor_words), stretches)
+        n_windows = len(words) - anchoring.window_words + 1
+        starts = np.flatnonzero(_covered(shared - anchoring.period + 1, anchoring.period, n_windows))
+        return dict(zip(_digests(xxh3_128_digest, words, starts, anchoring.window_words), starts.tolist()))
+
+    for docs in _steps(batches):
+        found = map(windows_of, map(bytes.split, docs["text"].to_pylist()), docs["value"].to_pylist())
+        yield pa.RecordBatch.from_pandas(_occurrences(docs, found, ["high", "low"]).drop(columns="recurs"), nthreads=1)
 
 
-def _cut(text: bytes, starts: list[int], ends: list[int]) -> tuple[int, int, bytes | None]:
-    """The numbers of words and of removed words, and what is left if any are. A word takes the space after it along."""
+def _cut(window_words: int, text: bytes, stretches: list[dict] | None) -> tuple:
+    """A row of `_CUT_SCHEMA`, from stretches of repeated windows' starts. A word takes the space after it along."""
     codes = np.frombuffer(b" " + text, np.uint8)
     is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
     offsets = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
     n_words = len(offsets) - 1
-    if not starts:
-        return n_words, 0, None
-    rest = b"".join(text[start:end] for start, end in zip([0, *offsets[ends]], [*offsets[starts], len(text)]))
-    return n_words, sum(ends) - sum(starts), rest.rstrip() if ends[-1] == n_words else rest
+    if not stretches:
+        return None, n_words, 0, []
+    windows = np.arange(n_words - window_words + 1)
+    repeats = _with_twins(windows, _digests(xxh3_128_digest, text.split(), windows, window_words), stretches)
+    is_removed = _covered(repeats, window_words, n_words)
+    edges = np.flatnonzero(np.diff(is_removed, prepend=False, append=False)).tolist()
+    kept = [0, *offsets[edges], len(text)]
+    rest = b"".join(text[start:end] for start, end in zip(kept[::2], kept[1::2]))
+    return rest.rstrip() if is_removed[-1] else rest, n_words, int(is_removed.sum()), list(zip(edges[::2], edges[1::2]))

@@ -8,7 +8,7 @@ import pytest
 from tallymill.llm import queries, sql
 from tallymill.llm.passages import Anchoring, remove_repeated_passages
 from tests.llm.corpus import assert_clashes_survive, documents, odd_documents, prose, sample_rows, with_clashes, words
-from tests.support import assert_rows, rows_of, sql_rows
+from tests.support import assert_rows, rows_moved, rows_of, sql_rows
 
 
 def _expected(rows, window=50):
@@ -80,6 +80,13 @@ def test_odd_rows_have_their_stated_results(spark):
     assert_clashes_survive(result)
 
 
+def test_a_window_that_texts_repeat_over_and_over_is_sent_once_per_text(spark):
+    rows = [(number, f"own{number} " + "ha " * 3000) for number in range(10)]
+    with rows_moved(spark) as moved:
+        assert_rows(_outcome(remove_repeated_passages(documents(spark, rows))), _expected(rows))
+    assert moved["shuffled"] < 300
+
+
 def test_kept_words_keep_their_white_space(spark):
     rows = [(1, " a b\nc "), (2, "\tx\n\ny  a  b c\tz\n"), (3, "w\na b c\n"), (4, None)]
     result = remove_repeated_passages(documents(spark, rows), 3)
