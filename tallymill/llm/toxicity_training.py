@@ -161,6 +161,6 @@ def _with_fitted_link(model: ToxicityModel, scanned: DataFrame) -> ToxicityModel
         curvature = (inputs.T * n_texts * chances * (1 - chances)) @ inputs + _LINK_PRIOR_WEIGHT * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         weights = weights + step / max(1.0, np.abs(step).max())
-    intercept, slope = weights.tolist()
+    intercept, slope = weights.tolist() if weights[1] > 0 else prior.tolist()
     # However few the examples, a text needs a significant passage to be more likely toxic than not.
     return replace(model, intercept=min(intercept, -slope * math.log1p(-math.log(SIGNIFICANCE))), slope=slope)
