@@ -55,7 +55,7 @@ def test_a_few_paths_are_traced_without_shuffling_a_level(spark):
     search = _search(spark, links, ["start"], goals=goals)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), rows_moved(spark) as moved:
         assert [row.path for row in trace_paths(search).collect()] == [["start", "a7", "b7"]]
-    assert moved["shuffled"] < 20
+    assert moved["read"] >= 500 and moved["shuffled"] < 20
 
 
 def test_depths_with_forks_cycles_and_missing_parents(spark, either_size):

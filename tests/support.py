@@ -154,7 +154,9 @@ def rows_moved(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
-    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # In a long session Spark soon forgets the stages that it skipped; those moved no rows.
+    for stage in filter(tracker.getStageInfo, stages):
         metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
         moved.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
 
