@@ -84,7 +84,7 @@ def test_a_window_that_texts_repeat_over_and_over_is_sent_once_per_text(spark):
     rows = [(number, f"own{number} " + "ha " * 3000) for number in range(10)]
     with rows_moved(spark) as moved:
         assert_rows(_outcome(remove_repeated_passages(documents(spark, rows))), _expected(rows))
-    assert moved["shuffled"] < 300
+    assert 40 <= moved["shuffled"] < 300
 
 
 def test_kept_words_keep_their_white_space(spark):
