@@ -1,7 +1,7 @@
 """Finding and masking credentials: known patterns, and any other token that tests as random.
 
-Everything is built-in expressions. No text is shuffled: one pass counts p-values to set the cuts for the whole corpus,
-and a second finds the spans within each row.
+Everything is built-in expressions. No text or token is shuffled: one pass counts the p-values of distinct tokens, told
+apart by their hashes, to set the cuts for the whole corpus, and a second finds the spans within each row.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,16 +31,18 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     """Add `secrets`: the `kind`, `start` and `end` of each, in code points from 0 with the end excluded.
 
     Every match of `PATTERNS` is one, even where kinds overlap. The kind `random` is added for tokens that the tests in
-    `randomness` single out at the given rate over the whole corpus, unless another span covers all of the token.
+    `randomness` single out at the given rate over the whole corpus, unless another span covers all of the token. A
+    token is one test however often it occurs, so copies of a page neither hide keys nor raise alarms in other pages.
 
     Spans are in order of their start, and ties in the order of `KINDS`. Null and empty texts have none, texts of any
-    length are scanned whole, and repeated rows get the same spans and each count as a test. Other columns are kept,
-    except one with the result's name, and no documents give no rows.
+    length are scanned whole, and repeated rows get the same spans. Other columns are kept, except one with the
+    result's name, and no documents give no rows.
     """
     text = text_of()
     candidates = F.concat(*(F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in _CANDIDATES))
     tokens = docs.select(F.explode_outer(candidates).alias("token")).dropna()
-    tested = tokens.select(F.length("token").alias("length"), battery(F.col("token"))["p_value"].alias("p_value"))
+    p_value = battery(F.col("token"))["p_value"].alias("p_value")
+    tested = tokens.select(F.xxhash64("token"), F.length("token").alias("length"), p_value).distinct()
     levels = discovery_levels(tested, false_discovery_rate)
 
     def is_random(match: Column) -> Column:

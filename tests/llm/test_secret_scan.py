@@ -73,6 +73,13 @@ def test_random_keys_are_found_and_ordinary_long_tokens_are_not(spark):
     assert sum(spans == [("random", 2, 38)] for spans in found.values()) >= 0.95 * len(keys)
 
 
+def test_a_flood_of_one_ordinary_token_hides_no_keys_of_its_length(spark):
+    rows = [(0, "getElementsByTagNameNS"), *enumerate(_keys("base62", 22, 40), 1)]
+    alone, flooded = (dict(_spans(find_secrets(documents(spark, rows + rows[:1] * n)))) for n in (0, 3000))
+    assert flooded == alone
+    assert sum(map(bool, flooded.values())) >= 30
+
+
 def test_a_random_token_is_only_added_where_it_reaches_beyond_the_patterns(spark):
     (key,) = _keys("base62", 60, 1)
     [(_, spans)] = _spans(find_secrets(documents(spark, [(1, f"token={key} {key}")])))
