@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.llm import fingerprints, license_scan, near_duplicates, packing, secret_scan, toxicity_training
 from tallymill.llm.bpe import coding
 from tallymill.llm.bpe.vocabulary import Vocabulary
-from tallymill.llm.neighbours import nearest_neighbours
+from tallymill.llm.neighbours import VectorIndex, nearest_neighbours
 from tallymill.llm.passages import remove_repeated_passages
 from tallymill.llm.toxicity import ToxicityModel
 from tallymill.llm.warc.reader import read_archives
@@ -89,6 +89,18 @@ def neighbours(spark: SparkSession, source: str, queries: str, output: str, coun
     write_table(nearest_neighbours(spark.read.parquet(source), spark.read.parquet(queries), count), output)
 
 
+def index_vectors(spark: SparkSession, source: str, output: str, confidence: float = 0.98) -> None:
+    """Save an index of a table of vec_id and embedding, for any number of later searches."""
+    if (index := VectorIndex.build(spark.read.parquet(source), confidence=confidence)) is None:
+        raise ValueError(f"{source} holds no usable vector.")
+    index.save(output)
+
+
+def search_index(spark: SparkSession, source: str, index: str, output: str, count: int = 20) -> None:
+    """Write the vectors of a saved index with the largest inner product for each query in the source."""
+    write_table(VectorIndex.load(spark, index).search(spark.read.parquet(source), count), output)
+
+
 JOBS = (
     archive,
     unarchive,
@@ -103,4 +115,6 @@ JOBS = (
     decode,
     pack,
     neighbours,
+    index_vectors,
+    search_index,
 )

@@ -1,41 +1,56 @@
 """A balanced kd-tree that hands out its points in order of distance."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
 
-class KdTree:
-    """Halves the points `depth` times, each time at the median of the axis along which they vary most."""
+class Boxes:
+    """Space halved level by level. `cuts` has, for each level, the axis and the place at which each box is cut."""
 
-    def __init__(self, points: np.ndarray, depth: int):
-        self._points, self._cuts = points, []
-        self._leaves = [np.arange(len(points))]
-        self._low, self._high = np.full((1, points.shape[1]), -np.inf), np.full((1, points.shape[1]), np.inf)
-        for _ in range(min(depth, len(points).bit_length() - 1)):
-            self._halve_leaves()
+    def __init__(self, n_axes: int, cuts: Iterable[tuple[Sequence[int], Sequence[float]]] = ()):
+        self.cuts: list[tuple[np.ndarray, np.ndarray]] = []
+        self._low, self._high = np.full((1, n_axes), -np.inf), np.full((1, n_axes), np.inf)
+        for axes, places in cuts:
+            self._cut(np.array(axes), np.array(places))
 
-    def _halve_leaves(self) -> None:
-        axes = np.array([self._points[rows].var(axis=0).argmax() for rows in self._leaves])
-        ordered = [rows[np.argsort(self._points[rows, axis])] for rows, axis in zip(self._leaves, axes)]
-        self._leaves = [half for rows in ordered for half in np.array_split(rows, 2)]
-        medians = self._points[[rows[0] for rows in self._leaves[1::2]], axes]
-        self._cuts.append((axes, medians))
+    def _cut(self, axes: np.ndarray, places: np.ndarray) -> None:
+        self.cuts.append((axes, places))
         lower_halves = 2 * np.arange(len(axes))
         self._low, self._high = self._low.repeat(2, axis=0), self._high.repeat(2, axis=0)
-        self._high[lower_halves, axes] = self._low[lower_halves + 1, axes] = medians
+        self._high[lower_halves, axes] = self._low[lower_halves + 1, axes] = places
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf whose box holds each point. The boxes cover all space."""
         leaves = np.zeros(len(points), np.int32)
-        for axes, medians in self._cuts:
-            leaves = 2 * leaves + (points[np.arange(len(points)), axes[leaves]] >= medians[leaves])
+        for axes, places in self.cuts:
+            leaves = 2 * leaves + (points[np.arange(len(points)), axes[leaves]] >= places[leaves])
         return leaves
 
     def gaps(self, point: np.ndarray) -> np.ndarray:
         """The squared distance from a point to the box of each leaf."""
         return np.square(np.clip(point, self._low, self._high) - point).sum(axis=1)
 
+
+class KdTree(Boxes):
+    """Halves the points `depth` times, each time at the median of the axis along which they vary most."""
+
+    def __init__(self, points: np.ndarray, depth: int):
+        super().__init__(points.shape[1])
+        self._points, self._leaves = points, [np.arange(len(points))]
+        for _ in range(min(depth, len(points).bit_length() - 1)):
+            self._halve_leaves()
+
+    def _halve_leaves(self) -> None:
+        axes = np.array([self._points[rows].var(axis=0).argmax() for rows in self._leaves])
+        ordered = [rows[np.argsort(self._points[rows, axis])] for rows, axis in zip(self._leaves, axes)]
+        self._leaves = [half for rows in ordered for half in np.array_split(rows, 2)]
+        self._cut(axes, self._points[[rows[0] for rows in self._leaves[1::2]], axes])
+
+    def boxes(self) -> Boxes:
+        """The tree without its points."""
+        return Boxes(self._points.shape[1], self.cuts)
+
     def nearest_first(self, point: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The `count` nearest rows with their squared distances, then twice as many of the next nearest, and so on.
 

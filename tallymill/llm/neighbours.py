@@ -8,24 +8,26 @@ How much that saves depends on the data. Where the nearest neighbours are hardly
 rightly lets most of them be verified.
 """
 
+import json
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymill import settings
 from tallymill.functions.parsing import is_finite
-from tallymill.llm.kd_tree import KdTree
+from tallymill.llm.kd_tree import Boxes, KdTree
 from tallymill.llm.projections import Projection, Shard
 from tallymill.operators.ranking import top_per_key
 from tallymill.operators.skew import spread
 from tallymill.operators.staging import store
+from tallymill.sources import filesystem
 from tallymill.sources.literals import empty_frame
 
 _RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
@@ -44,7 +46,7 @@ class VectorIndex:
     vectors: DataFrame
     cells: DataFrame
     projection: Projection
-    top: KdTree
+    top: Boxes
 
     @classmethod
     def build(
@@ -68,7 +70,7 @@ class VectorIndex:
         n_cells = max(settings.cores(rows.sparkSession), math.ceil(n_vectors / shard_rows))
         projected = usable.mapInArrow(partial(_project, projection), "vec_id bigint, vector array<double>")
         sample = projected.orderBy(F.xxhash64("vec_id")).limit(min(sample_rows, _SAMPLES_PER_CELL * n_cells)).collect()
-        top = KdTree(np.array([row.vector for row in sample]), (n_cells - 1).bit_length())
+        top = KdTree(np.array([row.vector for row in sample]), (n_cells - 1).bit_length()).boxes()
 
         def cell_of(vectors: pa.Array) -> pa.Array:
             return pa.array(top.leaf_of(projection.of_vectors(_matrix(vectors))))
@@ -77,6 +79,26 @@ class VectorIndex:
         cells = store(vectors.groupBy("cell").agg(F.ceil(F.count("*") / shard_rows).alias("slices")))
         return cls(vectors, cells, projection, top)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        """Open what `save` wrote. A search then reads only the cells that its queries visit."""
+        saved = json.loads(filesystem.read_text(spark, f"{folder}/index.json"))
+        projection = Projection(np.array(saved["matrix"]), saved["radius"], saved["quantile"])
+        vectors, cells = (spark.read.parquet(f"{folder}/{name}") for name in ("vectors", "cells"))
+        return cls(vectors, cells, projection, Boxes(projection.n_coordinates, saved["cuts"]))
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new or empty folder, with a folder per cell. One that was cut short cannot be loaded."""
+        spark, projection = self.vectors.sparkSession, self.projection
+        if filesystem.entries(spark, folder):
+            raise FileExistsError(f"{folder} is not empty; choose another path.")
+        sliced = self.vectors.join(F.broadcast(self.cells), "cell").withColumn("slice", _one_of("slices", "vec_id"))
+        gathered = spread(sliced, ["cell", "slice"]).select(*self.vectors.columns)
+        gathered.write.parquet(f"{folder}/vectors", partitionBy="cell")
+        self.cells.write.parquet(f"{folder}/cells")
+        described = json.dumps({**asdict(projection), "cuts": self.top.cuts}, default=np.ndarray.tolist)
+        filesystem.write_text(spark, f"{folder}/index.json", described)
+
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """The `k` best found for each usable query, as described for `nearest_neighbours`."""
         projection, top = self.projection, self.top
@@ -103,7 +125,8 @@ class VectorIndex:
         visits = queries.select("query_id", "vector", "floor", F.explode("cells").alias("cell"))
         block_rows = max(1, _NUMBERS_PER_BLOCK // sum(self.projection.matrix.shape))
         demand = visits.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-        grid = F.broadcast(store(demand.join(F.broadcast(self.cells), "cell")))
+        # Every row passes the filter, but without one Spark would not skip the folders of the cells that are not here.
+        grid = F.broadcast(store(demand.join(F.broadcast(self.cells), "cell")).where(F.col("blocks") > 0))
         vectors = self.vectors.join(grid, "cell").withColumn("block", _each_of("blocks"))
         vectors = vectors.withColumn("slice", _one_of("slices", "vec_id")).select(*_TILE, "vec_id", "vector")
         visits = visits.join(grid, "cell").withColumn("slice", _each_of("slices"))

@@ -48,6 +48,11 @@ class Projection:
         """The length of the vectors that can be projected."""
         return len(self.matrix)
 
+    @property
+    def n_coordinates(self) -> int:
+        """The length of a projected point: the random axes and the height."""
+        return self.matrix.shape[1] + 1
+
     def of_vectors(self, vectors: np.ndarray) -> np.ndarray:
         """The projected points of indexed vectors. The height is an axis of its own, and not left to chance."""
         scaled = vectors / self.radius

@@ -74,6 +74,9 @@ def test_the_other_jobs_cover_all_their_input(spark, tables_dir, docs, tmp_path)
     prints, packed, near = (spark.read.parquet(str(tmp_path / name)) for name in ("prints", "packed", "near"))
     assert prints.count() == packed.selectExpr("explode(doc_ids)").distinct().count() == docs.count()
     assert near.count() == 2 * spark.read.parquet(vectors).count()
+    _run("index-vectors", vectors, tmp_path / "index")
+    _run("search-index", vectors, tmp_path / "index", tmp_path / "found", "--count", 2)
+    assert_rows(spark.read.parquet(str(tmp_path / "found")), near)
 
 
 def test_the_package_runs_as_a_program_and_its_readme_lists_every_job():
