@@ -5,17 +5,21 @@ last return the columns that they were given, with `n_chars` brought up to date
 texts, repeated rows and ties are treated as each stage's operator describes, and no documents give no rows.
 """
 
+import sys
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill import settings
+from tallymill import cli, settings
 from tallymill.functions.text import quoted
 from tallymill.llm import near_duplicates, packing, passages, secret_scan, toxicity_training
 from tallymill.llm.bpe.vocabulary import Vocabulary
 from tallymill.llm.queries import SEPARATOR_ID, TOXIC_FROM, training_labels
+from tallymill.llm.stage_log import StageLog
 from tallymill.operators.staging import store
+from tallymill.sources.literals import literal_frame
 from tallymill.sources.scratch import ScratchScope
 from tallymill.sources.tables import leaves_cores_idle, read_table, table_path
 
@@ -74,15 +78,18 @@ STAGES = [
 ]
 
 
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    path = table_path(sf_dir, "documents")
+    docs = spark.read.parquet(path)
+    return docs.repartition(settings.cores(spark)) if leaves_cores_idle(docs, path) else docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`.
 
     Each result is written to the shared folder and read again, and freed once the next stage has stored its own.
     """
-    path = table_path(sf_dir, "documents")
-    docs, earlier = spark.read.parquet(path), None
-    if leaves_cores_idle(docs, path):
-        docs = docs.repartition(settings.cores(spark))
+    docs, earlier = _documents(spark, sf_dir), None
     for _, apply_stage in STAGES:
         with ScratchScope(spark) as scope:
             docs = store(apply_stage(spark, docs, sf_dir))
@@ -90,3 +97,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.release()
         earlier = scope
     return docs
+
+
+def build(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Keep every stage's result for a folder of documents and labels; after a stop, carry on behind the last one."""
+    log = StageLog.open(spark, output, [table_path(source, name) for name in ("documents", "labels")])
+    docs, report = _documents(spark, source), []
+    for name, apply_stage in STAGES:
+        report.append(log.finish(name, partial(apply_stage, spark, docs, source)))
+        docs = spark.read.parquet(report[-1].path)
+    return literal_frame(spark, report, "stage string, n_rows bigint, path string")
+
+
+JOBS = (build,)
+
+if __name__ == "__main__":
+    cli.main(modules={"corpus": sys.modules[__name__]})
