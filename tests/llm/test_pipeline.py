@@ -50,6 +50,22 @@ def test_the_sequences_hold_exactly_the_cleaned_documents(spark, corpus_dir, tok
     assert {number: tokenizer.decode(tokens[:-1]) for number, tokens in ids.items()} == KEPT
 
 
+def test_a_stopped_build_carries_on_behind_its_last_finished_stage(spark, corpus_dir, tmp_path_factory, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return docs.where("raise_error('stopped') IS NULL")
+
+    output, stages = str(tmp_path_factory.mktemp("corpus")), corpus_pipeline.STAGES
+    broken = [(name, failing) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + broken[2:])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.build(spark, corpus_dir, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
+    report = {row.stage: row for row in corpus_pipeline.build(spark, corpus_dir, output).collect()}
+    assert report["repeated_passages"].path.endswith("attempt-2") and report["secrets"].n_rows == len(KEPT)
+    assert_rows(spark.read.parquet(report["secrets"].path), _rows(KEPT.items()))
+    assert {piece.doc_id for piece in spark.read.parquet(report["packing"].path).collect()} == set(KEPT)
+
+
 def test_changed_texts_get_their_new_length(spark, corpus_dir):
     docs = frame(spark, _rows([(102, CLEAN[102]), (403, PLANTED[403]), (405, PLANTED[405])]), COLUMNS)
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, corpus_dir)
