@@ -14,7 +14,7 @@ from tallymill.operators.skew import find_nested_hot_keys
 from tallymill.operators.staging import store
 from tallymill.plans.access_logs.records import SECONDS_PER_DAY, check_requests
 from tallymill.sources.keyed_table import KeyedTable, table_location
-from tallymill.streaming.runner import run
+from tallymill.streaming.runner import each_batch, run
 
 _REQUEST_COLUMNS = ("host", "id", "request_time", "path", "bytes")
 _REJECT_COLUMNS = ("file_name", "line", "reason")
@@ -106,7 +106,7 @@ def load_stream(lines: DataFrame, path: str, seconds: float = 0, whole_files: bo
         else:
             load_batch(batch, batch_id, path)
 
-    run(lines.sparkSession, lines.writeStream.foreachBatch(add), path, seconds)
+    run(lines.sparkSession, each_batch(lines, add), path, seconds)
     return log_table(lines.sparkSession, path)
 
 

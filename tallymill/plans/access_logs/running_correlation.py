@@ -18,7 +18,7 @@ from tallymill.sources import filesystem
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.literals import literal_frame
 from tallymill.streaming.changelog import Changelog
-from tallymill.streaming.runner import run
+from tallymill.streaming.runner import each_batch, run
 
 _TOTALS = ("n_requests", "total_bytes")
 _PARTS = 16
@@ -31,7 +31,7 @@ def follow_correlation(requests: DataFrame, folder: str, seconds: float = 0, ech
     published = Changelog(spark, folder)
     if published.is_empty():
         published.publish(_correlation(spark, Counter()), 0, echo)
-    writer = requests.writeStream.foreachBatch(lambda rows, batch_id: apply_batch(rows, batch_id + 1, folder, echo))
+    writer = each_batch(requests, lambda rows, batch_id: apply_batch(rows, batch_id + 1, folder, echo))
     run(spark, writer, folder, seconds)
     return published
 

@@ -1,12 +1,13 @@
 """Running a stream from its checkpoint, for a while or until it has caught up."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill import settings
+from tallymill.sources.scratch import ScratchScope
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,6 +34,19 @@ def run(spark: SparkSession, writer: DataStreamWriter, folder: str, seconds: flo
         query.stop()
 
 
+def each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that gives `handle` every batch with its number, and frees the scratch tables that it made for it."""
+
+    def handle_and_free(batch: DataFrame, batch_id: int) -> None:
+        with ScratchScope(batch.sparkSession) as scope:
+            try:
+                handle(batch, batch_id)
+            finally:
+                scope.release()
+
+    return rows.writeStream.foreachBatch(handle_and_free)
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Keep the state of streams started inside in RocksDB, not on the heap, unless the session has its own choice."""
