@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.copies import COPIES
 from tallymill.operators.staging import Sized
 from tallymill.operators.training import training_layout
+from tallymill.plans.tmax.pairing_stage import pairing_stage
 from tallymill.plans.tmax.readings import PLACE
 from tallymill.sources.literals import literal_frame
 from tallymill.sources.sinks import write_model
@@ -23,18 +24,6 @@ _TREES = 10
 _BINS = 64
 _SEED = 7
 
-# The saved pipeline's first stage. With it, any Spark application can apply the model to raw readings without this
-# library.
-_EXAMPLES_FROM_READINGS = """
-WITH usable AS (
-    SELECT * FROM __THIS__
-    WHERE forall(array(latitude, longitude, elevation, tmax), value -> abs(value) < double('Infinity'))
-)
-SELECT *, dayofyear(obs_date) AS day_of_year
-FROM usable
-JOIN (SELECT station, date_add(obs_date, 1) AS obs_date, tmax AS yesterday_tmax FROM usable) USING (station, obs_date)
-"""
-
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
@@ -64,7 +53,7 @@ class TmaxModel:
 
     def save(self, path: str) -> None:
         """Write a standard Spark ML pipeline from raw readings to `prediction`, replacing an earlier one."""
-        stages = [SQLTransformer(statement=_EXAMPLES_FROM_READINGS), _assembler(self.features)]
+        stages = [pairing_stage(), _assembler(self.features)]
         write_model(PipelineModel(stages if self.trees is None else [*stages, self.trees]), path)
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.ml.linalg import Vectors
 
 from tallymill.plans.tmax import evaluation, queries, readings, sql
 from tallymill.plans.tmax.model import FEATURES, TmaxModel
+from tallymill.plans.tmax.pairing_stage import pairing_stage
 from tallymill.sources.tables import read_table
 from tests.support import assert_query, assert_rows, in_file, output_lines, rows_of, sql_rows, write_files
 
@@ -57,6 +58,16 @@ def test_examples_pair_complete_readings_of_consecutive_days(spark, tables, eith
     assert_query(spark, queries.tmax_previous_day_features, sql.EXAMPLES, tables(tmax_readings=READINGS), expected)
 
 
+def test_the_saved_pairing_makes_each_pair_once_whether_its_day_is_tiled_or_not(spark, tables):
+    draw = random.Random(5)
+    drawn = [reading(draw.choice("AAAAB"), draw.randrange(8), float(draw.randrange(3))) for _ in range(120)]
+    data_dir = tables(tmax_readings=READINGS + drawn)
+    raw = read_table(spark, data_dir, "tmax_readings").where("folder = 'train'").selectExpr("*", "map(1, 2) AS tiles")
+    paired, expected = pairing_stage(pairs_per_task=30).transform(raw), sql_rows(data_dir, sql.EXAMPLES)
+    assert paired.columns == [*raw.columns, "yesterday_tmax", "day_of_year"]
+    assert_rows(paired.select(*expected.column_names), expected)
+
+
 def test_statistics_are_null_where_nothing_varies(spark, tables):
     steady = [reading("B", 0, 0.1, "test"), reading("B", 1, 0.1, "test"), reading("B", 2, 0.1, "test")]
     data_dir = tables(tmax_readings=READINGS + steady)

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tallymill.plans.tmax import queries as tmax
@@ -44,3 +45,9 @@ def test_no_task_makes_over_a_quarter_of_the_pairs(spark, one_key, query):
 def test_nor_does_any_score_them_with_a_model_that_another_query_saved(spark, one_key, model_path):
     data_dir, n_pairs = one_key
     _assert_spread(tmax.tmax_test_predictions(spark, data_dir, model_path), n_pairs)
+
+
+def test_nor_does_any_when_another_application_applies_the_saved_pipeline(spark, one_key, model_path):
+    data_dir, n_pairs = one_key
+    readings = spark.read.parquet(f"{data_dir}/tmax_readings.parquet")
+    _assert_spread(PipelineModel.load(model_path).transform(readings), n_pairs)
