@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -36,7 +36,6 @@ _NUMBERS_PER_SHARD = 2**22
 # Vectors are sent once per block of queries, so blocks are as large as leaves a task a few minutes of work.
 _NUMBERS_PER_BLOCK = 2**20
 _SAMPLES_PER_CELL = 100
-_TILE = ["cell", "slice", "block"]
 
 
 @dataclass(frozen=True)
@@ -121,18 +120,25 @@ class VectorIndex:
         return _best(at_home.union(self._probe(store(bounded.withColumn("cells", others)), k)), k)
 
     def _probe(self, queries: DataFrame, k: int) -> DataFrame:
-        """Search each query's `cells`. A task gets one slice of a cell and one block of the queries that visit it."""
+        """Search each query's `cells`. A tile is one slice of a cell with one block of the queries that visit it."""
         visits = queries.select("query_id", "vector", "floor", F.explode("cells").alias("cell"))
+        grid = F.broadcast(self._grid(visits))
+        vectors = self.vectors.join(grid, "cell").withColumn("block", _each_of("blocks"))
+        vectors = _by_tile(vectors.withColumn("slice", _one_of("slices", "vec_id")), "vec_id", "vector")
+        visits = visits.join(grid, "cell").withColumn("slice", _each_of("slices"))
+        visits = _by_tile(visits.withColumn("block", _one_of("blocks", "query_id")), "query_id", "vector", "floor")
+        search_tile = partial(_search_tile, self.projection, k)
+        return vectors.cogroup(visits).applyInArrow(search_tile, from_arrow_schema(_FOUND_SCHEMA))
+
+    def _grid(self, visits: DataFrame) -> DataFrame:
+        """The `slices`, `blocks` and `first_tile` of each visited cell. There are no more cells than sampled rows."""
         block_rows = max(1, _NUMBERS_PER_BLOCK // sum(self.projection.matrix.shape))
         demand = visits.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+        n_tiles = F.col("slices") * F.col("blocks")
+        first_tile = F.sum(n_tiles).over(Window.orderBy("cell")) - n_tiles
+        grid = store(demand.join(F.broadcast(self.cells), "cell").withColumn("first_tile", first_tile))
         # Every row passes the filter, but without one Spark would not skip the folders of the cells that are not here.
-        grid = F.broadcast(store(demand.join(F.broadcast(self.cells), "cell")).where(F.col("blocks") > 0))
-        vectors = self.vectors.join(grid, "cell").withColumn("block", _each_of("blocks"))
-        vectors = vectors.withColumn("slice", _one_of("slices", "vec_id")).select(*_TILE, "vec_id", "vector")
-        visits = visits.join(grid, "cell").withColumn("slice", _each_of("slices"))
-        visits = visits.withColumn("block", _one_of("blocks", "query_id")).select(*_TILE, "query_id", "vector", "floor")
-        tiles = spread(vectors, _TILE).groupBy(*_TILE).cogroup(spread(visits, _TILE).groupBy(*_TILE))
-        return tiles.applyInArrow(partial(_search_tile, self.projection, k), from_arrow_schema(_FOUND_SCHEMA))
+        return grid.where(F.col("blocks") > 0)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: float = 0.98) -> DataFrame:
@@ -163,6 +169,13 @@ def _one_of(count: str, key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.col(count))
 
 
+def _by_tile(rows: DataFrame, *columns: str) -> GroupedData:
+    """Tasks get the tiles in turn. By a hash, some would get several of these large pieces of work and others none."""
+    tile = (F.col("first_tile") + F.col("slice") * F.col("blocks") + F.col("block")).cast("int").alias("tile")
+    n_tasks = settings.shuffle_partitions(rows.sparkSession)
+    return rows.select(tile, *columns).repartitionById(n_tasks, "tile").groupBy("tile")
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     pairs = found.select("query_id", F.inline(F.arrays_zip("ids", "scores"))).toDF("query_id", "vec_id", "score")
     best = top_per_key(pairs, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
