@@ -32,7 +32,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def located_matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """`start`, `end` and `value` of each leftmost, non-overlapping match, or of a group that closes the match.
+    """`start` and `end` of each leftmost, non-overlapping match, and the `value` of the given group within it.
 
     Places count code points from 0, with the end excluded. They are the running lengths of the matches and the gaps.
     """
@@ -43,8 +43,10 @@ def located_matches(text: Column, pattern: str, group: int = 0) -> Column:
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         advances = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        located = F.zip_with(values, running(advances, lambda before, advance: before + advance), place)
+        located = F.zip_with(matches, running(advances, lambda before, advance: before + advance), place)
+        if group:
+            values = F.regexp_extract_all(text, F.lit(pattern), group)
+            located = F.zip_with(located, values, lambda match, value: match.withField("value", value))
         return F.when(F.size(matches) > 0, located).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)

@@ -40,7 +40,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the number of secrets of each known kind, a digest of their places, and the places of all."""
+    """Per document, the number of secrets of each known kind, a digest of their places, and the places of all.
+
+    The place of a known kind is its whole match, so that of an assignment takes in the name as well as the value.
+    """
 
     def listed(spans: Column) -> Column:
         places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
@@ -49,7 +52,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
-    return secret_scan.find_secrets(_documents(spark, data_dir)).select(
+    return secret_scan.find_secrets(_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
         F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),

@@ -11,7 +11,7 @@ from tallymill.llm.arrays import let, located_matches, running
 from tallymill.llm.frames import add_fields, text_of
 from tallymill.llm.randomness import battery, discovery_levels, is_discovery
 
-# Each known kind of secret: its pattern, the group that is the secret, and the fewest characters of that group.
+# Each known kind of secret: its pattern, the closing group that is the secret, and the fewest characters of that group.
 PATTERNS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     "access": (r"AKIA[A-Z0-9]{14,}", 0, 18),
@@ -27,13 +27,16 @@ _CANDIDATES = (
 )
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, whole_matches: bool = False) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each, in code points from 0 with the end excluded.
 
     Every match of `PATTERNS` is one, even where kinds overlap. The kind `random` is added for tokens that the tests in
     `randomness` single out at the given rate over the whole corpus, unless another span covers all of the token. A
     token is one test however often it occurs, so copies of a page neither hide keys nor raise alarms in other pages.
 
+    The span of an assignment is its value, the part to mask. With `whole_matches` it starts at the name, such as
+    `password`. Either way, only the length of the value decides whether it counts.
+
     Spans are in order of their start, and ties in the order of `KINDS`. Null and empty texts have none, texts of any
     length are scanned whole, and repeated rows get the same spans. Other columns are kept, except one with the
     result's name, and no documents give no rows.
@@ -50,7 +53,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 
     found = [_long_matches(text, *pattern) for pattern in PATTERNS.values()]
     found.append(F.filter(F.concat(*(located_matches(text, pattern) for pattern in _CANDIDATES)), is_random))
-    ordered = F.sort_array(F.concat(*(_ranked(matches, rank) for rank, matches in enumerate(found))))
+    ordered = F.sort_array(F.concat(*(_ranked(matches, rank, whole_matches) for rank, matches in enumerate(found))))
     return add_fields(docs, F.struct(F.transform(let(ordered, _without_covered_tokens), _named).alias("secrets")))
 
 
@@ -62,12 +65,13 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", false_discovery_rate
 
 
 def _long_matches(text: Column, pattern: str, group: int, shortest: int) -> Column:
-    return F.filter(located_matches(text, pattern, group), lambda match: match["end"] - match["start"] >= shortest)
+    return F.filter(located_matches(text, pattern, group), lambda match: F.length(match["value"]) >= shortest)
 
 
-def _ranked(matches: Column, rank: int) -> Column:
+def _ranked(matches: Column, rank: int, whole_matches: bool) -> Column:
     def sortable(match: Column) -> Column:
-        start, end = match["start"], match["end"]
+        end = match["end"]
+        start = match["start"] if whole_matches else end - F.length(match["value"])
         return F.struct(start.alias("start"), F.lit(rank).alias("rank"), (-end).alias("longer_first"), end.alias("end"))
 
     return F.transform(matches, sortable)

@@ -26,9 +26,9 @@ ORDINARY = (
 )
 
 
-def _known_spans(text):
+def _known_spans(text, whole_matches=False):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, (pattern, group, shortest)) in enumerate(KNOWN.items())
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest
@@ -49,13 +49,33 @@ def _keys(encoding, length, n):
 def test_the_sample_documents_have_their_known_spans_and_stay_in_the_jvm(spark, sample_dir):
     expected = []
     for number, text in sample_rows(sample_dir, "documents", "doc_id", "text"):
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in _known_spans(text))
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in _known_spans(text, whole_matches=True))
         expected.append((number, *map(listed.count, KNOWN), hashlib.sha256(listed.encode()).hexdigest(), listed))
     result = queries.secret_spans(spark, sample_dir)
     assert_rows(result, expected)
     assert not re.search("Python|Pandas|Arrow|Join", physical_plan(result))
 
 
+def test_the_listed_span_of_an_assignment_starts_at_its_name(spark, tables):
+    # These credentials are made up for the test.
+    (key,) = _keys("base62", 60, 1)
+    places = {
+        None: "",
+        "password = 'elevenchars'": "",
+        "password = 'twelve_chars'": "assign:0:24",
+        '😀é API_KEY": "0123456789abcdef"': "assign:3:30,hex:14:30",
+        f"secret=AKIA{'Z' * 14}": "assign:0:25,access:7:25",
+        "token=short passwd:token=xxxxxx": "assign:12:31",
+        "0123456789abcdeapikey=xxxxxxxxxxxx": "hex:0:16,assign:15:34",
+        f"token={key} {key}": "assign:0:66,random:67:127",
+    }
+    expected = []
+    for number, listed in enumerate(places.values()):
+        known = ",".join(span for span in listed.split(",") if not span.startswith("random"))
+        expected.append((number, *map(known.count, KNOWN), hashlib.sha256(known.encode()).hexdigest(), listed))
+    assert_rows(queries.secret_spans(spark, tables(documents=list(enumerate(places)))), expected)
+
+
 def test_patterns_that_touch_and_overlap_are_placed_in_code_points(spark):
     parts = ["token=", "SECRET' : \"", "api_key:", "ſecret=", "AKIA", "Q7" * 7, "ab12" * 4, "ab12cd", *" \n😀é"]
     chance = random.Random(9)
