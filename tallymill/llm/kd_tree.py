embedding_neighbours: let queries open the tree's leaves together

Symptom: The search took 1,983 CPU seconds a GB, 1,650 of them in Python.
Evidence: Searching the cells beyond a query's own took 30 of 44 task seconds. In a profile, each query ordered a cell's points and copied out 76 % of its vectors, to keep about 18.
Fix: Queries that already have a score to beat go through the kd-tree 128 at a time, with the chi-square test and one matrix product per opened leaf. The rows that are left are scored as before. Every query still walks its own cell nearest first, and another cell too if the order could matter, so ids and scores stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 318 -> 251 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 11498 -> 1570 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 260 -> 59 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 304 -> 232 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -1,4 +1,4 @@
-"""A balanced kd-tree that hands out its points in order of distance."""
+"""A balanced kd-tree that hands out its points in order of distance, or all those within a distance."""
 
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -51,6 +51,12 @@ class KdTree(Boxes):
         """The tree without its points."""
         return Boxes(self._points.shape[1], self.cuts)
 
+    def distances(self, point: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The squared distance from a point to each of the given rows."""
+        offsets = self._points.take(rows, axis=0)
+        offsets -= point
+        return np.einsum("ij,ij->i", offsets, offsets)
+
     def nearest_first(self, point: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The `count` nearest rows with their squared distances, then twice as many of the next nearest, and so on.
 
@@ -62,10 +68,24 @@ class KdTree(Boxes):
         while len(closed) or len(rows):
             while len(closed) and np.count_nonzero(distances <= gaps[closed[0]]) < count:
                 opened = np.concatenate([self._leaves[leaf] for leaf in closed[:step].tolist()])
-                offsets = self._points.take(opened, axis=0) - point
-                rows, distances = np.append(rows, opened), np.append(distances, np.einsum("ij,ij->i", offsets, offsets))
+                rows, distances = np.append(rows, opened), np.append(distances, self.distances(point, opened))
                 closed, step = closed[step:], 2 * step
             order = np.argpartition(distances, min(count, len(rows)) - 1)
             rows, distances = rows[order], distances[order]
             yield rows[:count], distances[:count]
             rows, distances, count = rows[count:], distances[count:], 2 * count
+
+    def within(self, points: np.ndarray, reaches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Leaf by leaf: which of the points visit it, its rows that any of them reaches, and who reaches which.
+
+        `reaches` has a squared distance for each point. A leaf is opened once, and only for those that reach its box.
+        """
+        visits = np.array(list(map(self.gaps, points))) <= reaches[:, np.newaxis]
+        squares = np.square(points).sum(axis=1, keepdims=True)
+        for leaf in np.flatnonzero(visits.any(axis=0)).tolist():
+            visitors, rows = np.flatnonzero(visits[:, leaf]), self._leaves[leaf]
+            held = self._points.take(rows, axis=0)
+            distances = squares[visitors] - 2 * points[visitors] @ held.T + np.square(held).sum(axis=1)
+            is_near = distances <= reaches[visitors, np.newaxis]
+            is_reached = is_near.any(axis=0)
+            yield visitors, rows[is_reached], is_near.compress(is_reached, axis=1)

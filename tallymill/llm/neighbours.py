@@ -197,6 +197,6 @@ def _search_tile(projection: Projection, k: int, vectors: pa.Table, visits: pa.T
         return _FOUND_SCHEMA.empty_table()
     vectors = vectors.sort_by("vec_id")
     shard = Shard(vectors["vec_id"].to_numpy(), _matrix(vectors["vector"].combine_chunks()), projection)
-    asked = zip(_matrix(visits["vector"].combine_chunks()), visits["query_id"].to_pylist(), visits["floor"].to_pylist())
-    ids, scores, _ = zip(*(shard.search(query, own_id, k, floor) for query, own_id, floor in asked))
+    queries = _matrix(visits["vector"].combine_chunks())
+    ids, scores = zip(*shard.search_all(queries, visits["query_id"].to_pylist(), k, visits["floor"].to_pylist()))
     return pa.table([visits["query_id"], list(ids), list(scores)], schema=_FOUND_SCHEMA)

@@ -7,6 +7,8 @@ the worst neighbour that is kept, a better one is unlikely to follow.
 """
 
 import math
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +17,10 @@ from tallymill.llm.kd_tree import KdTree
 
 _ROUNDING = 1e-9
 _ROWS_PER_LEAF = 256
+# A pass holds a byte per query and row, which is less than projecting the shard's vectors takes.
+_QUERIES_PER_PASS = 128
+
+_Found = tuple[np.ndarray, np.ndarray]
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -68,6 +74,10 @@ class Projection:
         cosine = score / self.radius / math.hypot(*query.tolist())
         return self.quantile * (max(2 - 2 * cosine, 0) + _ROUNDING)
 
+    def just_below(self, query: np.ndarray, score: float) -> float:
+        """A bar that every vector with this score clears, however its inner product with the query is rounded."""
+        return score - max(self.radius * math.hypot(*query.tolist()) * _ROUNDING, sys.float_info.min)
+
 
 class Shard:
     """A bounded share of the indexed vectors, with a kd-tree over their projections."""
@@ -81,16 +91,58 @@ class Shard:
 
         `floor` is the score that `k` vectors elsewhere are known to reach, which lets the search stop sooner.
         """
-        ids, scores, n_verified = np.empty(0, np.int64), np.empty(0), 0
+        best, scores, n_verified = np.empty(0, np.intp), np.empty(0), 0
         for rows, distances in self._tree.nearest_first(self._projection.of_query(query), 4 * k):
             due = rows[distances <= self._projection.reach(query, floor)]
-            exact = np.einsum("ij,j->i", self._vectors.take(due, axis=0), query)
-            good = (exact >= floor) & (self._ids[due] != own_id)
-            ids, scores = np.append(ids, self._ids[due[good]]), np.append(scores, exact[good])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores, n_verified = ids[best], scores[best], n_verified + len(due)
-            if len(best) == k:
-                floor = scores[-1]
+            good, exact = self._verify(query, own_id, floor, due)
+            best, scores, floor = self._leaders(np.append(best, good), np.append(scores, exact), k, floor)
+            n_verified += len(due)
             if distances.max() > self._projection.reach(query, floor):
                 break
-        return ids, scores, n_verified
+        return self._ids[best], scores, n_verified
+
+    def search_all(self, queries: np.ndarray, own_ids: list[int], k: int, floors: list[float]) -> list[_Found]:
+        """The ids and scores that `search` gives for each query.
+
+        A query that brings a floor has its reach from the start, so such queries share their passes over the tree.
+        """
+        bars = np.array(list(map(self._projection.just_below, queries, floors)))
+        alone, together = np.flatnonzero(~np.isfinite(bars)), np.flatnonzero(np.isfinite(bars))
+        found = {n: self.search(queries[n], own_ids[n], k, floors[n])[:2] for n in alone}
+        for start in range(0, len(together), _QUERIES_PER_PASS):
+            some = together[start : start + _QUERIES_PER_PASS]
+            for n, shortlist in zip(some, self._shortlists(queries[some], bars[some])):
+                found[n] = self._choose(queries[n], own_ids[n], k, floors[n], shortlist)
+        return [found[n] for n in range(len(queries))]
+
+    def _shortlists(self, queries: np.ndarray, bars: np.ndarray) -> Iterator[np.ndarray]:
+        """For each query the rows that pass the stopping test of its bar and clear it, by a matrix product per leaf."""
+        points = np.array(list(map(self._projection.of_query, queries)))
+        reaches = np.array(list(map(self._projection.reach, queries, bars)))
+        is_listed = np.zeros((len(queries), len(self._ids)), bool)
+        for visitors, rows, is_due in self._tree.within(points, reaches):
+            is_good = is_due & (queries[visitors] @ self._vectors[rows].T >= bars[visitors, np.newaxis])
+            visitor, row = np.unravel_index(np.flatnonzero(is_good), is_good.shape)
+            is_listed[visitors[visitor], rows[row]] = True
+        return map(np.flatnonzero, is_listed)
+
+    def _choose(self, query: np.ndarray, own_id: int, k: int, floor: float, shortlist: np.ndarray) -> _Found:
+        """The best of a shortlist. If one fails the test of the floor that they set, the order of visits decides."""
+        best, scores, raised = self._leaders(*self._verify(query, own_id, floor, shortlist), k, floor)
+        distances = self._tree.distances(self._projection.of_query(query), best)
+        if distances.max(initial=0) > self._projection.reach(query, raised):
+            return self.search(query, own_id, k, floor)[:2]
+        return self._ids[best], scores
+
+    def _verify(self, query: np.ndarray, own_id: int, floor: float, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that reach the floor, and their scores. Unlike a matrix product, this rounds equal vectors alike."""
+        exact = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
+        good = (exact >= floor) & (self._ids[rows] != own_id)
+        return rows[good], exact[good]
+
+    def _leaders(
+        self, rows: np.ndarray, scores: np.ndarray, k: int, floor: float
+    ) -> tuple[np.ndarray, np.ndarray, float]:
+        """The best `k` rows in order, their scores, and the floor from then on."""
+        best = np.lexsort((self._ids[rows], -scores))[:k]
+        return rows[best], scores[best], scores[best[-1]] if len(best) == k else floor
