toxicity_scores: shuffle only the training texts that have copies

Symptom: Training shuffled 324 MB for 0.51 GB of input.
Evidence: 176 MB of that were whole texts, sent to pick one per family of copies, although 72,661 of the 81,955 labelled texts are kept.
Fix: Store the labelled texts with their family, count the families by key alone, and shuffle only the texts of families with several members. Their keys are broadcast: at most one per two labelled texts, whose labels max_examples bounds. If the measured list does not fit, all texts are grouped as before. The examples stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 524 -> 506 s, shuffle 0.36 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 2.04 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 80 -> 71 MB; at 6 GB of input CPU 2625 -> 2352 s, shuffle 2.27 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 15.00 -> 19.00 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 151 -> 80 MB; with hot keys, at 0.6 GB of input CPU 283 -> 330 s, shuffle 0.13 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.61 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 73 -> 71 MB.

@@ -49,7 +49,7 @@ def train(
     Null labels and ids teach nothing, and an id with both labels is toxic. Copies count once. Without examples of
     both classes the model finds nothing toxic.
     """
-    examples = store(_examples(docs, labels, max_examples))
+    examples = _examples(docs, labels, max_examples)
     toxic, fitting = F.col("toxic"), ~F.col("calibrates")
     columns = {"toxic": toxic, "clean": ~toxic, "fitting_toxic": fitting & toxic, "fitting_clean": fitting & ~toxic}
     sums = (F.sum(F.when(counts, F.col("n")).otherwise(0)).alias(name) for name, counts in columns.items())
@@ -73,9 +73,22 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int | None) -> D
         is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)) < _LOTS * max_examples / verdicts.n_rows
         verdicts = stage(verdicts.frame.where(is_drawn))
     labelled = lookup_join(docs.select(doc_id(), utf8().alias("text")), verdicts, ["doc_id"])
-    families = labelled.withColumn("family", batched(_smallest_shingle, "bigint")("text")).groupBy("family", "toxic")
+    texts = store(labelled.select(batched(_smallest_shingle, "bigint")("text").alias("family"), "toxic", "text"))
     calibrates = F.pmod("family", F.lit(_CALIBRATE_ONE_IN)) == 0
-    return families.agg(F.min("text").alias("text")).select("text", "toxic", calibrates.alias("calibrates"))
+    return _one_per_family(texts).select("text", "toxic", calibrates.alias("calibrates"))
+
+
+def _one_per_family(texts: DataFrame) -> DataFrame:
+    """The least of the stored texts per family and label. One that is alone in its family need not be shuffled."""
+
+    def least(rows: DataFrame) -> DataFrame:
+        return store(rows.groupBy("family", "toxic").agg(F.min("text").alias("text")))
+
+    shared = stage(texts.groupBy("family").count().where(F.col("count") > 1).select("family"))
+    if not shared.fits_broadcast:
+        return least(texts)
+    alone, related = (lookup_join(texts, shared, ["family"], how) for how in ("left_anti", "left_semi"))
+    return alone.unionByName(least(related))
 
 
 def _smallest_shingle(text: bytes) -> int:

@@ -145,7 +145,7 @@ def physical_plan(result):
 
 @contextmanager
 def rows_moved(spark):
-    """A counter that afterwards holds how many rows the block `read` from files and `shuffled`."""
+    """A counter that afterwards holds the block's rows `read` from files and `shuffled`, and its `shuffled_bytes`."""
     context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setJobGroup(group, "")
     try:
@@ -159,6 +159,7 @@ def rows_moved(spark):
     for stage in filter(tracker.getStageInfo, stages):
         metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
         moved.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
+        moved.update(shuffled_bytes=metrics.shuffleWriteBytes())
 
 
 def largest_share(result):
