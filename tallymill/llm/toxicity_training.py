toxicity_scores: count in clean texts only the forms that can be marked

Symptom: Training still shuffled 191 MB for 0.51 GB of input.
Evidence: Word counts made 4.5 million rows and 92 MB, and all their stems were then shuffled again. The lexicon reads only forms with at least 1/100,000 of the toxic words.
Fix: Count the toxic texts first and list the forms that reach this share, which bounds the list at any data size. In clean texts a word is counted as its longest listed form, and stems are added up after the shuffle. Listed forms keep their exact counts, so the model stays the same. A broadcast join on all stems was tried first and took 19 JVM seconds for this step, against 4.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 524 -> 506 s, shuffle 0.36 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 2.04 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 80 -> 71 MB; at 6 GB of input CPU 2625 -> 2352 s, shuffle 2.27 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 15.00 -> 19.00 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 151 -> 80 MB; with hot keys, at 0.6 GB of input CPU 283 -> 330 s, shuffle 0.13 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.61 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 73 -> 71 MB.

@@ -1,13 +1,16 @@
 """Fitting a toxicity model to labelled documents."""
 
 import math
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import batched
@@ -50,18 +53,14 @@ def train(
     both classes the model finds nothing toxic.
     """
     examples = _examples(docs, labels, max_examples)
-    toxic, fitting = F.col("toxic"), ~F.col("calibrates")
-    columns = {"toxic": toxic, "clean": ~toxic, "fitting_toxic": fitting & toxic, "fitting_clean": fitting & ~toxic}
-    sums = (F.sum(F.when(counts, F.col("n")).otherwise(0)).alias(name) for name, counts in columns.items())
-    words = examples.mapInArrow(_count_words, _COUNT_SCHEMA).groupBy("word").agg(*sums)
-    forms = store(_with_stems(words).where(toxic > 0))
+    forms = store(_form_counts(examples))
 
     lexicon = _lexicon(forms.select("form", "toxic", "clean"), prior_weight, min_z)
     if not lexicon.log_odds:
         return ToxicityModel()
     trial = _lexicon(forms.selectExpr("form", "fitting_toxic AS toxic", "fitting_clean AS clean"), prior_weight, min_z)
     scanned = store(trial.scan(examples.where("calibrates")).select("toxic", "n_words", "passages"))
-    model = ToxicityModel(lexicon, *_extreme_value_law(scanned.where(~toxic)))
+    model = ToxicityModel(lexicon, *_extreme_value_law(scanned.where("NOT toxic")))
     return _with_fitted_link(model, scanned) if trial.log_odds else model
 
 
@@ -95,6 +94,24 @@ def _smallest_shingle(text: bytes) -> int:
     return int(shingle_hashes(text, _FAMILY_SHINGLE_WORDS).view(np.int64).min(initial=2**63 - 1))
 
 
+def _form_counts(examples: DataFrame) -> DataFrame:
+    """The counts in both classes of every form that is common enough in toxic texts to be marked by either lexicon.
+
+    `_SMALLEST_SHARE` bounds the number of those forms, so tasks carry their list and count no others in clean texts.
+    """
+    toxic_words = _word_totals(examples.where("toxic").mapInArrow(_count_words, _COUNT_SCHEMA), "toxic")
+    toxic = store(_summed(_with_stems(toxic_words)))
+
+    def is_common(count: str) -> Column:
+        total = toxic.where(F.col("form") == STEM_MARK).select(count).scalar()
+        return F.col(count) >= F.greatest(_SMALLEST_SHARE * total, F.lit(1))
+
+    common = store(toxic.where(is_common("toxic") | is_common("fitting_toxic")))
+    count_common = partial(_count_listed, common.select("form").toArrow()["form"].combine_chunks())
+    clean_words = _word_totals(examples.where("NOT toxic").mapInArrow(count_common, _COUNT_SCHEMA), "clean")
+    return _summed(common.unionByName(_with_stems(clean_words), allowMissingColumns=True).fillna(0))
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word counts once per text, so that one text cannot mark a word by repeating it."""
     for batch in batches:
@@ -107,12 +124,31 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words, **flags, "n": counts})
 
 
+def _count_listed(listed: pa.Array, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`_count_words`, where a word that is not listed itself is replaced by its longest listed stem."""
+    for counts in _count_words(batches):
+        words = counts["word"]
+        stems = (pc.utf8_replace_slice(words, n, sys.maxsize, STEM_MARK) for n in (*reversed(STEM_LENGTHS), 0))
+        longest = pc.coalesce(pc.index_in(words, listed), *(pc.index_in(stem, listed) for stem in stems))
+        yield counts.set_column(0, "word", listed.take(longest))
+
+
+def _word_totals(counts: DataFrame, name: str) -> DataFrame:
+    """Each word's count in all texts as `name`, and in those that do not calibrate as `fitting_<name>`."""
+    fitting = F.when(~F.col("calibrates"), F.col("n")).otherwise(0)
+    return counts.groupBy("word").agg(F.sum("n").alias(name), F.sum(fitting).alias(f"fitting_{name}"))
+
+
 def _with_stems(words: DataFrame) -> DataFrame:
-    """The counts of each word, of each stem, and under the empty stem those of all words together."""
-    word, counts = F.col("word"), words.drop("word").columns
-    stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit(STEM_MARK))) for n in (0, *STEM_LENGTHS))
-    forms = words.select(F.explode(F.array(word, *stems)).alias("form"), *counts).dropna()
-    return forms.groupBy("form").agg(*(F.sum(name).alias(name) for name in counts))
+    """The counts of each word or stem under every `form` that they add to: itself, its stems and the empty stem."""
+    letters, counts = F.rtrim("word", F.lit(STEM_MARK)), words.drop("word").columns
+    beginnings = (F.when(F.length(letters) >= n, letters.substr(1, n)) for n in (0, *STEM_LENGTHS))
+    forms = F.array_distinct(F.array("word", *(F.concat(beginning, F.lit(STEM_MARK)) for beginning in beginnings)))
+    return words.select(F.explode(forms).alias("form"), *counts).dropna()
+
+
+def _summed(forms: DataFrame) -> DataFrame:
+    return forms.groupBy("form").agg(*(F.sum(name).alias(name) for name in forms.drop("form").columns))
 
 
 def _lexicon(forms: DataFrame, prior_weight: float, min_z: float) -> Lexicon:
